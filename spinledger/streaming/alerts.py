@@ -1,0 +1,75 @@
+"""Alerts for players whose running net win in a game climbs to the risk limit."""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from spinledger.functions.keys import player_game_key
+from spinledger.functions.money import exact_total, round_net
+from spinledger.operators.constraints import valid_rounds
+from spinledger.operators.frames import stacked
+from spinledger.operators.netwin import KEY
+from spinledger.operators.ordered import History, running_sum
+from spinledger.schema import LOG_ORDER, MONEY_TOTAL
+from spinledger.sources.base import CATCH_UP, Batching, Source
+from spinledger.sources.tables import AppendTable, KeyedTable
+from spinledger.streaming.runner import start_sink
+from spinledger.workspace import pin
+
+RISK_LIMIT = Decimal(500)
+
+_ALERT_SCHEMA = (
+    f"topic string, partition_id bigint, log_offset bigint, {KEY} string, round_id string, "
+    f"running_net {MONEY_TOTAL}, alert_no bigint"
+)
+_STANDING_SCHEMA = f"{KEY} string, net {MONEY_TOTAL}, n_alerts bigint"
+
+
+class NetwinAlerts:
+    """Stores an alert for each valid round that takes its key's total from below the limit to it.
+
+    This needs the total after every record. A stateful function would get all of a key's
+    records in one task, so the totals are kept in a table and each batch is summed in blocks.
+    """
+
+    def __init__(self, spark: SparkSession, log: Source, home: str, limit: Decimal = RISK_LIMIT):
+        self._log, self._limit = log, limit
+        self._progress = f"{home}/progress"
+        self._alerts = AppendTable(spark, f"{home}/alerts", _ALERT_SCHEMA)
+        self._standings = KeyedTable(spark, f"{home}/standings", _STANDING_SCHEMA, [KEY])
+
+    def start(self, batching: Batching = CATCH_UP) -> StreamingQuery:
+        """Start, or go on from the recorded progress."""
+        rounds = valid_rounds(self._log.stream(batching)).select(
+            *LOG_ORDER, player_game_key().alias(KEY), "round_id", round_net().alias("net")
+        )
+        return start_sink(rounds, self._write, self._progress, batching)
+
+    def read(self) -> DataFrame:
+        """All alerts so far."""
+        return self._alerts.read()
+
+    def _write(self, batch: DataFrame, label: str) -> None:
+        """The standings are written last: until then, a replay starts from the same ones."""
+        if self._standings.holds(label):
+            return
+        rounds = pin(batch)
+        # A key's standing has no place in the log, so it sorts before the key's rounds.
+        standings = pin(self._standings.read(only=rounds.select(KEY)))
+        history = History.of(stacked([rounds, standings]), [KEY], LOG_ORDER)
+
+        total, is_standing = F.col("running_net"), F.isnull("log_offset")
+        crosses = (total >= self._limit) & (total - F.col("net") < self._limit)
+        crossings = history.with_running(running_net=running_sum("net")).keep(is_standing | crosses)
+        numbered = crossings.with_running(alert_no=running_sum(F.coalesce("n_alerts", F.lit(1))))
+        self._alerts.append(numbered.rows.where(~is_standing), label)
+
+        raised = crossings.rows.where(~is_standing).select(KEY, F.lit(1).alias("n_alerts"))
+        moved = stacked([history.rows, raised]).groupBy(KEY).agg(
+            exact_total("net").alias("net"), F.zeroifnull(F.sum("n_alerts")).alias("n_alerts")
+        )
+        self._standings.upsert(moved, label)
