@@ -20,8 +20,9 @@ _HAS_WIRE_TYPE = {
     "int64": "schema_of_variant({value}) = 'BIGINT'",
     "boolean": "schema_of_variant({value}) = 'BOOLEAN'",
     "double": (
-        "abs(try_variant_get({value}, '$', 'double')) < double('Infinity')"
-        " AND schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN')"
+        "IF(schema_of_variant({value}) = 'DOUBLE',"
+        " abs(try_variant_get({value}, '$', 'double')) < double('Infinity'),"
+        " schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN'))"
     ),
 }
 
@@ -71,7 +72,9 @@ def is_object(document: Column | str, path: str = "$") -> Column:
 def json_kind(value: Column | str) -> Column:
     """One of object, array, string, number, boolean and null; SQL null for no value."""
     spark_kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    words = F.expr("map('ARRAY', 'array', 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
+    words = F.expr(
+        "map('ARRAY', 'array', 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')"
+    )
     return F.when(is_object(value), "object").when(
         F.isnotnull(value), F.coalesce(F.try_element_at(words, spark_kind), F.lit("number"))
     )

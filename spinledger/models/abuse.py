@@ -38,7 +38,9 @@ def label_players(
     )
     fold = F.when(F.isnull("last"), "unlabelled").when(F.col("last.reviewed_at") > cutoff, "test")
     return players.join(verdicts, "player_id", "left").select(
-        *players.columns, F.col("last.is_abuse").alias("label"), fold.otherwise("train").alias("fold")
+        *players.columns,
+        F.col("last.is_abuse").alias("label"),
+        fold.otherwise("train").alias("fold"),
     )
 
 

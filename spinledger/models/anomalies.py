@@ -62,7 +62,9 @@ class RoundProfile:
         """Build the histograms of ledger rounds, in place of any earlier ones."""
         binned = _with_bins(rounds)
         sightings = binned.selectExpr(
-            "game_code", "stack(2, 'stake', stake, 'payout', payout) AS (aspect, bin)", "1L AS count"
+            "game_code",
+            "stack(2, 'stake', stake, 'payout', payout) AS (aspect, bin)",
+            "1L AS count",
         ).union(_bursts(binned).selectExpr("game_code", "'pace'", "pace", "count"))
         cell = ["game_code", "aspect", "bin"]
         counts = (
@@ -81,7 +83,9 @@ class RoundProfile:
             .agg(by_bin.alias("by_bin"), F.sum("count").alias("n_rounds"))
             .where(F.isnull("game_code") | (F.col("n_rounds") >= min_game_rounds))
             .groupBy("game_code")
-            .agg(F.map_from_entries(F.collect_list(F.struct("aspect", "by_bin"))).alias("surprises"))
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("aspect", "by_bin"))).alias("surprises")
+            )
         )
         self._versions.append(profiles, unique_name("learn"))
         return self
@@ -103,8 +107,12 @@ class RoundProfile:
             by_bin = F.col("surprises")[aspect]
             return F.coalesce(by_bin[F.col(aspect)], by_bin[_UNSEEN], F.lit(0.0))
 
-        scored = placed.select(*rounds.columns, *(surprise(a).alias(f"{a}_surprise") for a in ASPECTS))
+        scored = placed.select(
+            *rounds.columns, *(surprise(a).alias(f"{a}_surprise") for a in ASPECTS)
+        )
         parts = {aspect: F.col(f"{aspect}_surprise") for aspect in ASPECTS}
         most = F.greatest(*parts.values())
-        cause = first_that_holds({name: (part == most) & (most > 0) for name, part in parts.items()})
+        cause = first_that_holds(
+            {name: (part == most) & (most > 0) for name, part in parts.items()}
+        )
         return scored.withColumns({"anomaly_score": sum(parts.values()), "main_cause": cause})

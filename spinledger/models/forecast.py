@@ -37,18 +37,26 @@ def forecast_week(traffic: DataFrame, first_day: date) -> DataFrame:
     earlier = traffic.where(hour < time_literal(start)).withColumn("n", F.zeroifnull(recent_rounds))
 
     def sums_by(part, values: int):
-        return F.array(*(F.sum(F.when(part == at, F.col("n")).otherwise(0)) for at in range(values)))
+        return F.array(
+            *(F.sum(F.when(part == at, F.col("n")).otherwise(0)) for at in range(values))
+        )
 
     since, by_weekday, by_hour = earlier.agg(
-        F.min(hour.cast("date")), sums_by(F.weekday(hour.cast("date")), 7), sums_by(F.hour(hour), 24)
+        F.min(hour.cast("date")), sums_by(
+            F.weekday(hour.cast("date")), 7
+        ), sums_by(F.hour(hour), 24)
     ).first()
     if since is None:
         return empty_rows(traffic.sparkSession, _FORECAST_SCHEMA)
 
     total = max(sum(by_hour), 1)
-    day_rounds = F.lit(_weekday_means(by_weekday, max(since, first_day - LEARNING_PERIOD), first_day))
+    day_rounds = F.lit(
+        _weekday_means(by_weekday, max(since, first_day - LEARNING_PERIOD), first_day)
+    )
     hour_shares = F.lit([count / total for count in by_hour])
-    week = F.sequence(time_literal(start), time_literal(start + WEEK - _ONE_HOUR), duration(_ONE_HOUR))
+    week = F.sequence(
+        time_literal(start), time_literal(start + WEEK - _ONE_HOUR), duration(_ONE_HOUR)
+    )
     forecast = F.col("share") * day_rounds[F.weekday(hour.cast("date"))] * hour_shares[F.hour(hour)]
     return (
         earlier.groupBy("game_code")

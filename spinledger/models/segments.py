@@ -58,7 +58,9 @@ class Segmentation:
 
         @inheritable_thread_target(players.sparkSession)
         def fit_once(seed: int) -> tuple[float, list[list[float]]]:
-            model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(points)
+            model = KMeans(
+                k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
+            ).fit(points)
             centres = (centre.round(_STABLE_DECIMALS).tolist() for centre in model.clusterCenters())
             return round(model.summary.trainingCost / count, _STABLE_DECIMALS), sorted(centres)
 
@@ -69,7 +71,9 @@ class Segmentation:
     def _scaled(self) -> list[Column]:
         return [
             (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, mean, deviation in zip(self.features, self.means, self.deviations, strict=True)
+            for name, mean, deviation in zip(
+                self.features, self.means, self.deviations, strict=True
+            )
         ]
 
     def assign(self, players: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.conditions import any_of, first_that_holds, joined_names
 from spinledger.functions.money import in_cents
 from spinledger.functions.times import format_round_time, parse_round_time
-from spinledger.operators.envelope import decode_envelope
+from spinledger.operators.decode import decode_envelope
 from spinledger.operators.frames import with_computed
 from spinledger.schema import MONEY, ROUND_COLUMNS, ROUND_FIELDS, WALL_CLOCK, Field
 
@@ -104,7 +104,7 @@ def validate_records(records: DataFrame, fields: Sequence[Field] = ROUND_FIELDS)
     `fields` are the round fields and any columns that were added to the ledger since.
     """
     added = [field for field in fields if field.name not in ROUND_COLUMNS]
-    converted = to_ledger_types(decode_envelope(records, undeclared=added), fields)
+    converted = to_ledger_types(decode_envelope(records, added), fields)
     breach = first_that_holds(
         {
             "too_long": any_of(_is_too_long(field) for field in fields if field.max_length),

@@ -1,24 +1,25 @@
-"""Self-describing messages: `{"schema": {...}, "payload": {...}}` as UTF-8 JSON.
-
-There are three ways to read one. `decode_envelope` checks the embedded schema and every field,
-`decode_declared` takes the fields it is told to and ignores the rest, and `decode_schemaless`
-gives the payload as an untyped map. All work on batch and streaming DataFrames alike. Text after
-the JSON value is ignored, and a member name that is repeated makes a message malformed.
-"""
+"""Self-describing messages: `{"schema": {...}, "payload": {...}}` as UTF-8 JSON."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spinledger.functions.conditions import first_that_holds
-from spinledger.functions.json_values import all_members, is_object, members, typed, utf8_text
-from spinledger.operators.frames import with_computed
+from spinledger.functions.json_values import utf8_text
 from spinledger.schema import ROUND_FIELDS, ROUND_SCHEMA_NAME, Field
 
+# Spellings that are certain to have a wire type: no escapes, and no numbers near a type's limits.
+_PLAIN_VALUES = {
+    "string": r'"[^"\\\x00-\x1f]*+"',
+    "int64": r"-?(?:0|[1-9][0-9]{0,17}+)",
+    "double": r"-?(?:0|[1-9][0-9]{0,17}+)(?:[.][0-9]{1,30}+)?+(?:[eE][-+]?[0-9]{1,2}+)?+",
+    "boolean": r"(?:true|false)",
+}
+
 
 def envelope_head(
     fields: Sequence[Field] = ROUND_FIELDS, name: str = ROUND_SCHEMA_NAME, optional: bool = False
@@ -32,7 +33,6 @@ def envelope_head(
 
 
 STANDARD_HEAD = envelope_head()
-_ELIDED_HEAD = '{"schema":{},"payload":'
 
 
 def wrap_payload(payload_json: Column, head: str = STANDARD_HEAD) -> Column:
@@ -48,124 +48,76 @@ def encode_envelope(
     return wrap_payload(payload, envelope_head(fields, name, optional))
 
 
-def has_standard_head() -> Column:
-    """Whether a record's value starts with the very bytes that `encode_envelope` writes."""
-    return F.startswith("msg_value", F.lit(STANDARD_HEAD.encode()))
+def declarations(fields: Sequence[Field] = ROUND_FIELDS) -> Column:
+    """What a schema says of `fields`, as an array of `field` and `type`."""
+    entries = ", ".join(f"('{f.name}' AS field, '{f.wire_type}' AS type)" for f in fields)
+    return F.expr(f"array({entries})")
 
 
-def message_document() -> Column:
-    """A record's value as a variant; null unless it is strict UTF-8 JSON.
+def has_standard_head() -> Column:
+    """Whether a record's value starts with the very bytes that `encode_envelope` writes.
 
-    The schema makes up three quarters of a message and is nearly always the standard one. That
-    one is compared as bytes instead of being parsed, and appears as an empty object.
+    The schema makes up three quarters of a message and is nearly always this one, so comparing
+    it as bytes saves most of the parsing.
     """
-    after_head = F.substr("msg_value", F.lit(len(STANDARD_HEAD) + 1))
-    shortened = F.when(has_standard_head(), F.concat(F.lit(_ELIDED_HEAD.encode()), after_head))
-    return F.try_parse_json(utf8_text(shortened.otherwise(F.col("msg_value"))))
-
-
-def open_payload(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add `document`, and `payload`: the named members as variants, or null without a payload."""
-    return records.withColumn("document", message_document()).withColumn(
-        "payload", members("document", "$.payload", names)
-    )
-
-
-def missing_payload_reason() -> Column:
-    """Why a record from `open_payload` has no payload; null if it has one."""
-    return first_that_holds(
-        {
-            "tombstone": F.isnull("msg_value"),
-            "malformed_json": F.isnull("document"),
-            "missing_envelope": F.isnull("payload"),
-        }
-    )
-
-
-def _typed_fields(fields: Sequence[Field]) -> dict[str, Column]:
-    return {field.name: typed(f"payload.{field.name}", field.wire_type) for field in fields}
+    return F.startswith("msg_value", F.lit(STANDARD_HEAD.encode()))
 
 
-def decode_key(records: DataFrame) -> DataFrame:
-    """Add `key_text`: the key as text whatever the value holds, null if it isn't UTF-8."""
-    return records.withColumn("key_text", utf8_text("msg_key"))
+def _after_standard_head() -> Column:
+    return F.expr(f"substr(msg_value, {len(STANDARD_HEAD) + 1})")
 
 
-def decode_declared(records: DataFrame, fields: Sequence[Field] = ROUND_FIELDS) -> DataFrame:
-    """Add the payload's `fields`, each null unless it has its wire type, and `error`.
+def message_document() -> Column:
+    """A record's value as a variant, in which the standard schema appears as an empty object.
 
-    `error` is set only for a record without a payload. The embedded schema plays no role, and
-    no defaults apply.
+    It is null unless the value is strict UTF-8 JSON. Text after the JSON value is ignored, and a
+    member name that is repeated makes a value malformed.
     """
-    opened = open_payload(records, [field.name for field in fields])
-    decoded = with_computed(opened, {"error": missing_payload_reason(), **_typed_fields(fields)})
-    return decoded.drop("document", "payload")
-
+    shortened = F.concat(F.lit(b'{"schema":{},"payload":'), _after_standard_head())
+    value = F.when(has_standard_head(), shortened).otherwise(F.col("msg_value"))
+    return F.try_parse_json(utf8_text(value))
 
-def decode_schemaless(records: DataFrame) -> DataFrame:
-    """Add `payload`, a map from member name to untyped value; null for a record without one."""
-    return with_computed(records, {"payload": all_members(message_document(), "$.payload")})
 
+def plain_payload(fields: Sequence[Field] = ROUND_FIELDS) -> Column:
+    """The payload's JSON text if the whole message is in the plain form, else null.
 
-def decode_envelope(
-    records: DataFrame, fields: Sequence[Field] = ROUND_FIELDS, undeclared: Sequence[Field] = ()
-) -> DataFrame:
-    """Add `error` and the payload's fields, which are all null if there is an error.
-
-    The error is the first of tombstone, malformed_json, missing_envelope, schema_mismatch,
-    type_mismatch and required_field. An omitted field takes its default. Fields in `undeclared`
-    are read and checked like the others, but the embedded schema need not agree on them.
+    That is the form in which publishers write: no spaces or escapes, and in both schema and
+    payload `fields` in order and with their wire types, perhaps without those that have a
+    default, and perhaps followed by one more. Such a message needs no further checks.
     """
-    wanted = (*fields, *undeclared)
-    opened = open_payload(records, [field.name for field in wanted])
-    error = first_that_holds(
-        {
-            "missing_envelope": ~is_object("document", "$.schema"),
-            "schema_mismatch": ~has_standard_head() & _contradicts_schema(fields),
-            "type_mismatch": F.expr(" OR ".join(map(_has_other_type, wanted))),
-            "required_field": F.expr(" OR ".join(map(_lacks_value, wanted))),
-        }
-    )
-    checked = opened.withColumns(_typed_fields(wanted)).withColumn(
-        "error", F.coalesce(missing_payload_reason(), error)
-    )
-    is_sound = F.isnull("error")
-    values = {field.name: F.when(is_sound, _value_or_default(field)) for field in wanted}
-    return with_computed(checked, {"error": F.col("error"), **values}).drop("document", "payload")
+    flag = _PLAIN_VALUES["boolean"]
 
+    def declared(name: str, wire_type: str) -> str:
+        return rf'\{{"field":"{name}","type":"{wire_type}","optional":{flag}\}}'
 
-def _contradicts_schema(fields: Sequence[Field]) -> Column:
-    declarations = F.try_variant_get(
-        "document", "$.schema.fields", "array<struct<field string, type string>>"
-    )
-    expected = F.from_json(
-        F.lit(json.dumps({field.name: field.wire_type for field in fields})), "map<string,string>"
+    def member(name: str, wire_type: str) -> str:
+        any_value = f"(?:null|{'|'.join(_PLAIN_VALUES.values())})(?=[,}}])"
+        return f'"{name}":{_PLAIN_VALUES.get(wire_type, any_value)}'
+
+    head = (
+        rf'\{{"schema":\{{"type":"struct","name":"\w*+","optional":{flag},'
+        rf'"fields":\[{_listed(fields, declared)}\]\}},"payload":'
     )
-    required = F.from_json(
-        F.lit(json.dumps([field.name for field in fields if field.default is None])),
-        "array<string>",
+    rest = rf"(\{{{_listed(fields, member)}\}})\}}\z"
+    found = F.when(
+        has_standard_head(), F.regexp_extract(utf8_text(_after_standard_head()), rf"\A{rest}", 1)
+    ).otherwise(F.regexp_extract(utf8_text("msg_value"), rf"\A{head}{rest}", 1))
+    return F.nullif(found, F.lit(""))
+
+
+def plain_members(names: Sequence[str]) -> Column:
+    """Of a message in the plain form, the named payload members as `"name":value` texts."""
+    member = rf'"(?:{"|".join(map(re.escape, names))})":(?:"[^"]*+"|[^,}}]++)'
+    return F.regexp_extract_all(plain_payload(), F.lit(member), 0)
+
+
+def _listed(fields: Sequence[Field], item: Callable[[str, str], str]) -> str:
+    """The pattern of a comma-separated list with an item per field, and perhaps one more."""
+    names = [re.escape(field.name) for field in fields]
+    first, *rest = (item(name, field.wire_type) for name, field in zip(names, fields, strict=True))
+    known = (
+        f",{pattern}" if field.default is None else f"(?:,{pattern})?+"
+        for pattern, field in zip(rest, fields[1:], strict=True)
     )
-
-    def is_retyped(declaration: Column) -> Column:
-        wire_type = F.try_element_at(expected, declaration["field"])
-        return wire_type.isNotNull() & ~wire_type.eqNullSafe(declaration["type"])
-
-    lacks_one = F.array_size(F.array_except(required, declarations["field"])) > 0
-    return F.coalesce(lacks_one | F.exists(declarations, is_retyped), F.lit(True))
-
-
-def _has_other_type(field: Field) -> str:
-    member = f"payload.{field.name}"
-    return f"({field.name} IS NULL AND {member} IS NOT NULL AND NOT is_variant_null({member}))"
-
-
-def _lacks_value(field: Field) -> str:
-    if field.default is None:
-        return f"{field.name} IS NULL"
-    return f"({field.name} IS NULL AND payload.{field.name} IS NOT NULL)"
-
-
-def _value_or_default(field: Field) -> Column:
-    if field.default is None:
-        return F.col(field.name)
-    return F.coalesce(field.name, F.lit(field.default).cast(field.spark_type))
+    other = item(rf'(?!(?:{"|".join(names)})")\w++', r"\w++")
+    return f"{first}{''.join(known)}(?:,{other})?+"

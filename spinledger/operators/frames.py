@@ -11,18 +11,18 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
-def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add or replace costly columns so that each is computed once per row.
+def with_computed(
+    rows: DataFrame, columns: Mapping[str, Column], keep: Sequence[str] | None = None
+) -> DataFrame:
+    """Add costly columns to those in `keep`, or to all, so that each is computed once per row.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it,
     which would parse a message again for every field tested. It can't push one through a
     generator, so the columns leave through a generator of exactly one row.
     """
     record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, record.alias("_computed")).select(
-        *kept, F.inline(F.array("_computed"))
-    )
+    kept = [f"`{name}`" for name in keep or rows.columns if name not in columns]
+    return rows.withColumn("_computed", record).selectExpr(*kept, "inline(array(_computed))")
 
 
 def latest_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -52,7 +52,7 @@ def empty_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def collect_bounded(rows: DataFrame, at_most: int, what: str) -> list[Row]:
-    """Fetch a table of settings or bookkeeping, failing rather than cutting one that is too long."""
+    """Fetch a table of settings or bookkeeping, failing rather than cutting a long one."""
     fetched = rows.take(at_most + 1)
     if len(fetched) > at_most:
         raise ValueError(f"more than {at_most} {what}")

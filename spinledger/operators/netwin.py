@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.json_values import is_object, parse_whole, typed
 from spinledger.functions.keys import player_game_key
 from spinledger.functions.money import exact_total, in_cents, reported, round_net
-from spinledger.operators.envelope import decode_declared
+from spinledger.operators.decode import decode_declared
 from spinledger.operators.frames import latest_by_key, with_computed
 from spinledger.operators.ordered import History, running_sum
 from spinledger.schema import LOG_ORDER, round_fields
@@ -118,8 +118,8 @@ def read_changes(changes: DataFrame) -> DataFrame:
     reason = F.when(F.isnull(KEY), "null_key").when(
         F.isnotnull("total_json") & F.isnull("net_win"), "unreadable_total"
     )
-    read = with_computed(parsed, {"net_win": typed("total", "double")})
-    return read.drop("document", "total").withColumn("reason", reason)
+    read = with_computed(parsed, {"net_win": typed("total", "double")}, changes.columns)
+    return read.withColumn("reason", reason)
 
 
 def usable_changes(changes: DataFrame) -> DataFrame:

@@ -47,16 +47,24 @@ class Running:
     combine: Callable[[Column, Column], Column]
 
 
-def running_sum(value: Column | str) -> Running:
-    """The sum of `value` up to and including the row. Nulls count as 0."""
+def _cumulative(
+    aggregate: Callable[[Column | str], Column],
+    value: Column | str,
+    combine: Callable[[Column, Column], Column],
+) -> Running:
     return Running(
-        inside=lambda rows: F.sum(value).over(up_to_here(rows)),
-        summary=F.sum(value),
-        carry=lambda summary, blocks: F.sum(summary).over(before_here(blocks)),
-        combine=lambda inside, carried: F.zeroifnull(carried) + F.zeroifnull(inside),
+        inside=lambda rows: aggregate(value).over(up_to_here(rows)),
+        summary=aggregate(value),
+        carry=lambda summary, blocks: aggregate(summary).over(before_here(blocks)),
+        combine=combine,
     )
 
 
+def running_sum(value: Column | str) -> Running:
+    """The sum of `value` up to and including the row. Nulls count as 0."""
+    return _cumulative(F.sum, value, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
 def running_count() -> Running:
     """The row's place in its group, from 1."""
     return running_sum(F.lit(1))
@@ -64,12 +72,12 @@ def running_count() -> Running:
 
 def running_max(value: Column | str) -> Running:
     """The greatest `value` up to and including the row."""
-    return Running(
-        inside=lambda rows: F.max(value).over(up_to_here(rows)),
-        summary=F.max(value),
-        carry=lambda summary, blocks: F.max(summary).over(before_here(blocks)),
-        combine=F.greatest,
-    )
+    return _cumulative(F.max, value, F.greatest)
+
+
+def running_min(value: Column | str) -> Running:
+    """The least `value` up to and including the row."""
+    return _cumulative(F.min, value, F.least)
 
 
 def previous_row(order: Sequence[str], *others: str) -> Running:
@@ -115,7 +123,10 @@ class History:
             *(value.summary.alias(name) for name, value in values.items())
         )
         carried = F.struct(
-            *(value.carry(F.col(name), blocks_in_order).alias(name) for name, value in values.items())
+            *(
+                value.carry(F.col(name), blocks_in_order).alias(name)
+                for name, value in values.items()
+            )
         )
         carries = summaries.select(
             F.struct(*self.group, BLOCK).alias("_into"),

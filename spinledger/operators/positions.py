@@ -1,4 +1,4 @@
-"""Positions in a partitioned log: per partition, the `next_offset` to read."""
+"""Choosing records by their place in the log. A position is a partition's `next_offset`."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.times import time_literal
+from spinledger.operators.frames import latest_by_key
 from spinledger.operators.joins import fits_broadcast
 from spinledger.schema import PARTITION
 from spinledger.workspace import pin
@@ -33,3 +34,10 @@ def positions_at(records: DataFrame, time: datetime) -> DataFrame:
     first = F.min(F.when(F.col("log_time") >= time_literal(time), F.col("log_offset")))
     position = F.coalesce(first, F.max("log_offset") + 1).alias("next_offset")
     return records.groupBy(*PARTITION).agg(position)
+
+
+def compacted(records: DataFrame) -> DataFrame:
+    """Each partition's last record per key. A tombstone removes its key; keyless records go."""
+    keyed = records.where(F.isnotnull("msg_key"))
+    latest = latest_by_key(keyed, [*PARTITION, "msg_key"], ["log_offset"])
+    return latest.where(F.isnotnull("msg_value"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.conditions import joined_names
+from spinledger.functions.times import HOUR, cut_down
 from spinledger.operators.joins import join_lookup
 from spinledger.schema import LOG_ORDER, ROUND_COLUMNS, ROUND_KEY
 
@@ -26,6 +27,7 @@ def find_holders(
     """Per `round_id` of the valid records: `held_by` (ledger or log) and the `holder`'s values.
 
     `first` is the place in the log of the id's first record, and `copies` counts its records.
+    `is_altered` says of a stored round whether it differs from that first record.
     """
     values = F.struct(*_values(columns))
     earliest = F.min(F.struct(F.struct(*LOG_ORDER).alias("place"), values.alias("round")))
@@ -35,6 +37,7 @@ def find_holders(
         F.when(F.isnull("stored"), "log").otherwise("ledger").alias("held_by"),
         F.coalesce("stored", "earliest.round").alias("holder"),
         F.col("earliest.place").alias("first"),
+        (F.col("stored") != F.col("earliest.round")).alias("is_altered"),
         "copies",
     )
 
@@ -50,10 +53,23 @@ def find_repeats(
     """The records that don't hold their id, with `held_by` and the `differing` fields' names."""
     in_ledger = F.col("held_by") == "ledger"
     contested = holders.where(in_ledger | (F.col("copies") > 1))
-    differing = joined_names({name: F.expr(f"{name} != holder.{name}") for name in _values(columns)})
+    differing = joined_names(
+        {name: F.expr(f"{name} != holder.{name}") for name in _values(columns)}
+    )
     return (
         join_lookup(rounds, contested, [ROUND_KEY])
         .where(in_ledger | (F.struct(*LOG_ORDER) != F.col("first")))
         .withColumn("differing", differing)
-        .drop("holder", "first", "copies")
+        .drop("holder", "first", "is_altered", "copies")
+    )
+
+
+def coverage_by_hour(holders: DataFrame) -> DataFrame:
+    """Of the rounds first logged in each hour, those stored as logged, altered and missing."""
+    hour = cut_down(F.col("first.log_time"), HOUR).alias("log_hour")
+    return holders.groupBy(hour).agg(
+        F.count("*").alias("n_rounds"),
+        F.count_if(~F.col("is_altered")).alias("n_stored"),
+        F.count_if("is_altered").alias("n_altered"),
+        F.count_if(F.col("held_by") == "log").alias("n_missing"),
     )

@@ -30,7 +30,9 @@ def repair_messages(records: DataFrame) -> DataFrame:
         .withColumn("body", body)
         .withColumn("known", members("body", "$", ROUND_COLUMNS))
     )
-    others = F.to_json(F.map_filter(all_members("body"), lambda name, _: ~name.isin(*ROUND_COLUMNS)))
+    others = F.to_json(
+        F.map_filter(all_members("body"), lambda name, _: ~name.isin(*ROUND_COLUMNS))
+    )
     other_members = F.nullif(F.regexp_extract(others, r"(?s)\A\{(.*)\}\z", 1), F.lit(""))
     mended = F.concat_ws(",", *map(_mended_member, ROUND_FIELDS), other_members)
     payload = F.when(F.isnotnull("known"), F.concat(F.lit("{"), mended, F.lit("}")))
@@ -38,7 +40,7 @@ def repair_messages(records: DataFrame) -> DataFrame:
         "original_value": F.col("msg_value"),
         "msg_value": wrap_payload(payload.otherwise(F.to_json("body"))),
     }
-    return with_computed(opened, repaired).drop("document", "body", "known")
+    return with_computed(opened, repaired, records.columns)
 
 
 def _mended_member(field: Field) -> Column:

@@ -12,12 +12,13 @@ from spinledger.functions.conditions import all_that_hold, any_of, first_that_ho
 from spinledger.functions.json_values import json_text, members, parse_spelling, parse_whole, typed
 from spinledger.functions.keys import matches_pattern, prefixed_key
 from spinledger.functions.times import time_literal
-from spinledger.operators.envelope import (
+from spinledger.operators.decode import (
     decode_declared,
     decode_key,
     missing_payload_reason,
-    open_payload,
+    open_messages,
 )
+from spinledger.operators.envelope import plain_members
 from spinledger.operators.frames import with_computed
 from spinledger.operators.transforms import allowed_fields
 from spinledger.schema import LOG_COLUMNS, LOG_ORDER, ROUND_COLUMNS, Field, round_fields
@@ -58,11 +59,10 @@ def string_entries(
     The value is a JSON object of the payload's allowed fields as they were sent.
     """
     names = allowed_fields(allow_list, ROUND_COLUMNS)
-    present = [F.concat(F.lit(f'"{name}":'), json_text(f"payload.{name}")) for name in names]
-    value = F.concat(F.lit("{"), F.concat_ws(",", *present), F.lit("}"))
-    decoded = with_computed(
-        open_payload(records, names), {"error": missing_payload_reason(), "string_value": value}
-    )
+    opened = open_messages(records, plain_members(names), names)
+    inspected = [F.concat(F.lit(f'"{name}":'), json_text(f"payload.{name}")) for name in names]
+    value = F.concat(F.lit("{"), F.concat_ws(",", "plain", *inspected), F.lit("}"))
+    decoded = with_computed(opened, {"error": missing_payload_reason(), "string_value": value})
     return _as_entries(decoded.withColumn("hash_value", F.lit(None).cast(HASH_TYPE)), keyspace)
 
 
@@ -74,11 +74,15 @@ def hash_entries(
     The value is a hash of those allowed fields that have their wire type, as text.
     """
     names = allowed_fields(allow_list, ROUND_COLUMNS)
-    elements = ", ".join(f"('{name}' AS field_name, string({name}) AS field_text)" for name in names)
+    elements = ", ".join(
+        f"('{name}' AS field_name, string({name}) AS field_text)" for name in names
+    )
     has_none = F.when(~any_of(F.isnotnull(name) for name in names), "no_typed_field")
     decoded = decode_declared(records, round_fields(*names)).withColumns(
         {
-            "hash_value": F.filter(F.expr(f"array({elements})"), lambda e: F.isnotnull(e.field_text)),
+            "hash_value": F.filter(
+                F.expr(f"array({elements})"), lambda e: F.isnotnull(e.field_text)
+            ),
             "string_value": F.lit(None).cast("string"),
             "error": F.coalesce("error", has_none),
         }
@@ -115,7 +119,7 @@ def _from_hash(field: Field) -> Column:
 def read_strings(entries: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add `fields` from each entry's JSON text, null where absent or not of their wire type."""
     values = {field.name: _from_string(field) for field in fields}
-    return with_computed(_string_members(entries, fields), values).drop("_members")
+    return with_computed(_string_members(entries, fields), values, entries.columns)
 
 
 def read_hashes(entries: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -130,7 +134,7 @@ def read_entries(entries: DataFrame, fields: Sequence[Field]) -> DataFrame:
         field.name: F.when(is_hash, _from_hash(field)).otherwise(_from_string(field))
         for field in fields
     }
-    return with_computed(_string_members(entries, fields), values).drop("_members")
+    return with_computed(_string_members(entries, fields), values, entries.columns)
 
 
 def scan_keys(entries: DataFrame, patterns: Sequence[str]) -> DataFrame:

@@ -56,7 +56,9 @@ def cast_fields(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     _require_columns(rows, types)
 
     def converted(name: str, data_type: str) -> Column:
-        failure = F.when(F.isnotnull(name), F.raise_error(f"{name} has a value that is no {data_type}"))
+        failure = F.when(
+            F.isnotnull(name), F.raise_error(f"{name} has a value that is no {data_type}")
+        )
         return F.coalesce(F.col(name).try_cast(data_type), failure)
 
     return rows.withColumns({name: converted(name, kind) for name, kind in types.items()})

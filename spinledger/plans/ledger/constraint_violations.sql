@@ -5,4 +5,5 @@ WITH cells AS (
 SELECT row_seq, field_name, if(text ISNULL, 'not_null', 'max_length') AS rule_name,
        length(text)::INT AS text_length
 FROM cells
-WHERE text ISNULL OR length(text) > MAP {'round_id': 64, 'game_code': 32, 'currency': 10}[field_name]
+WHERE text ISNULL
+    OR length(text) > MAP {'round_id': 64, 'game_code': 32, 'currency': 10}[field_name]

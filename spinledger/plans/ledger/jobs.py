@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.operators.constraints import find_violations, to_ledger_types, valid_rounds
-from spinledger.operators.envelope import decode_declared
-from spinledger.operators.primary_key import find_holders, find_repeats
+from spinledger.operators.decode import decode_declared
+from spinledger.operators.primary_key import coverage_by_hour, find_holders, find_repeats
 from spinledger.plans.run import Run, drain
 from spinledger.schema import ROUND_FIELDS, ROUND_KEY, Field, round_fields
 from spinledger.sources.archive import DailyArchive, check_same_count
-from spinledger.sources.dataset import read_round_topic, read_table
+from spinledger.sources.dataset import read_ledger, read_round_topic, read_table
 from spinledger.sources.key_screen import KeyScreen
 from spinledger.sources.ledger import Ledger
 from spinledger.streaming import ledger_offsets
@@ -121,9 +121,17 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def primary_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged rounds whose id is taken, told apart into harmless replays and real conflicts."""
     logged = pin(valid_rounds(read_round_topic(spark, data_dir)).drop("msg_key", "msg_value"))
-    repeats = find_repeats(logged, find_holders(logged, read_table(spark, data_dir, "ledger_rounds")))
+    repeats = find_repeats(logged, find_holders(logged, read_ledger(spark, data_dir)))
     is_identical = (F.col("differing") == "").alias("is_identical")
-    return repeats.select("partition_id", "log_offset", ROUND_KEY, "held_by", "differing", is_identical)
+    return repeats.select(
+        "partition_id", "log_offset", ROUND_KEY, "held_by", "differing", is_identical
+    )
+
+
+def ledger_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how much of the log the ledger holds, which shows where a sink left off."""
+    logged = valid_rounds(read_round_topic(spark, data_dir))
+    return coverage_by_hour(find_holders(logged, read_ledger(spark, data_dir)))
 
 
 def approx_replay_screen(spark: SparkSession, data_dir: str) -> DataFrame:

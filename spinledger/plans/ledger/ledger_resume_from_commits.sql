@@ -14,7 +14,8 @@ WITH commits AS (
         WHEN fault NOTNULL THEN 'invalid'
         WHEN round_id IN (SELECT round_id FROM ledger_rounds)
              OR count(*) FILTER (fault ISNULL AND log_offset >= resume_offset) OVER (
-                 PARTITION BY round_id ORDER BY log_time, partition_id, log_offset) > 1 THEN 'skipped'
+                 PARTITION BY round_id ORDER BY log_time, partition_id, log_offset) > 1
+                     THEN 'skipped'
         ELSE 'inserted' END AS outcome
     FROM records
 )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.operators.constraints import validate_records
-from spinledger.operators.envelope import decode_declared, decode_envelope
+from spinledger.operators.decode import decode_declared, decode_envelope
 from spinledger.plans.run import Run
 from spinledger.reports.messages import field_profile, key_audit, schema_drift
 from spinledger.schema import POSITION, ROUND_COLUMNS

@@ -1,6 +1,7 @@
 WITH ends AS (
     SELECT DISTINCT topic, partition_id, log_time AS committed_at,
-           max(log_offset) OVER (PARTITION BY topic, partition_id ORDER BY log_time) + 1 AS end_offset
+           max(log_offset) OVER (PARTITION BY topic, partition_id ORDER BY log_time) + 1
+               AS end_offset
     FROM round_log
 )
 SELECT commit_seq, consumer, topic, partition_id, end_offset,

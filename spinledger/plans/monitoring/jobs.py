@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.models.forecast import backtest_last_week
 from spinledger.plans.run import Run, drain
-from spinledger.reports import consumers, delivery, log_health
+from spinledger.reports import capacity, consumers, delivery, log_health
 from spinledger.reports.flush_batches import FlushPolicy, flush_batches
-from spinledger.sources.dataset import read_round_topic, read_table
+from spinledger.sources.dataset import read_ledger, read_round_topic, read_table
 from spinledger.streaming.hourly import ERROR_RATE_KEY, hourly_error_rates
 from spinledger.streaming.regrouping import SEND_EVENT_SCHEMA, send_outcome_table
 from spinledger.streaming.sql_views import LiveTable
@@ -36,6 +36,16 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.partition_skew(read_table(spark, data_dir, "round_log"))
 
 
+def topic_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's mean and peak rate per hour, which its sinks have to keep up with."""
+    return capacity.peak_rates(read_table(spark, data_dir, "round_log"))
+
+
+def partition_key_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each candidate message key could spread the rounds over more partitions."""
+    return capacity.key_choices(read_round_topic(spark, data_dir))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each partition's offsets, where records were removed or never copied."""
     return log_health.offset_gaps(read_table(spark, data_dir, "round_log"))
@@ -80,6 +90,11 @@ def consumer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.stalls(*_log_and_commits(spark, data_dir))
 
 
+def consumer_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long records wait, hour by hour, until each consumer has committed them."""
+    return consumers.commit_delays(*_log_and_commits(spark, data_dir))
+
+
 def delivery_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publisher's acknowledgements per second, with running totals of each outcome."""
     return delivery.throughput(read_table(spark, data_dir, "delivery_log"))
@@ -107,4 +122,4 @@ def stream_ack_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of the last week's rounds per game and hour, beside the actual numbers."""
-    return backtest_last_week(read_table(spark, data_dir, "ledger_rounds"))
+    return backtest_last_week(read_ledger(spark, data_dir))

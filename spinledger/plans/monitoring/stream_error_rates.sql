@@ -3,7 +3,8 @@ WITH counts AS (
     FROM validated
     GROUP BY ALL
 )
-SELECT topic, log_hour, sum(n)::BIGINT AS n_records, sum(if(fault ISNULL, 0, n))::BIGINT AS n_faulty,
+SELECT topic, log_hour, sum(n)::BIGINT AS n_records,
+       sum(if(fault ISNULL, 0, n))::BIGINT AS n_faulty,
        n_faulty / n_records AS fault_share,
        first(fault ORDER BY n DESC, fault) FILTER (fault NOTNULL) AS top_fault
 FROM counts

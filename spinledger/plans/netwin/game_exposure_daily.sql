@@ -1,5 +1,6 @@
 WITH kept AS (
-    SELECT *, changed_at::DATE AS changed_on FROM usable_changes WHERE contains(player_game_key, '_')
+    SELECT *, changed_at::DATE AS changed_on
+    FROM usable_changes WHERE contains(player_game_key, '_')
 ), standing AS (
     SELECT as_of_day, player_game_key, arg_max_null(total, change_seq) AS total
     FROM (SELECT DISTINCT changed_on AS as_of_day FROM kept) JOIN kept ON changed_on <= as_of_day

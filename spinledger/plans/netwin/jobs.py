@@ -15,7 +15,6 @@ from spinledger.plans.run import Run, drain
 from spinledger.reports.players import daily_exposure
 from spinledger.sources.dataset import read_round_topic, read_table
 from spinledger.sources.topics import SOURCE_POSITION_COLUMNS
-from spinledger.streaming.alerts import NetwinAlerts
 from spinledger.streaming.netwin import (
     CarriedTotals,
     Changelog,
@@ -25,6 +24,7 @@ from spinledger.streaming.netwin import (
     start_store_sync,
     totals_store,
 )
+from spinledger.streaming.per_record import NetwinAlerts, RecordChangelog
 from spinledger.streaming.sql_views import LiveTable, register_derived_stream, register_raw_stream
 
 logger = logging.getLogger(__name__)
@@ -78,6 +78,29 @@ def netwin_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.totals().withColumn("net_win", reported("net_win"))
 
 
+def netwin_record_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emit, on the stream, a key's new total after every single record; return the changelog."""
+    run = Run(spark, data_dir, "record_changelog")
+    log = run.log(in_order=True)
+    changelog = RecordChangelog(spark, log, run.home)
+    drain(log, changelog.start)
+    total = reported(netwin.bare_total("total_json")).alias("net_win")
+    return changelog.read().select("partition_id", "log_offset", KEY, total)
+
+
+def netwin_store_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain two streams, from the log to a changelog to a key-value store; return the store."""
+    run = Run(spark, data_dir, "store_feed")
+    log, changelog = run.log(), Changelog(spark, run.path("changelog"))
+    store, skipped = totals_store(spark, run.path("store")), skipped_changes(
+        spark, run.path("skips")
+    )
+    for _ in log.deliveries():
+        start_netwin_changelog(log, changelog, f"{run.progress}/totals").awaitTermination()
+        start_store_sync(changelog, store, skipped, f"{run.progress}/store").awaitTermination()
+    return store.read().select(KEY, reported(netwin.bare_total("total_json")).alias("net_win"))
+
+
 def rekeyed_round_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each round's net to a topic keyed by player and game; return its records."""
     run = Run(spark, data_dir, "rekeyed_rounds")
@@ -95,7 +118,7 @@ def rekeyed_round_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run continuous SQL over the named raw and re-keyed streams: each key's best and worst round."""
+    """Run continuous SQL over the raw and re-keyed streams: each key's best and worst round."""
     run = Run(spark, data_dir, "sql_views")
     log = run.log()
     register_raw_stream(log, "slot_rounds_raw")

@@ -2,7 +2,8 @@ WITH ranges AS (
     SELECT *, bet_amount::DECIMAL(30, 2) AS bet,
            CASE tier WHEN 'small' THEN 0.2 * bet WHEN 'free_spin' THEN bet WHEN 'big' THEN 5 * bet
                      WHEN 'jackpot' THEN 500 END AS low,
-           CASE tier WHEN 'small' THEN 2 * bet WHEN 'free_spin' THEN 4 * bet WHEN 'big' THEN 50 * bet
+           CASE tier WHEN 'small' THEN 2 * bet WHEN 'free_spin' THEN 4 * bet
+                     WHEN 'big' THEN 50 * bet
                      WHEN 'jackpot' THEN 10000 END AS high
     FROM tiered_rounds
 )

@@ -10,7 +10,8 @@ WITH RECURSIVE visits AS (
 ), reachable AS (
     SELECT player_id, player_id AS other FROM links
     UNION
-    SELECT reachable.player_id, links.other FROM reachable JOIN links ON links.player_id = reachable.other
+    SELECT reachable.player_id, links.other
+    FROM reachable JOIN links ON links.player_id = reachable.other
 )
 SELECT player_id, min(other) AS ring_id, count(*) AS ring_size,
        (SELECT count(*) FROM links WHERE links.player_id = reachable.player_id) AS n_links

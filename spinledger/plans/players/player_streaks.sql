@@ -6,7 +6,8 @@ WITH totals AS (
     WINDOW so_far AS (PARTITION BY player_id ORDER BY round_time, round_id)
 ), peaks AS (
     SELECT *, count(*) OVER (PARTITION BY player_id, sign(net), island) AS run,
-           greatest(0, max(total) OVER (PARTITION BY player_id ORDER BY round_time, round_id)) AS peak
+           greatest(0, max(total) OVER (PARTITION BY player_id ORDER BY round_time, round_id))
+               AS peak
     FROM totals
 )
 SELECT player_id, count(*) AS n_rounds, max(if(net > 0, run, 0)) AS longest_wins,

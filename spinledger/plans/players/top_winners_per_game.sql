@@ -5,7 +5,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT game_code,
-       (row_number() OVER (PARTITION BY game_code ORDER BY net_total DESC, player_id))::INT AS place,
+       (row_number() OVER (PARTITION BY game_code ORDER BY net_total DESC, player_id))::INT
+           AS place,
        player_id, net_total, n_rounds, best_payout
 FROM totals
 WHERE net_total > 0

@@ -7,11 +7,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.operators.envelope import decode_declared, decode_key, decode_schemaless
+from spinledger.operators.decode import decode_declared, decode_key, decode_schemaless
+from spinledger.operators.positions import compacted
 from spinledger.operators.transforms import route_records
 from spinledger.plans.run import Run, drain
 from spinledger.reports.messages import with_embedded_schema
 from spinledger.schema import ROUND_COLUMNS, ROUND_KEY, round_fields
+from spinledger.sources.dataset import read_table
 from spinledger.sources.topics import SOURCE_POSITION_COLUMNS
 from spinledger.streaming import publisher
 from spinledger.streaming.retry_filter import RetryFilter
@@ -69,6 +71,16 @@ def topic_pattern_reroute(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_compacted_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the log would hold once compacted: each key's last record, unless that deletes it."""
+    digests = read_table(spark, data_dir, "round_log").withColumns(
+        {name: F.sha2(name, 256) for name in ("msg_key", "msg_value")}
+    )
+    return compacted(digests).withColumnsRenamed(
+        {"msg_key": "key_sha256", "msg_value": "value_sha256"}
+    )
+
+
 def stream_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the log on without the publisher's retries; return where the survivors came from."""
     run = Run(spark, data_dir, "retry_dedup")

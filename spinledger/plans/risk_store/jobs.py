@@ -13,7 +13,7 @@ from spinledger.operators.risk_entries import HASH_FIELDS, RISK_FIELDS, RISK_KEY
 from spinledger.plans.run import Run, drain
 from spinledger.reports.risk_store import reconcile, store_growth
 from spinledger.schema import round_fields
-from spinledger.sources.dataset import read_table
+from spinledger.sources.dataset import read_ledger, read_table
 from spinledger.sources.key_value import KeyValueTable
 from spinledger.streaming.risk_sink import expire_keys, start_risk_sink
 
@@ -67,7 +67,7 @@ def risk_key_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_hash_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hash fields that the store holds for the ledger's rounds with a large payout."""
-    rounds = read_table(spark, data_dir, "ledger_rounds").where(F.col("net_win") >= LARGE_PAYOUT)
+    rounds = read_ledger(spark, data_dir).where(F.col("net_win") >= LARGE_PAYOUT)
     keys = rounds.select(prefixed_key(RISK_KEYSPACE, "round_id").alias("store_key"))
     return risk_entries.lookup_hashes(read_table(spark, data_dir, "risk_store"), keys)
 
@@ -79,5 +79,5 @@ def risk_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_risk_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounds that are missing from the ledger or the store, or that differ between them."""
-    rounds = read_table(spark, data_dir, "ledger_rounds")
+    rounds = read_ledger(spark, data_dir)
     return reconcile(rounds, read_table(spark, data_dir, "risk_store"))

@@ -23,8 +23,10 @@ WITH texts AS (
            concat_ws(',',
                if(e.player_id <> l.player_id, 'player_id', NULL),
                if(e.game_code <> l.game_code, 'game_code', NULL),
-               if(try_cast(e.bet_amount::VARCHAR AS DECIMAL(18, 2)) = l.bet_amount, NULL, 'bet_amount'),
-               if(try_cast(e.net_win::VARCHAR AS DECIMAL(18, 2)) = l.net_win, NULL, 'net_win')) AS names,
+               if(try_cast(e.bet_amount::VARCHAR AS DECIMAL(18, 2)) = l.bet_amount,
+                   NULL, 'bet_amount'),
+               if(try_cast(e.net_win::VARCHAR AS DECIMAL(18, 2)) = l.net_win, NULL, 'net_win'))
+                   AS names,
            CASE
                WHEN l.round_time ISNULL THEN 'missing_in_ledger'
                WHEN e.store_key ISNULL THEN

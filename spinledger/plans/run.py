@@ -61,7 +61,7 @@ class Run:
         """
         path = table_path(self.data_dir, table)
         files = FileSource(self.spark, path, schema or TABLE_SCHEMAS[table], condition=condition)
-        if not in_order and Location(self.spark, path).is_folder():
+        if not (in_order or Location(self.spark, path).is_file()):
             return files
         clock = whole_seconds(F.col(_ARRIVAL_TIMES[table]))
         return Replay(files.read(), clock, self.path(f"{table}_replay"))
@@ -90,7 +90,7 @@ class Run:
         return DeadLetters(self.spark, self.path("dead_letters"))
 
     def export(self, rows: DataFrame, name: str, folder_by: Sequence[str] = ()) -> DataFrame:
-        """Write rows to a new Parquet folder, with a subfolder per value of `folder_by`; read back."""
+        """Write rows to a new folder, with a subfolder per value of `folder_by`; read them back."""
         # A folder name can't hold every text, so the rows keep their own copy of these columns.
         folders = {f"by_{column}": F.col(column) for column in folder_by}
         rows.withColumns(folders).write.partitionBy(*folders).parquet(self.path(name))
@@ -98,6 +98,6 @@ class Run:
 
 
 def drain(feed: Feed, start: Callable[[], StreamingQuery]) -> None:
-    """Work off a feed. After each delivery the job starts from its progress, catches up and stops."""
+    """Work off a feed. After each delivery the job resumes, catches up and stops."""
     for _ in feed.deliveries():
         start().awaitTermination()

@@ -5,7 +5,8 @@ WITH ledger AS (
     WHERE length(round_id) <= 64 AND length(game_code) <= 32 AND length(currency) <= 10
           AND greatest(abs(bet_amount), abs(net_win), abs(balance_before), abs(balance_after),
                        abs(jackpot_win)) < 1e16
-          AND CASE WHEN strftime(try_cast(round_time AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = round_time
+          AND CASE WHEN strftime(try_cast(round_time AS TIMESTAMP), '%Y-%m-%d %H:%M:%S')
+              = round_time
                     AND length(round_time) = 19 AND round_time >= '0001'
                THEN try_cast(round_time AS TIMESTAMP) END NOTNULL
     QUALIFY row_seq = min(row_seq) OVER (PARTITION BY round_id)

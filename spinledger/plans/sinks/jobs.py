@@ -37,7 +37,7 @@ EXPORT_MASKS = {"round_id": "***", "player_id": 0, "balance_before": 0.0, "balan
 
 
 def end_to_end_round_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the settled rounds and fill all three sinks, with a restart halfway; sum up by game."""
+    """Publish the settled rounds and fill all three sinks, restarting halfway; sum up by game."""
     run = Run(spark, data_dir, "round_flow")
     settled = run.table("settled_rounds")
     RoundFlow(spark, run.home, run.namespace).run(settled, max_rows=math.ceil(settled.count() / 2))
@@ -86,12 +86,16 @@ def sink_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_table_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let one sink write every topic to a ledger named after it; return daily totals per table."""
     run = Run(spark, data_dir, "topic_routing")
-    found = collect_bounded(run.table("round_log").select("topic").distinct(), MAX_ROUTED_TOPICS, "topics")
+    found = collect_bounded(
+        run.table("round_log").select("topic").distinct(), MAX_ROUTED_TOPICS, "topics"
+    )
     ledgers = {row.topic: run.ledger(plain_name(row.topic)) for row in found}
     log, dead_letters = run.log(list(ledgers), in_order=True), run.dead_letters()
     drain(log, lambda: start_routing_sink(log, ledgers, run.progress, dead_letters=dead_letters))
 
-    tables = [ledger.read().withColumn("table_name", F.lit(name)) for name, ledger in ledgers.items()]
+    tables = [
+        ledger.read().withColumn("table_name", F.lit(name)) for name, ledger in ledgers.items()
+    ]
     stored = stacked([empty_rows(spark, f"{ledger_schema()}, table_name string"), *tables])
     return stored.groupBy("table_name", round_day()).agg(*turnover())
 

@@ -1,4 +1,5 @@
-SELECT 'ledger' AS sink, player_id, count(*) AS n_entries, sum(net_win::DECIMAL(19, 2) - bet_amount)::DOUBLE AS net
+SELECT 'ledger' AS sink, player_id, count(*) AS n_entries,
+       sum(net_win::DECIMAL(19, 2) - bet_amount)::DOUBLE AS net
 FROM valid_rounds
 WHERE copy_no = 1
 GROUP BY player_id

@@ -1,5 +1,6 @@
 -- The records of the round topic that count towards net win.
-SELECT partition_id, log_offset, log_time, round_id, player_id, bet_amount, net_win,
+SELECT partition_id, log_offset, log_time, round_id, player_id, agent_id, game_code,
+       bet_amount, net_win,
        player_id || '_' || game_code AS player_game_key,
        net_win - bet_amount AS round_net
 FROM payloads

@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.times import duration
+from spinledger.functions.times import HOUR, cut_down, duration, micros_between
+from spinledger.operators.frames import stacked
 from spinledger.operators.joins import join_lookup
-from spinledger.operators.ordered import History, previous_row, running_max
+from spinledger.operators.ordered import History, previous_row, running_max, running_min
 from spinledger.schema import PARTITION, POSITION
 from spinledger.workspace import pin
 
@@ -84,6 +85,36 @@ def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def commit_delays(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per consumer, topic and hour of logging, the time until a commit first covered a record.
+
+    Records and commits are walked by falling offset, carrying the earliest commit time.
+    """
+    subscriptions = commits.select("consumer", "topic").distinct()
+    due = join_lookup(records.select(*POSITION, "log_time"), subscriptions, ["topic"])
+    covering = commits.where(F.isnotnull("committed_offset"))
+    events = stacked(
+        [
+            due.select(*READER, (-F.col("log_offset")).alias("depth"), "log_time"),
+            covering.withColumn("depth", -F.col("committed_offset")).drop("committed_offset"),
+        ]
+    )
+    # A commit names the next offset to read, so it sorts after the record at that offset.
+    walk = History.of(events, READER, ["depth", "commit_seq"])
+    delay = micros_between(F.col("log_time"), F.col("done_at"))
+    return (
+        walk.with_running(done_at=running_min("committed_at"))
+        .rows.where(F.isnotnull("log_time"))
+        .groupBy("consumer", "topic", cut_down(F.col("log_time"), HOUR).alias("log_hour"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if(F.isnull("done_at")).alias("n_pending"),
+            (F.avg(delay) / 1e6).alias("mean_delay_s"),
+            (F.max(delay) / 1e6).alias("max_delay_s"),
+        )
+    )
+
+
 def stalls(
     records: DataFrame, commits: DataFrame, patience: timedelta = timedelta(minutes=30)
 ) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.times import SECOND, cut_down, duration, micros_between
-from spinledger.operators.envelope import decode_declared, decode_key
+from spinledger.operators.decode import decode_declared, decode_key
 from spinledger.operators.joins import join_lookup
 from spinledger.operators.ordered import History, running_sum
 from spinledger.schema import round_fields
-from spinledger.workspace import pin
 
 STATUSES = ("sent", "acked", "failed")
 LATENCY_PERCENTILES = (50, 95, 99)
@@ -32,7 +31,9 @@ def _earliest(status: str) -> Column:
 
 def throughput(deliveries: DataFrame) -> DataFrame:
     """Per second with an event: the acknowledgements in it, and each status's total so far."""
-    events = timed_events(deliveries).groupBy("send_id", "status").agg(F.min("event_time").alias("at"))
+    events = timed_events(deliveries).groupBy("send_id", "status").agg(
+        F.min("event_time").alias("at")
+    )
     seconds = events.groupBy(cut_down(F.col("at"), SECOND).alias("second_start")).agg(
         *(F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
     )
@@ -66,7 +67,9 @@ def match_answers(events: DataFrame, timeout: timedelta = timedelta(seconds=60))
     sent_at = F.col("sent_at")
     in_time = F.col("event_time").between(sent_at, sent_at + duration(timeout))
     answered_at = F.least(_earliest("acked"), _earliest("failed"))
-    outcome = F.when(answered_at.isNull(), "unanswered").when(answered_at == _earliest("acked"), "acked")
+    outcome = F.when(answered_at.isNull(), "unanswered").when(
+        answered_at == _earliest("acked"), "acked"
+    )
     return (
         join_lookup(events, sends, ["send_id"])
         .where(in_time)

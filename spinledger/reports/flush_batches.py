@@ -94,9 +94,8 @@ def _overlapping_chunks(records: DataFrame, chunk_rows: int, overlap: int) -> Da
     )
     history = History.of(sized, PARTITION, ["log_offset"])
     numbered = history.with_running(place=running_count(), clock=running_max("micros")).rows
-    chunks = F.expr(
-        f"sequence(greatest(place - 1 - {overlap}, 0) div {chunk_rows}, (place - 1) div {chunk_rows})"
-    )
+    lowest, own = f"greatest(place - 1 - {overlap}, 0)", "(place - 1)"
+    chunks = F.expr(f"sequence({lowest} div {chunk_rows}, {own} div {chunk_rows})")
     return numbered.select(*POSITION, "clock", "n_bytes", F.explode(chunks).alias("chunk"))
 
 
@@ -119,14 +118,18 @@ def _entry_rows(exits: DataFrame, chunks_per_span: int) -> DataFrame:
 
     def entries_from(entry: Column) -> Column:
         passed = F.aggregate(
-            "tables", F.array(entry), lambda at, table: F.array_append(at, table[F.element_at(at, -1)])
+            "tables", F.array(entry), lambda at, table: F.array_append(
+                at, table[F.element_at(at, -1)]
+            )
         )
         return F.posexplode(F.slice(passed, 1, F.size("tables")))
 
     span = F.expr(f"chunk div {chunks_per_span}").alias("span")
     spans = pin(exits.groupBy(*_CHAIN, span).agg(in_order("chunk", F.col("exits"))))
     through_span = F.transform(
-        F.col("tables")[0], lambda _, entry: F.aggregate("tables", entry, lambda at, table: table[at])
+        F.col("tables")[0], lambda _, entry: F.aggregate(
+            "tables", entry, lambda at, table: table[at]
+        )
     )
     span_entries = (
         spans.groupBy(*_CHAIN)

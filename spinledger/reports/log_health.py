@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.conditions import first_that_holds
 from spinledger.functions.times import DAY, HOUR, MINUTE, cut_down, parse_round_time, whole_seconds
-from spinledger.operators.envelope import decode_declared
+from spinledger.operators.decode import decode_declared
 from spinledger.operators.netwin import KEY, keyed_rounds
 from spinledger.operators.ordered import History, previous_row
 from spinledger.schema import PARTITION, POSITION, round_fields

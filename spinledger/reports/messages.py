@@ -6,15 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.json_values import all_members, is_string, json_kind
-from spinledger.operators.envelope import (
-    decode_declared,
-    decode_key,
-    has_standard_head,
-    message_document,
-)
+from spinledger.operators.decode import decode_declared, decode_key
+from spinledger.operators.envelope import declarations, has_standard_head, message_document
 from spinledger.operators.frames import with_computed
 from spinledger.operators.risk_entries import key_defect
-from spinledger.schema import POSITION, ROUND_FIELDS, round_fields
+from spinledger.schema import POSITION, round_fields
 
 
 def _sightings() -> list[Column]:
@@ -41,10 +37,14 @@ def field_profile(records: DataFrame) -> DataFrame:
     """
 
     def kinds_at(path: str) -> Column:
-        return F.map_entries(F.transform_values(all_members("document", path), lambda _, v: json_kind(v)))
+        return F.map_entries(
+            F.transform_values(all_members("document", path), lambda _, v: json_kind(v))
+        )
 
     def as_paths(kinds: str, prefix: str) -> Column:
-        return F.transform(kinds, lambda kind: F.array(F.concat(F.lit(prefix), kind.key), kind.value))
+        return F.transform(
+            kinds, lambda kind: F.array(F.concat(F.lit(prefix), kind.key), kind.value)
+        )
 
     unreadable = F.when(F.isnull("msg_value"), "absent").otherwise("malformed")
     shapes = (
@@ -58,7 +58,9 @@ def field_profile(records: DataFrame) -> DataFrame:
         .agg(*_sightings())
     )
     levels = F.array(
-        F.array(F.array(F.lit("$"), "whole")), as_paths("outer", "$."), as_paths("inner", "$.payload.")
+        F.array(F.array(F.lit("$"), "whole")),
+        as_paths("outer", "$."),
+        as_paths("inner", "$.payload."),
     )
     found = F.col("found")
     return (
@@ -70,11 +72,7 @@ def field_profile(records: DataFrame) -> DataFrame:
 
 def schema_drift(records: DataFrame) -> DataFrame:
     """Per topic, each schema that messages carry and how it differs from the round schema."""
-    standard = F.expr(
-        "array({})".format(
-            ", ".join(f"('{f.name}' AS field, '{f.wire_type}' AS type)" for f in ROUND_FIELDS)
-        )
-    )
+    standard = declarations()
     entries = F.try_variant_get(
         "document", "$.schema.fields", "array<struct<field variant, type variant>>"
     )
@@ -96,7 +94,9 @@ def schema_drift(records: DataFrame) -> DataFrame:
     differences = {
         "missing_fields": F.array_except(round_names, names),
         "added_fields": F.array_except(names, round_names),
-        "retyped_fields": F.array_intersect(F.array_except("declared", standard)["field"], round_names),
+        "retyped_fields": F.array_intersect(
+            F.array_except("declared", standard)["field"], round_names
+        ),
     }
     pairs = F.transform("declared", lambda entry: F.concat_ws(":", entry["field"], entry["type"]))
     return schemas.groupBy("topic", listed(pairs).alias("signature")).agg(

@@ -155,7 +155,9 @@ def agent_settlement(rounds: DataFrame) -> DataFrame:
     per_player = rounds.groupBy("currency", "agent_id", round_day(), "player_id").agg(
         *turnover(), exact_total("jackpot_win").alias("jackpot_total")
     )
-    level = F.when(F.grouping("agent_id") == 1, "currency").when(F.grouping("round_day") == 1, "agent")
+    level = F.when(F.grouping("agent_id") == 1, "currency").when(
+        F.grouping("round_day") == 1, "agent"
+    )
     return (
         per_player.groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(

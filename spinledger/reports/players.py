@@ -81,7 +81,9 @@ def streaks(rounds: DataFrame) -> DataFrame:
     peak, low = (F.col("net_before") + F.col(name) for name in ("high", "low"))
     joined = (
         _block_summaries(rounds)
-        .withColumns({"rounds_before": so_far(F.sum("n_rounds")), "net_before": so_far(F.sum("net"))})
+        .withColumns(
+            {"rounds_before": so_far(F.sum("n_rounds")), "net_before": so_far(F.sum("net"))}
+        )
         .withColumns(
             {
                 "wins": F.greatest("wins", run_into_block("wins")),
@@ -107,7 +109,9 @@ def _block_summaries(rounds: DataFrame) -> DataFrame:
     so_far = up_to_here(in_order)
     place, net = F.col("place"), F.col("net")
     breaks = {"wins": F.when(net <= 0, place), "losses": F.when(net >= 0, place)}
-    runs = {kind: place - F.coalesce(F.max(at).over(so_far), F.lit(0)) for kind, at in breaks.items()}
+    runs = {
+        kind: place - F.coalesce(F.max(at).over(so_far), F.lit(0)) for kind, at in breaks.items()
+    }
     return (
         in_blocks(plays, ["player_id"], PLAY_ORDER)
         .withColumns({"place": F.row_number().over(in_order), "total": F.sum(net).over(so_far)})

@@ -30,7 +30,9 @@ def lockstep_rings(rounds: DataFrame, min_slots: int = 5) -> DataFrame:
     teams = players.where(F.col("player_id") == F.col("team")).select("team", "members")
     links = pin(_find_links(visits.withColumnRenamed("player_id", "team"), teams, min_slots))
 
-    edges = links.select(F.least("team", "other").alias("low"), F.greatest("team", "other").alias("high"))
+    edges = links.select(
+        F.least("team", "other").alias("low"), F.greatest("team", "other").alias("high")
+    )
     components = connected_components(edges).toDF("team", "component")
     neighbours = (
         links.selectExpr("stack(2, team, other_members, other, members) AS (team, linked)")
@@ -48,13 +50,16 @@ def lockstep_rings(rounds: DataFrame, min_slots: int = 5) -> DataFrame:
     )
     sizes = linked_teams.groupBy("ring_id").agg(F.sum("members").alias("ring_size"))
     rings = join_lookup(linked_teams.drop("members"), sizes, ["ring_id"])
-    return join_lookup(players, rings, ["team"]).select("player_id", "ring_id", "ring_size", "n_links")
+    return join_lookup(players, rings, ["team"]).select(
+        "player_id", "ring_id", "ring_size", "n_links"
+    )
 
 
 def _shared_slot_visits(rounds: DataFrame) -> DataFrame:
     """Each player's slots that have another player too. Slots sort by how crowded they are."""
     where = ["agent_id", "game_code", "second"]
-    placed = rounds.withColumn("second", whole_seconds(F.col("round_time"))).select(*where, "player_id")
+    second = whole_seconds(F.col("round_time"))
+    placed = rounds.withColumn("second", second).select(*where, "player_id")
     shared = (
         placed.groupBy(*where)
         .agg(F.count("*").alias("crowd"), (F.min("player_id") < F.max("player_id")).alias("shared"))
@@ -72,7 +77,9 @@ def _form_teams(visits: DataFrame, min_slots: int) -> DataFrame:
         .agg(fingerprint.alias("slots"), F.count("*").alias("n_slots"))
         .where(F.col("n_slots") >= min_slots)
     )
-    teams = players.groupBy("slots").agg(F.min("player_id").alias("team"), F.count("*").alias("members"))
+    teams = players.groupBy("slots").agg(
+        F.min("player_id").alias("team"), F.count("*").alias("members")
+    )
     return join_lookup(players, teams, ["slots"]).select("player_id", "team", "members")
 
 

@@ -52,10 +52,14 @@ def reconcile(rounds: DataFrame, entries: DataFrame, keyspace: str = RISK_KEYSPA
     in_store = to_ledger_types(read, fields).select(
         "round_id", "is_unreadable", F.struct(*COMPARED_FIELDS).alias("entry")
     )
-    both = rounds.select("round_id", "round_time", *COMPARED_FIELDS).join(in_store, "round_id", "full")
+    both = rounds.select("round_id", "round_time", *COMPARED_FIELDS).join(
+        in_store, "round_id", "full"
+    )
 
     store_start = round_entries.agg(F.min("written_at")).scalar()
-    differing = joined_names({name: F.expr(f"NOT {name} <=> entry.{name}") for name in COMPARED_FIELDS})
+    differing = joined_names(
+        {name: F.expr(f"NOT {name} <=> entry.{name}") for name in COMPARED_FIELDS}
+    )
     finding = first_that_holds(
         {
             "missing_in_ledger": F.isnull("round_time"),
@@ -67,5 +71,9 @@ def reconcile(rounds: DataFrame, entries: DataFrame, keyspace: str = RISK_KEYSPA
     return (
         both.withColumn("finding", finding)
         .where(F.isnotnull("finding"))
-        .select("round_id", "finding", F.when(F.col("finding") == "differs", differing).alias("differing"))
+        .select(
+            "round_id",
+            "finding",
+            F.when(F.col("finding") == "differs", differing).alias("differing"),
+        )
     )

@@ -12,6 +12,10 @@ from spinledger.sources.storage import Location
 
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
+# A row group is the least that a task can read. Messages compress so well that one of the usual
+# size would hold millions of them.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "50000"}
+
 # A line that doesn't fit the declared schema stops the job instead of turning into nulls.
 _READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
 
@@ -45,11 +49,11 @@ class FileSource:
         yield self.path
 
     def _watched(self) -> str:
-        if Location(self.spark, self.path).is_folder():
+        if not Location(self.spark, self.path).is_file():
             return self.path
         # A file stream refuses a single file, but takes a pattern that matches only that file.
-        folder, name = self.path.rsplit("/", 1)
-        return f"{folder}/{{{name}}}"
+        folder, slash, name = self.path.rpartition("/")
+        return f"{folder}{slash}{{{name}}}"
 
     def _filtered(self, rows: DataFrame) -> DataFrame:
         return rows if self.condition is None else rows.where(self.condition)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.sources.base import CATCH_UP, Batching
+from spinledger.sources.files import PARQUET_OPTIONS
 from spinledger.sources.storage import Location
 from spinledger.workspace import unique_name
 
@@ -49,7 +50,7 @@ class Replay:
         filed = self._rows.withColumn("_clock", clock).select(
             *self._rows.columns, F.lpad(segment.cast("string"), 6, "0").alias("segment")
         )
-        filed.write.partitionBy("segment").parquet(draft.path)
+        filed.write.options(**PARQUET_OPTIONS).partitionBy("segment").parquet(draft.path)
         draft.rename_to(self._waiting)
 
     def read(self) -> DataFrame:

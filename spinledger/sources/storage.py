@@ -30,9 +30,9 @@ class Location:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
-    def is_folder(self) -> bool:
-        """Whether a folder is there."""
-        return self._files.isDirectory(self._path)
+    def is_file(self) -> bool:
+        """Whether a file is there."""
+        return self._files.isFile(self._path)
 
     def make_folder(self) -> None:
         """Create the folder and its parents unless they exist."""

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from spinledger.operators.frames import empty_rows, latest_by_key
 from spinledger.operators.joins import keep_keys
 from spinledger.schema import DEAD_LETTER_SCHEMA, POSITION
+from spinledger.sources.base import CATCH_UP, Batching
+from spinledger.sources.files import PARQUET_OPTIONS, FileSource
 from spinledger.sources.storage import Location
 from spinledger.workspace import unique_name
 
@@ -59,7 +61,7 @@ class AppendTable:
         if any(write.label == label for write in done):
             return False
         draft = self.root / "_drafts" / unique_name("write")
-        rows.select(*self.columns).write.parquet(draft.path)
+        rows.select(*self.columns).write.options(**PARQUET_OPTIONS).parquet(draft.path)
         if note is not None:
             (draft / _NOTE_FILE).write_text(json.dumps(note))
         self._before_commit(draft)
@@ -82,6 +84,11 @@ class AppendTable:
             return empty_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(w.folder.path for w in chosen))
 
+    def stream(self, batching: Batching = CATCH_UP) -> DataFrame:
+        """The rows as a stream, in the order of their writes."""
+        self.root.make_folder()
+        return FileSource(self.spark, self.root.path, self.schema).stream(batching)
+
 
 class KeyedTable:
     """A table with one row per key, changed by upserts and deletes.

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from spinledger.functions.times import time_literal, utc_now
 from spinledger.operators.ordered import number_rows
 from spinledger.schema import LOG_SCHEMA
-from spinledger.sources.base import CATCH_UP, Batching
 from spinledger.sources.files import FileSource
 from spinledger.sources.storage import Location
 from spinledger.sources.tables import AppendTable
@@ -59,11 +58,6 @@ class FileTopic(AppendTable):
         self.name = name
         self.partitions = partitions
 
-    def stream(self, batching: Batching = CATCH_UP) -> DataFrame:
-        """The records as a stream, each partition by rising offset."""
-        self.root.make_folder()
-        return FileSource(self.spark, self.root.path, self.schema).stream(batching)
-
     def publish(
         self,
         rows: DataFrame,

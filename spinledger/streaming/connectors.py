@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.functions.json_values import all_members, typed
 from spinledger.functions.keys import TOPIC_PLACEHOLDER, target_name
-from spinledger.operators.envelope import decode_schemaless
+from spinledger.operators.decode import decode_schemaless
 from spinledger.operators.frames import collect_bounded, empty_rows, stacked
 from spinledger.sources.base import CATCH_UP, Batching, Source
 from spinledger.sources.storage import Location
@@ -44,7 +44,9 @@ def _with_payload(records: DataFrame, payload: Column) -> DataFrame:
 
 
 def _include(records: DataFrame, arg: str) -> DataFrame:
-    return _with_payload(records, F.map_filter("payload", lambda name, _: name.isin(arg.split(","))))
+    return _with_payload(
+        records, F.map_filter("payload", lambda name, _: name.isin(arg.split(",")))
+    )
 
 
 def _drop(records: DataFrame, field_name: str) -> DataFrame:
@@ -172,10 +174,14 @@ class ConfiguredSinks:
         if name in self.refused:
             raise self.refused[name]
         spec = self._specs[name]
-        rows = spec.apply(self._log.stream(self._batching)).withColumn("target", F.col("target_name"))
+        rows = spec.apply(self._log.stream(self._batching)).withColumn(
+            "target", F.col("target_name")
+        )
         writer = rows.writeStream.format("parquet").partitionBy("target")
         progress = self._home / "progress" / plain_name(name)
-        return start_writer(writer.option("path", self._output(name).path), progress.path, self._batching)
+        return start_writer(
+            writer.option("path", self._output(name).path), progress.path, self._batching
+        )
 
     def _output(self, name: str) -> Location:
         return self._home / "targets" / plain_name(name)

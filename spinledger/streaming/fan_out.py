@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.keys import game_of_key, player_of_key
 from spinledger.functions.money import reported, round_net
-from spinledger.operators.envelope import decode_declared
+from spinledger.operators.decode import decode_declared
 from spinledger.operators.frames import stacked
 from spinledger.operators.netwin import KEY
 from spinledger.operators.risk_entries import read_strings
@@ -61,7 +61,9 @@ class RoundSinks:
 
     def by_player(self) -> DataFrame:
         """What each sink holds of each player: its entries and the net that they add up to."""
-        risk = read_strings(self.risk_store.read(), round_fields("player_id", "bet_amount", "net_win"))
+        risk = read_strings(
+            self.risk_store.read(), round_fields("player_id", "bet_amount", "net_win")
+        )
         entries = {
             "ledger": self.ledger.read().select("player_id", round_net()),
             "risk": risk.select("player_id", round_net()),
@@ -70,7 +72,9 @@ class RoundSinks:
         return stacked(
             rows.toDF("player_id", "net")
             .groupBy(F.lit(sink).alias("sink"), "player_id")
-            .agg(F.count("*").alias("n_entries"), reported(F.sum("net").cast("double")).alias("net"))
+            .agg(
+                F.count("*").alias("n_entries"), reported(F.sum("net").cast("double")).alias("net")
+            )
             for sink, rows in entries.items()
         )
 
@@ -89,7 +93,7 @@ class RoundFlow:
         self.sinks = RoundSinks(spark, self.topic, ledger, home)
 
     def run(self, settled_rounds: DataFrame, max_rows: int | None = None) -> PublishReport:
-        """Publish the rows not published yet, or about `max_rows` of them; let the sinks catch up."""
+        """Publish the new rows, or about `max_rows` of them, and let the sinks catch up."""
         report = PublishReport(sent=0, acked=0, failed=0)
         if found := next_rows(settled_rounds, self.topic, max_rows):
             rows, note = found
@@ -105,8 +109,12 @@ class RoundFlow:
             [
                 decode_declared(self.topic.read(), game).select("game_code", one.alias("message")),
                 self.sinks.ledger.read().select("game_code", round_net().alias("ledger_net")),
-                read_strings(self.sinks.risk_store.read(), game).select("game_code", one.alias("entry")),
-                self.sinks.changelog.totals().select(game_of_key(KEY).alias("game_code"), "net_win"),
+                read_strings(self.sinks.risk_store.read(), game).select(
+                    "game_code", one.alias("entry")
+                ),
+                self.sinks.changelog.totals().select(
+                    game_of_key(KEY).alias("game_code"), "net_win"
+                ),
             ]
         )
         return figures.groupBy("game_code").agg(

@@ -41,5 +41,7 @@ def hourly_error_rates(records: DataFrame) -> DataFrame:
         "n_records",
         "n_faulty",
         (F.col("n_faulty") / F.col("n_records")).alias("fault_share"),
-        first_that_holds({fault: F.col(fault) == most for fault in sorted(FAULTS)}).alias("top_fault"),
+        first_that_holds(
+            {fault: F.col(fault) == most for fault in sorted(FAULTS)}
+        ).alias("top_fault"),
     )

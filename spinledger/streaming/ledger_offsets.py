@@ -52,7 +52,9 @@ def take_over(
         .agg(F.min("log_offset").alias("lowest"))
         .join(inherited, list(PARTITION), "left")
         .join(progress.read(), list(PARTITION), "left")
-        .select(*PARTITION, F.coalesce("next_offset", "committed_offset", "lowest").alias("next_offset"))
+        .select(
+            *PARTITION, F.coalesce("next_offset", "committed_offset", "lowest").alias("next_offset")
+        )
     )
     validated = pin(validate_records(records_from(records, starts), fields))
     valid = validated.where(F.isnull("fault"))
@@ -71,7 +73,11 @@ def take_over(
     outcome = (
         starts.withColumnRenamed("next_offset", "resume_offset")
         .join(read, list(PARTITION), "left")
-        .join(inserted.groupBy(*PARTITION).agg(F.count("*").alias("n_inserted")), list(PARTITION), "left")
+        .join(
+            inserted.groupBy(*PARTITION).agg(F.count("*").alias("n_inserted")),
+            list(PARTITION),
+            "left",
+        )
         .fillna(0, ["n_invalid", "n_valid", "n_inserted"])
         .withColumn("n_skipped", F.col("n_valid") - F.col("n_inserted"))
         .withColumn("next_offset", F.coalesce(F.col("last_read") + 1, "resume_offset"))

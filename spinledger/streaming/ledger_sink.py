@@ -57,7 +57,9 @@ class LedgerWriter:
         """Every attempt looks up the keys anew, as the one before may have stored some rows."""
         columns = [field.name for field in self.ledger.fields()]
         valid = validated.where(F.isnull("fault"))
-        holders = pin(find_holders(valid, self.ledger.stored_among(valid.select(ROUND_KEY)), columns))
+        holders = pin(
+            find_holders(valid, self.ledger.stored_among(valid.select(ROUND_KEY)), columns)
+        )
         repeats = find_repeats(valid, holders, columns)
         if self.skip_identical:
             repeats = repeats.where(F.col("differing") != "")
@@ -68,7 +70,9 @@ class LedgerWriter:
 
 def faulty_records(validated: DataFrame) -> DataFrame:
     """The validated records that have a fault, as dead letters."""
-    return validated.where(F.isnotnull("fault")).select(*LOG_COLUMNS, F.col("fault").alias("reason"))
+    return validated.where(F.isnotnull("fault")).select(
+        *LOG_COLUMNS, F.col("fault").alias("reason")
+    )
 
 
 def divert(rejected: DataFrame, dead_letters: DeadLetters | None, label: str) -> None:
@@ -111,7 +115,9 @@ def start_routing_sink(
 
     def write(records: DataFrame, label: str) -> None:
         no_table = F.when(~table.isin(*ledgers), "unknown_table")
-        validated = pin(validate_records(records).withColumn("fault", F.coalesce(no_table, "fault")))
+        validated = pin(
+            validate_records(records).withColumn("fault", F.coalesce(no_table, "fault"))
+        )
         divert(faulty_records(validated), dead_letters, label)
         for number, (name, ledger) in enumerate(sorted(ledgers.items())):
             routed = validated.where(F.isnull("fault") & (table == name))

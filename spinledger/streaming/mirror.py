@@ -44,7 +44,7 @@ class LogMirror:
         return self._query
 
     def reset(self, start_at: datetime | None = None) -> None:
-        """Stop, and begin anew at the next `start`: from a time, or without one from the earliest."""
+        """Stop, and begin anew at the next `start`: from a time, or else from the earliest."""
         if self._query is not None:
             self._query.stop()
         if start_at is None:

@@ -86,7 +86,9 @@ def start_rekeying(
     log: Source, topic: Topic, progress: str, batching: Batching = CATCH_UP
 ) -> StreamingQuery:
     """Publish each round's net as `{"NET_WIN": ...}` to a topic keyed by player and game."""
-    rounds = with_source_position(keyed_rounds(log.stream(batching)).select(*LOG_ORDER, KEY, "round_net"))
+    rounds = with_source_position(
+        keyed_rounds(log.stream(batching)).select(*LOG_ORDER, KEY, "round_net")
+    )
     value = json_number(F.col("round_net"), wrap_as=WRAPPED_MEMBER)
 
     def write(batch: DataFrame, label: str) -> None:
@@ -118,7 +120,9 @@ def start_store_sync(
     def write(batch: DataFrame, label: str) -> None:
         read = pin(batch)
         skipped.append(read.where(F.isnotnull("reason")), label)
-        usable = read.where(F.isnull("reason")).withColumn("total_json", json_number(F.col("net_win")))
+        usable = read.where(F.isnull("reason")).withColumn(
+            "total_json", json_number(F.col("net_win"))
+        )
         store.upsert(usable, label, delete_if=F.isnull("net_win"))
 
     return start_sink(read_changes(changes.stream(batching)), write, progress, batching)
@@ -132,16 +136,22 @@ class CarriedTotals(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{KEY} string, opening double, n_rounds bigint, net_win double", [KEY])
+        super().__init__(
+            spark, path, f"{KEY} string, opening double, n_rounds bigint, net_win double", [KEY]
+        )
 
     def open_with(self, totals: DataFrame) -> None:
         """Start from earlier totals (`net_win` per key), once."""
         no_rounds = F.lit(0).cast("bigint")
-        self.replace(totals.withColumns({"opening": F.col("net_win"), "n_rounds": no_rounds}), "opening")
+        self.replace(
+            totals.withColumns({"opening": F.col("net_win"), "n_rounds": no_rounds}), "opening"
+        )
 
     def merge(self, records: DataFrame) -> None:
         """Add the rounds of the log's records that are not included yet."""
-        included = {(at["topic"], at["partition_id"]): at for at in self.last_note().get("offsets", [])}
+        included = {
+            (at["topic"], at["partition_id"]): at for at in self.last_note().get("offsets", [])
+        }
         positions = literal_rows(records.sparkSession, list(included.values()), NEXT_OFFSET_SCHEMA)
         fresh = records_from(records, positions)
         ends = fresh.groupBy(*PARTITION).agg((F.max("log_offset") + 1).alias("next_offset"))

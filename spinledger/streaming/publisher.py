@@ -28,7 +28,7 @@ logger = logging.getLogger(__name__)
 
 # The source table's insert number: unique, rising, and the order in which rounds are published.
 CURSOR = "row_seq"
-NUMBERED_FIELDS = (Field(CURSOR, "int64", "bigint"), *ROUND_FIELDS)
+NUMBERED_FIELDS = (*ROUND_FIELDS, Field(CURSOR, "int64", "bigint"))
 POLL_COLUMNS = "poll_no int"
 
 _AMOUNTS = [field.name for field in ROUND_FIELDS if field.wire_type == "double"]
@@ -80,7 +80,9 @@ def publish_rounds(
 def backfill_topic(ledger_rounds: DataFrame, topic: Topic) -> None:
     """Fill an empty topic with one message per ledger row, and check that none is missing."""
     rounds = to_wire_types(ledger_rounds)
-    topic.publish(rounds, F.col(ROUND_KEY), encode_envelope(), ["round_time", ROUND_KEY], "backfill")
+    topic.publish(
+        rounds, F.col(ROUND_KEY), encode_envelope(), ["round_time", ROUND_KEY], "backfill"
+    )
     check_same_count(topic.read(), ledger_rounds, f"the topic {topic.name}")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.functions.times import parse_round_time
-from spinledger.operators.envelope import decode_declared
+from spinledger.operators.decode import decode_declared
 from spinledger.operators.joins import keep_keys
 from spinledger.reports.delivery import match_answers, timed_events
 from spinledger.schema import round_fields
@@ -67,7 +67,9 @@ class RegroupedTable:
         self._table.upsert(self._summarise(facts), label)
 
 
-def fast_play_table(records: DataFrame, home: str, min_rounds: int = FAST_PLAY_ROUNDS) -> RegroupedTable:
+def fast_play_table(
+    records: DataFrame, home: str, min_rounds: int = FAST_PLAY_ROUNDS
+) -> RegroupedTable:
     """The one-minute windows, starting every half minute, in which a player was too fast."""
     key = ["player_id", "window_start"]
     fields = ["player_id", "round_id", "round_time"]
@@ -75,7 +77,9 @@ def fast_play_table(records: DataFrame, home: str, min_rounds: int = FAST_PLAY_R
         decode_declared(records, round_fields(*fields))
         .withColumn("round_time", parse_round_time(F.col("round_time")))
         .dropna(subset=fields)
-        .select(*fields, F.window("round_time", "60 seconds", "30 seconds").start.alias("window_start"))
+        .select(
+            *fields, F.window("round_time", "60 seconds", "30 seconds").start.alias("window_start")
+        )
     )
 
     def summarise(facts: DataFrame) -> DataFrame:

@@ -12,8 +12,11 @@ from py4j.protocol import Py4JJavaError
 
 logger = logging.getLogger(__name__)
 
-# JDBC errors that the same statement would only meet again.
-_PERMANENT = re.compile(r"SQL(IntegrityConstraintViolation|SyntaxError|Data)Exception")
+# JDBC errors that the same statement would only meet again, and the signs of a job being stopped.
+_PERMANENT = re.compile(
+    r"SQL(IntegrityConstraintViolation|SyntaxError|Data)Exception"
+    r"|(Interrupted|InterruptedIO|ClosedByInterrupt)Exception|SPARK_JOB_CANCELLED"
+)
 
 
 def is_transient(error: Exception) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.functions.times import cut_down, duration
-from spinledger.operators.envelope import decode_declared
+from spinledger.operators.decode import decode_declared
 from spinledger.operators.joins import join_lookup
 from spinledger.schema import LOG_COLUMNS, LOG_ORDER, ROUND_KEY, round_fields
 from spinledger.sources.base import CATCH_UP, Batching, Source, Topic
@@ -37,7 +37,9 @@ class RetryFilter:
     ):
         self._log, self._topic, self._silence = log, clean_topic, silence
         self._progress = f"{home}/progress"
-        self._recent = AppendTable(spark, f"{home}/recent", "round_id string, log_time timestamp_ntz")
+        self._recent = AppendTable(
+            spark, f"{home}/recent", "round_id string, log_time timestamp_ntz"
+        )
 
     def start(self, batching: Batching = CATCH_UP) -> StreamingQuery:
         """Start, or go on from the recorded progress."""
@@ -57,8 +59,12 @@ class RetryFilter:
         periods = pin(self._find_passing(sightings.select("*", period)))
 
         with_retries = periods.where((F.col("copies") > 1) | F.isnull("passing"))
-        marked = join_lookup(records.select("*", period), with_retries, [ROUND_KEY, "period"], "left")
-        passing = marked.where(F.isnull("copies") | (place == F.col("passing"))).select(*records.columns)
+        marked = join_lookup(
+            records.select("*", period), with_retries, [ROUND_KEY, "period"], "left"
+        )
+        passing = marked.where(
+            F.isnull("copies") | (place == F.col("passing"))
+        ).select(*records.columns)
         self._topic.publish(
             with_source_position(passing), F.col("msg_key"), F.col("msg_value"), LOG_ORDER, label
         )

@@ -45,7 +45,9 @@ def start_risk_sink(
     An allow-list that matches no round field is refused, since it would store empty entries.
     """
     build, usual_fields = LAYOUTS[layout]
-    entries = build(log.stream(batching), keyspace, usual_fields if allow_list is None else allow_list)
+    entries = build(
+        log.stream(batching), keyspace, usual_fields if allow_list is None else allow_list
+    )
     is_skipped = F.isnotnull("reason")
 
     def write(batch: DataFrame, label: str) -> None:

@@ -52,7 +52,9 @@ class PlaySessions:
     def _write(self, batch: DataFrame, label: str) -> None:
         pieces = pin(self._pieces(batch))
         stored = self._table.read(only=pieces.select("player_id"))
-        merged = self._merge(stacked([pieces, stored.withColumn("stored_as", F.col("session_start"))]))
+        merged = self._merge(
+            stacked([pieces, stored.withColumn("stored_as", F.col("session_start"))])
+        )
         start = F.col("session_start")
         changes = (
             merged.withColumn("stored_as", F.explode(F.array_union(F.array(start), "replaces")))

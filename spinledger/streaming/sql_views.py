@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spinledger.operators.envelope import decode_declared
+from spinledger.operators.decode import decode_declared
 from spinledger.schema import ROUND_FIELDS, Field
 from spinledger.sources.base import CATCH_UP, Batching, Source
 from spinledger.sources.tables import KeyedTable

@@ -9,7 +9,16 @@ import pytest
 
 from spinledger.operators.joins import BROADCAST_LIMIT_SETTING
 from spinledger.session import build_session
+from spinledger.sources.jdbc import Database
+from spinledger.sources.ledger import TableLedger
+from spinledger.sources.tables import DeadLetters
+from spinledger.workspace import unique_name
+from tests.support.awkward import awkward_tables
 from tests.support.session import session_settings
+from tests.support.tables import Inbox, write_folder
+
+# Tests run many different plans on few rows, which the optimising compiler would only slow down.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +28,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -38,6 +47,48 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_data(data_root) -> str:
+    """A data folder of realistic tables."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> str:
+    """A data folder of small, awkward tables."""
+    return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture
+def inbox(spark, tmp_path) -> Inbox:
+    """An empty log that the test can add records to."""
+    return Inbox(spark, tmp_path / "inbox")
+
+
+@pytest.fixture
+def progress(tmp_path) -> str:
+    """A folder for a job's progress."""
+    return str(tmp_path / "progress")
+
+
+@pytest.fixture
+def dead_letters(spark, tmp_path) -> DeadLetters:
+    """An empty table for rejected records."""
+    return DeadLetters(spark, str(tmp_path / "dead_letters"))
+
+
+@pytest.fixture
+def ledger(spark, tmp_path) -> TableLedger:
+    """An empty ledger, whose folder is named `rounds`."""
+    return TableLedger.create(spark, f"{unique_name('test')}.rounds", str(tmp_path / "ledger"))
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    """An empty database inside the session's own process. It opens no port."""
+    return Database(spark, f"jdbc:derby:memory:{unique_name('test')};create=true")
+
+
 @pytest.fixture
 def as_at_scale(spark):
     """Make small inputs take the paths of large ones: many blocks, and nothing broadcast."""

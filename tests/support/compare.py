@@ -57,12 +57,13 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result, sql: str, data_dir) -> None:
+def assert_matches_sql(result, sql: str, data_dir, may_be_empty: bool = False) -> None:
     """Check names, types and rows of a result, less the columns that the SQL leaves open."""
     with open_duckdb(data_dir) as connection:
         relation = connection.sql(sql)
         types = [_SPARK_NAMES.get(str(kind), str(kind).lower()) for kind in relation.types]
         columns, expected = relation.columns, relation.fetchall()
+    assert expected or may_be_empty, "the tables give this job nothing to find"
     assert set(open_columns(sql)) <= set(result.columns)
     stated = result.drop(*open_columns(sql))
     assert stated.dtypes == list(zip(columns, types, strict=True)), (stated.dtypes, columns, types)
