@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.concurrency import side_by_side
 from spinledger.models.features import HABIT_FEATURES, training_layout
 from spinledger.sources.storage import Location
 
@@ -56,7 +56,6 @@ class Segmentation:
         laid_out = training_layout(players.select(*features), count, features)
         points = laid_out.select(array_to_vector(F.array(*scaling._scaled())).alias("features"))
 
-        @inheritable_thread_target(players.sparkSession)
         def fit_once(seed: int) -> tuple[float, list[list[float]]]:
             model = KMeans(
                 k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
@@ -64,8 +63,8 @@ class Segmentation:
             centres = (centre.round(_STABLE_DECIMALS).tolist() for centre in model.clusterCenters())
             return round(model.summary.trainingCost / count, _STABLE_DECIMALS), sorted(centres)
 
-        with ThreadPoolExecutor(starts) as pool:
-            _, centres = min(pool.map(fit_once, range(starts)))
+        fits = (partial(fit_once, seed) for seed in range(starts))
+        _, centres = min(side_by_side(players.sparkSession, fits))
         return replace(scaling, centres=centres)
 
     def _scaled(self) -> list[Column]:

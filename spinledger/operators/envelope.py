@@ -90,15 +90,11 @@ def plain_payload(fields: Sequence[Field] = ROUND_FIELDS) -> Column:
     def declared(name: str, wire_type: str) -> str:
         return rf'\{{"field":"{name}","type":"{wire_type}","optional":{flag}\}}'
 
-    def member(name: str, wire_type: str) -> str:
-        any_value = f"(?:null|{'|'.join(_PLAIN_VALUES.values())})(?=[,}}])"
-        return f'"{name}":{_PLAIN_VALUES.get(wire_type, any_value)}'
-
     head = (
         rf'\{{"schema":\{{"type":"struct","name":"\w*+","optional":{flag},'
         rf'"fields":\[{_listed(fields, declared)}\]\}},"payload":'
     )
-    rest = rf"(\{{{_listed(fields, member)}\}})\}}\z"
+    rest = rf"(\{{{_listed(fields, _plain_member)}\}})\}}\z"
     found = F.when(
         has_standard_head(), F.regexp_extract(utf8_text(_after_standard_head()), rf"\A{rest}", 1)
     ).otherwise(F.regexp_extract(utf8_text("msg_value"), rf"\A{head}{rest}", 1))
@@ -111,6 +107,19 @@ def plain_members(names: Sequence[str]) -> Column:
     return F.regexp_extract_all(plain_payload(), F.lit(member), 0)
 
 
+def plain_round(text: Column) -> Column:
+    """The text if it is a JSON object of plainly spelled round fields, in any order; else null."""
+    member = "|".join(_plain_member(field.name, field.wire_type) for field in ROUND_FIELDS)
+    more = f"(?:,(?:{member})){{0,{len(ROUND_FIELDS) - 1}}}+"
+    return F.when(text.rlike(rf"\A\{{(?:{member}){more}\}}\z"), text)
+
+
+def _plain_member(name: str, wire_type: str) -> str:
+    """The pattern of a member. For an unknown type, any plain value or null will do."""
+    any_value = f"(?:null|{'|'.join(_PLAIN_VALUES.values())})(?=[,}}])"
+    return f'"{name}":{_PLAIN_VALUES.get(wire_type, any_value)}'
+
+
 def _listed(fields: Sequence[Field], item: Callable[[str, str], str]) -> str:
     """The pattern of a comma-separated list with an item per field, and perhaps one more."""
     names = [re.escape(field.name) for field in fields]

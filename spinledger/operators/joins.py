@@ -47,9 +47,7 @@ def keep_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
 
     A bounded batch of keys is broadcast, and the table is then scanned but not shuffled.
     """
-    wanted = keys.distinct()
-    if fits_broadcast(keys):
-        wanted = F.broadcast(wanted)
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
     return table.join(wanted, keys.columns, "left_semi").select(*table.columns)
 
 

@@ -13,9 +13,10 @@ from spinledger.functions.json_values import is_object, parse_whole, typed
 from spinledger.functions.keys import player_game_key
 from spinledger.functions.money import exact_total, in_cents, reported, round_net
 from spinledger.operators.decode import decode_declared
+from spinledger.operators.envelope import plain_payload
 from spinledger.operators.frames import latest_by_key, with_computed
 from spinledger.operators.ordered import History, running_sum
-from spinledger.schema import LOG_ORDER, round_fields
+from spinledger.schema import LOG_COLUMNS, LOG_ORDER, round_fields
 from spinledger.workspace import pin
 
 KEY = "player_game_key"
@@ -37,6 +38,12 @@ def keyed_rounds(records: DataFrame, *more_fields: str) -> DataFrame:
     return key_records(records, *more_fields).where(F.isnull("reason")).drop("reason")
 
 
+def uncounted_records(records: DataFrame) -> DataFrame:
+    """The records that don't count, as dead letters. Plain messages always count."""
+    doubtful = key_records(records.where(plain_payload().isNull()))
+    return doubtful.where(F.isnotnull("reason")).select(*LOG_COLUMNS, "reason")
+
+
 def netwin_totals(records: DataFrame) -> DataFrame:
     """The unrounded `net_win` per key, of a batch or kept current on a stream."""
     return keyed_rounds(records).groupBy(KEY).agg(F.sum("round_net").alias("net_win"))

@@ -14,6 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spinledger.operators.frames import collect_bounded, literal_rows
+from spinledger.operators.joins import shuffle_partitions
 from spinledger.workspace import pin
 
 BLOCK = "_block"
@@ -27,6 +29,11 @@ def in_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Da
     return rows.repartitionByRange(*group, *order).withColumn(BLOCK, F.spark_partition_id())
 
 
+def one_task_per_block(blocks: DataFrame) -> DataFrame:
+    """Partition for a window over blocks. Hashing them would put several into one task."""
+    return blocks.repartitionById(shuffle_partitions(blocks), F.col(BLOCK))
+
+
 def up_to_here(window: WindowSpec) -> WindowSpec:
     """The frame of all rows up to and including the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -134,7 +141,7 @@ class History:
             F.lag(BLOCK).over(blocks_in_order).alias("_from"),
         ).where(F.isnotnull("_from"))
 
-        inside = self.blocks.withColumns(
+        inside = one_task_per_block(self.blocks).withColumns(
             {name: value.inside(rows_in_order) for name, value in values.items()}
         )
         # Only a block's first group can come from an earlier block: one carry per block at most.
@@ -149,26 +156,24 @@ class History:
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
-) -> tuple[DataFrame, DataFrame]:
-    """Number each group's rows from 0 with a single shuffle, and count them as `n_rows`.
+    rows: DataFrame, lane: str, order: Sequence[str], starts: Sequence[int], name: str
+) -> tuple[DataFrame, list[int]]:
+    """Number the rows of each `lane` (0, 1, ...) from its entry in `starts`, with one shuffle.
 
-    Returns the rows and the counts. The rows stay sorted by group and order, from the first
-    partition to the last.
+    Returns the rows, sorted by lane and order from the first partition to the last, and each
+    lane's next number.
     """
     ranked = pin(
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
+        rows.repartitionByRange(lane, *order)
+        .sortWithinPartitions(lane, *order)
         .withColumns({BLOCK: F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    pieces = pin(
-        ranked.groupBy(*group, BLOCK).agg(F.min("_id").alias("_first"), F.count("*").alias("_size"))
-    )
-    earlier = F.sum("_size").over(before_here(Window.partitionBy(*group).orderBy(BLOCK)))
-    shifts = pieces.select(*group, BLOCK, (F.zeroifnull(earlier) - F.col("_first")).alias("_shift"))
-    numbered = (
-        ranked.join(F.broadcast(shifts), [*group, BLOCK])
-        .withColumn(name, F.col("_id") + F.col("_shift"))
-        .drop(BLOCK, "_id", "_shift")
-    )
-    return numbered, pieces.groupBy(*group).agg(F.sum("_size").alias("n_rows"))
+    pieces = ranked.groupBy(lane, BLOCK).agg(F.min("_id"), F.count("*"))
+    most_pieces = len(starts) + shuffle_partitions(rows)
+    ends, shifts = list(starts), []
+    for number, block, first_id, size in sorted(collect_bounded(pieces, most_pieces, "pieces")):
+        shifts.append({lane: number, BLOCK: block, "_shift": ends[number] - first_id})
+        ends[number] += size
+    by_piece = literal_rows(rows.sparkSession, shifts, f"{lane} bigint, {BLOCK} int, _shift bigint")
+    numbered = ranked.join(F.broadcast(by_piece), [lane, BLOCK])
+    return numbered.withColumn(name, F.expr("_id + _shift")).drop(BLOCK, "_id", "_shift"), ends

@@ -64,6 +64,14 @@ def find_repeats(
     )
 
 
+def find_conflicts(
+    rounds: DataFrame, holders: DataFrame, columns: Sequence[str] = ROUND_COLUMNS
+) -> DataFrame:
+    """The repeats that differ from their holder. A plain replay has no candidates to join."""
+    doubtful = holders.where(F.col("is_altered") | (F.col("copies") > 1))
+    return find_repeats(rounds, doubtful, columns).where(F.col("differing") != "")
+
+
 def coverage_by_hour(holders: DataFrame) -> DataFrame:
     """Of the rounds first logged in each hour, those stored as logged, altered and missing."""
     hour = cut_down(F.col("first.log_time"), HOUR).alias("log_hour")

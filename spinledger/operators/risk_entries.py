@@ -18,10 +18,17 @@ from spinledger.operators.decode import (
     missing_payload_reason,
     open_messages,
 )
-from spinledger.operators.envelope import plain_members
+from spinledger.operators.envelope import plain_members, plain_round
 from spinledger.operators.frames import with_computed
 from spinledger.operators.transforms import allowed_fields
-from spinledger.schema import LOG_COLUMNS, LOG_ORDER, ROUND_COLUMNS, Field, round_fields
+from spinledger.schema import (
+    LOG_COLUMNS,
+    LOG_ORDER,
+    ROUND_COLUMNS,
+    Field,
+    round_fields,
+    wire_schema,
+)
 from spinledger.sources.key_value import HASH_TYPE
 
 RISK_KEYSPACE = "risk:round"
@@ -103,12 +110,15 @@ def _as_entries(decoded: DataFrame, keyspace: str) -> DataFrame:
 
 
 def _string_members(entries: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    names = [field.name for field in fields]
-    return entries.withColumn("_members", members(parse_whole("string_value"), "$", names))
+    plain = F.from_json(plain_round(F.col("string_value")), wire_schema(fields))
+    inspected = members(parse_whole("string_value"), "$", [field.name for field in fields])
+    return entries.withColumn("_plain", plain).withColumn(
+        "_members", F.when(F.isnull("_plain"), inspected)
+    )
 
 
 def _from_string(field: Field) -> Column:
-    return typed(f"_members.{field.name}", field.wire_type)
+    return F.coalesce(f"_plain.{field.name}", typed(f"_members.{field.name}", field.wire_type))
 
 
 def _from_hash(field: Field) -> Column:

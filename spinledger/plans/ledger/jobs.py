@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinledger.operators.constraints import find_violations, to_ledger_types, valid_rounds
 from spinledger.operators.decode import decode_declared
 from spinledger.operators.primary_key import coverage_by_hour, find_holders, find_repeats
-from spinledger.plans.run import Run, drain
+from spinledger.plans.run import Run
 from spinledger.schema import ROUND_FIELDS, ROUND_KEY, Field, round_fields
 from spinledger.sources.archive import DailyArchive, check_same_count
 from spinledger.sources.dataset import read_ledger, read_round_topic, read_table
@@ -33,7 +33,7 @@ DEVICE_KIND = Field("device_kind", "string", "string", default="unknown")
 
 def _stream_into_ledger(run: Run) -> Ledger:
     log, ledger = run.log(in_order=True), run.continued_ledger()
-    drain(log, lambda: start_ledger_sink(log, ledger, run.progress, run.dead_letters()))
+    run.drain(log, lambda: start_ledger_sink(log, ledger, run.progress, run.dead_letters()))
     return ledger
 
 

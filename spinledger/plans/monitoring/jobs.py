@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.models.forecast import backtest_last_week
-from spinledger.plans.run import Run, drain
+from spinledger.plans.run import Run
 from spinledger.reports import capacity, consumers, delivery, log_health
 from spinledger.reports.flush_batches import FlushPolicy, flush_batches
 from spinledger.sources.dataset import read_ledger, read_round_topic, read_table
@@ -71,7 +71,7 @@ def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "error_rates")
     log = run.log(topics=None)
     table = LiveTable(hourly_error_rates(log.stream()), ERROR_RATE_KEY, run.home)
-    drain(log, table.start)
+    run.drain(log, table.start)
     return table.read()
 
 
@@ -116,7 +116,7 @@ def stream_ack_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "ack_matching")
     deliveries = run.feed("delivery_log", schema=SEND_EVENT_SCHEMA)
     outcomes = send_outcome_table(deliveries.stream(), run.home)
-    drain(deliveries, outcomes.start)
+    run.drain(deliveries, outcomes.start)
     return outcomes.read()
 
 

@@ -11,7 +11,7 @@ from spinledger.functions.json_values import all_members, typed, utf8_text
 from spinledger.functions.money import reported
 from spinledger.operators import netwin
 from spinledger.operators.netwin import KEY
-from spinledger.plans.run import Run, drain
+from spinledger.plans.run import Run
 from spinledger.reports.players import daily_exposure
 from spinledger.sources.dataset import read_round_topic, read_table
 from spinledger.sources.topics import SOURCE_POSITION_COLUMNS
@@ -74,7 +74,7 @@ def netwin_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the totals current on the stream; return the changelog's last value per key."""
     run = Run(spark, data_dir, "netwin_changelog")
     log, changelog = run.log(), Changelog(spark, run.path("changelog"))
-    drain(log, lambda: start_netwin_changelog(log, changelog, run.progress, run.dead_letters()))
+    run.drain(log, lambda: start_netwin_changelog(log, changelog, run.progress, run.dead_letters()))
     return changelog.totals().withColumn("net_win", reported("net_win"))
 
 
@@ -83,7 +83,7 @@ def netwin_record_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "record_changelog")
     log = run.log(in_order=True)
     changelog = RecordChangelog(spark, log, run.home)
-    drain(log, changelog.start)
+    run.drain(log, changelog.start)
     total = reported(netwin.bare_total("total_json")).alias("net_win")
     return changelog.read().select("partition_id", "log_offset", KEY, total)
 
@@ -95,9 +95,11 @@ def netwin_store_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     store, skipped = totals_store(spark, run.path("store")), skipped_changes(
         spark, run.path("skips")
     )
-    for _ in log.deliveries():
-        start_netwin_changelog(log, changelog, f"{run.progress}/totals").awaitTermination()
-        start_store_sync(changelog, store, skipped, f"{run.progress}/store").awaitTermination()
+    run.drain(
+        log,
+        lambda: start_netwin_changelog(log, changelog, f"{run.progress}/totals"),
+        lambda: start_store_sync(changelog, store, skipped, f"{run.progress}/store"),
+    )
     return store.read().select(KEY, reported(netwin.bare_total("total_json")).alias("net_win"))
 
 
@@ -105,7 +107,7 @@ def rekeyed_round_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each round's net to a topic keyed by player and game; return its records."""
     run = Run(spark, data_dir, "rekeyed_rounds")
     log, keyed = run.log(), run.topic("slot_rounds_keyed", SOURCE_POSITION_COLUMNS)
-    drain(log, lambda: start_rekeying(log, keyed, run.progress))
+    run.drain(log, lambda: start_rekeying(log, keyed, run.progress))
     member = F.explode(all_members(F.parse_json(utf8_text("msg_value"))))
     return keyed.read().select("*", member.alias("member_name", "member")).select(
         "source_partition",
@@ -124,7 +126,7 @@ def stream_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     register_raw_stream(log, "slot_rounds_raw")
     register_derived_stream(spark, "slot_rounds_keyed", KEYED_STREAM_SQL)
     table = LiveTable.from_sql(spark, BEST_AND_WORST_SQL, [KEY], run.home)
-    drain(log, table.start)
+    run.drain(log, table.start)
     return table.read()
 
 
@@ -133,7 +135,7 @@ def netwin_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "netwin_store")
     changes, store = run.feed("netwin_changes"), totals_store(spark, run.path("store"))
     skipped = skipped_changes(spark, run.path("skipped"))
-    drain(changes, lambda: start_store_sync(changes, store, skipped, run.progress))
+    run.drain(changes, lambda: start_store_sync(changes, store, skipped, run.progress))
     return store.read().select(KEY, netwin.bare_total("total_json").alias("net_win"), "change_seq")
 
 
@@ -159,5 +161,5 @@ def stream_netwin_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "netwin_alerts")
     log = run.log(in_order=True)
     alerts = NetwinAlerts(spark, log, run.home)
-    drain(log, alerts.start)
+    run.drain(log, alerts.start)
     return alerts.read().drop("topic")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spinledger.models.anomalies import RoundProfile
 from spinledger.operators.constraints import valid_rounds
 from spinledger.operators.frames import stacked
-from spinledger.plans.run import Run, drain
+from spinledger.plans.run import Run
 from spinledger.reports import audits, drift, payouts
 from spinledger.sources.dataset import read_ledger, read_round_topic, read_table
 from spinledger.streaming.hourly import RTP_KEY, hourly_rtp
@@ -35,7 +35,7 @@ def stream_rtp_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "rtp_hourly")
     log = run.log()
     table = LiveTable(hourly_rtp(log.stream()), RTP_KEY, run.home)
-    drain(log, table.start)
+    run.drain(log, table.start)
     return table.read()
 
 

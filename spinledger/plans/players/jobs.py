@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spinledger.models import abuse
 from spinledger.models.features import player_conduct, player_habits
 from spinledger.models.segments import Segmentation
-from spinledger.plans.run import Run, drain
+from spinledger.plans.run import Run
 from spinledger.reports import players
 from spinledger.reports.rings import lockstep_rings
 from spinledger.schema import ledger_schema, round_fields
@@ -54,7 +54,7 @@ def stream_play_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "play_velocity")
     log = run.log()
     windows = fast_play_table(log.stream(), run.home)
-    drain(log, windows.start)
+    run.drain(log, windows.start)
     return windows.read()
 
 
@@ -63,7 +63,7 @@ def stream_player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "player_sessions")
     rounds = run.feed("ledger_rounds", schema=ledger_schema(round_fields(*SESSION_INPUTS)))
     sessions = PlaySessions(rounds.stream(), run.home)
-    drain(rounds, sessions.start)
+    run.drain(rounds, sessions.start)
     return sessions.read()
 
 

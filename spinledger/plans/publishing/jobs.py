@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinledger.operators.decode import decode_declared, decode_key, decode_schemaless
 from spinledger.operators.positions import compacted
 from spinledger.operators.transforms import route_records
-from spinledger.plans.run import Run, drain
+from spinledger.plans.run import Run
 from spinledger.reports.messages import with_embedded_schema
 from spinledger.schema import ROUND_COLUMNS, ROUND_KEY, round_fields
 from spinledger.sources.dataset import read_table
@@ -85,7 +85,7 @@ def stream_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the log on without the publisher's retries; return where the survivors came from."""
     run = Run(spark, data_dir, "retry_dedup")
     log, clean = run.log(in_order=True), run.topic("slot_rounds_clean", SOURCE_POSITION_COLUMNS)
-    drain(log, RetryFilter(spark, log, clean, run.home).start)
+    run.drain(log, RetryFilter(spark, log, clean, run.home).start)
     return decode_declared(clean.read(), round_fields(ROUND_KEY)).select(
         F.col("source_partition").alias("partition_id"),
         F.col("source_offset").alias("log_offset"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.keys import prefixed_key
 from spinledger.operators import risk_entries
 from spinledger.operators.risk_entries import HASH_FIELDS, RISK_FIELDS, RISK_KEYSPACE
-from spinledger.plans.run import Run, drain
+from spinledger.plans.run import Run
 from spinledger.reports.risk_store import reconcile, store_growth
 from spinledger.schema import round_fields
 from spinledger.sources.dataset import read_ledger, read_table
@@ -28,7 +28,7 @@ def risk_view_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "risk_strings")
     log, dump = run.log(), run.table("risk_store")
     store = KeyValueTable(spark, run.path("store")).restore(dump)
-    drain(log, lambda: start_risk_sink(log, store, run.dead_letters(), run.progress))
+    run.drain(log, lambda: start_risk_sink(log, store, run.dead_letters(), run.progress))
 
     earlier = dump.select("store_key", F.lit(True).alias("was_there"))
     origin = F.when(F.isnull("set_by"), "kept").when(F.col("was_there"), "replaced")
@@ -44,7 +44,7 @@ def risk_view_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into an empty store as hashes; return them parsed back."""
     run = Run(spark, data_dir, "risk_hashes")
     log, store = run.log(), KeyValueTable(spark, run.path("store"))
-    drain(log, lambda: start_risk_sink(log, store, run.dead_letters(), run.progress, "hash"))
+    run.drain(log, lambda: start_risk_sink(log, store, run.dead_letters(), run.progress, "hash"))
     entries = risk_entries.read_hashes(store.read(), round_fields(*HASH_FIELDS))
     return entries.select("store_key", F.array_size("hash_value").alias("n_fields"), *HASH_FIELDS)
 

@@ -17,7 +17,7 @@ from spinledger.sources.replay import Replay
 from spinledger.sources.storage import Location
 from spinledger.sources.tables import DeadLetters
 from spinledger.sources.topics import FileTopic
-from spinledger.workspace import new_folder, unique_name
+from spinledger.workspace import Scratch, new_folder, unique_name
 
 Feed = FileSource | Replay
 
@@ -38,6 +38,7 @@ class Run:
         self.home = new_folder(spark, name)
         self.namespace = unique_name(name)
         self.progress = self.path("progress")
+        self._replays = Scratch(spark)
 
     def path(self, name: str) -> str:
         """A place in the run's home."""
@@ -64,13 +65,24 @@ class Run:
         if not (in_order or Location(self.spark, path).is_file()):
             return files
         clock = whole_seconds(F.col(_ARRIVAL_TIMES[table]))
-        return Replay(files.read(), clock, self.path(f"{table}_replay"))
+        return Replay(files.read(), clock, self._replays.folder(f"{table}_replay"))
 
     def log(self, topics: Sequence[str] | None = (ROUND_TOPIC,), in_order: bool = False) -> Feed:
         """Some topics of the log, or with None all of them, as a `feed`."""
         condition = None if topics is None else F.col("topic").isin(*topics)
         return self.feed("round_log", condition, in_order=in_order)
 
+    def drain(self, feed: Feed, *starts: Callable[[], StreamingQuery]) -> None:
+        """Work off a feed. After each delivery, each job in turn resumes, catches up and stops."""
+        for _ in feed.deliveries():
+            for start in starts:
+                start().awaitTermination()
+        self.discard_replays()
+
+    def discard_replays(self) -> None:
+        """Remove the segments that were made for the run's feeds."""
+        self._replays.discard()
+
     def topic(self, name: str = ROUND_TOPIC, extra_columns: str | None = None) -> FileTopic:
         """A new topic."""
         return FileTopic(self.spark, self.path("log"), name, extra_columns=extra_columns)
@@ -95,9 +107,3 @@ class Run:
         folders = {f"by_{column}": F.col(column) for column in folder_by}
         rows.withColumns(folders).write.partitionBy(*folders).parquet(self.path(name))
         return FileSource(self.spark, self.path(name), rows.schema.toNullable().toDDL()).read()
-
-
-def drain(feed: Feed, start: Callable[[], StreamingQuery]) -> None:
-    """Work off a feed. After each delivery the job resumes, catches up and stops."""
-    for _ in feed.deliveries():
-        start().awaitTermination()

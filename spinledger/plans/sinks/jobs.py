@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.times import round_day
 from spinledger.operators import transforms
 from spinledger.operators.frames import collect_bounded, empty_rows, stacked
-from spinledger.plans.run import Run, drain
+from spinledger.plans.run import Run
 from spinledger.reports.audits import is_big_win
 from spinledger.reports.payouts import turnover
 from spinledger.schema import PARTITION, ROUND_TOPIC, ledger_schema
@@ -60,6 +60,7 @@ def three_sink_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     run.ledger()
     sinks.jobs.restart("ledger").wait().raise_on_failure()
     logger.info("after the ledger's restart: %s", sinks.jobs.states())
+    run.discard_replays()
     return sinks.by_player()
 
 
@@ -68,6 +69,7 @@ def _run_configured_sinks(run: Run) -> ConfiguredSinks:
     sinks = ConfiguredSinks(run.spark, log, read_configs(run.table("connector_specs")), run.home)
     for _ in log.deliveries():
         sinks.jobs.start().wait()
+    run.discard_replays()
     return sinks
 
 
@@ -91,7 +93,9 @@ def topic_table_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ledgers = {row.topic: run.ledger(plain_name(row.topic)) for row in found}
     log, dead_letters = run.log(list(ledgers), in_order=True), run.dead_letters()
-    drain(log, lambda: start_routing_sink(log, ledgers, run.progress, dead_letters=dead_letters))
+    run.drain(
+        log, lambda: start_routing_sink(log, ledgers, run.progress, dead_letters=dead_letters)
+    )
 
     tables = [
         ledger.read().withColumn("table_name", F.lit(name)) for name, ledger in ledgers.items()

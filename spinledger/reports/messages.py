@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.json_values import all_members, is_string, json_kind
+from spinledger.functions.json_values import all_members, is_string, json_kind, utf8_text
 from spinledger.operators.decode import decode_declared, decode_key
-from spinledger.operators.envelope import declarations, has_standard_head, message_document
+from spinledger.operators.envelope import (
+    declarations,
+    has_standard_head,
+    message_document,
+    wrap_payload,
+)
 from spinledger.operators.frames import with_computed
 from spinledger.operators.risk_entries import key_defect
 from spinledger.schema import POSITION, round_fields
@@ -117,8 +122,12 @@ def with_embedded_schema(records: DataFrame) -> DataFrame:
     """Add the `schema_name` that each message carries, and its `declared` name:type pairs."""
     shape = "schema struct<name string, fields array<struct<field string, type string>>>"
     pairs = F.transform("schema.fields", lambda f: F.concat_ws(":", f["field"], f["type"]))
+    standard = F.from_json(wrap_payload(F.lit("{}")).cast("string"), shape)
+    carried = F.when(has_standard_head(), standard).otherwise(
+        F.from_json(utf8_text("msg_value"), shape)
+    )
     return (
-        records.withColumn("schema", F.from_json(F.col("msg_value").cast("string"), shape).schema)
+        records.withColumn("schema", carried.schema)
         .withColumns({"schema_name": F.col("schema.name"), "declared": F.array_join(pairs, ",")})
         .drop("schema")
     )

@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from spinledger.functions.keys import game_of_key
 from spinledger.functions.money import exact_total, reported, round_net
 from spinledger.functions.times import round_day
+from spinledger.operators.frames import collect_bounded, literal_rows
 from spinledger.operators.joins import join_lookup
 from spinledger.operators.netwin import KEY, usable_changes
-from spinledger.operators.ordered import BLOCK, before_here, in_blocks, number_rows, up_to_here
+from spinledger.operators.ordered import (
+    BLOCK,
+    before_here,
+    in_blocks,
+    one_task_per_block,
+    up_to_here,
+)
 from spinledger.reports.payouts import PLAY_ORDER, game_days, is_hit
 from spinledger.schema import MONEY_TOTAL
 from spinledger.workspace import pin
@@ -18,6 +25,8 @@ from spinledger.workspace import pin
 # Sketches of 2 ** 14 buckets count distinct values with a standard error under 1%.
 _SKETCH_BITS = 14
 
+_MAX_DAYS = 100_000
+
 
 def top_winners(rounds: DataFrame, places: int = 10) -> DataFrame:
     """The players furthest ahead in each game."""
@@ -113,7 +122,7 @@ def _block_summaries(rounds: DataFrame) -> DataFrame:
         kind: place - F.coalesce(F.max(at).over(so_far), F.lit(0)) for kind, at in breaks.items()
     }
     return (
-        in_blocks(plays, ["player_id"], PLAY_ORDER)
+        one_task_per_block(in_blocks(plays, ["player_id"], PLAY_ORDER))
         .withColumns({"place": F.row_number().over(in_order), "total": F.sum(net).over(so_far)})
         .withColumns({"high": F.greatest(F.max("total").over(so_far), F.lit(0)), **runs})
         .groupBy("player_id", BLOCK)
@@ -160,17 +169,16 @@ def daily_exposure(changes: DataFrame) -> DataFrame:
         .groupBy(KEY, F.col("changed_at").cast("date").alias("as_of_day"))
         .agg(F.max("change_seq").alias("seq"), F.max_by("net_win", "change_seq").alias("total"))
     )
-    calendar = day_ends.select(F.lit(0).alias("calendar"), "as_of_day").distinct()
-    days, day_count = number_rows(calendar, ["calendar"], ["as_of_day"], "day_no")
-    # A date column has few enough values to broadcast whatever the size of the changelog.
-    days = F.broadcast(pin(days.drop("calendar")))
+    dates = sorted(collect_bounded(day_ends.select("as_of_day").distinct(), _MAX_DAYS, "days"))
+    calendar = [{"as_of_day": str(day), "day_no": at} for at, (day,) in enumerate(dates)]
+    days = F.broadcast(literal_rows(changes.sparkSession, calendar, "as_of_day date, day_no int"))
 
     by_day = Window.partitionBy(KEY).orderBy("day_no")
     standing = day_ends.join(days, "as_of_day").select(
         game_of_key(KEY).alias("game_code"),
         F.max_by("total", "seq").over(up_to_here(by_day)).alias("total"),
         F.col("day_no").alias("from_day"),
-        F.lead("day_no").over(by_day).alias("until_day"),
+        F.lead("day_no", default=len(dates)).over(by_day).alias("until_day"),
     )
     spans = (
         standing.where(F.isnotnull("total"))
@@ -180,7 +188,6 @@ def daily_exposure(changes: DataFrame) -> DataFrame:
             F.count_if(F.col("total") > 0).alias("n_ahead"),
             F.sum("total").alias("net_total"),
         )
-        .withColumn("until_day", F.coalesce("until_day", day_count.select("n_rows").scalar()))
     )
     return (
         spans.withColumn("day_no", F.explode(F.sequence("from_day", F.col("until_day") - 1)))

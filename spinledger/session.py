@@ -10,7 +10,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A sink that runs for weeks must not keep the checkpoints of batches long done.
+    # Remove a report's checkpoints once its DataFrame is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Messages compress about twentyfold, so a small file is already worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",

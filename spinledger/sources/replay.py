@@ -22,34 +22,24 @@ class Replay:
     Spark's file source takes whole files in the order they were written. A dump's files are in
     no such order, and one file can be too much for a batch. So the rows are filed by segment in
     one pass without a shuffle, and the segments enter the watched folder one by one. Rows with
-    equal clocks share a segment. A replay that was stopped goes on from its `path`.
+    equal clocks share a segment, and rows without one come last. A replay that was stopped goes
+    on from its `path`.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        clock: Column,
-        path: str,
-        segment_rows: int | None = None,
-        min_segments: int = 2,
-    ):
+    def __init__(self, rows: DataFrame, clock: Column, path: str, segment_rows: int | None = None):
         self._rows = rows
         self._watched = Location(rows.sparkSession, path)
         self._waiting = self._watched / "_waiting"
         if not self._waiting.exists():
             cores = rows.sparkSession.sparkContext.defaultParallelism
-            needed = math.ceil(rows.count() / (segment_rows or SEGMENT_ROWS_PER_CORE * cores))
-            self._file_segments(clock, max(needed, min_segments))
+            ends = _segment_ends(rows, clock, segment_rows or SEGMENT_ROWS_PER_CORE * cores)
+            self._file_segments(clock, ends)
 
-    def _file_segments(self, clock: Column, segments: int) -> None:
-        shares = [at / segments for at in range(1, segments + 1)]
-        (ends,) = self._rows.agg(F.percentile_approx(clock, shares, 100 * segments)).first()
-        ends = F.expr(f"array({', '.join(f'{end}L' for end in (ends or [0]))})")
-        segment = F.array_size(F.filter(ends, lambda end: end < F.col("_clock")))
+    def _file_segments(self, clock: Column, ends: list[int]) -> None:
+        cases = " ".join(f"WHEN _clock <= {end} THEN '{at:06d}'" for at, end in enumerate(ends))
+        segment = f"CASE {cases} ELSE '{len(ends):06d}' END AS segment"
         draft = self._watched / unique_name("_draft")
-        filed = self._rows.withColumn("_clock", clock).select(
-            *self._rows.columns, F.lpad(segment.cast("string"), 6, "0").alias("segment")
-        )
+        filed = self._rows.withColumn("_clock", clock).selectExpr(*self._rows.columns, segment)
         filed.write.options(**PARQUET_OPTIONS).partitionBy("segment").parquet(draft.path)
         draft.rename_to(self._waiting)
 
@@ -67,3 +57,14 @@ class Replay:
         for name in self._waiting.names():
             (self._waiting / name).rename_to(self._watched / name)
             yield name
+
+
+def _segment_ends(
+    rows: DataFrame, clock: Column, segment_rows: int, segments: int = 2
+) -> list[int]:
+    """The last clock of each segment but the last: two halves, or more if those are too large."""
+    shares = [at / segments for at in range(1, segments)]
+    count, ends = rows.agg(F.count("*"), F.percentile_approx(clock, shares, 100 * segments)).first()
+    if count > segments * segment_rows:
+        return _segment_ends(rows, clock, segment_rows, math.ceil(count / segment_rows))
+    return ends or [0]

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder. It is only ever listed, created or renamed, never removed."""
+    """A file or folder."""
 
     spark: SparkSession
     path: str

@@ -8,6 +8,7 @@ with atomic renames and a single writer per table.
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -45,6 +46,7 @@ class AppendTable:
         self.root = Location(spark, path)
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
+        self._commit_lock = threading.Lock()
 
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
@@ -57,18 +59,21 @@ class AppendTable:
 
     def append(self, rows: DataFrame, label: str, note: Mapping[str, Any] | None = None) -> bool:
         """Store `rows`, together with a small `note`, unless `label` was stored before."""
-        done = self.writes()
-        if any(write.label == label for write in done):
+        if self.holds(label):
             return False
         draft = self.root / "_drafts" / unique_name("write")
         rows.select(*self.columns).write.options(**PARQUET_OPTIONS).parquet(draft.path)
         if note is not None:
             (draft / _NOTE_FILE).write_text(json.dumps(note))
         self._before_commit(draft)
-        sequence = done[-1].sequence + 1 if done else 1
-        draft.rename_to(self.root / f"{sequence:010d}-{label}")
+        with self._commit_lock:
+            draft.rename_to(self.root / f"{self.next_sequence():010d}-{label}")
         return True
 
+    def next_sequence(self) -> int:
+        """The number that the next write gets."""
+        return max((write.sequence for write in self.writes()), default=0) + 1
+
     def _before_commit(self, draft: Location) -> None:
         """A last step for subclasses, taken while the write is still out of sight."""
 
@@ -154,8 +159,7 @@ class KeyedTable:
         return [write.folder.path for write in writes[: len(writes) - len(self._live_writes())]]
 
     def _store(self, rows: DataFrame, label: str, note: Mapping[str, Any] | None) -> bool:
-        previous = max((write.sequence for write in self._changes.writes()), default=0)
-        numbered = rows.withColumn("_write", F.lit(previous + 1).cast("bigint"))
+        numbered = rows.withColumn("_write", F.lit(self._changes.next_sequence()).cast("bigint"))
         return self._changes.append(numbered, label, note)
 
     def _live_writes(self) -> list[Write]:

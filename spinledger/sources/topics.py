@@ -84,25 +84,20 @@ class FileTopic(AppendTable):
         key_bytes = key.cast("binary")
         spread = F.when(key_bytes.isNull(), F.xxhash64(*order)).otherwise(F.xxhash64(key_bytes))
         placed = rows.withColumn("_partition", F.pmod(spread, F.lit(self.partitions)))
-        numbered, counts = number_rows(placed, ["_partition"], order, "_place")
-        added = dict(counts.take(self.partitions))
-        start = F.expr(f"array({', '.join(f'{offset}L' for offset in starts)})[int(_partition)]")
+        numbered, ends = number_rows(placed, "_partition", order, starts, "_offset")
         records = numbered.withColumns(
             {
                 "topic": F.lit(self.name),
                 "partition_id": F.col("_partition"),
-                "log_offset": start + F.col("_place"),
+                "log_offset": F.col("_offset"),
                 "log_time": time_literal(log_time),
                 "msg_key": key_bytes,
                 "msg_value": value.cast("binary"),
             }
         )
-        after = {
-            "end_offsets": [start + added.get(at, 0) for at, start in enumerate(starts)],
-            "log_time": log_time.isoformat(),
-        }
+        after = {"end_offsets": ends, "log_time": log_time.isoformat()}
         self.append(records, label, {**before, **(note or {}), **after})
-        return sum(added.values())
+        return sum(ends) - sum(starts)
 
     def _before_commit(self, draft: Location) -> None:
         """Stamp the files in name order, which is offset order, so that streams keep to it."""

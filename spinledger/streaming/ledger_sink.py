@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spinledger.concurrency import side_by_side
 from spinledger.functions.keys import TOPIC_PLACEHOLDER, target_name
 from spinledger.operators.constraints import apply_defaults, validate_records
-from spinledger.operators.primary_key import find_holders, find_repeats, new_rounds
+from spinledger.operators.primary_key import find_conflicts, find_holders, find_repeats, new_rounds
 from spinledger.schema import LOG_COLUMNS, LOG_ORDER, ROUND_KEY
 from spinledger.sources.base import CATCH_UP, Batching, Source
 from spinledger.sources.ledger import Ledger
 from spinledger.sources.tables import DeadLetters
 from spinledger.streaming.retry import DEFAULT_RETRY, Retry
 from spinledger.streaming.runner import start_sink
-from spinledger.workspace import pin
+from spinledger.workspace import pin, plain_name
 
 DUPLICATE_KEY = "duplicate_key"
 
@@ -60,12 +62,19 @@ class LedgerWriter:
         holders = pin(
             find_holders(valid, self.ledger.stored_among(valid.select(ROUND_KEY)), columns)
         )
-        repeats = find_repeats(valid, holders, columns)
-        if self.skip_identical:
-            repeats = repeats.where(F.col("differing") != "")
-        conflicts = repeats.select(*LOG_COLUMNS, F.lit(DUPLICATE_KEY).alias("reason"))
-        divert(faulty_records(validated).unionByName(conflicts), self.dead_letters, label)
-        self.ledger.append(new_rounds(holders))
+        rejected = find_conflicts if self.skip_identical else find_repeats
+
+        def reject() -> None:
+            repeats = rejected(valid, holders, columns).withColumn("fault", F.lit(DUPLICATE_KEY))
+            bad_records = faulty_records(validated).union(faulty_records(repeats))
+            divert(bad_records, self.dead_letters, label)
+
+        insert = partial(self.ledger.append, new_rounds(holders))
+        if self.dead_letters is None:
+            reject()
+            insert()
+        else:
+            side_by_side(validated.sparkSession, [reject, insert])
 
 
 def faulty_records(validated: DataFrame) -> DataFrame:
@@ -112,6 +121,7 @@ def start_routing_sink(
     for ledger in ledgers.values():
         ledger.fields()
     table = target_name(name_format)
+    writers = {name: LedgerWriter(ledger, dead_letters) for name, ledger in ledgers.items()}
 
     def write(records: DataFrame, label: str) -> None:
         no_table = F.when(~table.isin(*ledgers), "unknown_table")
@@ -119,9 +129,14 @@ def start_routing_sink(
             validate_records(records).withColumn("fault", F.coalesce(no_table, "fault"))
         )
         divert(faulty_records(validated), dead_letters, label)
-        for number, (name, ledger) in enumerate(sorted(ledgers.items())):
-            routed = validated.where(F.isnull("fault") & (table == name))
-            LedgerWriter(ledger, dead_letters).write_validated(routed, f"{label}.{number}")
+        valid = validated.where(F.isnull("fault"))
+        loads = (
+            partial(
+                writer.write_validated, valid.where(table == name), f"{label}.{plain_name(name)}"
+            )
+            for name, writer in writers.items()
+        )
+        side_by_side(records.sparkSession, loads)
 
     return start_sink(log.stream(batching), write, progress, batching)
 

@@ -13,18 +13,18 @@ from spinledger.operators.netwin import (
     KEY,
     WRAPPED_MEMBER,
     bare_total,
-    key_records,
     keyed_rounds,
     netwin_totals,
     read_changes,
+    uncounted_records,
 )
 from spinledger.operators.positions import MAX_PARTITIONS, NEXT_OFFSET_SCHEMA, records_from
-from spinledger.schema import LOG_COLUMNS, LOG_ORDER, PARTITION
+from spinledger.schema import LOG_ORDER, PARTITION
 from spinledger.sources.base import CATCH_UP, Batching, Source, Topic
 from spinledger.sources.dataset import TABLE_SCHEMAS
 from spinledger.sources.tables import AppendTable, DeadLetters, KeyedTable
 from spinledger.sources.topics import with_source_position
-from spinledger.streaming.runner import start_aggregate_sink, start_sink
+from spinledger.streaming.runner import diverting, start_aggregate_sink, start_sink
 from spinledger.workspace import pin, unique_name
 
 CHANGE_SCHEMA = TABLE_SCHEMAS["netwin_changes"]
@@ -39,7 +39,7 @@ class Changelog(AppendTable):
     def record(self, totals: DataFrame, label: str) -> bool:
         """Append the new `net_win` of some keys, once per `label`. They share a `change_seq`."""
         changes = totals.select(
-            F.lit(len(self.writes()) + 1).cast("bigint").alias("change_seq"),
+            F.lit(self.next_sequence()).cast("bigint").alias("change_seq"),
             KEY,
             json_number(F.col("net_win")).alias("total_json"),
             time_literal(utc_now()).alias("changed_at"),
@@ -68,18 +68,8 @@ def start_netwin_changelog(
     totals = netwin_totals(records)
     if skipped is None:
         return start_aggregate_sink(totals, changelog.record, progress, batching)
-
-    is_skipped = F.isnotnull("reason")
-
-    def write(batch: DataFrame, label: str) -> bool:
-        both = pin(batch)
-        skipped.append(both.where(is_skipped), label)
-        changelog.record(both.where(~is_skipped), label)
-        return True
-
-    uncounted = key_records(records).where(is_skipped).select(*LOG_COLUMNS, "reason")
-    rows = totals.unionByName(uncounted, allowMissingColumns=True)
-    return start_aggregate_sink(rows, write, progress, batching)
+    rows = totals.unionByName(uncounted_records(records), allowMissingColumns=True)
+    return start_aggregate_sink(rows, diverting(changelog.record, skipped), progress, batching)
 
 
 def start_rekeying(
@@ -117,15 +107,12 @@ def start_store_sync(
 ) -> StreamingQuery:
     """Apply a changelog of totals to a `totals_store`, in whatever order the changes arrive."""
 
-    def write(batch: DataFrame, label: str) -> None:
-        read = pin(batch)
-        skipped.append(read.where(F.isnotnull("reason")), label)
-        usable = read.where(F.isnull("reason")).withColumn(
-            "total_json", json_number(F.col("net_win"))
-        )
-        store.upsert(usable, label, delete_if=F.isnull("net_win"))
+    def apply(usable: DataFrame, label: str) -> None:
+        bare = usable.withColumn("total_json", json_number(F.col("net_win")))
+        store.upsert(bare, label, delete_if=F.isnull("net_win"))
 
-    return start_sink(read_changes(changes.stream(batching)), write, progress, batching)
+    read = read_changes(changes.stream(batching))
+    return start_sink(read, diverting(apply, skipped), progress, batching)
 
 
 class CarriedTotals(KeyedTable):

@@ -6,7 +6,6 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,8 +20,8 @@ from spinledger.operators.risk_entries import (
 from spinledger.sources.base import CATCH_UP, Batching, Source
 from spinledger.sources.key_value import EntryTarget, KeyValueTable
 from spinledger.sources.tables import DeadLetters
-from spinledger.streaming.runner import start_sink
-from spinledger.workspace import pin, unique_name
+from spinledger.streaming.runner import diverting, start_sink
+from spinledger.workspace import unique_name
 
 logger = logging.getLogger(__name__)
 
@@ -48,15 +47,8 @@ def start_risk_sink(
     entries = build(
         log.stream(batching), keyspace, usual_fields if allow_list is None else allow_list
     )
-    is_skipped = F.isnotnull("reason")
-
-    def write(batch: DataFrame, label: str) -> None:
-        decoded = pin(batch)
-        skipped.append(decoded.where(is_skipped), label)
-        store.upsert(decoded.where(~is_skipped), label)
-
-    lean = entries.withColumn("msg_value", F.when(is_skipped, F.col("msg_value")))
-    return start_sink(lean, write, progress, batching)
+    lean = entries.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value")))
+    return start_sink(lean, diverting(store.upsert, skipped), progress, batching)
 
 
 def expire_keys(

@@ -5,11 +5,16 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spinledger.concurrency import side_by_side
 from spinledger.sources.base import CATCH_UP, Batching
+from spinledger.sources.tables import DeadLetters
+from spinledger.workspace import pin, short_lived_pins
 
 # Totals never expire, so their state belongs on disk, and a commit uploads only what changed.
 STATE_SETTINGS = {
@@ -35,11 +40,7 @@ def start_sink(
     A job that stopped between a write and its progress record gets the same batch again, under
     the same label `<run>.<batch>`. A new `progress` folder is a new run, with new labels.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write(batch, _label(batch, batch_id))
-
-    return start_writer(rows.writeStream.foreachBatch(write_batch), progress, batching)
+    return start_writer(rows.writeStream.foreachBatch(_per_batch(write)), progress, batching)
 
 
 def start_aggregate_sink(
@@ -53,16 +54,28 @@ def start_aggregate_sink(
     `write` reads the rows once, or returns false if it had already stored them.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if not write(batch, _label(batch, batch_id)):
+    def write_or_compute(batch: DataFrame, label: str) -> None:
+        if not write(batch, label):
             # The aggregate's state moves on only when its output is computed.
             batch.write.format("noop").mode("append").save()
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = totals.writeStream.outputMode("update").foreachBatch(_per_batch(write_or_compute))
     with _state_on_disk(totals.sparkSession):
         return start_writer(writer, progress, batching)
 
 
+def diverting(write: WriteBatch, skipped: DeadLetters) -> Callable[[DataFrame, str], bool]:
+    """A write that keeps the rows with a `reason` in `skipped` and passes on the others."""
+
+    def write_both(batch: DataFrame, label: str) -> bool:
+        rows, is_skipped = pin(batch), F.isnotnull("reason")
+        keep = partial(skipped.append, rows.where(is_skipped), label)
+        side_by_side(batch.sparkSession, [keep, partial(write, rows.where(~is_skipped), label)])
+        return True
+
+    return write_both
+
+
 def start_writer(
     writer: DataStreamWriter, progress: str, batching: Batching = CATCH_UP
 ) -> StreamingQuery:
@@ -74,9 +87,13 @@ def start_writer(
     return writer.option("checkpointLocation", progress).start()
 
 
-def _label(batch: DataFrame, batch_id: int) -> str:
-    run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{run}.{batch_id}"
+def _per_batch(write: WriteBatch) -> Callable[[DataFrame, int], None]:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with short_lived_pins(batch.sparkSession):
+            write(batch, f"{run}.{batch_id}")
+
+    return write_batch
 
 
 @contextmanager

@@ -9,6 +9,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +54,52 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{unique_name(purpose)}"
 
 
+class Scratch:
+    """Folders and checkpoints that are needed only for a while.
+
+    This is the one place that removes anything from shared storage, and it removes only what it
+    has made itself.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    def folder(self, purpose: str) -> str:
+        """The path of a new folder that lasts until `discard`."""
+        self._made.append(path := new_folder(self._spark, purpose))
+        return path
+
+    def checkpoint(self, rows: DataFrame) -> DataFrame:
+        """A reliable checkpoint of `rows` that lasts until `discard`."""
+        pinned = rows.checkpoint()
+        self._made.append(pinned._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        return pinned
+
+    def discard(self) -> None:
+        """Remove all that was made so far."""
+        while self._made:
+            path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._made.pop())
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+_PIN_OWNER: ContextVar[Scratch | None] = ContextVar("pin_owner", default=None)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, which outlives any executor."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    owner = _PIN_OWNER.get()
+    return rows.checkpoint() if owner is None else owner.checkpoint(rows)
+
+
+@contextmanager
+def short_lived_pins(spark: SparkSession) -> Iterator[None]:
+    """Discard the pins made inside on leaving, so that a long-running job doesn't pile them up."""
+    scratch = Scratch(spark)
+    token = _PIN_OWNER.set(scratch)
+    try:
+        yield
+    finally:
+        _PIN_OWNER.reset(token)
+        scratch.discard()

@@ -76,12 +76,11 @@ def test_a_crowded_group_is_cut_into_blocks(crowded):
 
 
 def test_rows_are_numbered_without_gaps_and_stay_in_order(crowded):
-    rows = crowded.dropna(subset="key")
-    numbered, counts = number_rows(rows, ["key"], ["at"], "place")
-    groups = [list(g) for _, g in groupby(rows.orderBy("key", "at").collect(), lambda row: row.key)]
-    expected = [(row.at, place) for group in groups for place, row in enumerate(group)]
-    assert numbered.select("at", "place").collect() == expected
-    assert dict(counts.collect()) == {group[0].key: len(group) for group in groups}
+    rows = crowded.selectExpr("IF(key = 0, 2L, 0L) AS lane", "at")
+    numbered, ends = number_rows(rows, "lane", ["at"], [10, 20, 2**40], "place")
+    first_lane, last_lane = enumerate(range(1, 6000, 2), 10), enumerate(range(0, 6000, 2), 2**40)
+    assert numbered.select("place", "at").collect() == [*first_lane, *last_lane]
+    assert ends == [3010, 20, 2**40 + 3000]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

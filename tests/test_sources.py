@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from spinledger.concurrency import side_by_side
 from spinledger.operators.frames import collect_bounded, empty_rows, literal_rows
 from spinledger.schema import LOG_SCHEMA
 from spinledger.sources.archive import CountMismatchError, DailyArchive, check_same_count
@@ -20,7 +21,7 @@ from spinledger.sources.storage import Location
 from spinledger.sources.tables import AppendTable, KeyedTable
 from spinledger.sources.topics import FileTopic
 from spinledger.streaming.runner import start_sink
-from spinledger.workspace import new_folder
+from spinledger.workspace import new_folder, pin, short_lived_pins
 from tests.support.compare import rows_of
 from tests.support.tables import frame_of, ledger_row
 
@@ -187,6 +188,17 @@ def test_working_space_lies_in_the_sessions_shared_folder(spark):
     assert new_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_the_pins_made_inside_a_scope_are_discarded(spark):
+    def checkpoints():
+        return set(Location(spark, spark.sparkContext.getCheckpointDir()).names())
+
+    lasting, before = pin(spark.range(3)), checkpoints()
+    with short_lived_pins(spark):
+        passing = side_by_side(spark, [lambda: pin(spark.range(2))] * 2)
+        assert len(checkpoints() - before) == len(passing)
+    assert checkpoints() <= before and lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
