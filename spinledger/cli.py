@@ -21,10 +21,11 @@ from spinledger.sources.files import FileSource
 from spinledger.sources.jdbc import Database, JdbcLedger
 from spinledger.sources.kafka import KafkaTopic
 from spinledger.sources.key_value import KeyValueTable
-from spinledger.sources.ledger import TableLedger
+from spinledger.sources.ledger import MissingLedgerError, TableLedger
 from spinledger.sources.tables import DeadLetters
 from spinledger.sources.topics import DEFAULT_PARTITIONS, FileTopic, open_log
 from spinledger.streaming.fan_out import RoundFlow
+from spinledger.streaming.jobs import JobFailedError
 from spinledger.streaming.ledger_sink import start_ledger_sink
 from spinledger.streaming.netwin import Changelog, start_netwin_changelog
 from spinledger.streaming.publisher import publish_rounds, unsent_rows
@@ -209,4 +210,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in args.conf)
-    args.command(build_session(args.master, settings), args)
+    try:
+        args.command(build_session(args.master, settings), args)
+    except (MissingLedgerError, JobFailedError) as error:
+        raise SystemExit(f"spinledger: {error}") from error

@@ -92,7 +92,7 @@ class RoundProfile:
 
     def score(self, rounds: DataFrame) -> DataFrame:
         """Add the surprise of each aspect, their sum `anomaly_score`, and the `main_cause`."""
-        profiles = self._versions.read(self._versions.writes()[-1:])
+        profiles = self._versions.read_last()
         pooled = profiles.where(F.isnull("game_code")).select("surprises").scalar()
         binned = pin(_with_bins(rounds))
         # Most minutes hold one round, so only the others have to be joined back.

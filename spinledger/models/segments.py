@@ -57,9 +57,11 @@ class Segmentation:
         points = laid_out.select(array_to_vector(F.array(*scaling._scaled())).alias("features"))
 
         def fit_once(seed: int) -> tuple[float, list[list[float]]]:
-            model = KMeans(
-                k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-            ).fit(points)
+            # Only the row solver copes with fewer distinct points than segments.
+            k_means = KMeans(
+                k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, solver="row"
+            )
+            model = k_means.fit(points)
             centres = (centre.round(_STABLE_DECIMALS).tolist() for centre in model.clusterCenters())
             return round(model.summary.trainingCost / count, _STABLE_DECIMALS), sorted(centres)
 

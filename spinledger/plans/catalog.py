@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-Job = Callable[[SparkSession, str], DataFrame]
+from spinledger import plans
 
-_PLANS = Path(__file__).parent
+Job = Callable[[SparkSession, str], DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of every subject's `jobs` module."""
-    subjects = sorted(path.parent.name for path in _PLANS.glob("*/jobs.py"))
+    subjects = (found.name for found in pkgutil.iter_modules(plans.__path__) if found.ispkg)
     modules = (importlib.import_module(f"{__package__}.{subject}.jobs") for subject in subjects)
     return {
         name: function
@@ -31,8 +32,8 @@ def all_jobs() -> dict[str, Job]:
 
 def result_sql(job: Job) -> str | None:
     """One DuckDB statement for a job's result, or None if SQL can't state it."""
-    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return with_views(file.read_text(encoding="utf-8")) if file.exists() else None
+    file = files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    return with_views(file.read_text(encoding="utf-8")) if file.is_file() else None
 
 
 def open_columns(sql: str) -> list[str]:
@@ -51,8 +52,8 @@ def _views_behind(sql: str) -> dict[str, str]:
     """The shared views that a statement reads, each after those that it needs itself."""
     found = {}
     for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
-        file = _PLANS / "views" / f"{name}.sql"
-        if file.exists():
+        file = files(plans) / "views" / f"{name}.sql"
+        if file.is_file():
             text = file.read_text(encoding="utf-8")
             found |= _views_behind(text) | {name: text}
     return found

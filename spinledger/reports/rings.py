@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.times import whole_seconds
 from spinledger.operators.components import connected_components
-from spinledger.operators.joins import join_lookup, shuffle_partitions
+from spinledger.operators.joins import join_lookup, join_salted, shuffle_partitions
 from spinledger.workspace import pin
 
 _ROUNDS_PER_TILE = 256
@@ -102,12 +102,14 @@ def _find_links(visits: DataFrame, teams: DataFrame, min_slots: int) -> DataFram
     # Common slots that are not counted yet are all among the crowded slots of `team`.
     pair = ["team", "members", "other", "other_members"]
     unsure = proposed.where(F.col("count") < min_slots)
-    confirmations = (
-        join_lookup(unsure, limits.select("team", "crowded"), ["team"])
-        .select(*pair, F.explode("crowded").alias("slot"))
-        .join(visits.withColumnRenamed("team", "other"), ["other", "slot"], "left_semi")
-        .select(*pair, F.lit(1).alias("count"))
+    checks = pin(
+        join_lookup(unsure, limits.select("team", "crowded"), ["team"]).select(
+            *pair, F.explode("crowded").alias("slot")
+        )
     )
+    confirmations = join_salted(
+        checks, visits.withColumnRenamed("team", "other"), ["other", "slot"]
+    ).select(*pair, F.lit(1).alias("count"))
     common = proposed.unionByName(confirmations).groupBy(*pair).agg(F.sum("count").alias("count"))
     return common.where(F.col("count") >= min_slots).select(*pair)
 

@@ -6,10 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Sinks that share a session share the cores evenly.
+    "spark.scheduler.mode": "FAIR",
     # Remove a report's checkpoints once its DataFrame is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Messages compress about twentyfold, so a small file is already worth several tasks.
@@ -31,4 +35,8 @@ def build_session(
     builder = SparkSession.builder.appName("spinledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark

@@ -45,7 +45,7 @@ class KeyScreen:
 
     def screen(self, rows: DataFrame, key: str) -> DataFrame:
         """Add `maybe_stored`, which is false only for a key that is certainly not in the set."""
-        summary = self._versions.read(self._versions.writes()[-1:])
+        summary = self._versions.read_last()
         asked = rows.withColumn("block", _block(key, self._versions.last_note()["blocks"]))
         all_set = F.expr(" AND ".join(f"({word} & {_bit(key, word)}) != 0" for word in _WORDS))
         return join_lookup(asked, summary, ["block"], "left").select(

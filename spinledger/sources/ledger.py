@@ -88,12 +88,14 @@ class TableLedger:
         """
         ledger = cls(spark, name)
         namespace, table = name.rsplit(".", 1)
+        # The catalog would take a relative path as relative to its warehouse.
+        home = Location(spark, home).absolute().path
         folder = Location(spark, home) / table
         definition = {
             "key": ROUND_KEY,
             "fields": [asdict(field) for field in ROUND_FIELDS],
             "path": folder.path,
-            "history": history,
+            "history": history and Location(spark, history).absolute().path,
         }
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_sql_text(home)}")
         folder.make_folder()

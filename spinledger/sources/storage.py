@@ -26,6 +26,10 @@ class Location:
     def _files(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> Location:
+        """The same place with its scheme and full path, which mean the same to every reader."""
+        return Location(self.spark, self._files.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
@@ -42,7 +46,12 @@ class Location:
         """The folder's entries in order, less those that Spark's readers pass over."""
         if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        # The paths cross over from the JVM as one text, since a call per entry would be slow.
+        java = self.spark._jvm
+        entries = self._files.listStatus(self._path)
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(java, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        found = (path.rsplit("/", 1)[1] for path in listing.splitlines())
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def size(self) -> int:

@@ -46,6 +46,7 @@ class AppendTable:
         self.root = Location(spark, path)
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
+        self._files = FileSource(spark, path, schema)
         self._commit_lock = threading.Lock()
 
     def writes(self) -> list[Write]:
@@ -84,15 +85,20 @@ class AppendTable:
 
     def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
         """The rows of all writes finished by now, or of the given ones."""
-        chosen = self.writes() if writes is None else writes
-        if not chosen:
+        if not (self.writes() if writes is None else writes):
             return empty_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(w.folder.path for w in chosen))
+        if writes is None:
+            return self._files.read()
+        return self.spark.read.schema(self.schema).parquet(*(w.folder.path for w in writes))
+
+    def read_last(self) -> DataFrame:
+        """The rows of the most recent write, for a table whose every write is a new version."""
+        return self.read(self.writes()[-1:])
 
     def stream(self, batching: Batching = CATCH_UP) -> DataFrame:
         """The rows as a stream, in the order of their writes."""
         self.root.make_folder()
-        return FileSource(self.spark, self.root.path, self.schema).stream(batching)
+        return self._files.stream(batching)
 
 
 class KeyedTable:

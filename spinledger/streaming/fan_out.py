@@ -24,6 +24,7 @@ from spinledger.streaming.ledger_sink import start_ledger_sink
 from spinledger.streaming.netwin import Changelog, start_netwin_changelog
 from spinledger.streaming.publisher import PublishReport, next_rows, publish_rounds, unsent_rows
 from spinledger.streaming.risk_sink import start_risk_sink
+from spinledger.workspace import unique_name
 
 
 class RoundSinks:
@@ -97,7 +98,7 @@ class RoundFlow:
         report = PublishReport(sent=0, acked=0, failed=0)
         if found := next_rows(settled_rounds, self.topic, max_rows):
             rows, note = found
-            report = publish_rounds(rows, self.topic, self.unsent, f"flow.{note['polls']}", note)
+            report = publish_rounds(rows, self.topic, self.unsent, unique_name("flow"), note)
         self.sinks.jobs.start("ledger", "risk", "netwin").wait().raise_on_failure()
         return report
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Container, Mapping
+from collections.abc import Callable, Container, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
@@ -30,6 +31,7 @@ class JobFailedError(RuntimeError):
 
 @dataclass
 class _Job:
+    name: str
     start: Callable[[], StreamingQuery]
     query: StreamingQuery | None = None
     failed: bool = False
@@ -53,7 +55,21 @@ class _Job:
 
     def fail(self, error: Exception) -> None:
         """Record why the job ended or did not start."""
-        self.failed, self.last_error = True, f"{type(error).__name__}: {error}"
+        message, _, _query_plan = str(error).partition("\n=== Streaming Query ===")
+        self.failed, self.last_error = True, f"{type(error).__name__}: {message}"
+        logger.warning("job %s failed with %s", self.name, self.last_error)
+
+
+@contextmanager
+def _scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Under fair scheduling, keep a busy job from starving the one that starts inside."""
+    context, setting = spark.sparkContext, "spark.scheduler.pool"
+    before = context.getLocalProperty(setting)
+    context.setLocalProperty(setting, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(setting, before)
 
 
 class JobGroup:
@@ -61,7 +77,7 @@ class JobGroup:
 
     def __init__(self, spark: SparkSession, jobs: Mapping[str, Callable[[], StreamingQuery]]):
         self._spark = spark
-        self._jobs = {name: _Job(start) for name, start in jobs.items()}
+        self._jobs = {name: _Job(name, start) for name, start in jobs.items()}
 
     def start(self, *names: str) -> JobGroup:
         """Start the named jobs, or else all that are stopped. A failure is recorded, not raised."""
@@ -72,9 +88,9 @@ class JobGroup:
             job.retries += job.failed
             job.failed = False
             try:
-                job.query = job.start()
+                with _scheduler_pool(self._spark, name):
+                    job.query = job.start()
             except Exception as error:
-                logger.warning("job %s did not start: %s", name, error)
                 job.fail(error)
         return self
 
@@ -91,12 +107,11 @@ class JobGroup:
 
     def wait(self) -> JobGroup:
         """Block until every job has ended, by catching up, being stopped or failing."""
-        for name, job in self._jobs.items():
-            try:
-                if job.query is not None:
+        for job in self._jobs.values():
+            if job.query is not None:
+                with suppress(StreamingQueryException):
                     job.query.awaitTermination()
-            except StreamingQueryException as error:
-                logger.warning("job %s failed: %s", name, error)
+                job.refresh()
         return self
 
     def states(self) -> dict[str, str]:

@@ -36,8 +36,8 @@ class LogMirror:
     def start(self, batching: Batching = CATCH_UP) -> StreamingQuery:
         """Copy the records from the last reset's starting point on, each once."""
         records = self._log.stream(batching)
-        if resets := self._resets.writes():
-            records = records_from(records, self._resets.read(resets[-1:]))
+        if self._resets.writes():
+            records = records_from(records, self._resets.read_last())
         generation = self._generation()
         writer = records.writeStream.format("parquet").option("path", (generation / "records").path)
         self._query = start_writer(writer, (generation / "progress").path, batching)

@@ -32,7 +32,8 @@ SEND_EVENT_SCHEMA = "send_id bigint, status string, event_time timestamp_ntz"
 class RegroupedTable:
     """Keeps `summarise(all distinct facts)`, which has one row per `key`, as a stored table.
 
-    Once a group has a row, further facts must not take it away.
+    Once a group has a row, further facts must not take it away. The key's last column should
+    rise with time: a batch then skips the files of facts that are older than any of its own.
     """
 
     def __init__(
@@ -62,8 +63,9 @@ class RegroupedTable:
         *earlier, newest = self._facts.writes()
         facts = self._facts.read([newest])
         if earlier:
-            related = keep_keys(self._facts.read(earlier), facts.select(*self._key))
-            facts = facts.unionByName(pin(related))
+            rising = F.col(self._key[-1])
+            in_reach = self._facts.read(earlier).where(rising >= facts.agg(F.min(rising)).scalar())
+            facts = facts.unionByName(pin(keep_keys(in_reach, facts.select(*self._key))))
         self._table.upsert(self._summarise(facts), label)
 
 

@@ -53,7 +53,7 @@ class RetryFilter:
         records = pin(batch)
         place = F.struct(*LOG_ORDER)
         sightings = records.select(ROUND_KEY, "log_time", place.alias("place")).unionByName(
-            self._recent.read(self._recent.writes()[-1:]), allowMissingColumns=True
+            self._recent.read_last(), allowMissingColumns=True
         )
         period = cut_down(F.col("log_time"), int(self._silence.total_seconds())).alias("period")
         periods = pin(self._find_passing(sightings.select("*", period)))

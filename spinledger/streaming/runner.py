@@ -79,12 +79,12 @@ def diverting(write: WriteBatch, skipped: DeadLetters) -> Callable[[DataFrame, s
 def start_writer(
     writer: DataStreamWriter, progress: str, batching: Batching = CATCH_UP
 ) -> StreamingQuery:
-    """Start any streaming write, with its checkpoint at `progress`."""
+    """Start any streaming write, with its checkpoint at `progress`, after which it is named."""
     if batching.flush_interval is None:
         writer = writer.trigger(availableNow=True)
     elif not batching.min_rows:
         writer = writer.trigger(processingTime=f"{batching.flush_millis} milliseconds")
-    return writer.option("checkpointLocation", progress).start()
+    return writer.queryName(progress).option("checkpointLocation", progress).start()
 
 
 def _per_batch(write: WriteBatch) -> Callable[[DataFrame, int], None]:

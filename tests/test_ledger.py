@@ -1,5 +1,6 @@
 """The ledger and the jobs that fill it."""
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -17,6 +18,7 @@ from spinledger.streaming.ledger_sink import (
     start_ledger_sink,
 )
 from spinledger.streaming.retry import Retry, is_transient
+from spinledger.workspace import unique_name
 from tests.support.by_hand import real_time
 from tests.support.compare import rows_of
 from tests.support.crashes import crash_after_writing, run_with_crash
@@ -165,6 +167,12 @@ def test_creating_and_altering_twice_changes_nothing(spark, ledger, tmp_path):
         ledger.add_column(Field("note", "int64", "bigint", default=0), after="round_id")
 
 
+def test_a_ledger_at_a_relative_path_reads_what_it_wrote(spark, tmp_path):
+    ledger = TableLedger.create(spark, f"{unique_name('test')}.rounds", os.path.relpath(tmp_path))
+    ledger.append(three_rounds(spark))
+    assert ledger.read().count() == 3
+
+
 def test_a_strict_load_halts_only_the_bad_partition_and_stays_there(spark, ledger, progress):
     good = [row | {"partition_id": 1} for row in bets(("x", 1), ("y", 1))]
     records = frame_of(spark, "round_log", bets(("a", 1), ("a", 1), ("b", 1)) + good)

@@ -59,10 +59,13 @@ def test_segments_do_not_depend_on_how_the_rows_are_laid_out(spark, sample_data)
     assert fits[0] == fits[1]
 
 
-def test_players_who_are_all_alike_share_a_segment(spark, tmp_path):
-    rounds = [ledger_row(player_id=player, bet_amount=0.1) for player in range(7)]
+@pytest.mark.parametrize(
+    ("bets", "expected"), [([5], [0]), ([0.1] * 7, [0] * 7), ([1, 50, 1], [0, 1, 0])]
+)
+def test_fewer_kinds_of_player_than_segments(spark, tmp_path, bets, expected):
+    rounds = [ledger_row(player_id=player, bet_amount=bet) for player, bet in enumerate(bets)]
     segments = player_segments(spark, write_folder(tmp_path, ledger_rounds=rounds))
-    assert rows_of(segments, "segment") == [(0,)] * 7
+    assert rows_of(segments, "player_id", "segment") == list(enumerate(expected))
 
 
 def test_abuse_scores_rank_held_out_players(spark, large_data):

@@ -1,12 +1,18 @@
 """Several sinks on one log, sinks from configuration, resets, and the command line."""
 
+import os
+import shutil
+import subprocess
+import sys
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from spinledger.cli import main
+from spinledger.plans.catalog import all_jobs
 from spinledger.plans.sinks.jobs import connector_spec_run, sink_status_report
 from spinledger.schema import ROUND_TOPIC
 from spinledger.sources.base import Batching
@@ -24,6 +30,7 @@ from tests.support.crashes import crash_after_writing
 from tests.support.messages import START, a_round, record, round_records
 from tests.support.tables import read_rows, write_folder
 
+REPOSITORY = Path(__file__).parents[1]
 RECORDS = round_records([a_round(round_id=name, net_win=15) for name in "aab"])
 
 
@@ -175,3 +182,16 @@ def test_the_commands_carry_rounds_from_a_table_to_all_three_sinks(
     assert TableLedger(spark, table).read().count() == 2
     assert rows_of(Changelog(spark, str(tmp_path / "changes")).totals()) == [("7_SLOT_OWL", -30, 1)]
     assert spark.read.parquet(str(tmp_path / "split")).count() == 3
+
+
+def test_jobs_are_found_in_a_zipped_package_as_spark_submit_ships_it(tmp_path):
+    archive = shutil.make_archive(tmp_path / "package", "zip", REPOSITORY, "spinledger")
+    command = [sys.executable, "-m", "spinledger", "run-job", "--help"]
+    path = os.pathsep.join([archive, *sys.path])
+    listing = subprocess.check_output(command, cwd=tmp_path, env={**os.environ, "PYTHONPATH": path})
+    assert all(f"  {name}: " in listing.decode() for name in all_jobs())
+
+
+def test_the_list_of_jobs_in_the_documentation_is_complete():
+    listed = (REPOSITORY / "docs" / "jobs.md").read_text()
+    assert [name for name in all_jobs() if f"| `{name}` |" not in listed] == []
