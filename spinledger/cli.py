@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -22,8 +23,10 @@ from spinledger.sources.jdbc import Database, JdbcLedger
 from spinledger.sources.kafka import KafkaTopic
 from spinledger.sources.key_value import KeyValueTable
 from spinledger.sources.ledger import MissingLedgerError, TableLedger
+from spinledger.sources.storage import Location
 from spinledger.sources.tables import DeadLetters
 from spinledger.sources.topics import DEFAULT_PARTITIONS, FileTopic, open_log
+from spinledger.streaming.connectors import ConfiguredSinks
 from spinledger.streaming.fan_out import RoundFlow
 from spinledger.streaming.jobs import JobFailedError
 from spinledger.streaming.ledger_sink import start_ledger_sink
@@ -99,6 +102,14 @@ def flow(spark: SparkSession, args: argparse.Namespace) -> None:
     whole.sinks.jobs.status().show(truncate=False)
 
 
+def configured_sinks(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a sink for each configuration in a JSON file."""
+    configs = json.loads(Location(spark, args.specs).read_text())
+    sinks = ConfiguredSinks(spark, _log(spark, args), configs, args.home, _batching(args))
+    sinks.jobs.start().wait().status().show(truncate=False)
+    sinks.jobs.raise_on_failure()
+
+
 def expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove old entries from the risk store."""
     store, time_to_live = KeyValueTable(spark, args.store), timedelta(hours=args.ttl_hours)
@@ -122,10 +133,11 @@ def _batching(args: argparse.Namespace) -> Batching:
     return Batching(interval, args.max_bytes, args.max_rows, args.min_rows)
 
 
-def _add_stream_options(command: argparse.ArgumentParser) -> None:
+def _add_stream_options(command: argparse.ArgumentParser, progress: bool = True) -> None:
     command.add_argument("--log", required=True, help=f"a log folder or {KAFKA_SCHEME}host:port")
     command.add_argument("--topics", nargs="+", default=[ROUND_TOPIC])
-    command.add_argument("--progress", required=True, help="the job's own checkpoint folder")
+    if progress:
+        command.add_argument("--progress", required=True, help="the job's own checkpoint folder")
     command.add_argument("--flush-seconds", type=float, help="keep running, with this interval")
     command.add_argument("--max-bytes", type=int, help="cap on a batch from a log folder")
     command.add_argument("--max-rows", type=int, help="cap on a batch from a broker")
@@ -192,6 +204,11 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--namespace", default="slots", help="the ledger's catalog namespace")
     command.add_argument("--max-rows", type=int, help="publish about this many rows and stop")
 
+    command = add(configured_sinks)
+    _add_stream_options(command, progress=False)
+    command.add_argument("--specs", required=True, help="a JSON array of configurations")
+    command.add_argument("--home", required=True, help="the folder for targets and progress")
+
     command = add(expire)
     command.add_argument("--store", required=True, help="the store's folder")
     command.add_argument("--pattern", default=f"{RISK_KEYSPACE}:*")

@@ -12,7 +12,7 @@ from spinledger.functions.money import in_cents
 from spinledger.functions.times import format_round_time, parse_round_time
 from spinledger.operators.decode import decode_envelope
 from spinledger.operators.frames import with_computed
-from spinledger.schema import MONEY, ROUND_COLUMNS, ROUND_FIELDS, WALL_CLOCK, Field
+from spinledger.schema import MONEY, ROUND_COLUMNS, ROUND_FIELDS, ROUND_KEY, WALL_CLOCK, Field
 
 # Everything that can be wrong with a message, in the order in which it is looked for.
 FAULTS = (
@@ -72,6 +72,18 @@ def _is_too_long(field: Field) -> Column:
     return F.length(field.name) > field.max_length
 
 
+def _any_too_long(fields: Sequence[Field]) -> Column:
+    return any_of(_is_too_long(field) for field in fields if field.max_length)
+
+
+def enforce_constraints(rounds: DataFrame, fields: Sequence[Field] = ROUND_FIELDS) -> DataFrame:
+    """The same rows, but a null or an overlong text fails the job that reads them."""
+    has_null = F.expr(" OR ".join(f"{field.name} IS NULL" for field in fields))
+    breach = first_that_holds({"required_field": has_null, "too_long": _any_too_long(fields)})
+    complaint = F.concat_ws(" in round ", breach, ROUND_KEY)
+    return rounds.where(F.assert_true(breach.isNull(), complaint).isNull())
+
+
 def find_violations(
     rounds: DataFrame, row_id: str, fields: Sequence[Field] = ROUND_FIELDS
 ) -> DataFrame:
@@ -106,10 +118,7 @@ def validate_records(records: DataFrame, fields: Sequence[Field] = ROUND_FIELDS)
     added = [field for field in fields if field.name not in ROUND_COLUMNS]
     converted = to_ledger_types(decode_envelope(records, added), fields)
     breach = first_that_holds(
-        {
-            "too_long": any_of(_is_too_long(field) for field in fields if field.max_length),
-            "bad_cast": F.col("bad_fields") != "",
-        }
+        {"too_long": _any_too_long(fields), "bad_cast": F.col("bad_fields") != ""}
     )
     validated = with_computed(converted, {"fault": F.coalesce("error", breach)})
     return validated.drop("error", "bad_fields")

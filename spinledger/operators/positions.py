@@ -7,22 +7,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.conditions import any_of
 from spinledger.functions.times import time_literal
 from spinledger.operators.frames import latest_by_key
 from spinledger.operators.joins import fits_broadcast
-from spinledger.schema import PARTITION
-from spinledger.workspace import pin
+from spinledger.schema import PARTITION, POSITION
 
 NEXT_OFFSET_SCHEMA = "topic string, partition_id bigint, next_offset bigint"
 MAX_PARTITIONS = 100_000
 
+_MAX_FILTER_TERMS = 64
+
 
 def records_from(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records, of a batch or a stream, from their partition's position on.
 
-    A partition without a position is read from its start.
+    A partition without a position is read from its start. A usual number of positions becomes a
+    filter, which lets the scan skip the files of older records.
     """
-    starts = pin(positions.select(*PARTITION, "next_offset"))
+    starts = positions.select(*PARTITION, "next_offset").dropna()
+    few = starts.take(_MAX_FILTER_TERMS + 1)
+    if len(few) <= _MAX_FILTER_TERMS:
+        topic, partition, offset = map(F.col, POSITION)
+        already_read = ((topic == t) & (partition == p) & (offset < start) for t, p, start in few)
+        return records.where(~any_of(already_read))
     if fits_broadcast(starts):
         starts = F.broadcast(starts)
     placed = records.join(starts, list(PARTITION), "left")

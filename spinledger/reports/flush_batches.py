@@ -116,21 +116,19 @@ def _entry_rows(exits: DataFrame, chunks_per_span: int) -> DataFrame:
         numbered = F.collect_list(F.struct(by, table.alias("exits")))
         return F.sort_array(numbered)["exits"].alias("tables")
 
+    def step(entries: Column, table: Column) -> Column:
+        return F.array_append(entries, table[F.element_at(entries, -1)])
+
     def entries_from(entry: Column) -> Column:
-        passed = F.aggregate(
-            "tables", F.array(entry), lambda at, table: F.array_append(
-                at, table[F.element_at(at, -1)]
-            )
-        )
+        passed = F.aggregate("tables", F.array(entry), step)
         return F.posexplode(F.slice(passed, 1, F.size("tables")))
 
+    def exit_from(entry: Column) -> Column:
+        return F.aggregate("tables", entry, lambda at, table: table[at])
+
     span = F.expr(f"chunk div {chunks_per_span}").alias("span")
     spans = pin(exits.groupBy(*_CHAIN, span).agg(in_order("chunk", F.col("exits"))))
-    through_span = F.transform(
-        F.col("tables")[0], lambda _, entry: F.aggregate(
-            "tables", entry, lambda at, table: table[at]
-        )
-    )
+    through_span = F.transform(F.col("tables")[0], lambda _, entry: exit_from(entry))
     span_entries = (
         spans.groupBy(*_CHAIN)
         .agg(in_order("span", through_span))

@@ -1,138 +1,121 @@
 """Rings of accounts that keep playing the same game through the same agent in the same second.
 
-Such a combination is a slot, and two players are linked if they share enough slots. The result
-is exact, yet the players of a crowded slot are not all paired up:
-
-- Players with the very same slots, as on a bot farm, form a team that one of them stands for.
-- Players with k common slots must meet outside the k - 1 most crowded slots of either. Only the
-  other slots propose pairs, and the crowded ones are looked up for the proposed pairs alone.
-  This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006).
-- A slot that proposes many pairs all the same is spread over many tasks.
+Such a combination is a slot, and two players are linked if they share enough slots. Players are
+paired up only inside quiet slots, whose size is bounded. Crowded slots count just as exactly, but
+there all players with the same crowded slots form a team that one of them stands for, so even a
+bot farm of a million accounts is a single row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.times import whole_seconds
 from spinledger.operators.components import connected_components
-from spinledger.operators.joins import join_lookup, join_salted, shuffle_partitions
+from spinledger.operators.joins import join_lookup
+from spinledger.operators.overlaps import overlap_sizes, overlapping_pairs
 from spinledger.workspace import pin
 
-_ROUNDS_PER_TILE = 256
+QUIET_ROUNDS = 32
 
 
-def lockstep_rings(rounds: DataFrame, min_slots: int = 5) -> DataFrame:
-    """Per linked player: `ring_id` (the ring's lowest player), `ring_size` and `n_links`."""
+def lockstep_rings(
+    rounds: DataFrame, min_slots: int = 5, quiet_rounds: int = QUIET_ROUNDS
+) -> DataFrame:
+    """Per linked player: `ring_id` (the ring's lowest player), `ring_size` and `n_links`.
+
+    A slot is crowded if it has more than `quiet_rounds` rounds. That doesn't affect the result.
+    """
     visits = pin(_shared_slot_visits(rounds))
-    players = pin(_form_teams(visits, min_slots))
-    teams = players.where(F.col("player_id") == F.col("team")).select("team", "members")
-    links = pin(_find_links(visits.withColumnRenamed("player_id", "team"), teams, min_slots))
+    crowded = visits.where(F.col("slot.crowd") > quiet_rounds)
+    meetings = _meetings(visits.where(F.col("slot.crowd") <= quiet_rounds))
+    if crowded.isEmpty():
+        links = pin(meetings.where(F.col("count") >= min_slots).select("a", "b"))
+        return _rings(links, _link_counts(links))
 
-    edges = links.select(
-        F.least("team", "other").alias("low"), F.greatest("team", "other").alias("high")
-    )
-    components = connected_components(edges).toDF("team", "component")
-    neighbours = (
-        links.selectExpr("stack(2, team, other_members, other, members) AS (team, linked)")
-        .groupBy("team")
-        .agg(F.sum("linked").alias("linked"))
-    )
-    linked_teams = pin(
-        teams.join(components.join(neighbours, "team"), "team", "left")
-        .select(
-            *teams.columns,
-            F.coalesce("component", "team").alias("ring_id"),
-            (F.col("members") - 1 + F.zeroifnull("linked")).alias("n_links"),
-        )
-        .where(F.col("n_links") > 0)
-    )
-    sizes = linked_teams.groupBy("ring_id").agg(F.sum("members").alias("ring_size"))
-    rings = join_lookup(linked_teams.drop("members"), sizes, ["ring_id"])
-    return join_lookup(players, rings, ["team"]).select(
-        "player_id", "ring_id", "ring_size", "n_links"
-    )
+    teams = _Teams(crowded)
+    # Where crowded slots alone suffice, the link is counted among those of the teams.
+    needs_quiet = F.col("overlap").between(min_slots - F.col("count"), min_slots - 1)
+    links = pin(teams.with_overlap(meetings).where(needs_quiet).select("a", "b"))
+    team_edges, team_counts = teams.links(min_slots)
+    return _rings(links.union(team_edges), _link_counts(links).union(team_counts))
 
 
 def _shared_slot_visits(rounds: DataFrame) -> DataFrame:
     """Each player's slots that have another player too. Slots sort by how crowded they are."""
-    where = ["agent_id", "game_code", "second"]
+    place = ["agent_id", "game_code", "second"]
     second = whole_seconds(F.col("round_time"))
-    placed = rounds.withColumn("second", second).select(*where, "player_id")
+    placed = rounds.withColumn("second", second).select(*place, "player_id")
     shared = (
-        placed.groupBy(*where)
+        placed.groupBy(*place)
         .agg(F.count("*").alias("crowd"), (F.min("player_id") < F.max("player_id")).alias("shared"))
         .where("shared")
-        .select(*where, F.struct("crowd", *where).alias("slot"))
+        .select(*place, F.struct("crowd", *place).alias("slot"))
     )
-    return join_lookup(placed, shared, where).select("player_id", "slot").distinct()
+    return join_lookup(placed, shared, place).select("player_id", "slot").distinct()
 
 
-def _form_teams(visits: DataFrame, min_slots: int) -> DataFrame:
-    """The players with enough slots, each with the lowest and the number of their equals."""
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "slot")) for half in (0, 1)))
-    players = pin(
-        visits.groupBy("player_id")
-        .agg(fingerprint.alias("slots"), F.count("*").alias("n_slots"))
-        .where(F.col("n_slots") >= min_slots)
-    )
-    teams = players.groupBy("slots").agg(
-        F.min("player_id").alias("team"), F.count("*").alias("members")
-    )
-    return join_lookup(players, teams, ["slots"]).select("player_id", "team", "members")
-
-
-def _find_links(visits: DataFrame, teams: DataFrame, min_slots: int) -> DataFrame:
-    """Each linked pair once: `team` and `other`, with the `members` of both."""
-    most_crowded = F.row_number().over(Window.partitionBy("team").orderBy(F.desc("slot")))
-    busiest = F.sort_array(F.collect_list("slot"))
-    limits = pin(
-        visits.withColumn("place", most_crowded)
-        .where(F.col("place") <= min_slots)
-        .groupBy("team")
-        .agg(F.min("slot").alias("last_quiet"), F.slice(busiest, 2, min_slots).alias("crowded"))
-        .join(teams, "team")
-    )
-    quiet = pin(
-        join_lookup(visits, limits.drop("crowded"), ["team"]).where("slot <= last_quiet")
-    )
-    proposed = pin(_meetings(quiet))
-
-    # Common slots that are not counted yet are all among the crowded slots of `team`.
-    pair = ["team", "members", "other", "other_members"]
-    unsure = proposed.where(F.col("count") < min_slots)
-    checks = pin(
-        join_lookup(unsure, limits.select("team", "crowded"), ["team"]).select(
-            *pair, F.explode("crowded").alias("slot")
-        )
-    )
-    confirmations = join_salted(
-        checks, visits.withColumnRenamed("team", "other"), ["other", "slot"]
-    ).select(*pair, F.lit(1).alias("count"))
-    common = proposed.unionByName(confirmations).groupBy(*pair).agg(F.sum("count").alias("count"))
-    return common.where(F.col("count") >= min_slots).select(*pair)
+def _meetings(quiet: DataFrame) -> DataFrame:
+    """The `count` of quiet slots that players `a` and `b` share, for `a` < `b`."""
+    pairs = quiet.toDF("a", "slot").join(quiet.toDF("b", "slot"), "slot").where("a < b")
+    return pairs.groupBy("a", "b").count()
 
 
-def _meetings(quiet: DataFrame) -> DataFrame:
-    """Count the quiet slots of each pair that has one. `team` is the one whose list ends first."""
-    tiles = F.least(
-        F.ceil(F.col("slot.crowd") / _ROUNDS_PER_TILE), F.lit(shuffle_partitions(quiet))
-    ).cast("int")
-    one_side = quiet.withColumn("tile", F.pmod(F.hash("team"), tiles))
-    other_side = quiet.select(
-        "slot",
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        F.struct("last_quiet", "team", "members").alias("partner"),
-    )
-    return (
-        one_side.join(other_side, ["slot", "tile"])
-        .where(F.struct("last_quiet", "team", "members") < F.col("partner"))
-        .groupBy(
-            "team",
-            "members",
-            F.col("partner.team").alias("other"),
-            F.col("partner.members").alias("other_members"),
+def _link_counts(links: DataFrame) -> DataFrame:
+    return links.selectExpr("explode(array(a, b)) AS player_id", "1L AS n_links")
+
+
+def _rings(edges: DataFrame, link_counts: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    members = connected_components(ordered).toDF("player_id", "ring_id")
+    sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
+    links = link_counts.groupBy("player_id").agg(F.sum("n_links").alias("n_links"))
+    rings = join_lookup(members, sizes, ["ring_id"]).join(links, "player_id")
+    return rings.select("player_id", "ring_id", "ring_size", "n_links")
+
+
+class _Teams:
+    """The players of crowded slots, grouped by a 128-bit fingerprint of their sets of those."""
+
+    def __init__(self, crowded: DataFrame):
+        fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "slot")) for half in (0, 1)))
+        players = pin(
+            crowded.groupBy("player_id").agg(fingerprint.alias("slots"), F.count("*").alias("size"))
         )
-        .count()
-    )
+        team = F.struct("size", F.min("player_id").alias("leader"), F.count("*").alias("members"))
+        teams = players.groupBy("slots", "size").agg(team.alias("team"))
+        self._players = pin(join_lookup(players, teams, ["slots"]).select("player_id", "team"))
+        leaders = self._players.where("player_id = team.leader").select("player_id")
+        self._slots = pin(join_lookup(crowded, leaders, ["player_id"]).toDF("owner", "item"))
+
+    def _with_teams(self, pairs: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = join_lookup(
+                pin(pairs), self._players.toDF(side, f"team_{side}"), [side], "left"
+            )
+        return pairs
+
+    def with_overlap(self, pairs: DataFrame) -> DataFrame:
+        """Add `overlap`, the number of crowded slots that players `a` and `b` share."""
+        both = F.isnotnull("team_a") & F.isnotnull("team_b")
+        smaller, larger = (F.when(both, by("team_a", "team_b")) for by in (F.least, F.greatest))
+        sides = {"owner": smaller["leader"], "other": larger["leader"]}
+        paired = pin(self._with_teams(pairs).withColumns(sides))
+        sizes = overlap_sizes(paired.select(*sides).dropna().distinct(), self._slots, self._slots)
+        return join_lookup(paired, sizes, list(sides), "left").fillna(0, "overlap")
+
+    def links(self, min_slots: int) -> tuple[DataFrame, DataFrame]:
+        """For links by crowded slots alone: edges that span them, and each player's count."""
+        linked = pin(self._with_teams(overlapping_pairs(self._slots, min_slots).toDF("a", "b")))
+        outside = (
+            linked.selectExpr("stack(2, a, team_b.members, b, team_a.members) AS (leader, members)")
+            .groupBy("leader")
+            .agg(F.sum("members").alias("outside"))
+        )
+        players = self._players.select("player_id", "team.*").where(F.col("size") >= min_slots)
+        followers = players.where("player_id != leader").select("leader", "player_id")
+        counts = join_lookup(players, outside, ["leader"], "left").select(
+            "player_id", F.col("members") - 1 + F.zeroifnull("outside")
+        )
+        return linked.select("a", "b").union(followers), counts

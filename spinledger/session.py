@@ -20,9 +20,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Writing a few folders at once needs no sort of the rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Every batch runs the same generated code. Keep it compiled, also from query to query.
+    # Every batch runs the same generated code, and more of it than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site per column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

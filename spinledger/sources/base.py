@@ -49,6 +49,9 @@ class Topic(Source, Protocol):
 
     name: str
 
+    def last_note(self) -> dict[str, Any]:
+        """The note that was last published together with some records; empty at first."""
+
     def publish(
         self,
         rows: DataFrame,

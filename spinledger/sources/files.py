@@ -12,9 +12,13 @@ from spinledger.sources.storage import Location
 
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
-# A row group is the least that a task can read. Messages compress so well that one of the usual
-# size would hold millions of them.
-PARQUET_OPTIONS = {"parquet.block.row.count.limit": "50000"}
+PARQUET_OPTIONS = {
+    "compression": "lz4_raw",
+    "parquet.enable.dictionary#msg_value": "false",
+    # A row group is the least that a task can read. Messages compress so well that one of the
+    # usual size would hold millions of them.
+    "parquet.block.row.count.limit": "50000",
+}
 
 # A line that doesn't fit the declared schema stops the job instead of turning into nulls.
 _READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}

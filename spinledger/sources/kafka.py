@@ -9,8 +9,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.operators.frames import literal_rows
 from spinledger.schema import WALL_CLOCK
 from spinledger.sources.base import CATCH_UP, Batching
+from spinledger.sources.tables import AppendTable
 
 # Publish for throughput: small lingering batches, LZ4, and the leader's acknowledgement only.
 PRODUCER_OPTIONS = {
@@ -37,12 +39,26 @@ def as_log_records(kafka_rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic, or for reading also a comma-separated list of topics."""
+    """A topic, or for reading also a comma-separated list of topics.
+
+    A broker keeps no labels or notes. With a `journal` folder they are stored there after each
+    send, so only a send that was cut short is repeated. Delivery is at least once either way.
+    """
 
     spark: SparkSession
     servers: str
     name: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    journal: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def _sends(self) -> AppendTable:
+        if self.journal is None:
+            raise ValueError(f"the topic {self.name} needs a journal folder to keep a note")
+        return AppendTable(self.spark, self.journal, "records bigint")
+
+    def last_note(self) -> dict[str, Any]:
+        """The note of the last send that has one."""
+        return self._sends().last_note()
 
     def read_options(self, batching: Batching | None = None) -> dict[str, str]:
         """The source options for a batch read, or with `batching` for a stream."""
@@ -79,17 +95,25 @@ class KafkaTopic:
         label: str,
         note: Mapping[str, Any] | None = None,
     ) -> int:
-        """Send one record per row, at least once: a broker keeps neither `label` nor `note`.
+        """Send one record per row and return how many were sent.
 
         A broker orders records only within one producer, so each key is sent by one task.
         """
-        sent = Observation(label)
-        records = (
-            rows.repartition(F.coalesce(key.cast("string"), F.xxhash64(*order).cast("string")))
+        if self.journal and self._sends().holds(label):
+            return 0
+        sender = F.coalesce(key.cast("binary"), F.xxhash64(*order).cast("string").cast("binary"))
+        counted = Observation()
+        self._send(
+            rows.repartition(sender)
             .sortWithinPartitions(*order)
             .select(key.cast("binary").alias("key"), value.cast("binary").alias("value"))
-            .observe(sent, F.count("*").alias("records"))
+            .observe(counted, F.count("*").alias("records"))
         )
+        if self.journal:
+            sends = self._sends()
+            sends.append(literal_rows(self.spark, [counted.get], sends.schema), label, note)
+        return counted.get["records"]
+
+    def _send(self, records: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, **PRODUCER_OPTIONS, **self.options}
         records.write.save(format="kafka", topic=self.name, **options)
-        return sent.get["records"]

@@ -47,14 +47,13 @@ def take_over(
     """
     fields = ledger.fields()
     inherited = last_commits(commits.where(F.col("consumer") == consumer))
+    start = F.coalesce("next_offset", "committed_offset", "lowest").alias("next_offset")
     starts = pin(
         records.groupBy(*PARTITION)
         .agg(F.min("log_offset").alias("lowest"))
         .join(inherited, list(PARTITION), "left")
         .join(progress.read(), list(PARTITION), "left")
-        .select(
-            *PARTITION, F.coalesce("next_offset", "committed_offset", "lowest").alias("next_offset")
-        )
+        .select(*PARTITION, start)
     )
     validated = pin(validate_records(records_from(records, starts), fields))
     valid = validated.where(F.isnull("fault"))
@@ -64,32 +63,32 @@ def take_over(
     label = unique_name("takeover")
     dead_letters.append(faulty_records(validated), label)
     ledger.append(inserted)
+    progress.upsert(_takeover_outcome(starts, validated, inserted), label)
 
-    read = validated.groupBy(*PARTITION).agg(
+
+def _takeover_outcome(starts: DataFrame, validated: DataFrame, inserted: DataFrame) -> DataFrame:
+    reads = validated.groupBy(*PARTITION).agg(
         F.count("fault").alias("n_invalid"),
         F.count_if(F.isnull("fault")).alias("n_valid"),
         F.max("log_offset").alias("last_read"),
     )
-    outcome = (
+    inserts = inserted.groupBy(*PARTITION).agg(F.count("*").alias("n_inserted"))
+    return (
         starts.withColumnRenamed("next_offset", "resume_offset")
-        .join(read, list(PARTITION), "left")
-        .join(
-            inserted.groupBy(*PARTITION).agg(F.count("*").alias("n_inserted")),
-            list(PARTITION),
-            "left",
-        )
+        .join(reads, list(PARTITION), "left")
+        .join(inserts, list(PARTITION), "left")
         .fillna(0, ["n_invalid", "n_valid", "n_inserted"])
         .withColumn("n_skipped", F.col("n_valid") - F.col("n_inserted"))
         .withColumn("next_offset", F.coalesce(F.col("last_read") + 1, "resume_offset"))
     )
-    progress.upsert(outcome, label)
 
 
 def load_strictly(records: DataFrame, ledger: Ledger, progress: KeyedTable) -> None:
     """Load each partition up to its first bad record, skipping and coercing nothing.
 
     Any repeat of a round is bad too. The other partitions go on, progress never passes a bad
-    record, and a run that met one is noted as failed and ends in `BadRecordError`.
+    record, and a run that met one is noted as failed and ends in `BadRecordError`. As nothing is
+    skipped, a run that died before it stored its progress has to be followed by `take_over`.
     """
     fields = ledger.fields()
     unread = records_from(records, progress.read())

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.concurrency import side_by_side
 from spinledger.functions.keys import TOPIC_PLACEHOLDER, target_name
-from spinledger.operators.constraints import apply_defaults, validate_records
+from spinledger.operators.constraints import apply_defaults, enforce_constraints, validate_records
 from spinledger.operators.primary_key import find_conflicts, find_holders, find_repeats, new_rounds
 from spinledger.schema import LOG_COLUMNS, LOG_ORDER, ROUND_KEY
 from spinledger.sources.base import CATCH_UP, Batching, Source
@@ -47,6 +47,10 @@ class LedgerWriter:
     skip_identical: bool = True
     retry: Retry = DEFAULT_RETRY
 
+    def __post_init__(self) -> None:
+        """Fail at once, and not at the first batch, if the table is missing."""
+        self.ledger.fields()
+
     def write(self, records: DataFrame, label: str) -> None:
         """Validate the records and insert the first valid one of each new round."""
         self.write_validated(pin(validate_records(records, self.ledger.fields())), label)
@@ -59,15 +63,14 @@ class LedgerWriter:
         """Every attempt looks up the keys anew, as the one before may have stored some rows."""
         columns = [field.name for field in self.ledger.fields()]
         valid = validated.where(F.isnull("fault"))
-        holders = pin(
-            find_holders(valid, self.ledger.stored_among(valid.select(ROUND_KEY)), columns)
-        )
-        rejected = find_conflicts if self.skip_identical else find_repeats
+        stored = self.ledger.stored_among(valid.select(ROUND_KEY))
+        holders = pin(find_holders(valid, stored, columns))
+        find_duplicates = find_conflicts if self.skip_identical else find_repeats
 
         def reject() -> None:
-            repeats = rejected(valid, holders, columns).withColumn("fault", F.lit(DUPLICATE_KEY))
-            bad_records = faulty_records(validated).union(faulty_records(repeats))
-            divert(bad_records, self.dead_letters, label)
+            duplicates = find_duplicates(valid, holders, columns)
+            as_dead = duplicates.select(*LOG_COLUMNS, F.lit(DUPLICATE_KEY).alias("reason"))
+            divert(faulty_records(validated).unionByName(as_dead), self.dead_letters, label)
 
         insert = partial(self.ledger.append, new_rounds(holders))
         if self.dead_letters is None:
@@ -79,9 +82,8 @@ class LedgerWriter:
 
 def faulty_records(validated: DataFrame) -> DataFrame:
     """The validated records that have a fault, as dead letters."""
-    return validated.where(F.isnotnull("fault")).select(
-        *LOG_COLUMNS, F.col("fault").alias("reason")
-    )
+    faulty = validated.where(F.isnotnull("fault"))
+    return faulty.select(*LOG_COLUMNS, F.col("fault").alias("reason"))
 
 
 def divert(rejected: DataFrame, dead_letters: DeadLetters | None, label: str) -> None:
@@ -101,7 +103,6 @@ def start_ledger_sink(
     retry: Retry = DEFAULT_RETRY,
 ) -> StreamingQuery:
     """Stream a log into a ledger, which must exist. See `LedgerWriter` for the rules."""
-    ledger.fields()
     writer = LedgerWriter(ledger, dead_letters, retry=retry)
     return start_sink(log.stream(batching), writer.write, progress, batching)
 
@@ -118,34 +119,34 @@ def start_routing_sink(
 
     Each ledger has its own key. A record whose table is not among them is rejected.
     """
-    for ledger in ledgers.values():
-        ledger.fields()
     table = target_name(name_format)
     writers = {name: LedgerWriter(ledger, dead_letters) for name, ledger in ledgers.items()}
 
     def write(records: DataFrame, label: str) -> None:
-        no_table = F.when(~table.isin(*ledgers), "unknown_table")
-        validated = pin(
-            validate_records(records).withColumn("fault", F.coalesce(no_table, "fault"))
-        )
+        fault = F.when(table.isin(*ledgers), F.col("fault")).otherwise("unknown_table")
+        validated = pin(validate_records(records).withColumn("fault", fault))
+
+        def load(name: str) -> None:
+            routed = validated.where(F.isnull("fault") & (table == name))
+            writers[name].write_validated(routed, f"{label}.{plain_name(name)}")
+
         divert(faulty_records(validated), dead_letters, label)
-        valid = validated.where(F.isnull("fault"))
-        loads = (
-            partial(
-                writer.write_validated, valid.where(table == name), f"{label}.{plain_name(name)}"
-            )
-            for name, writer in writers.items()
-        )
-        side_by_side(records.sparkSession, loads)
+        side_by_side(records.sparkSession, (partial(load, name) for name in writers))
 
     return start_sink(log.stream(batching), write, progress, batching)
 
 
 def insert_rounds(rounds: DataFrame, ledger: Ledger, retry: Retry = DEFAULT_RETRY) -> None:
-    """Bulk-load ledger rows with distinct keys. Those already stored are left as they are."""
-    complete = apply_defaults(rounds, ledger.fields())
+    """Bulk-load rows that are in ledger types already. Stored rounds are left as they are.
+
+    A key that occurs twice, a null or an overlong text fails the load.
+    """
+    fields = ledger.fields()
+    if repeated := rounds.groupBy(ROUND_KEY).count().where(F.col("count") > 1).first():
+        raise ValueError(f"{DUPLICATE_KEY}: {repeated[ROUND_KEY]} occurs {repeated['count']} times")
+    checked = enforce_constraints(apply_defaults(rounds, fields), fields)
 
     def attempt() -> None:
-        ledger.append(complete.join(ledger.read().select(ROUND_KEY), ROUND_KEY, "left_anti"))
+        ledger.append(checked.join(ledger.read().select(ROUND_KEY), ROUND_KEY, "left_anti"))
 
     retry.run(attempt)

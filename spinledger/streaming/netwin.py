@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.functions.json_values import json_number
 from spinledger.functions.times import time_literal, utc_now
-from spinledger.operators.frames import collect_bounded, literal_rows
+from spinledger.operators.frames import collect_bounded, literal_rows, stacked
 from spinledger.operators.netwin import (
     KEY,
     WRAPPED_MEMBER,
@@ -72,17 +72,27 @@ def start_netwin_changelog(
     return start_aggregate_sink(rows, diverting(changelog.record, skipped), progress, batching)
 
 
+def start_netwin_topic(
+    log: Source, topic: Topic, progress: str, batching: Batching = CATCH_UP
+) -> StreamingQuery:
+    """Publish each changed total, as a bare number under its key, to a compacted topic."""
+
+    def write(batch: DataFrame, label: str) -> bool:
+        topic.publish(pin(batch), F.col(KEY), json_number(F.col("net_win")), [KEY], label)
+        return True
+
+    return start_aggregate_sink(netwin_totals(log.stream(batching)), write, progress, batching)
+
+
 def start_rekeying(
     log: Source, topic: Topic, progress: str, batching: Batching = CATCH_UP
 ) -> StreamingQuery:
     """Publish each round's net as `{"NET_WIN": ...}` to a topic keyed by player and game."""
-    rounds = with_source_position(
-        keyed_rounds(log.stream(batching)).select(*LOG_ORDER, KEY, "round_net")
-    )
+    rounds = keyed_rounds(log.stream(batching)).select(*LOG_ORDER, KEY, "round_net")
     value = json_number(F.col("round_net"), wrap_as=WRAPPED_MEMBER)
 
     def write(batch: DataFrame, label: str) -> None:
-        topic.publish(pin(batch), F.col(KEY), value, LOG_ORDER, label)
+        topic.publish(with_source_position(pin(batch)), F.col(KEY), value, LOG_ORDER, label)
 
     return start_sink(rounds, write, progress, batching)
 
@@ -123,36 +133,34 @@ class CarriedTotals(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(
-            spark, path, f"{KEY} string, opening double, n_rounds bigint, net_win double", [KEY]
-        )
+        schema = f"{KEY} string, opening double, n_rounds bigint, net_win double"
+        super().__init__(spark, path, schema, [KEY])
 
     def open_with(self, totals: DataFrame) -> None:
         """Start from earlier totals (`net_win` per key), once."""
-        no_rounds = F.lit(0).cast("bigint")
-        self.replace(
-            totals.withColumns({"opening": F.col("net_win"), "n_rounds": no_rounds}), "opening"
-        )
+        opening = totals.selectExpr(KEY, "net_win AS opening", "0L AS n_rounds", "net_win")
+        self.replace(opening, "opening")
 
     def merge(self, records: DataFrame) -> None:
         """Add the rounds of the log's records that are not included yet."""
-        included = {
-            (at["topic"], at["partition_id"]): at for at in self.last_note().get("offsets", [])
-        }
-        positions = literal_rows(records.sparkSession, list(included.values()), NEXT_OFFSET_SCHEMA)
+        included = self.last_note().get("offsets", [])
+        positions = literal_rows(records.sparkSession, included, NEXT_OFFSET_SCHEMA)
         fresh = records_from(records, positions)
         ends = fresh.groupBy(*PARTITION).agg((F.max("log_offset") + 1).alias("next_offset"))
-        reached = collect_bounded(ends, MAX_PARTITIONS, "partitions")
-        if not reached:
-            return
+        reached = [end.asDict() for end in collect_bounded(ends, MAX_PARTITIONS, "partitions")]
+        if reached:
+            latest = {(at["topic"], at["partition_id"]): at for at in included + reached}
+            note = {"offsets": list(latest.values())}
+            self.upsert(self._totals_with(fresh), unique_name("merge"), note=note)
+
+    def _totals_with(self, records: DataFrame) -> DataFrame:
         added = pin(
-            keyed_rounds(fresh)
+            keyed_rounds(records)
             .groupBy(KEY)
             .agg(F.count("*").alias("n_rounds"), F.sum("round_net").alias("net_win"))
         )
-        merged = (
-            self.read(only=added.select(KEY))
-            .unionByName(added, allowMissingColumns=True)
+        return (
+            stacked([self.read(only=added.select(KEY)), added])
             .groupBy(KEY)
             .agg(
                 F.max("opening").alias("opening"),
@@ -160,5 +168,3 @@ class CarriedTotals(KeyedTable):
                 F.sum("net_win").alias("net_win"),
             )
         )
-        included.update({(end.topic, end.partition_id): end.asDict() for end in reached})
-        self.upsert(merged, unique_name("merge"), note={"offsets": list(included.values())})

@@ -20,7 +20,6 @@ from spinledger.sources.archive import check_same_count
 from spinledger.sources.base import CATCH_UP, Batching, Topic
 from spinledger.sources.files import FileSource
 from spinledger.sources.tables import DeadLetters
-from spinledger.sources.topics import FileTopic
 from spinledger.streaming.runner import start_sink
 from spinledger.workspace import pin
 
@@ -87,7 +86,7 @@ def backfill_topic(ledger_rounds: DataFrame, topic: Topic) -> None:
 
 
 def next_rows(
-    source: DataFrame, topic: FileTopic, max_rows: int | None = None
+    source: DataFrame, topic: Topic, max_rows: int | None = None
 ) -> tuple[DataFrame, dict[str, int]] | None:
     """The source's rows above the topic's cursor, about `max_rows` of them; None without any.
 
@@ -106,10 +105,10 @@ def next_rows(
     return waiting.where(F.col(CURSOR) <= last), note
 
 
-def poll_table(source: DataFrame, topic: FileTopic, max_rows: int | None = None) -> int:
+def poll_table(source: DataFrame, topic: Topic, max_rows: int | None = None) -> int:
     """Publish the rows that a growing table has gained, keyed by `row_seq`; return their number.
 
-    The cursor is stored in the same commit as the records, so each row is published once. All
+    A file topic stores the cursor in the same commit as the records, so it gets each row once. All
     fields are declared optional, and a topic with `POLL_COLUMNS` also keeps each poll's number.
     """
     found = next_rows(source, topic, max_rows)

@@ -4,7 +4,8 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from spinledger.schema import LOG_COLUMNS, ROUND_FIELDS, ROUND_TOPIC, WALL_CLOCK, Field
 from spinledger.sources.base import Batching
@@ -18,7 +19,7 @@ from spinledger.streaming.ledger_sink import (
     start_ledger_sink,
 )
 from spinledger.streaming.retry import Retry, is_transient
-from spinledger.workspace import unique_name
+from spinledger.workspace import pin, unique_name
 from tests.support.by_hand import real_time
 from tests.support.compare import rows_of
 from tests.support.crashes import crash_after_writing, run_with_crash
@@ -144,6 +145,21 @@ def test_only_transient_errors_are_retried_and_not_for_ever(spark, ledger, error
     assert target.attempts == attempts
 
 
+@pytest.mark.parametrize(
+    ("column", "value", "complaint"),
+    [
+        ("round_id", "same", "duplicate_key: same occurs 3 times"),
+        ("currency", None, "required_field in round"),
+        ("currency", "x" * 11, "too_long in round"),
+    ],
+)
+def test_a_bulk_load_is_held_to_the_ledgers_rules(spark, ledger, column, value, complaint):
+    rounds = three_rounds(spark).withColumn(column, F.lit(value).cast("string"))
+    with pytest.raises((ValueError, SparkRuntimeException), match=complaint):
+        insert_rounds(pin(rounds), ledger)
+    assert ledger.read().isEmpty()
+
+
 def test_a_key_violation_in_the_database_is_not_transient(spark, database):
     ledger = create_in(database)
     ledger.append(three_rounds(spark))

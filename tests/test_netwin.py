@@ -7,6 +7,7 @@ import pytest
 
 from spinledger.operators.frames import literal_rows
 from spinledger.operators.netwin import totals_and_skipped, totals_in_cents
+from spinledger.operators.positions import compacted
 from spinledger.sources.base import Batching
 from spinledger.sources.topics import FileTopic
 from spinledger.streaming.netwin import (
@@ -14,6 +15,7 @@ from spinledger.streaming.netwin import (
     Changelog,
     skipped_changes,
     start_netwin_changelog,
+    start_netwin_topic,
     start_rekeying,
     start_store_sync,
     totals_store,
@@ -95,6 +97,15 @@ def test_with_a_flush_interval_the_job_keeps_running_on_disk_state(
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_the_compacted_topic_holds_the_totals(spark, tmp_path, inbox, progress):
+    topic = FileTopic(spark, str(tmp_path), "totals")
+    for delivery in (RECORDS[:4], RECORDS[4:]):
+        inbox.add(delivery)
+        run_with_crash(lambda: start_netwin_topic(inbox.source, topic, progress), "totals")
+    latest = rows_of(compacted(topic.read()), "msg_key", "msg_value")
+    assert latest == sorted((key.encode(), str(total).encode()) for key, total in TOTALS)
+
+
 def test_the_per_record_changelog_survives_a_crash(spark, tmp_path, inbox):
     changelog = RecordChangelog(spark, inbox.source, str(tmp_path))
     for delivery, crash_after in ((RECORDS[:4], "standings"), (RECORDS[4:], "output")):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from spinledger.operators.constraints import valid_rounds
 from spinledger.schema import ROUND_COLUMNS
 from spinledger.sources.dataset import read_ledger
+from spinledger.sources.kafka import KafkaTopic
 from spinledger.sources.topics import SOURCE_POSITION_COLUMNS, FileTopic
 from spinledger.streaming.publisher import (
     POLL_COLUMNS,
@@ -66,6 +67,17 @@ def test_polls_take_each_row_once_despite_a_crash(spark, tmp_path):
     assert len(topic.writes()) == 3
 
 
+def test_a_journal_keeps_the_cursor_of_a_broker_topic(spark, tmp_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr(KafkaTopic, "_send", lambda _, records: sent.extend(records.collect()))
+    topic = KafkaTopic(spark, "broker.example:9092", "polled", journal=str(tmp_path))
+    source = source_of(spark, *[a_round()] * 3)
+    assert [poll_table(source, topic, max_rows=2) for _ in range(3)] == [2, 1, 0]
+    assert sorted(row.key for row in sent) == [b"0", b"10", b"20"]
+    with pytest.raises(ValueError, match="needs a journal"):
+        poll_table(source, KafkaTopic(spark, "broker.example:9092", "polled"))
+
+
 def test_a_database_table_is_read_in_parallel_above_the_cursor(spark, database, topic):
     rows = source_of(spark, *[a_round()] * 12)
     database.insert(rows.toDF(*map(str.upper, rows.columns)), "settled")

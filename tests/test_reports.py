@@ -17,6 +17,7 @@ from spinledger.plans.players import jobs as players
 from spinledger.reports.drift import rtp_intervals
 from spinledger.reports.flush_batches import FlushPolicy, flush_batches
 from spinledger.reports.log_health import hot_keys
+from spinledger.reports.rings import lockstep_rings
 from spinledger.schema import round_fields
 from spinledger.sources.dataset import read_ledger
 from tests.support.compare import assert_matches_sql, assert_same_rows, open_duckdb, rows_of
@@ -132,7 +133,8 @@ def test_change_points_are_found_on_both_sides_of_a_cut(spark, tmp_path):
     assert len(check_change_points(spark, write_folder(tmp_path, ledger_rounds=rounds))) == 5
 
 
-def test_rings_with_chains_a_bot_farm_and_crowded_slots(spark, tmp_path):
+@pytest.mark.parametrize("quiet_rounds", [2, 32])
+def test_rings_with_chains_a_bot_farm_and_crowded_slots(spark, tmp_path, quiet_rounds):
     random = Random(3)
     slots = [[link, link + 1] for link in range(100, 112) for _ in range(5 - (link == 106))]
     slots += [[*range(200, 240), *range(300, 300 + crowd)] for crowd in (300, 290, 280, 30, 0)]
@@ -144,7 +146,7 @@ def test_rings_with_chains_a_bot_farm_and_crowded_slots(spark, tmp_path):
         for player in slot
     ]
     data_dir = write_folder(tmp_path, ledger_rounds=rounds)
-    rings = players.lockstep_player_rings(spark, data_dir)
+    rings = lockstep_rings(read_ledger(spark, data_dir), quiet_rounds=quiet_rounds)
     assert_matches_sql(rings, result_sql(players.lockstep_player_rings), data_dir)
     assert set(rows_of(rings, "ring_id", "ring_size")) >= {(100, 7), (107, 6), (200, 41), (400, 2)}
 

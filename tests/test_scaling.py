@@ -1,6 +1,6 @@
 """The operators that keep crowded keys out of single tasks, and the shape of the main plans."""
 
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, combinations, groupby, pairwise
 from random import Random
 
 import pytest
@@ -20,9 +20,13 @@ from spinledger.operators.ordered import (
     running_min,
     running_sum,
 )
+from spinledger.operators.overlaps import overlapping_pairs
+from spinledger.operators.positions import records_from
 from spinledger.operators.risk_entries import scan_keys
 from spinledger.plans.catalog import all_jobs
+from spinledger.schema import POSITION, ROUND_TOPIC
 from spinledger.sources.dataset import read_round_topic, read_table
+from spinledger.workspace import pin
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.session import session_settings
 
@@ -112,6 +116,15 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     assert_same_rows(found.collect(), expected)
 
 
+def test_overlapping_pairs_among_sets_with_very_common_items(spark):
+    random = Random(0)
+    sets = [set(random.choices(range(12), range(1, 13), k=6)) for _ in range(900)]
+    rows = [{"owner": owner, "item": item} for owner, items in enumerate(sets) for item in items]
+    found = overlapping_pairs(pin(literal_rows(spark, rows, "owner bigint, item int")), 4)
+    expected = [(a, b) for a, b in combinations(range(900), 2) if len(sets[a] & sets[b]) >= 4]
+    assert sorted(tuple(sorted(pair)) for pair in found.collect()) == expected
+
+
 def test_net_win_takes_one_pruned_scan_one_parse_and_one_shuffle(spark, sample_data):
     plan = plan_of(netwin_totals(read_round_topic(spark, sample_data)))
     assert plan.count("Exchange") == 1 and "partial_sum" in plan
@@ -130,3 +143,15 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_data, job):
 def test_a_key_prefix_reaches_the_file_scan(spark, sample_data):
     keys = scan_keys(read_table(spark, sample_data, "risk_store"), ["risk:round:R-?-*"])
     assert "StringStartsWith(store_key,risk:round:R-)" in plan_of(keys)
+
+
+@pytest.mark.parametrize("partitions", [2, 100])
+def test_reading_from_positions_filters_the_scan_or_joins(spark, awkward_data, partitions):
+    records, start = read_table(spark, awkward_data, "round_log"), 2**32 + 50_000
+    positions = spark.range(partitions).selectExpr(
+        f"'{ROUND_TOPIC}' AS topic", "id AS partition_id", f"{start} AS next_offset"
+    )
+    unread = records_from(records, positions)
+    assert ("Join" in plan_of(unread)) == (partitions == 100)
+    read = f"topic = '{ROUND_TOPIC}' AND partition_id < {partitions} AND log_offset < {start}"
+    assert rows_of(unread, *POSITION) == rows_of(records.where(f"NOT ({read})"), *POSITION)

@@ -16,6 +16,8 @@ from spinledger.plans.catalog import all_jobs
 from spinledger.plans.sinks.jobs import connector_spec_run, sink_status_report
 from spinledger.schema import ROUND_TOPIC
 from spinledger.sources.base import Batching
+from spinledger.sources.dataset import table_path
+from spinledger.sources.key_value import KeyValueTable
 from spinledger.sources.ledger import TableLedger
 from spinledger.streaming.connectors import ConfiguredSinks
 from spinledger.streaming.fan_out import RoundSinks
@@ -27,7 +29,7 @@ from tests.support.awkward import spec
 from tests.support.by_hand import payload_of
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.crashes import crash_after_writing
-from tests.support.messages import START, a_round, record, round_records
+from tests.support.messages import START, a_round, as_json, record, round_records
 from tests.support.tables import read_rows, write_folder
 
 REPOSITORY = Path(__file__).parents[1]
@@ -166,13 +168,16 @@ def test_the_commands_carry_rounds_from_a_table_to_all_three_sinks(
     monkeypatch.setattr("spinledger.cli.build_session", lambda *_: spark)
     settled = [a_round(round_id=name, row_seq=at) for at, name in enumerate("aab")]
     data = write_folder(tmp_path / "data", settled_rounds=settled)
-    table = f"{unique_name('cli')}.rounds"
+    table, source = f"{unique_name('cli')}.rounds", table_path(data, "settled_rounds")
+    (tmp_path / "specs.json").write_bytes(as_json([spec("copy", ROUND_TOPIC, None)]))
     for command in (
-        f"publish --source {data}/settled_rounds.parquet --log ~/log --unsent ~/unsent",
+        f"publish --source {source} --log ~/log --unsent ~/unsent",
         f"create-ledger --ledger {table} --home ~/ledger",
         f"ledger-sink --log ~/log --ledger {table} --progress ~/p1",
         "risk-sink --log ~/log --store ~/store --skipped ~/skips --progress ~/p2 --layout hash",
         "netwin --log ~/log --changelog ~/changes --progress ~/p3",
+        "configured-sinks --log ~/log --specs ~/specs.json --home ~/configured",
+        f"flow --source {source} --home ~/flow --namespace {unique_name('cli')}",
         "expire --store ~/store --ttl-hours 0",
         f"run-job round_filter_split --data {data} --out ~/split",
     ):
@@ -181,7 +186,9 @@ def test_the_commands_carry_rounds_from_a_table_to_all_three_sinks(
     assert "2 keys expired" in capsys.readouterr().out
     assert TableLedger(spark, table).read().count() == 2
     assert rows_of(Changelog(spark, str(tmp_path / "changes")).totals()) == [("7_SLOT_OWL", -30, 1)]
-    assert spark.read.parquet(str(tmp_path / "split")).count() == 3
+    assert KeyValueTable(spark, str(tmp_path / "flow" / "risk_store")).read().count() == 2
+    for folder in ("split", "configured/targets/copy"):
+        assert spark.read.parquet(str(tmp_path / folder)).count() == 3
 
 
 def test_jobs_are_found_in_a_zipped_package_as_spark_submit_ships_it(tmp_path):
