@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.times import HOUR, cut_down, duration, time_literal
@@ -33,31 +33,26 @@ def forecast_week(traffic: DataFrame, first_day: date) -> DataFrame:
     """`forecast_rounds` for the 168 hours from `first_day`, learned from earlier traffic only."""
     start = datetime.combine(first_day, time.min)
     hour = F.col("hour_start")
+    day = hour.cast("date")
     recent_rounds = F.when(hour >= time_literal(start - LEARNING_PERIOD), F.col("actual_rounds"))
     earlier = traffic.where(hour < time_literal(start)).withColumn("n", F.zeroifnull(recent_rounds))
 
-    def sums_by(part, values: int):
-        return F.array(
-            *(F.sum(F.when(part == at, F.col("n")).otherwise(0)) for at in range(values))
-        )
+    def sums_by(part: Column, values: int) -> Column:
+        sums = (F.sum(F.when(part == at, F.col("n")).otherwise(0)) for at in range(values))
+        return F.array(*sums)
 
-    since, by_weekday, by_hour = earlier.agg(
-        F.min(hour.cast("date")), sums_by(
-            F.weekday(hour.cast("date")), 7
-        ), sums_by(F.hour(hour), 24)
-    ).first()
+    rhythm = earlier.agg(F.min(day), sums_by(F.weekday(day), 7), sums_by(F.hour(hour), 24))
+    since, by_weekday, by_hour = rhythm.first()
     if since is None:
         return empty_rows(traffic.sparkSession, _FORECAST_SCHEMA)
 
     total = max(sum(by_hour), 1)
-    day_rounds = F.lit(
-        _weekday_means(by_weekday, max(since, first_day - LEARNING_PERIOD), first_day)
-    )
+    learned_since = max(since, first_day - LEARNING_PERIOD)
+    day_rounds = F.lit(_weekday_means(by_weekday, learned_since, first_day))
     hour_shares = F.lit([count / total for count in by_hour])
-    week = F.sequence(
-        time_literal(start), time_literal(start + WEEK - _ONE_HOUR), duration(_ONE_HOUR)
-    )
-    forecast = F.col("share") * day_rounds[F.weekday(hour.cast("date"))] * hour_shares[F.hour(hour)]
+    forecast = F.col("share") * day_rounds[F.weekday(day)] * hour_shares[F.hour(hour)]
+    last_hour = start + WEEK - _ONE_HOUR
+    week = F.sequence(time_literal(start), time_literal(last_hour), duration(_ONE_HOUR))
     return (
         earlier.groupBy("game_code")
         .agg((F.sum("n") / total).alias("share"))

@@ -70,11 +70,10 @@ class Segmentation:
         return replace(scaling, centres=centres)
 
     def _scaled(self) -> list[Column]:
+        scaling = zip(self.features, self.means, self.deviations, strict=True)
         return [
             (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, mean, deviation in zip(
-                self.features, self.means, self.deviations, strict=True
-            )
+            for name, mean, deviation in scaling
         ]
 
     def assign(self, players: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from spinledger.operators.envelope import plain_members, plain_round
 from spinledger.operators.frames import with_computed
 from spinledger.operators.transforms import allowed_fields
 from spinledger.schema import (
+    HASH_TYPE,
     LOG_COLUMNS,
     LOG_ORDER,
     ROUND_COLUMNS,
@@ -29,7 +30,6 @@ from spinledger.schema import (
     round_fields,
     wire_schema,
 )
-from spinledger.sources.key_value import HASH_TYPE
 
 RISK_KEYSPACE = "risk:round"
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from spinledger.operators.constraints import find_violations, to_ledger_types, valid_rounds
 from spinledger.operators.decode import decode_declared
+from spinledger.operators.frames import check_same_count
 from spinledger.operators.primary_key import coverage_by_hour, find_holders, find_repeats
 from spinledger.plans.run import Run
 from spinledger.schema import ROUND_FIELDS, ROUND_KEY, Field, round_fields
-from spinledger.sources.archive import DailyArchive, check_same_count
+from spinledger.sources.archive import DailyArchive
 from spinledger.sources.dataset import read_ledger, read_round_topic, read_table
 from spinledger.sources.key_screen import KeyScreen
 from spinledger.sources.ledger import Ledger

@@ -12,8 +12,8 @@ from spinledger.reports import capacity, consumers, delivery, log_health
 from spinledger.reports.flush_batches import FlushPolicy, flush_batches
 from spinledger.sources.dataset import read_ledger, read_round_topic, read_table
 from spinledger.streaming.hourly import ERROR_RATE_KEY, hourly_error_rates
+from spinledger.streaming.live_table import LiveTable
 from spinledger.streaming.regrouping import SEND_EVENT_SCHEMA, send_outcome_table
-from spinledger.streaming.sql_views import LiveTable
 
 # One setting for throughput and one for low latency.
 FLUSH_POLICIES = (

@@ -15,6 +15,7 @@ from spinledger.plans.run import Run
 from spinledger.reports.players import daily_exposure
 from spinledger.sources.dataset import read_round_topic, read_table
 from spinledger.sources.topics import SOURCE_POSITION_COLUMNS
+from spinledger.streaming.live_table import LiveTable
 from spinledger.streaming.netwin import (
     CarriedTotals,
     Changelog,
@@ -25,7 +26,7 @@ from spinledger.streaming.netwin import (
     totals_store,
 )
 from spinledger.streaming.per_record import NetwinAlerts, RecordChangelog
-from spinledger.streaming.sql_views import LiveTable, register_derived_stream, register_raw_stream
+from spinledger.streaming.sql_views import register_derived_stream, register_raw_stream
 
 logger = logging.getLogger(__name__)
 

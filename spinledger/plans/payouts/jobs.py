@@ -12,7 +12,7 @@ from spinledger.plans.run import Run
 from spinledger.reports import audits, drift, payouts
 from spinledger.sources.dataset import read_ledger, read_round_topic, read_table
 from spinledger.streaming.hourly import RTP_KEY, hourly_rtp
-from spinledger.streaming.sql_views import LiveTable
+from spinledger.streaming.live_table import LiveTable
 
 
 def rtp_drift_by_game(spark: SparkSession, data_dir: str) -> DataFrame:

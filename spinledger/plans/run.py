@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.functions.times import whole_seconds
 from spinledger.schema import ROUND_TOPIC
-from spinledger.sources.dataset import TABLE_SCHEMAS, read_table, table_path
+from spinledger.sources.dataset import open_table, read_table, table_path
 from spinledger.sources.files import FileSource
 from spinledger.sources.ledger import TableLedger
 from spinledger.sources.replay import Replay
@@ -60,9 +61,9 @@ class Run:
         A folder of files is streamed where it lies. The rows are replayed in segments only if
         the job needs them `in_order`, or if they are all in one file, which no batch can split.
         """
-        path = table_path(self.data_dir, table)
-        files = FileSource(self.spark, path, schema or TABLE_SCHEMAS[table], condition=condition)
-        if not (in_order or Location(self.spark, path).is_file()):
+        whole = open_table(self.spark, self.data_dir, table)
+        files = replace(whole, schema=schema or whole.schema, condition=condition)
+        if not (in_order or Location(self.spark, files.path).is_file()):
             return files
         clock = whole_seconds(F.col(_ARRIVAL_TIMES[table]))
         return Replay(files.read(), clock, self._replays.folder(f"{table}_replay"))

@@ -16,9 +16,8 @@ from spinledger.plans.run import Run
 from spinledger.reports.audits import is_big_win
 from spinledger.reports.payouts import turnover
 from spinledger.schema import PARTITION, ROUND_TOPIC, ledger_schema
-from spinledger.sources.dataset import table_path
+from spinledger.sources.dataset import open_table
 from spinledger.sources.ledger import TableLedger
-from spinledger.sources.topics import open_log
 from spinledger.streaming.connectors import ConfiguredSinks, read_configs
 from spinledger.streaming.fan_out import RoundFlow, RoundSinks
 from spinledger.streaming.ledger_sink import start_routing_sink
@@ -107,7 +106,7 @@ def topic_table_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def reset_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the log, reset the copy and replay only the last day into it; return what it holds."""
     run = Run(spark, data_dir, "reset_and_replay")
-    log = open_log(spark, table_path(data_dir, "round_log"))
+    log = open_table(spark, data_dir, "round_log")
     mirror = LogMirror(spark, log, run.home)
     mirror.start().awaitTermination()
     (last_time,) = log.read().agg(F.max("log_time")).first()

@@ -76,6 +76,8 @@ def stratified_sample(rounds: DataFrame, per_stratum: int = 25) -> DataFrame:
     draw = F.row_number().over(Window.partitionBy(*strata).orderBy(F.sha2("round_id", 256)))
     drawn = placed.withColumn("draw", draw).where(F.col("draw") <= per_stratum)
     weight = F.col("stratum_rounds") / F.least("stratum_rounds", F.lit(per_stratum))
-    return drawn.join(sizes, strata).select(
-        *placed.columns, "stratum_rounds", weight.alias("weight")
+    return (
+        drawn.join(sizes, strata)
+        .withColumn("weight", weight)
+        .select(*placed.columns, "stratum_rounds", "weight")
     )

@@ -44,15 +44,12 @@ def rtp_intervals(
         bets, payouts = ordered["bet_total"], ordered["payout_total"]
         drawn = _resampled_ratios(payouts.to_numpy(float), bets.to_numpy(float), replicates, seed)
         rtp = float(payouts.sum()) / float(bets.sum())
-        return pd.DataFrame(
-            [(*key, game["n_rounds"].sum(), rtp, *np.quantile(drawn, [tail, 1 - tail]))]
-        )
+        low, high = np.quantile(drawn, [tail, 1 - tail])
+        return pd.DataFrame([(*key, game["n_rounds"].sum(), rtp, low, high)])
 
     schema = "game_code string, n_rounds bigint, rtp double, rtp_low double, rtp_high double"
-    intervals = sums.groupBy("game_code").applyInPandas(interval, schema)
-    return intervals.withColumn(
-        "drifted", ~F.lit(target).between(F.col("rtp_low"), F.col("rtp_high"))
-    )
+    drifted = ~F.lit(target).between(F.col("rtp_low"), F.col("rtp_high"))
+    return sums.groupBy("game_code").applyInPandas(interval, schema).withColumn("drifted", drifted)
 
 
 def _resampled_ratios(

@@ -53,10 +53,12 @@ def turnover() -> list[Column]:
     ]
 
 
-def game_days(back: int = Window.unboundedFollowing) -> WindowSpec:
-    """Over one row per game and `round_day`: that day and the `back` calendar days before it."""
+def game_days(back: int | None = None) -> WindowSpec:
+    """Over one row per game and `round_day`: that day and `back`, or all, days before it."""
     by_day = Window.partitionBy("game_code").orderBy(F.unix_date("round_day"))
-    return by_day.rangeBetween(-back, Window.currentRow)
+    return by_day.rangeBetween(
+        Window.unboundedPreceding if back is None else -back, Window.currentRow
+    )
 
 
 def rtp_drift(rounds: DataFrame, by: Sequence[str], target: float = TARGET_RTP) -> DataFrame:
@@ -155,13 +157,15 @@ def agent_settlement(rounds: DataFrame) -> DataFrame:
     per_player = rounds.groupBy("currency", "agent_id", round_day(), "player_id").agg(
         *turnover(), exact_total("jackpot_win").alias("jackpot_total")
     )
-    level = F.when(F.grouping("agent_id") == 1, "currency").when(
-        F.grouping("round_day") == 1, "agent"
+    level = (
+        F.when(F.grouping("agent_id") == 1, "currency")
+        .when(F.grouping("round_day") == 1, "agent")
+        .otherwise("day")
     )
     return (
         per_player.groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(
-            level.otherwise("day").alias("rollup_level"),
+            level.alias("rollup_level"),
             F.sum("n_rounds").alias("n_rounds"),
             F.count_distinct("player_id").alias("n_players"),
             *(exact_total(name).alias(name) for name in totals),

@@ -52,9 +52,8 @@ def reconcile(rounds: DataFrame, entries: DataFrame, keyspace: str = RISK_KEYSPA
     in_store = to_ledger_types(read, fields).select(
         "round_id", "is_unreadable", F.struct(*COMPARED_FIELDS).alias("entry")
     )
-    both = rounds.select("round_id", "round_time", *COMPARED_FIELDS).join(
-        in_store, "round_id", "full"
-    )
+    in_ledger = rounds.select("round_id", "round_time", *COMPARED_FIELDS)
+    both = in_ledger.join(in_store, "round_id", "full")
 
     store_start = round_entries.agg(F.min("written_at")).scalar()
     differing = joined_names(

@@ -1,4 +1,4 @@
-"""The round record and the log record, on the wire and at rest."""
+"""The fields of a round, and the columns of log records, store entries and changes of totals."""
 
 from __future__ import annotations
 
@@ -59,6 +59,14 @@ POSITION = (*PARTITION, "log_offset")
 LOG_ORDER = ("log_time", *POSITION)
 LOG_COLUMNS = (*POSITION, "log_time", "msg_key", "msg_value")
 
+HASH_TYPE = "array<struct<field_name string, field_text string>>"
+ENTRY_SCHEMA = (
+    f"store_key string, string_value string, hash_value {HASH_TYPE}, written_at timestamp_ntz"
+)
+CHANGE_SCHEMA = (
+    "change_seq bigint, player_game_key string, total_json string, changed_at timestamp_ntz"
+)
+
 
 def round_fields(*names: str) -> tuple[Field, ...]:
     """The named round fields, in the order asked for."""

@@ -6,7 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# How work on files is split into tasks. No result depends on these.
+FILE_SETTINGS = {
+    # Messages compress about twentyfold, so a small file is already worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Writing a few folders at once needs no sort of the rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,10 +22,6 @@ SETTINGS = {
     "spark.scheduler.mode": "FAIR",
     # Remove a report's checkpoints once its DataFrame is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Messages compress about twentyfold, so a small file is already worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
-    # Writing a few folders at once needs no sort of the rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Every batch runs the same generated code, and more of it than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column makes plans slow to build.
@@ -35,7 +37,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    set_if_unset(spark, FILE_SETTINGS)
     context = spark.sparkContext
-    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    if context.master.startswith("local"):
+        set_if_unset(spark, {"spark.sql.shuffle.partitions": str(context.defaultParallelism)})
     return spark
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has no value of its own for, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

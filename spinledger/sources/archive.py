@@ -14,17 +14,6 @@ from spinledger.schema import ledger_schema
 from spinledger.sources.storage import Location
 
 
-class CountMismatchError(RuntimeError):
-    """A copy doesn't hold as many rows as its original."""
-
-
-def check_same_count(copy: DataFrame, original: DataFrame, what: str) -> None:
-    """Raise `CountMismatchError` unless both hold the same number of rows."""
-    copied, expected = copy.count(), original.count()
-    if copied != expected:
-        raise CountMismatchError(f"{what} holds {copied} rows instead of {expected}")
-
-
 @dataclass(frozen=True)
 class DailyArchive:
     """Rounds filed under `round_day=<date>`."""

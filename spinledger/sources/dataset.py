@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.schema import LOG_SCHEMA, ROUND_TOPIC, ledger_schema, wire_schema
-from spinledger.sources.key_value import ENTRY_SCHEMA
+from spinledger.schema import (
+    CHANGE_SCHEMA,
+    ENTRY_SCHEMA,
+    LOG_SCHEMA,
+    ROUND_TOPIC,
+    ledger_schema,
+    wire_schema,
+)
+from spinledger.session import FILE_SETTINGS, set_if_unset
+from spinledger.sources.files import FileSource
 
 TABLE_SCHEMAS = {
     "round_log": LOG_SCHEMA,
     "ledger_rounds": ledger_schema(),
     "settled_rounds": f"row_seq bigint, {wire_schema()}, saved_at timestamp_ntz",
     "risk_store": ENTRY_SCHEMA,
-    "netwin_changes": (
-        "change_seq bigint, player_game_key string, total_json string, changed_at timestamp_ntz"
-    ),
+    "netwin_changes": CHANGE_SCHEMA,
     "offset_commits": (
         "commit_seq bigint, consumer string, topic string, partition_id bigint, "
         "committed_offset bigint, committed_at timestamp_ntz"
@@ -39,9 +45,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def open_table(spark: SparkSession, data_dir: str, name: str) -> FileSource:
+    """A table with its declared schema. The session gets `FILE_SETTINGS` unless it has its own."""
+    set_if_unset(spark, FILE_SETTINGS)
+    return FileSource(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """All rows of a table."""
+    return open_table(spark, data_dir, name).read()
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

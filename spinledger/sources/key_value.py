@@ -12,12 +12,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.operators.frames import latest_by_key
+from spinledger.schema import ENTRY_SCHEMA
 from spinledger.sources.tables import KeyedTable
 
-HASH_TYPE = "array<struct<field_name string, field_text string>>"
-ENTRY_SCHEMA = (
-    f"store_key string, string_value string, hash_value {HASH_TYPE}, written_at timestamp_ntz"
-)
 SET_BY_TYPE = "struct<log_time timestamp_ntz, topic string, partition_id bigint, log_offset bigint>"
 
 

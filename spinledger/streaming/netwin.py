@@ -19,16 +19,13 @@ from spinledger.operators.netwin import (
     uncounted_records,
 )
 from spinledger.operators.positions import MAX_PARTITIONS, NEXT_OFFSET_SCHEMA, records_from
-from spinledger.schema import LOG_ORDER, PARTITION
+from spinledger.schema import CHANGE_SCHEMA, LOG_ORDER, PARTITION
 from spinledger.sources.base import CATCH_UP, Batching, Source, Topic
-from spinledger.sources.dataset import TABLE_SCHEMAS
 from spinledger.sources.tables import AppendTable, DeadLetters, KeyedTable
 from spinledger.sources.topics import with_source_position
 from spinledger.streaming.runner import diverting, start_aggregate_sink, start_sink
 from spinledger.workspace import pin, unique_name
 
-CHANGE_SCHEMA = TABLE_SCHEMAS["netwin_changes"]
-
 
 class Changelog(AppendTable):
     """Changed totals as key and bare JSON number. A key's highest `change_seq` is its total."""

@@ -15,8 +15,8 @@ from spinledger.functions.conditions import any_of, first_that_holds
 from spinledger.functions.money import finite_or_null, is_finite
 from spinledger.operators.constraints import to_wire_types
 from spinledger.operators.envelope import encode_envelope
+from spinledger.operators.frames import check_same_count
 from spinledger.schema import ROUND_COLUMNS, ROUND_FIELDS, ROUND_KEY, Field, wire_schema
-from spinledger.sources.archive import check_same_count
 from spinledger.sources.base import CATCH_UP, Batching, Topic
 from spinledger.sources.files import FileSource
 from spinledger.sources.tables import DeadLetters

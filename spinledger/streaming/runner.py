@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spinledger.concurrency import side_by_side
+from spinledger.session import set_if_unset
 from spinledger.sources.base import CATCH_UP, Batching
 from spinledger.sources.tables import DeadLetters
 from spinledger.workspace import pin, short_lived_pins
@@ -100,11 +101,9 @@ def _per_batch(write: WriteBatch) -> Callable[[DataFrame, int], None]:
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply `STATE_SETTINGS`, unless the session has its own, to the query that starts inside."""
     with _SETTINGS_LOCK:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+        applied = set_if_unset(spark, STATE_SETTINGS)
         try:
             yield
         finally:
-            for name in unset:
+            for name in applied:
                 spark.conf.unset(name)

@@ -1,18 +1,15 @@
-"""Continuous SQL: named streams, streams derived from them, and tables kept current."""
+"""Continuous SQL: named streams, which `LiveTable.from_sql` can then aggregate."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.operators.decode import decode_declared
 from spinledger.schema import ROUND_FIELDS, Field
 from spinledger.sources.base import CATCH_UP, Batching, Source
-from spinledger.sources.tables import KeyedTable
-from spinledger.streaming.runner import start_aggregate_sink
 
 
 def register_raw_stream(
@@ -27,26 +24,3 @@ def register_raw_stream(
 def register_derived_stream(spark: SparkSession, name: str, sql: str) -> None:
     """Name the result of a query over other named streams."""
     spark.sql(sql).createOrReplaceTempView(name)
-
-
-class LiveTable:
-    """A streaming aggregate whose changed rows are upserted into a stored table under `home`."""
-
-    def __init__(self, aggregate: DataFrame, key: Sequence[str], home: str):
-        self._aggregate = aggregate
-        self._progress = f"{home}/progress"
-        schema = aggregate.schema.toNullable().toDDL()
-        self._table = KeyedTable(aggregate.sparkSession, f"{home}/table", schema, key)
-
-    @classmethod
-    def from_sql(cls, spark: SparkSession, sql: str, key: Sequence[str], home: str) -> LiveTable:
-        """The table of a `GROUP BY` query over named streams; `key` are its grouping columns."""
-        return cls(spark.sql(sql), key, home)
-
-    def start(self, batching: Batching = CATCH_UP) -> StreamingQuery:
-        """Start, or go on from the recorded progress."""
-        return start_aggregate_sink(self._aggregate, self._table.upsert, self._progress, batching)
-
-    def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        return self._table.read()

@@ -7,14 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from spinledger.operators.joins import BROADCAST_LIMIT_SETTING
 from spinledger.session import build_session
 from spinledger.sources.jdbc import Database
 from spinledger.sources.ledger import TableLedger
 from spinledger.sources.tables import DeadLetters
 from spinledger.workspace import unique_name
 from tests.support.awkward import awkward_tables
-from tests.support.session import session_settings
+from tests.support.session import AS_AT_SCALE, session_settings
 from tests.support.tables import Inbox, write_folder
 
 # Tests run many different plans on few rows, which the optimising compiler would only slow down.
@@ -91,11 +90,6 @@ def database(spark) -> Database:
 
 @pytest.fixture
 def as_at_scale(spark):
-    """Make small inputs take the paths of large ones: many blocks, and nothing broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_LIMIT_SETTING: "-1",
-    }
-    with session_settings(spark, settings):
+    """Apply `AS_AT_SCALE` for the length of a test."""
+    with session_settings(spark, AS_AT_SCALE):
         yield

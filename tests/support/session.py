@@ -4,6 +4,15 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from spinledger.operators.joins import BROADCAST_LIMIT_SETTING
+
+# Make small inputs take the paths of large ones: many blocks, and nothing broadcast.
+AS_AT_SCALE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_LIMIT_SETTING: "-1",
+}
+
 
 @contextmanager
 def session_settings(spark, settings):

@@ -9,9 +9,9 @@ from spinledger.plans.run import Run
 from spinledger.sources.dataset import read_table, table_path
 from spinledger.sources.files import FileSource
 from spinledger.streaming.hourly import RTP_KEY, hourly_rtp
+from spinledger.streaming.live_table import LiveTable
 from spinledger.streaming.regrouping import fast_play_table, send_outcome_table
 from spinledger.streaming.sessions import PlaySessions
-from spinledger.streaming.sql_views import LiveTable
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.crashes import run_with_crash
 from tests.support.messages import START, a_round, round_records

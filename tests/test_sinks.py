@@ -88,10 +88,9 @@ def field_figures_by_hand(data_dir, refused):
         for row in read_rows(data_dir, "round_log"):
             if row["topic"] in topics and (payload := payload_of(row["msg_value"])):
                 topic, payload = transformed_by_hand(steps, row["topic"], payload)
+                target = name_format.replace("${topic}", topic)
                 for name, value in payload.items():
-                    written[
-                        config["spec_name"], name_format.replace("${topic}", topic), name
-                    ].append(value)
+                    written[config["spec_name"], target, name].append(value)
     for key, values in written.items():
         numbers = [float(value) for value in values if type(value) in (int, float)]
         strings = {value for value in values if isinstance(value, str)}

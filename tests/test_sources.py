@@ -9,9 +9,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from spinledger.concurrency import side_by_side
-from spinledger.operators.frames import collect_bounded, empty_rows, literal_rows
+from spinledger.operators.frames import (
+    CountMismatchError,
+    check_same_count,
+    collect_bounded,
+    empty_rows,
+    literal_rows,
+)
 from spinledger.schema import LOG_SCHEMA
-from spinledger.sources.archive import CountMismatchError, DailyArchive, check_same_count
+from spinledger.sources.archive import DailyArchive
 from spinledger.sources.base import Batching
 from spinledger.sources.files import FileSource
 from spinledger.sources.kafka import KafkaTopic, as_log_records
@@ -141,9 +147,8 @@ def test_rewriting_an_archived_day_touches_no_other(spark, tmp_path):
     untouched = set(tmp_path.glob("round_day=2025-03-0[13]/*"))
     archive.write_day(rounds(1, 1, 2, 2, 3, 3), date(2025, 3, 2))
     assert set(tmp_path.glob("round_day=2025-03-0[13]/*")) == untouched
-    assert [
-        row.n_rounds for row in archive.control_totals().orderBy("round_day").collect()
-    ] == [1, 2, 1]
+    totals = archive.control_totals().orderBy("round_day").collect()
+    assert [day.n_rounds for day in totals] == [1, 2, 1]
     with pytest.raises(CountMismatchError):
         check_same_count(archive.read(), rounds(1, 2, 3), "the archive")
 

@@ -49,9 +49,8 @@ def test_two_fields_can_swap_names(rows):
 
 
 def test_a_cast_passes_nulls_and_fails_on_a_bad_value(rows):
-    assert rows_of(
-        transforms.cast_fields(rows.where("id < 3"), {"text": "int"})
-    ) == [(1, 5), (2, None)]
+    convertible = rows.where("id < 3")
+    assert rows_of(transforms.cast_fields(convertible, {"text": "int"})) == [(1, 5), (2, None)]
     with pytest.raises(SparkRuntimeException, match="no int"):
         transforms.cast_fields(rows, {"text": "int"}).collect()
 
