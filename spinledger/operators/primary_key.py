@@ -12,15 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.conditions import joined_names
-from spinledger.functions.times import HOUR, cut_down
-from spinledger.operators.joins import join_lookup
+from spinledger.functions.times import HOUR, MINUTE, cut_down
+from spinledger.operators.joins import fits_broadcast, join_lookup, keep_keys
 from spinledger.schema import LOG_ORDER, ROUND_COLUMNS, ROUND_KEY
+from spinledger.workspace import pin
 
 
 def _values(columns: Sequence[str]) -> list[str]:
     return [name for name in columns if name != ROUND_KEY]
 
 
+def rounds_among(ledger_rounds: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ledger's rounds whose `round_id` occurs in `keys`, which must be cheap to read again.
+
+    Keys that are too many to broadcast are first matched as 8-byte hashes. That finds the
+    minutes in which the known rounds were played, and only those minutes' rows are shuffled whole.
+    """
+    if fits_broadcast(keys):
+        return ledger_rounds.join(F.broadcast(keys), ROUND_KEY, "left_semi")
+    hashed = F.xxhash64(ROUND_KEY).alias("hash")
+    timed = ledger_rounds.withColumn("minute", cut_down(F.col("round_time"), MINUTE))
+    hits = timed.select(hashed, "minute").join(keys.select(hashed).distinct(), "hash", "left_semi")
+    candidates = keep_keys(timed, pin(hits.select("minute").distinct())).drop("minute")
+    return candidates.join(keys.distinct(), ROUND_KEY, "left_semi")
+
+
 def find_holders(
     rounds: DataFrame, stored: DataFrame, columns: Sequence[str] = ROUND_COLUMNS
 ) -> DataFrame:

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from spinledger.operators.constraints import find_violations, to_ledger_types, valid_rounds
 from spinledger.operators.decode import decode_declared
 from spinledger.operators.frames import check_same_count
-from spinledger.operators.primary_key import coverage_by_hour, find_holders, find_repeats
+from spinledger.operators.primary_key import (
+    coverage_by_hour,
+    find_holders,
+    find_repeats,
+    rounds_among,
+)
 from spinledger.plans.run import Run
 from spinledger.schema import ROUND_FIELDS, ROUND_KEY, Field, round_fields
 from spinledger.sources.archive import DailyArchive
@@ -39,12 +44,20 @@ def _stream_into_ledger(run: Run) -> Ledger:
 
 
 def ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into the existing ledger, one validated row per round; return the ledger."""
+    """Stream the log into the existing ledger, one validated row per round; return the ledger.
+
+    A round's first valid record is stored, in cents, and never changed. Crashes and replays add
+    nothing twice, and faulty or contradicting records become dead letters.
+    """
     return _stream_into_ledger(Run(spark, data_dir, "ledger_ingest")).read()
 
 
 def ledger_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into the existing ledger; return the records it diverted, with the reasons."""
+    """Stream the log into the existing ledger; return the records it diverted, with the reasons.
+
+    One bad message then doesn't stop the books, and none is lost: the table keeps its bytes, shown
+    here as a digest. Identical repeats are skipped and not diverted.
+    """
     run = Run(spark, data_dir, "ledger_dead_letters")
     _stream_into_ledger(run)
     digest = F.sha2("msg_value", 256).alias("value_sha256")
@@ -52,7 +65,11 @@ def ledger_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load an empty ledger with no tolerance for errors; return where each partition halted."""
+    """Load an empty ledger with no tolerance for errors; return where each partition halted.
+
+    This is the policy for when a gap in the books is worse than a delay. A fault or any repeat
+    halts its partition, and the run is recorded as failed.
+    """
     run = Run(spark, data_dir, "ledger_fail_fast")
     progress = ledger_offsets.strict_progress(spark, run.progress)
     try:
@@ -63,7 +80,11 @@ def ledger_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take over from the crashed ledger sink at its commits; return each partition's counts."""
+    """Take over from the crashed ledger sink at its commits; return each partition's counts.
+
+    The old sink wrote more than it committed, so rounds that are already stored are skipped.
+    `next_offset` is stored only after the insert.
+    """
     run = Run(spark, data_dir, "ledger_resume")
     progress = ledger_offsets.takeover_progress(spark, run.progress)
     ledger_offsets.take_over(
@@ -79,7 +100,11 @@ def ledger_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the ledger table, load the existing rounds, and describe and count what is stored."""
+    """Create the ledger table, load the existing rounds, and describe and count what is stored.
+
+    Sinks never create their table, so this comes first. There is one row per column, with the rules
+    that the sinks will enforce.
+    """
     run = Run(spark, data_dir, "ledger_setup")
     insert_rounds(run.table("ledger_rounds"), run.ledger())
     # Creating the table a second time only finds it.
@@ -87,7 +112,11 @@ def ledger_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add `device_kind` to a filled ledger, then load old and new messages; return the ledger."""
+    """Add `device_kind` to a filled ledger, then load old and new messages; return the ledger.
+
+    Publishers upgrade one by one, so both versions are in the log. Stored rows and old messages
+    take the default, while an explicit null is rejected.
+    """
     run = Run(spark, data_dir, "ledger_add_column")
     ledger = run.ledger()
     insert_rounds(run.table("ledger_rounds"), ledger)
@@ -97,7 +126,11 @@ def ledger_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the ledger by day, write the still open last day again, and return control totals."""
+    """Archive the ledger by day, write the still open last day again, and return control totals.
+
+    Writing a day replaces that day alone. The totals are read back from the archive, so an auditor
+    can prove each day complete.
+    """
     run = Run(spark, data_dir, "ledger_archive")
     rounds, archive = run.table("ledger_rounds"), DailyArchive(spark, run.path("archive"))
     archive.write(rounds)
@@ -108,21 +141,34 @@ def ledger_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_type_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source table's amounts and times in ledger types, naming those that don't convert."""
+    """The source table's amounts and times in ledger types, naming those that don't convert.
+
+    It shows before publishing what the ledger would store or refuse. A value that fails becomes
+    null and is named in `bad_fields`; a null input is no failure.
+    """
     converted = [field.name for field in ROUND_FIELDS if field.ledger_type != field.spark_type]
     rounds = to_ledger_types(read_table(spark, data_dir, "settled_rounds"))
     return rounds.select("row_seq", *converted, "bad_fields")
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every null and overlong text in the source table that the ledger would refuse."""
+    """Every null and overlong text in the source table that the ledger would refuse.
+
+    A sink reports only a row's first fault. This lists all of them, one row per source row and
+    field, so that they can be fixed together.
+    """
     return find_violations(read_table(spark, data_dir, "settled_rounds"), "row_seq")
 
 
 def primary_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged rounds whose id is taken, told apart into harmless replays and real conflicts."""
+    """The logged rounds whose id is taken, told apart into harmless replays and real conflicts.
+
+    An id is held by its ledger row or else by its first valid record. Every other record with it is
+    listed, with the fields in which it differs.
+    """
     logged = pin(valid_rounds(read_round_topic(spark, data_dir)).drop("msg_key", "msg_value"))
-    repeats = find_repeats(logged, find_holders(logged, read_ledger(spark, data_dir)))
+    stored = rounds_among(read_ledger(spark, data_dir), logged.select(ROUND_KEY))
+    repeats = find_repeats(logged, find_holders(logged, stored))
     is_identical = (F.col("differing") == "").alias("is_identical")
     return repeats.select(
         "partition_id", "log_offset", ROUND_KEY, "held_by", "differing", is_identical
@@ -130,13 +176,21 @@ def primary_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, how much of the log the ledger holds, which shows where a sink left off."""
+    """Hour by hour, how much of the log the ledger holds, which shows where a sink left off.
+
+    Each valid round counts once, in the hour of its first record, as stored unchanged, stored with
+    other values, or missing.
+    """
     logged = valid_rounds(read_round_topic(spark, data_dir))
     return coverage_by_hour(find_holders(logged, read_ledger(spark, data_dir)))
 
 
 def approx_replay_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen logged rounds against a Bloom filter of the ledger's keys, to spot likely replays."""
+    """Screen logged rounds against a Bloom filter of the ledger's keys, to spot likely replays.
+
+    The filter takes under two bytes per key. It never misses a stored round, so only those marked
+    `maybe_stored` need the exact check.
+    """
     run = Run(spark, data_dir, "replay_screen")
     summary = KeyScreen(spark, run.path("summary")).build(run.table("ledger_rounds"), ROUND_KEY)
     decoded = decode_declared(read_round_topic(spark, data_dir), round_fields(ROUND_KEY))

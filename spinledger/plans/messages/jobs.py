@@ -17,34 +17,58 @@ from spinledger.streaming.redrive import redrive
 
 
 def envelope_strict_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record as typed columns, or with the error that keeps it from being decoded."""
+    """Every record as typed columns, or with the error that keeps it from being decoded.
+
+    A value of the wrong type is refused and never coerced, since it means that a publisher has
+    changed. Lengths and times are left to the ledger.
+    """
     decoded = decode_envelope(read_table(spark, data_dir, "round_log"))
     return decoded.select(*POSITION, "error", *ROUND_COLUMNS)
 
 
 def declared_payload_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The round fields of every payload, whatever schema the message carries."""
+    """The round fields of every payload, whatever schema the message carries.
+
+    This is the lenient reading for analysis. A field that is omitted or of the wrong type is null,
+    and the rest of its record is still usable.
+    """
     decoded = decode_declared(read_round_topic(spark, data_dir))
     return decoded.where(F.isnull("error")).select("partition_id", "log_offset", *ROUND_COLUMNS)
 
 
 def schemaless_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields occur in each topic, with which kinds of value, and when."""
+    """Which fields occur in each topic, with which kinds of value, and when.
+
+    It assumes no schema, so it finds the new, misspelt and retyped fields that a declared read
+    passes over.
+    """
     return field_profile(read_table(spark, data_dir, "round_log"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schemas that messages carry, when each appeared, and how it differs from the standard."""
+    """The schemas that messages carry, when each appeared, and how it differs from the standard.
+
+    It dates a publisher's rollout, and names the fields that the ledger would miss or refuse. The
+    order of the fields doesn't make a new schema.
+    """
     return schema_drift(read_table(spark, data_dir, "round_log"))
 
 
 def record_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that aren't keyed by their round id."""
+    """The records that aren't keyed by their round id.
+
+    The key decides a record's partition and its entry in the risk store, so a wrong one reorders or
+    overwrites rounds.
+    """
     return key_audit(read_round_topic(spark, data_dir)).drop("topic")
 
 
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the dead letters with a wrong wrapper or quoted numbers; return how each fared."""
+    """Repair the dead letters with a wrong wrapper or quoted numbers; return how each fared.
+
+    Those that are valid afterwards go to a retry topic. All others stay dead letters with their
+    original bytes, as nothing is guessed.
+    """
     run = Run(spark, data_dir, "redrive")
     dead = faulty_records(validate_records(read_round_topic(spark, data_dir)))
     retry_topic = run.topic("slot_rounds_retry", SOURCE_POSITION_COLUMNS)

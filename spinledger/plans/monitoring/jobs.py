@@ -27,47 +27,82 @@ def _log_and_commits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def topic_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each topic partition starts and ends, and how much it holds."""
+    """Where each topic partition starts and ends, and how much it holds.
+
+    This is the first check that messages arrive. `end_offset` is the next to be written; gaps make
+    `n_records` smaller than the span.
+    """
     return log_health.end_offsets(read_table(spark, data_dir, "round_log"))
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hot partitions, and the few keys behind them."""
+    """Hot partitions, and the few keys behind them.
+
+    More sink tasks don't help a partition that is overloaded by its keys. `ratio_to_mean` compares
+    each partition with the others of its topic.
+    """
     return log_health.partition_skew(read_table(spark, data_dir, "round_log"))
 
 
 def topic_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's mean and peak rate per hour, which its sinks have to keep up with."""
+    """Each topic's mean and peak rate per hour, which its sinks have to keep up with.
+
+    Sinks fall behind in the busiest second, which an hourly mean hides. The largest record sizes
+    buffers and packet limits.
+    """
     return capacity.peak_rates(read_table(spark, data_dir, "round_log"))
 
 
 def partition_key_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly each candidate message key could spread the rounds over more partitions."""
+    """How evenly each candidate message key could spread the rounds over more partitions.
+
+    It tells, before a topic is re-keyed or widened, whether its commonest key would undo the gain.
+    """
     return capacity.key_choices(read_round_topic(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in each partition's offsets, where records were removed or never copied."""
+    """The holes in each partition's offsets, where records were removed or never copied.
+
+    There is one row per hole, with the times around it, which point to the outage or clean-up
+    behind it.
+    """
     return log_health.offset_gaps(read_table(spark, data_dir, "round_log"))
 
 
 def round_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late rounds reach the log, per topic and hour."""
+    """How late rounds reach the log, per topic and hour.
+
+    It tells how long hourly figures keep changing. The band `ahead` points to a game server whose
+    clock is wrong.
+    """
     return log_health.lateness_profile(read_table(spark, data_dir, "round_log"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player-and-game keys heavy enough to overload a partition after re-keying."""
+    """The player-and-game keys heavy enough to overload a partition after re-keying.
+
+    Every key with at least 0.2% of the counted records is reported, with an estimate of its
+    records.
+    """
     return log_health.hot_keys(read_round_topic(spark, data_dir))
 
 
 def sink_flush_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The write batches that each partition would be cut into under two flush settings."""
+    """The write batches that each partition would be cut into under two flush settings.
+
+    It shows whether size or time closes the batches at the real traffic, and so which of the two is
+    worth tuning.
+    """
     return flush_batches(read_table(spark, data_dir, "round_log"), FLUSH_POLICIES)
 
 
 def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the hourly share of bad messages per topic on the stream; return the final table."""
+    """Watch the hourly share of bad messages per topic on the stream; return the final table.
+
+    Dead letters keep a broken publisher from stopping the sinks, and so from being noticed. A jump
+    here, with its commonest fault, gives it away.
+    """
     run = Run(spark, data_dir, "error_rates")
     log = run.log(topics=None)
     table = LiveTable(hourly_error_rates(log.stream()), ERROR_RATE_KEY, run.home)
@@ -76,43 +111,75 @@ def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer is behind in every partition of the topics that it reads."""
+    """How far each consumer is behind in every partition of the topics that it reads.
+
+    The last commit counts, even a rewind. `n_unread` counts real records, which gaps make fewer
+    than `offset_lag`.
+    """
     return consumers.current_lag(*_log_and_commits(spark, data_dir))
 
 
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer's lag at every commit, and where it rewound."""
+    """Each consumer's lag at every commit, and where it rewound.
+
+    It shows when a consumer fell behind and whether it caught up. A rewind means that records were
+    read twice.
+    """
     return consumers.lag_history(*_log_and_commits(spark, data_dir))
 
 
 def consumer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a consumer made no progress although records were waiting."""
+    """The periods in which a consumer made no progress although records were waiting.
+
+    A consumer can hang and still go on committing. A stall is half an hour at one offset with a
+    record waiting; an idle partition is none.
+    """
     return consumers.stalls(*_log_and_commits(spark, data_dir))
 
 
 def consumer_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long records wait, hour by hour, until each consumer has committed them."""
+    """How long records wait, hour by hour, until each consumer has committed them.
+
+    This is how stale each sink's target was, in seconds and not in offsets. Records that no commit
+    covers yet count as pending.
+    """
     return consumers.commit_delays(*_log_and_commits(spark, data_dir))
 
 
 def delivery_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The publisher's acknowledgements per second, with running totals of each outcome."""
+    """The publisher's acknowledgements per second, with running totals of each outcome.
+
+    A widening gap between sent and answered means that the publisher's buffer is filling. A
+    repeated event counts once.
+    """
     return delivery.throughput(read_table(spark, data_dir, "delivery_log"))
 
 
 def approx_ack_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each publishing worker's median and tail time to acknowledgement."""
+    """Each publishing worker's median and tail time to acknowledgement.
+
+    One slow worker points to its host, and all of them to the log. The percentiles are estimates,
+    while the count and the maximum are exact.
+    """
     return delivery.ack_latency(read_table(spark, data_dir, "delivery_log"))
 
 
 def delivery_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rounds that were lost, doubled or logged without confirmation."""
+    """The rounds that were lost, doubled or logged without confirmation.
+
+    The publisher trades safety for speed, and this is the price: rounds whose records in the log
+    are not as many as their acknowledged sends.
+    """
     deliveries = read_table(spark, data_dir, "delivery_log")
     return delivery.loss_audit(deliveries, read_round_topic(spark, data_dir))
 
 
 def stream_ack_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each send with its answer on the stream; return the final table of outcomes."""
+    """Match each send with its answer on the stream; return the final table of outcomes.
+
+    A send without an answer within a minute is `unanswered`, and its round may be lost. A late
+    event corrects the outcome.
+    """
     run = Run(spark, data_dir, "ack_matching")
     deliveries = run.feed("delivery_log", schema=SEND_EVENT_SCHEMA)
     outcomes = send_outcome_table(deliveries.stream(), run.home)
@@ -121,5 +188,9 @@ def stream_ack_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forecast of the last week's rounds per game and hour, beside the actual numbers."""
+    """A forecast of the last week's rounds per game and hour, beside the actual numbers.
+
+    It serves to plan the sinks' capacity. The forecast uses only earlier weeks, so the comparison
+    shows how far it can be trusted.
+    """
     return backtest_last_week(read_ledger(spark, data_dir))

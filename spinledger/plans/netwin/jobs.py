@@ -47,7 +47,12 @@ BEST_AND_WORST_SQL = """
 
 
 def player_game_netwin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's all-time net win in each game, straight from the raw messages."""
+    """Each player's all-time net win in each game, straight from the raw messages.
+
+    This is the figure that risk control watches: above 0, the player is ahead. A message needs only
+    its player, game, bet and payout to count, and repeats count again. The number of other records
+    is logged.
+    """
     totals, skipped = netwin.totals_and_skipped(read_round_topic(spark, data_dir))
     if skipped:
         logger.warning("%d records lack a player, game, bet or payout and did not count", skipped)
@@ -55,24 +60,40 @@ def player_game_netwin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_netwin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A player's total in a game after every round, in log order."""
+    """A player's total in a game after every round, in log order.
+
+    It explains how a total came about, for a dispute or an inquiry. There is one row per counted
+    record, and a key's last row is its all-time net win.
+    """
     history = netwin.running_totals(read_round_topic(spark, data_dir))
     amounts = (reported(name).alias(name) for name in ("round_net", "running_net"))
     return history.select("partition_id", "log_offset", KEY, *amounts)
 
 
 def netwin_in_cents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net win in exact cents, as the ledger would give it, beside the unrounded total."""
+    """Net win in exact cents, as the ledger would give it, beside the unrounded total.
+
+    The stream sums doubles while the ledger rounds each amount first. This shows, per key, whether
+    a difference between the two is only rounding.
+    """
     return netwin.totals_in_cents(read_round_topic(spark, data_dir))
 
 
 def netwin_repeat_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far rounds that were delivered more than once distort the totals."""
+    """How far rounds that were delivered more than once distort the totals.
+
+    The publisher can send a round twice, and the totals don't notice. Only keys with a repeat are
+    listed, with their total as it is and as it would be with first deliveries alone.
+    """
     return netwin.repeat_overcount(read_round_topic(spark, data_dir))
 
 
 def netwin_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the totals current on the stream; return the changelog's last value per key."""
+    """Keep the totals current on the stream; return the changelog's last value per key.
+
+    Readers get each changed total as a bare number, without summing anything themselves.
+    `n_changes` is the number of batches that touched the key.
+    """
     run = Run(spark, data_dir, "netwin_changelog")
     log, changelog = run.log(), Changelog(spark, run.path("changelog"))
     run.drain(log, lambda: start_netwin_changelog(log, changelog, run.progress, run.dead_letters()))
@@ -80,7 +101,11 @@ def netwin_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def netwin_record_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit, on the stream, a key's new total after every single record; return the changelog."""
+    """Emit, on the stream, a key's new total after every single record; return the changelog.
+
+    A batch's last total can hide a peak that was lost again within the batch. This changelog shows
+    every step.
+    """
     run = Run(spark, data_dir, "record_changelog")
     log = run.log(in_order=True)
     changelog = RecordChangelog(spark, log, run.home)
@@ -90,7 +115,11 @@ def netwin_record_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def netwin_store_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain two streams, from the log to a changelog to a key-value store; return the store."""
+    """Chain two streams, from the log to a changelog to a key-value store; return the store.
+
+    A service can then look up any player's standing by key. Each stream keeps its own progress, so
+    a slow store doesn't hold up the totals.
+    """
     run = Run(spark, data_dir, "store_feed")
     log, changelog = run.log(), Changelog(spark, run.path("changelog"))
     store, skipped = totals_store(spark, run.path("store")), skipped_changes(
@@ -105,7 +134,11 @@ def netwin_store_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rekeyed_round_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each round's net to a topic keyed by player and game; return its records."""
+    """Publish each round's net to a topic keyed by player and game; return its records.
+
+    The source topic is keyed by round id, which scatters a player's rounds. On the new topic, one
+    partition has all rounds of a key, each with its source position.
+    """
     run = Run(spark, data_dir, "rekeyed_rounds")
     log, keyed = run.log(), run.topic("slot_rounds_keyed", SOURCE_POSITION_COLUMNS)
     run.drain(log, lambda: start_rekeying(log, keyed, run.progress))
@@ -121,7 +154,11 @@ def rekeyed_round_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run continuous SQL over the raw and re-keyed streams: each key's best and worst round."""
+    """Run continuous SQL over the raw and re-keyed streams: each key's best and worst round.
+
+    An analyst so needs only SQL to keep a new table current. The two statements at the top of this
+    module are the pattern to follow.
+    """
     run = Run(spark, data_dir, "sql_views")
     log = run.log()
     register_raw_stream(log, "slot_rounds_raw")
@@ -132,7 +169,11 @@ def stream_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def netwin_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the changelog of totals to a key-value store; return the store."""
+    """Apply the changelog of totals to a key-value store; return the store.
+
+    A key's highest `change_seq` decides, in whatever order changes arrive, and a null total deletes
+    the key. Changes that can't be read are kept aside.
+    """
     run = Run(spark, data_dir, "netwin_store")
     changes, store = run.feed("netwin_changes"), totals_store(spark, run.path("store"))
     skipped = skipped_changes(spark, run.path("skipped"))
@@ -141,7 +182,11 @@ def netwin_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def netwin_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the changelog's last totals forward by the rounds logged since."""
+    """Carry the changelog's last totals forward by the rounds logged since.
+
+    The log doesn't reach back to the first round, so totals must outlive it. `merge_action` tells
+    whether a key is new, was updated or had no rounds.
+    """
     run = Run(spark, data_dir, "netwin_merge")
     totals = CarriedTotals(spark, run.path("totals"))
     totals.open_with(netwin.latest_totals(run.table("netwin_changes")))
@@ -153,12 +198,20 @@ def netwin_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_exposure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum of the players' standing totals per game at the end of each day of the changelog."""
+    """The sum of the players' standing totals per game at the end of each day of the changelog.
+
+    It shows how far the house stood behind or ahead in each game, and with how many players. A
+    total carries over the days on which it didn't change.
+    """
     return daily_exposure(read_table(spark, data_dir, "netwin_changes"))
 
 
 def stream_netwin_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert whenever a running total climbs to the risk limit; return the alerts."""
+    """Raise an alert whenever a running total climbs to the risk limit; return the alerts.
+
+    Totals are exact cents of valid rounds. A key alerts again only after it has fallen below the
+    limit, so the desk isn't called for every further win.
+    """
     run = Run(spark, data_dir, "netwin_alerts")
     log = run.log(in_order=True)
     alerts = NetwinAlerts(spark, log, run.home)

@@ -16,22 +16,38 @@ from spinledger.streaming.live_table import LiveTable
 
 
 def rtp_drift_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's return to player against the target."""
+    """Each game's return to player against the target.
+
+    Return to player is payouts over bets. A game far from the 96% it was built for is misconfigured
+    or exploited.
+    """
     return payouts.rtp_drift(read_ledger(spark, data_dir), by=["game_code"])
 
 
 def rtp_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's return to player by day and over the trailing week."""
+    """Each game's return to player by day and over the trailing week.
+
+    An all-time figure hides a recent change, and a single day is mostly luck. The week is the day
+    and the six calendar days before it.
+    """
     return payouts.rolling_rtp(read_ledger(spark, data_dir))
 
 
 def rtp_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% interval around each game's return to player, to tell real drift from luck."""
+    """A 95% interval around each game's return to player, to tell real drift from luck.
+
+    Rare jackpots swing a game's return widely. A game has `drifted` only if the target lies outside
+    its interval.
+    """
     return drift.rtp_intervals(read_ledger(spark, data_dir))
 
 
 def stream_rtp_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch each game's hourly return to player on the stream; return the final table."""
+    """Watch each game's hourly return to player on the stream; return the final table.
+
+    A game that starts to overpay shows within the hour. A round counts in the hour in which it was
+    played, however late it arrives.
+    """
     run = Run(spark, data_dir, "rtp_hourly")
     log = run.log()
     table = LiveTable(hourly_rtp(log.stream()), RTP_KEY, run.home)
@@ -40,37 +56,63 @@ def stream_rtp_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hit_rate_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's history, split at the days on which it began to pay more or less often."""
+    """Each game's history, split at the days on which it began to pay more or less often.
+
+    The hit rate is far steadier than the return, so it dates a change of a game's settings. There
+    is one row per steady period.
+    """
     return drift.steady_periods(read_ledger(spark, data_dir))
 
 
 def payout_tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's share of rounds in every payout tier against the expected share."""
+    """Each game's share of rounds in every payout tier against the expected share.
+
+    When a game drifts, this shows which tier is the cause. Tiers without rounds are listed too.
+    """
     return payouts.tier_profile(read_ledger(spark, data_dir), by=["game_code"])
 
 
 def approx_payout_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of each game's payout multiple."""
+    """The median and tail of each game's payout multiple.
+
+    The tail is where the house's risk lies. The multiple is payout over bet among the rounds that
+    paid, and the quantiles are estimates.
+    """
     return payouts.multiple_quantiles(read_ledger(spark, data_dir))
 
 
 def jackpot_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each jackpot, how much play its game saw since the one before."""
+    """For each jackpot, how much play its game saw since the one before.
+
+    Jackpots that follow each other with little play in between are worth a look. A game's first is
+    measured from its first round.
+    """
     return payouts.play_between_jackpots(read_ledger(spark, data_dir))
 
 
 def agent_settlement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stakes, payouts and house win per currency, agent and day, with subtotals."""
+    """Stakes, payouts and house win per currency, agent and day, with subtotals.
+
+    Agents are settled on these sums, so they are exact and currencies are never added together.
+    """
     return payouts.agent_settlement(read_ledger(spark, data_dir))
 
 
 def payout_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rounds whose bet, payout or jackpot amount breaks the games' limits."""
+    """The rounds whose bet, payout or jackpot amount breaks the games' limits.
+
+    A sound game server can't produce such a round. There is one row per round and rule, and payouts
+    get some slack for rounding.
+    """
     return audits.rule_breaches(read_ledger(spark, data_dir))
 
 
 def balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rounds, stored or still to publish, whose balances don't add up."""
+    """The rounds, stored or still to publish, whose balances don't add up.
+
+    The closing balance must be the opening one less the bet plus the payout. A `residual` is money
+    that appeared or vanished.
+    """
     return stacked(
         audits.unbalanced_rounds(read_table(spark, data_dir, table)).select(
             F.lit(table).alias("source_table"),
@@ -83,12 +125,20 @@ def balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable, weighted sample of rounds from every game and outcome."""
+    """A repeatable, weighted sample of rounds from every game and outcome.
+
+    Rare games and jackpots get as much of an auditor's time as common losses. The weights scale
+    findings back to the whole ledger.
+    """
     return audits.stratified_sample(read_ledger(spark, data_dir))
 
 
 def round_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log's valid rounds, scored by how far stake, payout and pace are from the ledger's."""
+    """The log's valid rounds, scored by how far stake, payout and pace are from the ledger's.
+
+    It needs no verdicts, so it also catches new kinds of abuse. A higher score is rarer, and
+    `main_cause` names the aspect behind it.
+    """
     run = Run(spark, data_dir, "anomaly_scores")
     profile = RoundProfile(spark, run.path("profile")).learn(run.table("ledger_rounds"))
     shown = ("round_id", "player_id", "game_code", "round_time", "bet_amount", "net_win")

@@ -25,32 +25,55 @@ logger = logging.getLogger(__name__)
 
 
 def top_winners_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten players furthest ahead in each game."""
+    """The ten players furthest ahead in each game.
+
+    This is the desk's first list to check. `best_payout` tells one lucky jackpot from steady
+    winning.
+    """
     return players.top_winners(read_ledger(spark, data_dir))
 
 
 def player_win_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players who are paid far more often than the games they play explain."""
+    """The players who are paid far more often than the games they play explain.
+
+    Counting hits and not amounts keeps a single jackpot from flagging anyone. It lists those with
+    20 rounds or more who are over three deviations above expectation.
+    """
     return players.win_outliers(read_ledger(spark, data_dir))
 
 
 def player_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's longest winning and losing streaks and deepest fall from a peak."""
+    """Each player's longest winning and losing streaks and deepest fall from a peak.
+
+    Long winning runs hint at an exploit, and deep falls at harmful play. A player's rounds are
+    taken across all games in the order of play.
+    """
     return players.streaks(read_ledger(spark, data_dir))
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and all-time players per game, which also sizes the state of the totals."""
+    """Daily, weekly and all-time players per game, which also sizes the state of the totals.
+
+    The players are estimated to within a few percent, from sketches that merge across days.
+    """
     return players.active_players(read_ledger(spark, data_dir))
 
 
 def lockstep_player_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rings of accounts that keep playing one game through one agent in the same second."""
+    """Rings of accounts that keep playing one game through one agent in the same second.
+
+    Accounts that do so five times or more are probably run by one script. A ring is all accounts
+    that a chain of such links connects.
+    """
     return lockstep_rings(read_ledger(spark, data_dir))
 
 
 def stream_play_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag, on the stream, the minutes in which someone played faster than a person would."""
+    """Flag, on the stream, the minutes in which someone played faster than a person would.
+
+    Fifteen different rounds in a minute suggest a bot. Windows start every half minute, and a late
+    round still counts in its own.
+    """
     run = Run(spark, data_dir, "play_velocity")
     log = run.log()
     windows = fast_play_table(log.stream(), run.home)
@@ -59,7 +82,11 @@ def stream_play_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group rounds into play sessions as the ledger grows; return the final sessions."""
+    """Group rounds into play sessions as the ledger grows; return the final sessions.
+
+    A session is one sitting, with its stakes and result, and ends with a pause of over half an
+    hour. A late round can join two.
+    """
     run = Run(spark, data_dir, "player_sessions")
     rounds = run.feed("ledger_rounds", schema=ledger_schema(round_fields(*SESSION_INPUTS)))
     sessions = PlaySessions(rounds.stream(), run.home)
@@ -68,7 +95,11 @@ def stream_player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six peer groups of players, by how much, how high and how successfully they play."""
+    """Six peer groups of players, by how much, how high and how successfully they play.
+
+    A player is unusual only among their like. The scaling and the centres are stored, so that new
+    players can be placed later.
+    """
     run = Run(spark, data_dir, "player_segments")
     habits = pin(player_habits(run.table("ledger_rounds")))
     model_file = Location(spark, run.path("segmentation.json"))
@@ -77,7 +108,11 @@ def player_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An abuse score for every player, learned from the risk desk's earlier verdicts."""
+    """An abuse score for every player, learned from the risk desk's earlier verdicts.
+
+    It tells the desk whom to look at next. The last week's verdicts are held out, and the model's
+    quality on them is stored beside it.
+    """
     run = Run(spark, data_dir, "abuse_scores")
     conduct = player_conduct(run.table("ledger_rounds"))
     labelled = pin(abuse.label_players(conduct, run.table("player_reviews")))

@@ -23,7 +23,11 @@ SIDE_TOPIC_NAME = "side_$1"
 
 
 def round_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the settled rounds as self-describing messages; return them as read back."""
+    """Publish the settled rounds as self-describing messages; return them as read back.
+
+    Messages are keyed by round id and carry their own schema, so no registry is needed. Rows with a
+    null or a non-finite amount are set aside with the reason.
+    """
     run = Run(spark, data_dir, "round_publish")
     topic, unsent = run.topic(), publisher.unsent_rows(spark, run.path("unsent"))
     publisher.publish_rounds(run.table("settled_rounds"), topic, unsent, "publish")
@@ -34,7 +38,11 @@ def round_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_backfill_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild a topic from the ledger's rows; return its messages as read back."""
+    """Rebuild a topic from the ledger's rows; return its messages as read back.
+
+    After a topic was reset or has aged out, this lets the other sinks be rebuilt. The job fails
+    unless the topic has as many records as the ledger has rows.
+    """
     run = Run(spark, data_dir, "ledger_backfill")
     topic = run.topic()
     publisher.backfill_topic(run.table("ledger_rounds"), topic)
@@ -42,7 +50,11 @@ def ledger_backfill_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_table_poll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poll the source table into a topic by cursor, half at a time; return the records."""
+    """Poll the source table into a topic by cursor, half at a time; return the records.
+
+    This suits servers that can only write to their database. Every row is published once, even an
+    incomplete one, so that the sinks decide what to reject.
+    """
     run = Run(spark, data_dir, "table_poll")
     source, topic = run.table("settled_rounds"), run.topic(extra_columns=publisher.POLL_COLUMNS)
     half = math.ceil(source.count() / 2)
@@ -58,7 +70,11 @@ def source_table_poll(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_pattern_reroute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the partner and trial topics to side topics, with keys and values untouched."""
+    """Send the partner and trial topics to side topics, with keys and values untouched.
+
+    Several topics can so be merged without decoding anything. Each record keeps its source
+    position, and the digests prove that its bytes are the same.
+    """
     run = Run(spark, data_dir, "topic_reroute")
     routed = route_records(run.table("round_log"), SIDE_TOPIC_PATTERN, SIDE_TOPIC_NAME)
     return run.export(routed, "log", folder_by=["topic"]).select(
@@ -72,7 +88,11 @@ def topic_pattern_reroute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_compacted_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the log would hold once compacted: each key's last record, unless that deletes it."""
+    """What the log would hold once compacted: each key's last record, unless that deletes it.
+
+    A reader who starts from a compacted topic sees only these records. Keys count per partition, as
+    bytes, and records without a key are left out.
+    """
     digests = read_table(spark, data_dir, "round_log").withColumns(
         {name: F.sha2(name, 256) for name in ("msg_key", "msg_value")}
     )
@@ -82,7 +102,11 @@ def topic_compacted_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass the log on without the publisher's retries; return where the survivors came from."""
+    """Pass the log on without the publisher's retries; return where the survivors came from.
+
+    A record is a retry if its round was seen in the ten minutes before. Readers of the clean topic,
+    such as the totals, then count each round once.
+    """
     run = Run(spark, data_dir, "retry_dedup")
     log, clean = run.log(in_order=True), run.topic("slot_rounds_clean", SOURCE_POSITION_COLUMNS)
     run.drain(log, RetryFilter(spark, log, clean, run.home).start)

@@ -24,7 +24,11 @@ LARGE_PAYOUT = 100
 
 
 def risk_view_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into the existing store as JSON texts; return its entries and their origin."""
+    """Stream the log into the existing store as JSON texts; return its entries and their origin.
+
+    Risk control looks up single rounds by key and needs only some fields. These are stored as they
+    were sent, and a key's last record replaces what was there.
+    """
     run = Run(spark, data_dir, "risk_strings")
     log, dump = run.log(), run.table("risk_store")
     store = KeyValueTable(spark, run.path("store")).restore(dump)
@@ -41,7 +45,11 @@ def risk_view_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_view_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into an empty store as hashes; return them parsed back."""
+    """Stream the log into an empty store as hashes; return them parsed back.
+
+    With a hash, a reader can fetch one field without parsing JSON. Only fields of the right type
+    are stored, and a key's last record replaces the whole hash.
+    """
     run = Run(spark, data_dir, "risk_hashes")
     log, store = run.log(), KeyValueTable(spark, run.path("store"))
     run.drain(log, lambda: start_risk_sink(log, store, run.dead_letters(), run.progress, "hash"))
@@ -50,7 +58,11 @@ def risk_view_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_key_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expire the round entries that are a day older than the last write; return the survivors."""
+    """Expire the round entries that are a day older than the last write; return the survivors.
+
+    The store gains a key per round and would otherwise grow without bound. Entries of other
+    keyspaces stay, however old.
+    """
     run = Run(spark, data_dir, "risk_expiry")
     store = KeyValueTable(spark, run.path("store")).restore(run.table("risk_store"))
     (last_write,) = store.read().agg(F.max("written_at")).first()
@@ -61,23 +73,38 @@ def risk_key_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_key_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's keys that match each of several wildcard patterns."""
+    """The store's keys that match each of several wildcard patterns.
+
+    It shows what a pattern would catch, say before it is used for expiry. A key is listed under
+    every pattern that it matches.
+    """
     return risk_entries.scan_keys(read_table(spark, data_dir, "risk_store"), SCAN_PATTERNS)
 
 
 def risk_hash_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All hash fields that the store holds for the ledger's rounds with a large payout."""
+    """All hash fields that the store holds for the ledger's rounds with a large payout.
+
+    These are the rounds that the desk asks about. One without a hash still gets a row, as `missing`
+    or, if its entry is a string, as `wrong_type`.
+    """
     rounds = read_ledger(spark, data_dir).where(F.col("net_win") >= LARGE_PAYOUT)
     keys = rounds.select(prefixed_key(RISK_KEYSPACE, "round_id").alias("store_key"))
     return risk_entries.lookup_hashes(read_table(spark, data_dir, "risk_store"), keys)
 
 
 def risk_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How keys and bytes pile up in each keyspace, hour by hour."""
+    """How keys and bytes pile up in each keyspace, hour by hour.
+
+    The running totals tell how much memory a given time to live would take.
+    """
     return store_growth(read_table(spark, data_dir, "risk_store"))
 
 
 def ledger_risk_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rounds that are missing from the ledger or the store, or that differ between them."""
+    """The rounds that are missing from the ledger or the store, or that differ between them.
+
+    The two sinks run apart, so nothing else shows that they agree. Player, game, bet and payout are
+    compared, the amounts in cents.
+    """
     rounds = read_ledger(spark, data_dir)
     return reconcile(rounds, read_table(spark, data_dir, "risk_store"))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spinledger.functions.times import whole_seconds
 from spinledger.schema import ROUND_TOPIC
 from spinledger.sources.dataset import open_table, read_table, table_path
-from spinledger.sources.files import FileSource
+from spinledger.sources.files import FileSource, parquet_writer
 from spinledger.sources.ledger import TableLedger
 from spinledger.sources.replay import Replay
 from spinledger.sources.storage import Location
@@ -106,5 +106,5 @@ class Run:
         """Write rows to a new folder, with a subfolder per value of `folder_by`; read them back."""
         # A folder name can't hold every text, so the rows keep their own copy of these columns.
         folders = {f"by_{column}": F.col(column) for column in folder_by}
-        rows.withColumns(folders).write.partitionBy(*folders).parquet(self.path(name))
+        parquet_writer(rows.withColumns(folders)).partitionBy(*folders).save(self.path(name))
         return FileSource(self.spark, self.path(name), rows.schema.toNullable().toDDL()).read()

@@ -36,7 +36,11 @@ EXPORT_MASKS = {"round_id": "***", "player_id": 0, "balance_before": 0.0, "balan
 
 
 def end_to_end_round_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the settled rounds and fill all three sinks, restarting halfway; sum up by game."""
+    """Publish the settled rounds and fill all three sinks, restarting halfway; sum up by game.
+
+    The counts are read back from the log and from each sink, so they show where rounds were
+    rejected, replaced or counted twice on the way.
+    """
     run = Run(spark, data_dir, "round_flow")
     settled = run.table("settled_rounds")
     RoundFlow(spark, run.home, run.namespace).run(settled, max_rows=math.ceil(settled.count() / 2))
@@ -48,7 +52,8 @@ def end_to_end_round_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def three_sink_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the log to all three sinks, of which the ledger fails and catches up; sum up by player.
 
-    The ledger's table is created only after the other two sinks have finished.
+    Risk control must not go blind while the ledger is down. Here the ledger's table is created
+    only after the other two sinks have finished, and its sink is then restarted alone.
     """
     run = Run(spark, data_dir, "fan_out")
     log = run.log(in_order=True)
@@ -73,27 +78,38 @@ def _run_configured_sinks(run: Run) -> ConfiguredSinks:
 
 
 def connector_spec_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a sink job per stored configuration; return figures on each field that they wrote."""
+    """Run a sink job per stored configuration; return figures on each field that they wrote.
+
+    A new feed so takes a row of settings and no code. A configuration with an unknown or incomplete
+    step is refused and writes nothing.
+    """
     sinks = _run_configured_sinks(Run(spark, data_dir, "configured_sinks"))
     sinks.jobs.raise_on_failure(ignoring=sinks.refused)
     return sinks.field_figures()
 
 
 def sink_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the configured sinks; return each one's state, rate, batch times and last error."""
+    """Run the configured sinks; return each one's state, rate, batch times and last error.
+
+    The rate is taken over the time spent in batches and is set against the target of 20,000
+    messages a second. A refused configuration shows as failed.
+    """
     return _run_configured_sinks(Run(spark, data_dir, "sink_status")).jobs.status()
 
 
 def topic_table_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let one sink write every topic to a ledger named after it; return daily totals per table."""
+    """Let one sink write every topic to a ledger named after it; return daily totals per table.
+
+    Small topics then need no sink of their own. Each table has its own key, so one topic's rounds
+    never displace another's.
+    """
     run = Run(spark, data_dir, "topic_routing")
-    found = collect_bounded(
-        run.table("round_log").select("topic").distinct(), MAX_ROUTED_TOPICS, "topics"
-    )
-    ledgers = {row.topic: run.ledger(plain_name(row.topic)) for row in found}
-    log, dead_letters = run.log(list(ledgers), in_order=True), run.dead_letters()
+    found = run.table("round_log").select("topic").distinct()
+    topics = [row.topic for row in collect_bounded(found, MAX_ROUTED_TOPICS, "topics")]
+    ledgers = {topic: run.ledger(plain_name(topic)) for topic in topics}
+    log, rejects = run.log(topics, in_order=True), run.dead_letters()
     run.drain(
-        log, lambda: start_routing_sink(log, ledgers, run.progress, dead_letters=dead_letters)
+        log, lambda: start_routing_sink(log, topics, ledgers, run.progress, dead_letters=rejects)
     )
 
     tables = [
@@ -104,7 +120,11 @@ def topic_table_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reset_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the log, reset the copy and replay only the last day into it; return what it holds."""
+    """Copy the log, reset the copy and replay only the last day into it; return what it holds.
+
+    This rebuilds a sink after a bad release. Each partition starts at its first record from that
+    time on, and takes all later offsets whatever their stamps.
+    """
     run = Run(spark, data_dir, "reset_and_replay")
     log = open_table(spark, data_dir, "round_log")
     mirror = LogMirror(spark, log, run.home)
@@ -121,7 +141,11 @@ def reset_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def masked_round_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the settled rounds for an outside reader, with fields renamed, dropped and masked."""
+    """Export the settled rounds for an outside reader, with fields renamed, dropped and masked.
+
+    Masked fields keep their types but hold one fixed value, so the export fits the reader's schema
+    and reveals no player or balance.
+    """
     run = Run(spark, data_dir, "masked_export")
     export = (
         run.table("settled_rounds")
@@ -133,7 +157,11 @@ def masked_round_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_filter_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the settled rounds into a feed of big wins and a feed of all others, in one pass."""
+    """Split the settled rounds into a feed of big wins and a feed of all others, in one pass.
+
+    A big win is a jackpot or at least five times the bet. A row that can't be compared goes to the
+    others, so the two feeds together hold every row.
+    """
     run = Run(spark, data_dir, "filter_split")
     feed = F.when(is_big_win(), "big_wins").otherwise("others")
     feeds = run.export(run.table("settled_rounds").withColumn("feed", feed), "feeds", ["feed"])

@@ -1,29 +1,35 @@
-"""A file, or a folder that files keep arriving in, as a source with a declared schema."""
+"""Plain files: writing them, and reading them with a declared schema as they arrive."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from spinledger.sources.base import CATCH_UP, Batching
 from spinledger.sources.storage import Location
 
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
-PARQUET_OPTIONS = {
-    "compression": "lz4_raw",
-    "parquet.enable.dictionary#msg_value": "false",
-    # A row group is the least that a task can read. Messages compress so well that one of the
-    # usual size would hold millions of them.
-    "parquet.block.row.count.limit": "50000",
-}
-
 # A line that doesn't fit the declared schema stops the job instead of turning into nulls.
 _READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Parquet files that many tasks can share.
+
+    A row group is the least that a task can read. Messages compress so well that one of the
+    usual size would hold millions of them.
+    """
+    options = {
+        "compression": "lz4_raw",
+        "parquet.block.row.count.limit": 50_000 if "msg_value" in rows.columns else 250_000,
+        "parquet.enable.dictionary#msg_value": "false",
+    }
+    return rows.write.format("parquet").options(**options)
+
+
 @dataclass(frozen=True)
 class FileSource:
     """The rows of the files at `path` that meet `condition`. Files must appear complete."""

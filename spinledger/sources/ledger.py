@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.operators.constraints import apply_defaults
-from spinledger.operators.joins import keep_keys
+from spinledger.operators.primary_key import rounds_among
 from spinledger.schema import ROUND_FIELDS, ROUND_KEY, Field, ledger_schema
 from spinledger.sources.storage import Location
 from spinledger.sources.tables import AppendTable
@@ -129,7 +129,7 @@ class TableLedger:
 
     def stored_among(self, keys: DataFrame) -> DataFrame:
         """The stored rounds whose `round_id` occurs in `keys`."""
-        return keep_keys(self.read(), keys)
+        return rounds_among(self.read(), keys)
 
     def append(self, rounds: DataFrame) -> None:
         """Add rounds whose keys are known to be new: all of them, or after a crash none."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.sources.base import CATCH_UP, Batching
-from spinledger.sources.files import PARQUET_OPTIONS
+from spinledger.sources.files import parquet_writer
 from spinledger.sources.storage import Location
 from spinledger.workspace import unique_name
 
@@ -40,7 +40,7 @@ class Replay:
         segment = f"CASE {cases} ELSE '{len(ends):06d}' END AS segment"
         draft = self._watched / unique_name("_draft")
         filed = self._rows.withColumn("_clock", clock).selectExpr(*self._rows.columns, segment)
-        filed.write.options(**PARQUET_OPTIONS).partitionBy("segment").parquet(draft.path)
+        parquet_writer(filed).partitionBy("segment").save(draft.path)
         draft.rename_to(self._waiting)
 
     def read(self) -> DataFrame:

@@ -21,7 +21,7 @@ from spinledger.operators.frames import empty_rows, latest_by_key
 from spinledger.operators.joins import keep_keys
 from spinledger.schema import DEAD_LETTER_SCHEMA, POSITION
 from spinledger.sources.base import CATCH_UP, Batching
-from spinledger.sources.files import PARQUET_OPTIONS, FileSource
+from spinledger.sources.files import FileSource, parquet_writer
 from spinledger.sources.storage import Location
 from spinledger.workspace import unique_name
 
@@ -63,7 +63,7 @@ class AppendTable:
         if self.holds(label):
             return False
         draft = self.root / "_drafts" / unique_name("write")
-        rows.select(*self.columns).write.options(**PARQUET_OPTIONS).parquet(draft.path)
+        parquet_writer(rows.select(*self.columns)).save(draft.path)
         if note is not None:
             (draft / _NOTE_FILE).write_text(json.dumps(note))
         self._before_commit(draft)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ from spinledger.operators.constraints import apply_defaults, enforce_constraints
 from spinledger.operators.primary_key import find_conflicts, find_holders, find_repeats, new_rounds
 from spinledger.schema import LOG_COLUMNS, LOG_ORDER, ROUND_KEY
 from spinledger.sources.base import CATCH_UP, Batching, Source
-from spinledger.sources.ledger import Ledger
+from spinledger.sources.ledger import Ledger, MissingLedgerError
 from spinledger.sources.tables import DeadLetters
 from spinledger.streaming.retry import DEFAULT_RETRY, Retry
 from spinledger.streaming.runner import start_sink
@@ -109,6 +109,7 @@ def start_ledger_sink(
 
 def start_routing_sink(
     log: Source,
+    topics: Sequence[str],
     ledgers: Mapping[str, Ledger],
     progress: str,
     name_format: str = TOPIC_PLACEHOLDER,
@@ -117,23 +118,24 @@ def start_routing_sink(
 ) -> StreamingQuery:
     """Stream several topics, each into the one of `ledgers` that `name_format` names for it.
 
-    Each ledger has its own key. A record whose table is not among them is rejected.
+    Each ledger has its own key, so the same round can stand in two of them.
     """
-    table = target_name(name_format)
-    writers = {name: LedgerWriter(ledger, dead_letters) for name, ledger in ledgers.items()}
+    names = {name_format.replace(TOPIC_PLACEHOLDER, topic) for topic in topics}
+    if missing := names - set(ledgers):
+        raise MissingLedgerError(f"no ledger is given for {', '.join(sorted(missing))}")
+    writers = {name: LedgerWriter(ledgers[name], dead_letters) for name in names}
 
     def write(records: DataFrame, label: str) -> None:
-        fault = F.when(table.isin(*ledgers), F.col("fault")).otherwise("unknown_table")
-        validated = pin(validate_records(records).withColumn("fault", fault))
+        validated = pin(validate_records(records))
 
         def load(name: str) -> None:
-            routed = validated.where(F.isnull("fault") & (table == name))
+            routed = validated.where(target_name(name_format) == name)
             writers[name].write_validated(routed, f"{label}.{plain_name(name)}")
 
-        divert(faulty_records(validated), dead_letters, label)
-        side_by_side(records.sparkSession, (partial(load, name) for name in writers))
+        side_by_side(records.sparkSession, (partial(load, name) for name in names))
 
-    return start_sink(log.stream(batching), write, progress, batching)
+    subscribed = log.stream(batching).where(F.col("topic").isin(*topics))
+    return start_sink(subscribed, write, progress, batching)
 
 
 def insert_rounds(rounds: DataFrame, ledger: Ledger, retry: Retry = DEFAULT_RETRY) -> None:

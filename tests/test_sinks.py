@@ -18,7 +18,7 @@ from spinledger.schema import ROUND_TOPIC
 from spinledger.sources.base import Batching
 from spinledger.sources.dataset import table_path
 from spinledger.sources.key_value import KeyValueTable
-from spinledger.sources.ledger import TableLedger
+from spinledger.sources.ledger import MissingLedgerError, TableLedger
 from spinledger.streaming.connectors import ConfiguredSinks
 from spinledger.streaming.fan_out import RoundSinks
 from spinledger.streaming.ledger_sink import start_routing_sink
@@ -28,7 +28,7 @@ from spinledger.workspace import unique_name
 from tests.support.awkward import spec
 from tests.support.by_hand import payload_of
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.crashes import crash_after_writing
+from tests.support.crashes import crash_after_writing, run_with_crash
 from tests.support.messages import START, a_round, as_json, record, round_records
 from tests.support.tables import read_rows, write_folder
 
@@ -51,16 +51,19 @@ def test_a_sink_that_fails_midway_holds_up_no_other(spark, tmp_path, inbox, ledg
     assert status == [("ledger", 3, 1, False), ("netwin", 3, 0, True), ("risk", 3, 0, True)]
 
 
-def test_routing_follows_the_template_and_rejects_a_topic_without_table(
-    inbox, ledger, progress, dead_letters
-):
-    inbox.add([RECORDS[0], RECORDS[2] | {"topic": "other"}])
-    ledgers = {f"copy_{ROUND_TOPIC}": ledger}
-    start_routing_sink(
-        inbox.source, ledgers, progress, "copy_${topic}", dead_letters
-    ).awaitTermination()
+def test_routing_follows_the_topic_list_and_the_template(inbox, ledger, progress, dead_letters):
+    def start(topics=(ROUND_TOPIC,)):
+        ledgers = {f"copy_{ROUND_TOPIC}": ledger}
+        return start_routing_sink(
+            inbox.source, topics, ledgers, progress, "copy_${topic}", dead_letters
+        )
+
+    inbox.add([RECORDS[0], RECORDS[2] | {"topic": "other"}, record(3, None)])
+    run_with_crash(start, "rounds")
     assert rows_of(ledger.read(), "round_id") == [("a",)]
-    assert rows_of(dead_letters.read(), "topic", "reason") == [("other", "unknown_table")]
+    assert rows_of(dead_letters.read(), "log_offset", "reason") == [(3, "tombstone")]
+    with pytest.raises(MissingLedgerError, match="copy_other"):
+        start([ROUND_TOPIC, "other"])
 
 
 def transformed_by_hand(steps, topic, payload):
