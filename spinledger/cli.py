@@ -26,7 +26,7 @@ from spinledger.sources.ledger import MissingLedgerError, TableLedger
 from spinledger.sources.storage import Location
 from spinledger.sources.tables import DeadLetters
 from spinledger.sources.topics import DEFAULT_PARTITIONS, FileTopic, open_log
-from spinledger.streaming.connectors import ConfiguredSinks
+from spinledger.streaming.connectors import ConfiguredSinks, topics_of
 from spinledger.streaming.fan_out import RoundFlow
 from spinledger.streaming.jobs import JobFailedError
 from spinledger.streaming.ledger_sink import start_ledger_sink
@@ -69,14 +69,14 @@ def ledger_sink(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         ledger = TableLedger(spark, args.ledger)
     dead_letters = DeadLetters(spark, args.dead_letters) if args.dead_letters else None
-    log, batching = _log(spark, args), _batching(args)
+    log, batching = _log(spark, args.log, args.topics), _batching(args)
     start_ledger_sink(log, ledger, args.progress, dead_letters, batching).awaitTermination()
 
 
 def risk_sink(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a log into the risk store."""
     start_risk_sink(
-        _log(spark, args),
+        _log(spark, args.log, args.topics),
         KeyValueTable(spark, args.store),
         DeadLetters(spark, args.skipped),
         args.progress,
@@ -89,7 +89,7 @@ def risk_sink(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def netwin(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a changelog of net win per player and game."""
-    log, changelog = _log(spark, args), Changelog(spark, args.changelog)
+    log, changelog = _log(spark, args.log, args.topics), Changelog(spark, args.changelog)
     skipped = DeadLetters(spark, args.skipped) if args.skipped else None
     query = start_netwin_changelog(log, changelog, args.progress, skipped, _batching(args))
     query.awaitTermination()
@@ -105,7 +105,9 @@ def flow(spark: SparkSession, args: argparse.Namespace) -> None:
 def configured_sinks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a sink for each configuration in a JSON file."""
     configs = json.loads(Location(spark, args.specs).read_text())
-    sinks = ConfiguredSinks(spark, _log(spark, args), configs, args.home, _batching(args))
+    topics = sorted({topic for config in configs for topic in topics_of(config)})
+    log = _log(spark, args.log, topics)
+    sinks = ConfiguredSinks(spark, log, configs, args.home, _batching(args))
     sinks.jobs.start().wait().status().show(truncate=False)
     sinks.jobs.raise_on_failure()
 
@@ -122,10 +124,10 @@ def _settled_rounds(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return FileSource(spark, args.source, TABLE_SCHEMAS["settled_rounds"]).read()
 
 
-def _log(spark: SparkSession, args: argparse.Namespace) -> Source:
-    if args.log.startswith(KAFKA_SCHEME):
-        return KafkaTopic(spark, args.log.removeprefix(KAFKA_SCHEME), ",".join(args.topics))
-    return open_log(spark, args.log, args.topics)
+def _log(spark: SparkSession, address: str, topics: Sequence[str]) -> Source:
+    if address.startswith(KAFKA_SCHEME):
+        return KafkaTopic(spark, address.removeprefix(KAFKA_SCHEME), ",".join(topics))
+    return open_log(spark, address, topics)
 
 
 def _batching(args: argparse.Namespace) -> Batching:
@@ -133,11 +135,14 @@ def _batching(args: argparse.Namespace) -> Batching:
     return Batching(interval, args.max_bytes, args.max_rows, args.min_rows)
 
 
-def _add_stream_options(command: argparse.ArgumentParser, progress: bool = True) -> None:
-    command.add_argument("--log", required=True, help=f"a log folder or {KAFKA_SCHEME}host:port")
+def _add_sink_options(command: argparse.ArgumentParser) -> None:
+    _add_log_options(command)
     command.add_argument("--topics", nargs="+", default=[ROUND_TOPIC])
-    if progress:
-        command.add_argument("--progress", required=True, help="the job's own checkpoint folder")
+    command.add_argument("--progress", required=True, help="the job's own checkpoint folder")
+
+
+def _add_log_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--log", required=True, help=f"a log folder or {KAFKA_SCHEME}host:port")
     command.add_argument("--flush-seconds", type=float, help="keep running, with this interval")
     command.add_argument("--max-bytes", type=int, help="cap on a batch from a log folder")
     command.add_argument("--max-rows", type=int, help="cap on a batch from a broker")
@@ -180,13 +185,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--label", help="names the write, so that repeating it adds nothing")
 
     command = add(ledger_sink)
-    _add_stream_options(command)
+    _add_sink_options(command)
     command.add_argument("--ledger", required=True, help="the table's name")
     command.add_argument("--jdbc-url", help="the table's database, if it is not in the catalog")
     command.add_argument("--dead-letters", help="divert bad records here instead of failing")
 
     command = add(risk_sink)
-    _add_stream_options(command)
+    _add_sink_options(command)
     command.add_argument("--store", required=True, help="the store's folder")
     command.add_argument("--skipped", required=True, help="the folder for unusable records")
     command.add_argument("--layout", choices=LAYOUTS, default="string")
@@ -194,7 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--fields", nargs="+", help="the allow-list of round fields")
 
     command = add(netwin)
-    _add_stream_options(command)
+    _add_sink_options(command)
     command.add_argument("--changelog", required=True, help="the changelog's folder")
     command.add_argument("--skipped", help="the folder for records that don't count")
 
@@ -205,7 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--max-rows", type=int, help="publish about this many rows and stop")
 
     command = add(configured_sinks)
-    _add_stream_options(command, progress=False)
+    _add_log_options(command)
     command.add_argument("--specs", required=True, help="a JSON array of configurations")
     command.add_argument("--home", required=True, help="the folder for targets and progress")
 

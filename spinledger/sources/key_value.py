@@ -37,8 +37,8 @@ class KeyValueTable(KeyedTable):
         super().__init__(spark, path, schema, key=["store_key"], version=["set_by"])
 
     def restore(self, dump: DataFrame) -> KeyValueTable:
-        """Start from a dump of a store, once. Any record outranks the dump's entries."""
-        self.replace(dump.withColumn("set_by", F.lit(None).cast(SET_BY_TYPE)), "restore")
+        """Start a new store from a dump. Any record outranks the dump's entries."""
+        self.seed(dump.withColumn("set_by", F.lit(None).cast(SET_BY_TYPE)))
         return self
 
 

@@ -140,51 +140,67 @@ class KeyedTable:
     ) -> bool:
         """Set or delete keys, once per `label`. Without a version, a key may occur only once."""
         is_delete = F.lit(False) if delete_if is None else delete_if
-        stored = self._store(rows.withColumn("_deleted", is_delete), label, note)
-        if len(self._live_writes()) > self.compact_after:
+        changes = _as_changes(rows, self._changes.next_sequence(), is_delete)
+        stored = self._changes.append(changes, label, note)
+        if len(_live(self._changes.writes())) > self.compact_after:
             self.compact()
         return stored
 
-    def replace(self, rows: DataFrame, label: str) -> bool:
-        """Make `rows`, with one row per key, the whole table, once per `label`."""
-        return self._store(rows.withColumn("_deleted", F.lit(False)), _SNAPSHOT + label, None)
+    def seed(self, rows: DataFrame) -> None:
+        """Give a table that was never written its first rows, one per key."""
+        if not self._changes.writes():
+            self._changes.append(_as_changes(rows, 0, F.lit(False)), f"{_SNAPSHOT}0")
 
-    def compact(self) -> None:
-        """Fold all changes into a snapshot. Versioned deletes stay, to outrank late upserts."""
-        latest = self._latest(None)
-        kept = latest if self.version else latest.where(~F.col("_deleted"))
-        self._store(kept, unique_name(f"{_SNAPSHOT}compaction"), self.last_note() or None)
+    def compact(self, keep: Column | None = None) -> None:
+        """Fold the changes so far into a snapshot, if asked only of the rows to `keep`.
+
+        Changes that are stored in the meantime stay in force. So do deletes in a table with a
+        version, as they must outrank late upserts.
+        """
+        if not (writes := self._changes.writes()):
+            return
+        rows = self._latest(_live(writes))
+        is_kept = F.when(F.col("_deleted"), bool(self.version)).otherwise(keep is None or keep)
+        label = f"{_SNAPSHOT}{writes[-1].sequence}.{unique_name('compaction')}"
+        self._changes.append(rows.where(is_kept), label, self.last_note() or None)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, those that match one of its rows on key columns."""
-        return self._latest(only).where(~F.col("_deleted")).drop("_deleted", "_write")
+        latest = self._latest(_live(self._changes.writes()), only)
+        return latest.where(~F.col("_deleted")).drop("_deleted", "_write")
 
     def superseded(self) -> list[str]:
         """The folders that no read needs any more, for a retention policy to clear."""
         writes = self._changes.writes()
-        return [write.folder.path for write in writes[: len(writes) - len(self._live_writes())]]
-
-    def _store(self, rows: DataFrame, label: str, note: Mapping[str, Any] | None) -> bool:
-        numbered = rows.withColumn("_write", F.lit(self._changes.next_sequence()).cast("bigint"))
-        return self._changes.append(numbered, label, note)
+        live = _live(writes)
+        return [write.folder.path for write in writes if write not in live]
 
-    def _live_writes(self) -> list[Write]:
-        writes = self._changes.writes()
-        starts = [at for at, write in enumerate(writes) if write.label.startswith(_SNAPSHOT)]
-        return writes[max(starts, default=0) :]
-
-    def _latest(self, only: DataFrame | None) -> DataFrame:
-        live = self._live_writes()
+    def _latest(self, live: Sequence[Write], only: DataFrame | None = None) -> DataFrame:
         changes = self._changes.read(live)
         if not live:
             return changes
         if only is not None:
             changes = keep_keys(changes, only)
-        if len(live) == 1 and (not self.version or live[0].label.startswith(_SNAPSHOT)):
+        if len(live) == 1 and (not self.version or _is_snapshot(live[0])):
             return changes
         return latest_by_key(changes, self.key, [*self.version, "_write"])
 
 
+def _as_changes(rows: DataFrame, sequence: int, is_delete: Column) -> DataFrame:
+    return rows.withColumns({"_deleted": is_delete, "_write": F.lit(sequence).cast("bigint")})
+
+
+def _is_snapshot(write: Write) -> bool:
+    return write.label.startswith(_SNAPSHOT)
+
+
+def _live(writes: Sequence[Write]) -> list[Write]:
+    """The last snapshot, whose label names the last write that it covers, and all later changes."""
+    snapshots = list(filter(_is_snapshot, writes))[-1:]
+    covered = int(snapshots[0].label.split(".")[1]) if snapshots else 0
+    return snapshots + [w for w in writes if w.sequence > covered and not _is_snapshot(w)]
+
+
 class DeadLetters(AppendTable):
     """Rows that a job could not use, unchanged and each with its `reason`.
 

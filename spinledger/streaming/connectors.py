@@ -100,6 +100,11 @@ def _step_from_config(config: Mapping[str, str | None] | Step | None) -> Step:
     return partial(apply, **{name: config[name] for name in needed})
 
 
+def topics_of(config: Mapping[str, Any]) -> list[str]:
+    """The topics that a configuration reads, each once."""
+    return sorted({topic.strip(" ") for topic in config["topics"].split(",")})
+
+
 @dataclass(frozen=True)
 class SinkSpec:
     """A checked configuration."""
@@ -115,7 +120,7 @@ class SinkSpec:
         target_format = config.get("target_format")
         return cls(
             config["spec_name"],
-            sorted({topic.strip(" ") for topic in config["topics"].split(",")}),
+            topics_of(config),
             TOPIC_PLACEHOLDER if target_format is None else target_format,
             [_step_from_config(step) for step in config.get("transforms") or ()],
         )

@@ -134,9 +134,8 @@ class CarriedTotals(KeyedTable):
         super().__init__(spark, path, schema, [KEY])
 
     def open_with(self, totals: DataFrame) -> None:
-        """Start from earlier totals (`net_win` per key), once."""
-        opening = totals.selectExpr(KEY, "net_win AS opening", "0L AS n_rounds", "net_win")
-        self.replace(opening, "opening")
+        """Start from earlier totals (`net_win` per key), unless the table has some already."""
+        self.seed(totals.selectExpr(KEY, "net_win AS opening", "0L AS n_rounds", "net_win"))
 
     def merge(self, records: DataFrame) -> None:
         """Add the rounds of the log's records that are not included yet."""

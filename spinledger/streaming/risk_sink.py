@@ -21,7 +21,6 @@ from spinledger.sources.base import CATCH_UP, Batching, Source
 from spinledger.sources.key_value import EntryTarget, KeyValueTable
 from spinledger.sources.tables import DeadLetters
 from spinledger.streaming.runner import diverting, start_sink
-from spinledger.workspace import unique_name
 
 logger = logging.getLogger(__name__)
 
@@ -56,11 +55,12 @@ def expire_keys(
 ) -> int:
     """Remove the entries that match a wildcard pattern and are too old; return their number.
 
-    The survivors take the store's place in one step, so an interrupted run changes nothing.
+    The survivors take the store's place in one step, so an interrupted run changes nothing. The
+    sink can go on writing meanwhile.
     """
-    entries, expired = store.read(), is_expired(pattern, time_to_live, as_of)
-    count = entries.where(expired).count()
+    expired = is_expired(pattern, time_to_live, as_of)
+    count = store.read().where(expired).count()
     if count:
-        store.replace(entries.where(~expired), unique_name("expiry"))
+        store.compact(keep=~expired)
     logger.info("%d keys matching %s expired as of %s", count, pattern, as_of)
     return count

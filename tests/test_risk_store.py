@@ -7,6 +7,7 @@ import pytest
 
 from spinledger.operators.risk_entries import RISK_FIELDS, hash_entries, string_entries
 from spinledger.sources.key_value import KeyValueServer, KeyValueTable
+from spinledger.sources.tables import AppendTable
 from spinledger.streaming.risk_sink import expire_keys, start_risk_sink
 from tests.support.compare import rows_of
 from tests.support.crashes import run_with_crash
@@ -78,6 +79,19 @@ def test_expiry_removes_matching_old_keys_once(spark, store):
     assert rows_of(store.read(), "store_key") == [("R:other",), ("r:young",)]
 
 
+def test_expiry_loses_nothing_that_the_sink_writes_meanwhile(spark, store, monkeypatch):
+    store.restore(frame_of(spark, "risk_store", [{"store_key": "old", "written_at": START}]))
+
+    def write_in_between(table, draft):
+        monkeypatch.undo()
+        entries = string_entries(frame_of(spark, "round_log", round_records([a_round()])))
+        store.upsert(entries, "sink.0")
+
+    monkeypatch.setattr(AppendTable, "_before_commit", write_in_between)
+    assert expire_keys(store, "old", timedelta(0), START) == 1
+    assert rows_of(store.read(), "store_key") == [("risk:round:R-0-1",)]
+
+
 def test_a_server_gets_each_keys_last_entry_in_bounded_batches(spark, tmp_path):
     class RecordingClient:
         """Stands in for a server by appending each batch of commands to a file."""
