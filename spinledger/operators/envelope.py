@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from spinledger.functions.json_values import utf8_text
 from spinledger.schema import ROUND_FIELDS, ROUND_SCHEMA_NAME, Field
 
-# Spellings that are certain to have a wire type: no escapes, and no numbers near a type's limits.
+# Spellings that are certain to have a wire type: no escapes, exponents or very long numbers.
 _PLAIN_VALUES = {
-    "string": r'"[^"\\\x00-\x1f]*+"',
-    "int64": r"-?(?:0|[1-9][0-9]{0,17}+)",
-    "double": r"-?(?:0|[1-9][0-9]{0,17}+)(?:[.][0-9]{1,30}+)?+(?:[eE][-+]?[0-9]{1,2}+)?+",
+    "string": r'"[^"\\\x00-\x1f]*"',
+    "int64": r"-?(?:0|[1-9][0-9]{0,17})",
+    "double": r"-?(?:0|[1-9][0-9]{0,17})(?:[.][0-9]{1,30})?",
     "boolean": r"(?:true|false)",
 }
 
@@ -78,8 +78,8 @@ def message_document() -> Column:
     return F.try_parse_json(utf8_text(value))
 
 
-def plain_payload(fields: Sequence[Field] = ROUND_FIELDS) -> Column:
-    """The payload's JSON text if the whole message is in the plain form, else null.
+def is_plain(fields: Sequence[Field] = ROUND_FIELDS) -> Column:
+    """Whether a record's whole value is a message in the plain form.
 
     That is the form in which publishers write: no spaces or escapes, and in both schema and
     payload `fields` in order and with their wire types, perhaps without those that have a
@@ -91,19 +91,23 @@ def plain_payload(fields: Sequence[Field] = ROUND_FIELDS) -> Column:
         return rf'\{{"field":"{name}","type":"{wire_type}","optional":{flag}\}}'
 
     head = (
-        rf'\{{"schema":\{{"type":"struct","name":"\w*+","optional":{flag},'
+        rf'\{{"schema":\{{"type":"struct","name":"\w*","optional":{flag},'
         rf'"fields":\[{_listed(fields, declared)}\]\}},"payload":'
     )
-    rest = rf"(\{{{_listed(fields, _plain_member)}\}})\}}\z"
-    found = F.when(
-        has_standard_head(), F.regexp_extract(utf8_text(_after_standard_head()), rf"\A{rest}", 1)
-    ).otherwise(F.regexp_extract(utf8_text("msg_value"), rf"\A{head}{rest}", 1))
-    return F.nullif(found, F.lit(""))
+    rest = rf"\{{{_listed(fields, _plain_member)}\}}\}}\z"
+    matches = F.when(has_standard_head(), utf8_text(_after_standard_head()).rlike(rf"\A{rest}"))
+    return matches.otherwise(utf8_text("msg_value").rlike(rf"\A{head}{rest}")).eqNullSafe(True)
+
+
+def plain_payload(fields: Sequence[Field] = ROUND_FIELDS) -> Column:
+    """A plain message's text from its payload object on; null for any other record."""
+    after_head = F.substring_index(F.col("msg_value").cast("string"), ']},"payload":', -1)
+    return F.when(is_plain(fields), after_head)
 
 
 def plain_members(names: Sequence[str]) -> Column:
     """Of a message in the plain form, the named payload members as `"name":value` texts."""
-    member = rf'"(?:{"|".join(map(re.escape, names))})":(?:"[^"]*+"|[^,}}]++)'
+    member = rf'"(?:{"|".join(map(re.escape, names))})":(?:"[^"]*"|[^,}}]+)'
     return F.regexp_extract_all(plain_payload(), F.lit(member), 0)
 
 
@@ -116,7 +120,7 @@ def plain_round(text: Column) -> Column:
 
 def _plain_member(name: str, wire_type: str) -> str:
     """The pattern of a member. For an unknown type, any plain value or null will do."""
-    any_value = f"(?:null|{'|'.join(_PLAIN_VALUES.values())})(?=[,}}])"
+    any_value = f"(?:null|{'|'.join(_PLAIN_VALUES.values())})"
     return f'"{name}":{_PLAIN_VALUES.get(wire_type, any_value)}'
 
 
@@ -125,8 +129,8 @@ def _listed(fields: Sequence[Field], item: Callable[[str, str], str]) -> str:
     names = [re.escape(field.name) for field in fields]
     first, *rest = (item(name, field.wire_type) for name, field in zip(names, fields, strict=True))
     known = (
-        f",{pattern}" if field.default is None else f"(?:,{pattern})?+"
+        f",{pattern}" if field.default is None else f"(?:,{pattern})?"
         for pattern, field in zip(rest, fields[1:], strict=True)
     )
-    other = item(rf'(?!(?:{"|".join(names)})")\w++', r"\w++")
-    return f"{first}{''.join(known)}(?:,{other})?+"
+    other = item(rf'(?!(?:{"|".join(names)})")\w+', r"\w+")
+    return f"{first}{''.join(known)}(?:,{other})?"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from spinledger.session import shuffle_partitions
 from spinledger.workspace import pin
 
 BROADCAST_LIMIT_SETTING = "spark.spinledger.broadcastLimitBytes"
@@ -17,11 +18,6 @@ _WORD_BYTES = 8
 _SMALLEST_SUPPORT = 1e-4
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks over which a shuffle of `rows` is spread."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows` and say whether every executor can be sent a copy. This runs a job."""
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
@@ -73,7 +69,7 @@ def join_salted(
     A key is crowded if it has more rows than a partition's fair share, so there are at most as
     many such keys as partitions. Only their lookup rows are copied.
     """
-    partitions = shuffle_partitions(facts)
+    partitions = shuffle_partitions(facts.sparkSession)
     support = max(1 / partitions, _SMALLEST_SUPPORT)
     key_hash = f"xxhash64({', '.join(on)})"
     (crowded,) = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], support).first()

@@ -13,7 +13,7 @@ from spinledger.functions.json_values import is_object, parse_whole, typed
 from spinledger.functions.keys import player_game_key
 from spinledger.functions.money import exact_total, in_cents, reported, round_net
 from spinledger.operators.decode import decode_declared
-from spinledger.operators.envelope import plain_payload
+from spinledger.operators.envelope import is_plain
 from spinledger.operators.frames import latest_by_key, with_computed
 from spinledger.operators.ordered import History, running_sum
 from spinledger.schema import LOG_COLUMNS, LOG_ORDER, round_fields
@@ -40,7 +40,7 @@ def keyed_rounds(records: DataFrame, *more_fields: str) -> DataFrame:
 
 def uncounted_records(records: DataFrame) -> DataFrame:
     """The records that don't count, as dead letters. Plain messages always count."""
-    doubtful = key_records(records.where(plain_payload().isNull()))
+    doubtful = key_records(records.where(~is_plain()))
     return doubtful.where(F.isnotnull("reason")).select(*LOG_COLUMNS, "reason")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spinledger.operators.frames import collect_bounded, literal_rows
-from spinledger.operators.joins import shuffle_partitions
+from spinledger.session import shuffle_partitions
 from spinledger.workspace import pin
 
 BLOCK = "_block"
@@ -31,7 +31,7 @@ def in_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Da
 
 def one_task_per_block(blocks: DataFrame) -> DataFrame:
     """Partition for a window over blocks. Hashing them would put several into one task."""
-    return blocks.repartitionById(shuffle_partitions(blocks), F.col(BLOCK))
+    return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), F.col(BLOCK))
 
 
 def up_to_here(window: WindowSpec) -> WindowSpec:
@@ -169,7 +169,7 @@ def number_rows(
         .withColumns({BLOCK: F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     pieces = ranked.groupBy(lane, BLOCK).agg(F.min("_id"), F.count("*"))
-    most_pieces = len(starts) + shuffle_partitions(rows)
+    most_pieces = len(starts) + shuffle_partitions(rows.sparkSession)
     ends, shifts = list(starts), []
     for number, block, first_id, size in sorted(collect_bounded(pieces, most_pieces, "pieces")):
         shifts.append({lane: number, BLOCK: block, "_shift": ends[number] - first_id})

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinledger.operators.joins import join_lookup, join_salted, shuffle_partitions
+from spinledger.operators.joins import join_lookup, join_salted
+from spinledger.session import shuffle_partitions
 from spinledger.workspace import pin
 
 _OWNERS_PER_TILE = 256
@@ -53,7 +54,9 @@ def _meetings(rare: DataFrame) -> DataFrame:
 
     An item's pairs are spread over as many tasks as its number of owners calls for.
     """
-    needed = F.least(F.ceil(F.count("*") / _OWNERS_PER_TILE), F.lit(shuffle_partitions(rare)))
+    needed = F.least(
+        F.ceil(F.count("*") / _OWNERS_PER_TILE), F.lit(shuffle_partitions(rare.sparkSession))
+    )
     tiled = join_lookup(rare, rare.groupBy("item").agg(needed.alias("tiles")), ["item"])
     rank = F.struct("last_rare", "owner")
     one_side = tiled.withColumn("tile", F.pmod(F.xxhash64("owner"), "tiles"))

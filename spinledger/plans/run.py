@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.functions.times import whole_seconds
 from spinledger.schema import ROUND_TOPIC
+from spinledger.session import shuffle_partitions
 from spinledger.sources.dataset import open_table, read_table, table_path
 from spinledger.sources.files import FileSource, parquet_writer
 from spinledger.sources.ledger import TableLedger
@@ -22,6 +23,9 @@ from spinledger.workspace import Scratch, new_folder, unique_name
 
 Feed = FileSource | Replay
 
+SEGMENT_ROWS_SETTING = "spark.spinledger.segmentRows"
+SEGMENT_ROWS_PER_TASK = 2_000_000
+
 _ARRIVAL_TIMES = {
     "round_log": "log_time",
     "ledger_rounds": "round_time",
@@ -66,7 +70,9 @@ class Run:
         if not (in_order or Location(self.spark, files.path).is_file()):
             return files
         clock = whole_seconds(F.col(_ARRIVAL_TIMES[table]))
-        return Replay(files.read(), clock, self._replays.folder(f"{table}_replay"))
+        usual_rows = SEGMENT_ROWS_PER_TASK * shuffle_partitions(self.spark)
+        segment_rows = int(self.spark.conf.get(SEGMENT_ROWS_SETTING, str(usual_rows)))
+        return Replay(files.read(), clock, self._replays.folder(f"{table}_replay"), segment_rows)
 
     def log(self, topics: Sequence[str] | None = (ROUND_TOPIC,), in_order: bool = False) -> Feed:
         """Some topics of the log, or with None all of them, as a `feed`."""

@@ -50,3 +50,11 @@ def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     for name in unset:
         spark.conf.set(name, settings[name])
     return unset
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle is spread.
+
+    Work is sized by this and not by the cores, of which an elastic cluster starts with few.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
+from spinledger.session import shuffle_partitions
 from spinledger.sources.base import CATCH_UP, Batching
 from spinledger.sources.storage import Location
 
-BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
 
 # A line that doesn't fit the declared schema stops the job instead of turning into nulls.
 _READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
@@ -48,10 +49,8 @@ class FileSource:
 
     def stream(self, batching: Batching = CATCH_UP) -> DataFrame:
         """Each file once, oldest first."""
-        cores = self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.options(
-            maxBytesPerTrigger=batching.max_bytes or BATCH_BYTES_PER_CORE * cores, **_READ_OPTIONS
-        )
+        cap = batching.max_bytes or BATCH_BYTES_PER_TASK * shuffle_partitions(self.spark)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=cap, **_READ_OPTIONS)
         return self._filtered(reader.load(self._watched(), self.file_format, self.schema))
 
     def deliveries(self) -> Iterator[str]:

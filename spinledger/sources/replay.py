@@ -13,8 +13,6 @@ from spinledger.sources.files import parquet_writer
 from spinledger.sources.storage import Location
 from spinledger.workspace import unique_name
 
-SEGMENT_ROWS_PER_CORE = 2_000_000
-
 
 class Replay:
     """Feeds a dump to streaming jobs in segments of bounded size, by a rising numeric `clock`.
@@ -26,14 +24,12 @@ class Replay:
     on from its `path`.
     """
 
-    def __init__(self, rows: DataFrame, clock: Column, path: str, segment_rows: int | None = None):
+    def __init__(self, rows: DataFrame, clock: Column, path: str, segment_rows: int):
         self._rows = rows
         self._watched = Location(rows.sparkSession, path)
         self._waiting = self._watched / "_waiting"
         if not self._waiting.exists():
-            cores = rows.sparkSession.sparkContext.defaultParallelism
-            ends = _segment_ends(rows, clock, segment_rows or SEGMENT_ROWS_PER_CORE * cores)
-            self._file_segments(clock, ends)
+            self._file_segments(clock, _segment_ends(rows, clock, segment_rows))
 
     def _file_segments(self, clock: Column, ends: list[int]) -> None:
         cases = " ".join(f"WHEN _clock <= {end} THEN '{at:06d}'" for at, end in enumerate(ends))

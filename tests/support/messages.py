@@ -99,6 +99,7 @@ CASES = {
     "escaped name": (message().replace(b'"currency":', b'"\\u0063urrency":'), None),
     "escaped text": (message(game_code='SLOT_"Q"\\\n'), None),
     "text like syntax": (message(game_code="a,b}:{c", currency="NaN"), None),
+    "member named payload": (message(currency="]},", payload="]},"), None),
     "text like a name": (message(game_code="player_id"), None),
     "32 wide characters": (message(game_code="🎐" * 32), None),
     "64 characters": (message(round_id="R" * 64), None),

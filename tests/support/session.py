@@ -5,12 +5,14 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from spinledger.operators.joins import BROADCAST_LIMIT_SETTING
+from spinledger.plans.run import SEGMENT_ROWS_SETTING
 
-# Make small inputs take the paths of large ones: many blocks, and nothing broadcast.
+# Make small inputs take the paths of large ones: many blocks and batches, and nothing broadcast.
 AS_AT_SCALE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     BROADCAST_LIMIT_SETTING: "-1",
+    SEGMENT_ROWS_SETTING: "200",
 }
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from spinledger.operators.constraints import validate_records
 from spinledger.operators.decode import decode_declared, decode_envelope
-from spinledger.operators.envelope import encode_envelope, plain_payload
+from spinledger.operators.envelope import encode_envelope, is_plain
 from spinledger.operators.repair import REPAIRABLE_FAULTS
 from spinledger.plans.messages.jobs import dead_letter_redrive
 from spinledger.schema import ROUND_TOPIC
@@ -101,7 +101,7 @@ def test_randomly_damaged_messages_are_read_as_plain_python_reads_them(spark):
 def test_every_published_version_takes_the_fast_path(spark):
     versions = ["sound", "old version", "new version", "null device", "numeric device"]
     records = log_of(spark, [CASES[name][0] for name in versions])
-    assert records.where(plain_payload().isNull()).isEmpty()
+    assert records.where(~is_plain()).isEmpty()
 
 
 def repaired_by_hand(value):
