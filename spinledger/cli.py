@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.functions.times import utc_now
 from spinledger.operators.risk_entries import RISK_KEYSPACE
+from spinledger.operators.steps import SpecError, checked_steps
 from spinledger.plans.catalog import all_jobs
 from spinledger.schema import ROUND_TOPIC
 from spinledger.session import build_session
@@ -26,7 +27,7 @@ from spinledger.sources.ledger import MissingLedgerError, TableLedger
 from spinledger.sources.storage import Location
 from spinledger.sources.tables import DeadLetters
 from spinledger.sources.topics import DEFAULT_PARTITIONS, FileTopic, open_log
-from spinledger.streaming.connectors import ConfiguredSinks, topics_of
+from spinledger.streaming.connectors import ConfiguredSinks, TransformedLog, topics_of
 from spinledger.streaming.fan_out import RoundFlow
 from spinledger.streaming.jobs import JobFailedError
 from spinledger.streaming.ledger_sink import start_ledger_sink
@@ -69,14 +70,14 @@ def ledger_sink(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         ledger = TableLedger(spark, args.ledger)
     dead_letters = DeadLetters(spark, args.dead_letters) if args.dead_letters else None
-    log, batching = _log(spark, args.log, args.topics), _batching(args)
+    log, batching = _sink_input(spark, args), _batching(args)
     start_ledger_sink(log, ledger, args.progress, dead_letters, batching).awaitTermination()
 
 
 def risk_sink(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a log into the risk store."""
     start_risk_sink(
-        _log(spark, args.log, args.topics),
+        _sink_input(spark, args),
         KeyValueTable(spark, args.store),
         DeadLetters(spark, args.skipped),
         args.progress,
@@ -89,7 +90,7 @@ def risk_sink(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def netwin(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a changelog of net win per player and game."""
-    log, changelog = _log(spark, args.log, args.topics), Changelog(spark, args.changelog)
+    log, changelog = _sink_input(spark, args), Changelog(spark, args.changelog)
     skipped = DeadLetters(spark, args.skipped) if args.skipped else None
     query = start_netwin_changelog(log, changelog, args.progress, skipped, _batching(args))
     query.awaitTermination()
@@ -130,6 +131,11 @@ def _log(spark: SparkSession, address: str, topics: Sequence[str]) -> Source:
     return open_log(spark, address, topics)
 
 
+def _sink_input(spark: SparkSession, args: argparse.Namespace) -> Source:
+    log = _log(spark, args.log, args.topics)
+    return TransformedLog(log, checked_steps(args.transforms)) if args.transforms else log
+
+
 def _batching(args: argparse.Namespace) -> Batching:
     interval = None if args.flush_seconds is None else timedelta(seconds=args.flush_seconds)
     return Batching(interval, args.max_bytes, args.max_rows, args.min_rows)
@@ -138,6 +144,7 @@ def _batching(args: argparse.Namespace) -> Batching:
 def _add_sink_options(command: argparse.ArgumentParser) -> None:
     _add_log_options(command)
     command.add_argument("--topics", nargs="+", default=[ROUND_TOPIC])
+    command.add_argument("--transforms", type=json.loads, help="a JSON array of steps to apply")
     command.add_argument("--progress", required=True, help="the job's own checkpoint folder")
 
 
@@ -234,5 +241,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = dict(setting.split("=", 1) for setting in args.conf)
     try:
         args.command(build_session(args.master, settings), args)
-    except (MissingLedgerError, JobFailedError) as error:
+    except (MissingLedgerError, JobFailedError, SpecError) as error:
         raise SystemExit(f"spinledger: {error}") from error

@@ -2,8 +2,7 @@
 
 `from_json` coerces: it reads the number 7 into a string field and takes single quotes and NaN.
 A variant keeps the kind of every value, so a wrong type can be refused, and it tells an omitted
-member (SQL null) from an explicit one (variant null). Functions that inspect a variant take the
-name of the column, or of the struct field, that holds it.
+member (SQL null) from an explicit one (variant null).
 """
 
 from __future__ import annotations
@@ -81,7 +80,7 @@ def json_kind(value: Column | str) -> Column:
 
 
 def typed(value: str, wire_type: str) -> Column:
-    """The variant's value if it has `wire_type`, else null. Nothing is coerced."""
+    """The value of the named variant column or field if it has `wire_type`, else null."""
     check = _HAS_WIRE_TYPE[wire_type].format(value=value)
     return F.expr(f"IF({check}, try_variant_get({value}, '$', '{SPARK_TYPES[wire_type]}'), NULL)")
 
@@ -91,10 +90,23 @@ def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
-def json_text(value: str) -> Column:
+def json_text(value: Column | str) -> Column:
     """A variant as JSON text. Spark would print 7.0 as 7, which makes it an integer."""
-    fraction = f"IF(endswith(schema_of_variant({value}), ',0)'), '.0', '')"
-    return F.expr(f"to_json({value}) || {fraction}")
+    lost_fraction = F.schema_of_variant(value).endswith(",0)")
+    return F.concat(F.to_json(value), F.when(lost_fraction, ".0").otherwise(""))
+
+
+def member_texts(variants: Column | str) -> Column:
+    """A map of variants as an array of `"name":value` texts."""
+    return F.transform(
+        F.map_entries(variants),
+        lambda m: F.concat(F.to_json(m.key.cast("variant")), F.lit(":"), json_text(m.value)),
+    )
+
+
+def object_text(*texts: Column | str) -> Column:
+    """The JSON object of `"name":value` texts and arrays of them. Nulls are left out."""
+    return F.concat(F.lit("{"), F.concat_ws(",", *texts), F.lit("}"))
 
 
 def parse_spelling(text: Column, wire_type: str) -> Column:

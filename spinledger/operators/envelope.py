@@ -35,7 +35,7 @@ def envelope_head(
 STANDARD_HEAD = envelope_head()
 
 
-def wrap_payload(payload_json: Column, head: str = STANDARD_HEAD) -> Column:
+def wrap_payload(payload_json: Column, head: Column | str = STANDARD_HEAD) -> Column:
     """The bytes of a message whose payload is the given JSON text."""
     return F.concat(F.lit(head), payload_json, F.lit("}")).cast("binary")
 

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.json_values import all_members, json_text, members, typed
+from spinledger.functions.json_values import (
+    all_members,
+    json_text,
+    member_texts,
+    members,
+    object_text,
+    typed,
+)
 from spinledger.operators.envelope import message_document, wrap_payload
 from spinledger.operators.frames import with_computed
 from spinledger.schema import ROUND_COLUMNS, ROUND_FIELDS, Field
@@ -30,12 +37,9 @@ def repair_messages(records: DataFrame) -> DataFrame:
         .withColumn("body", body)
         .withColumn("known", members("body", "$", ROUND_COLUMNS))
     )
-    others = F.to_json(
-        F.map_filter(all_members("body"), lambda name, _: ~name.isin(*ROUND_COLUMNS))
-    )
-    other_members = F.nullif(F.regexp_extract(others, r"(?s)\A\{(.*)\}\z", 1), F.lit(""))
-    mended = F.concat_ws(",", *map(_mended_member, ROUND_FIELDS), other_members)
-    payload = F.when(F.isnotnull("known"), F.concat(F.lit("{"), mended, F.lit("}")))
+    others = F.map_filter(all_members("body"), lambda name, _: ~name.isin(*ROUND_COLUMNS))
+    mended = object_text(*map(_mended_member, ROUND_FIELDS), member_texts(others))
+    payload = F.when(F.isnotnull("known"), mended)
     repaired = {
         "original_value": F.col("msg_value"),
         "msg_value": wrap_payload(payload.otherwise(F.to_json("body"))),

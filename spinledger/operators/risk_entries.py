@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.conditions import all_that_hold, any_of, first_that_holds
-from spinledger.functions.json_values import json_text, members, parse_spelling, parse_whole, typed
+from spinledger.functions.json_values import (
+    json_text,
+    members,
+    object_text,
+    parse_spelling,
+    parse_whole,
+    typed,
+)
 from spinledger.functions.keys import matches_pattern, prefixed_key
 from spinledger.functions.times import time_literal
 from spinledger.operators.decode import (
@@ -68,7 +75,7 @@ def string_entries(
     names = allowed_fields(allow_list, ROUND_COLUMNS)
     opened = open_messages(records, plain_members(names), names)
     inspected = [F.concat(F.lit(f'"{name}":'), json_text(f"payload.{name}")) for name in names]
-    value = F.concat(F.lit("{"), F.concat_ws(",", "plain", *inspected), F.lit("}"))
+    value = object_text("plain", *inspected)
     decoded = with_computed(opened, {"error": missing_payload_reason(), "string_value": value})
     return _as_entries(decoded.withColumn("hash_value", F.lit(None).cast(HASH_TYPE)), keyspace)
 
@@ -87,9 +94,7 @@ def hash_entries(
     has_none = F.when(~any_of(F.isnotnull(name) for name in names), "no_typed_field")
     decoded = decode_declared(records, round_fields(*names)).withColumns(
         {
-            "hash_value": F.filter(
-                F.expr(f"array({elements})"), lambda e: F.isnotnull(e.field_text)
-            ),
+            "hash_value": F.expr(f"filter(array({elements}), e -> e.field_text IS NOT NULL)"),
             "string_value": F.lit(None).cast("string"),
             "error": F.coalesce("error", has_none),
         }
@@ -112,9 +117,8 @@ def _as_entries(decoded: DataFrame, keyspace: str) -> DataFrame:
 def _string_members(entries: DataFrame, fields: Sequence[Field]) -> DataFrame:
     plain = F.from_json(plain_round(F.col("string_value")), wire_schema(fields))
     inspected = members(parse_whole("string_value"), "$", [field.name for field in fields])
-    return entries.withColumn("_plain", plain).withColumn(
-        "_members", F.when(F.isnull("_plain"), inspected)
-    )
+    opened = entries.withColumn("_plain", plain)
+    return opened.withColumn("_members", F.when(F.isnull("_plain"), inspected))
 
 
 def _from_string(field: Field) -> Column:

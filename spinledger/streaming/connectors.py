@@ -1,24 +1,26 @@
-"""Sink jobs defined by configuration alone: topics, ordered steps and a target name.
-
-The steps work on a record's untyped `payload` map and on its `topic`. Besides the kinds listed
-in `STEP_KINDS`, a spec built in code can have any function from DataFrame to DataFrame as a step.
-"""
+"""Sink jobs defined by configuration alone: topics, ordered steps and a target name."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.functions.json_values import all_members, typed
 from spinledger.functions.keys import TOPIC_PLACEHOLDER, target_name
-from spinledger.operators.decode import decode_schemaless
 from spinledger.operators.frames import collect_bounded, empty_rows, stacked
+from spinledger.operators.steps import (
+    SpecError,
+    Step,
+    apply_steps,
+    checked_steps,
+    transform_messages,
+)
 from spinledger.sources.base import CATCH_UP, Batching, Source
 from spinledger.sources.storage import Location
 from spinledger.streaming.jobs import JobGroup
@@ -27,79 +29,12 @@ from spinledger.workspace import plain_name
 
 MAX_SPECS = 1000
 
-Step = Callable[[DataFrame], DataFrame]
-
 _OUTPUT_SCHEMA = (
     "spec_name string, target_name string, source_topic string, partition_id bigint, "
-    "log_offset bigint, msg_key binary, payload_json string"
+    "log_offset bigint, payload_json string"
 )
 
 
-class SpecError(ValueError):
-    """A sink's configuration can't be run."""
-
-
-def _with_payload(records: DataFrame, payload: Column) -> DataFrame:
-    return records.withColumn("payload", payload)
-
-
-def _include(records: DataFrame, arg: str) -> DataFrame:
-    return _with_payload(
-        records, F.map_filter("payload", lambda name, _: name.isin(arg.split(",")))
-    )
-
-
-def _drop(records: DataFrame, field_name: str) -> DataFrame:
-    return _with_payload(records, F.map_filter("payload", lambda name, _: name != field_name))
-
-
-def _rename(records: DataFrame, field_name: str, arg: str) -> DataFrame:
-    stays = ~F.map_contains_key("payload", field_name)
-    room = F.map_filter("payload", lambda name, _: (name != arg) | (name == field_name) | stays)
-    moved = F.transform_keys(room, lambda name, _: F.when(name == field_name, arg).otherwise(name))
-    return _with_payload(records, moved)
-
-
-def _mask(records: DataFrame, field_name: str, arg: str) -> DataFrame:
-    mask = F.lit(arg).cast("variant")
-    masked = F.transform_values(
-        "payload", lambda name, value: F.when(name == field_name, mask).otherwise(value)
-    )
-    return _with_payload(records, masked)
-
-
-def _filter(records: DataFrame, field_name: str, arg: str) -> DataFrame:
-    tested = records.withColumn("tested", F.try_element_at("payload", F.lit(field_name)))
-    return tested.where(typed("tested", "string") == arg).drop("tested")
-
-
-def _route(records: DataFrame, arg: str) -> DataFrame:
-    return records.withColumn("topic", F.lit(arg))
-
-
-# Each kind of step, with the settings that it needs.
-STEP_KINDS = {
-    "include": (_include, ("arg",)),
-    "drop": (_drop, ("field_name",)),
-    "rename": (_rename, ("field_name", "arg")),
-    "mask": (_mask, ("field_name", "arg")),
-    "filter": (_filter, ("field_name", "arg")),
-    "route": (_route, ("arg",)),
-}
-
-
-def _step_from_config(config: Mapping[str, str | None] | Step | None) -> Step:
-    if callable(config):
-        return config
-    kind = config and config.get("kind")
-    if not kind or kind not in STEP_KINDS:
-        raise SpecError(f"unknown kind of step: {kind!r}")
-    apply, needed = STEP_KINDS[kind]
-    if missing := [name for name in needed if config.get(name) is None]:
-        raise SpecError(f"a {kind} step needs {' and '.join(missing)}")
-    return partial(apply, **{name: config[name] for name in needed})
-
-
 def topics_of(config: Mapping[str, Any]) -> list[str]:
     """The topics that a configuration reads, each once."""
     return sorted({topic.strip(" ") for topic in config["topics"].split(",")})
@@ -122,27 +57,42 @@ class SinkSpec:
             config["spec_name"],
             topics_of(config),
             TOPIC_PLACEHOLDER if target_format is None else target_format,
-            [_step_from_config(step) for step in config.get("transforms") or ()],
+            checked_steps(config.get("transforms")),
         )
 
     def apply(self, records: DataFrame) -> DataFrame:
-        """What the sink writes for a batch or stream. Records without a payload are skipped."""
+        """What the sink writes for a batch or stream. Records without a payload are skipped.
+
+        The key is left out, as it would give away a round id that a step has masked.
+        """
         subscribed = records.where(F.col("topic").isin(*self.topics))
-        rows = decode_schemaless(subscribed.withColumn("source_topic", F.col("topic")))
-        rows = rows.where(F.isnotnull("payload"))
-        for step in self.steps:
-            rows = step(rows)
-        return rows.select(
+        rows = apply_steps(subscribed.withColumn("source_topic", F.col("topic")), self.steps)
+        return rows.where(F.isnotnull("payload")).select(
             F.lit(self.name).alias("spec_name"),
             target_name(self.target_format).alias("target_name"),
             "source_topic",
             "partition_id",
             "log_offset",
-            "msg_key",
             F.to_json("payload").alias("payload_json"),
         )
 
 
+@dataclass(frozen=True)
+class TransformedLog:
+    """A log seen through steps, which puts them in front of the ledger, risk or net-win sink."""
+
+    log: Source
+    steps: Sequence[Step]
+
+    def read(self) -> DataFrame:
+        """All records so far."""
+        return transform_messages(self.log.read(), self.steps)
+
+    def stream(self, batching: Batching = CATCH_UP) -> DataFrame:
+        """The records as a stream."""
+        return transform_messages(self.log.stream(batching), self.steps)
+
+
 def read_configs(specs: DataFrame) -> list[dict[str, Any]]:
     """The rows of a table of sink configurations."""
     return [row.asDict(recursive=True) for row in collect_bounded(specs, MAX_SPECS, "sink specs")]
@@ -178,15 +128,15 @@ class ConfiguredSinks:
     def _start(self, name: str) -> StreamingQuery:
         if name in self.refused:
             raise self.refused[name]
-        spec = self._specs[name]
-        rows = spec.apply(self._log.stream(self._batching)).withColumn(
-            "target", F.col("target_name")
+        rows = self._specs[name].apply(self._log.stream(self._batching))
+        writer = (
+            rows.withColumn("target", F.col("target_name"))
+            .writeStream.format("parquet")
+            .partitionBy("target")
+            .option("path", self._output(name).path)
         )
-        writer = rows.writeStream.format("parquet").partitionBy("target")
         progress = self._home / "progress" / plain_name(name)
-        return start_writer(
-            writer.option("path", self._output(name).path), progress.path, self._batching
-        )
+        return start_writer(writer, progress.path, self._batching)
 
     def _output(self, name: str) -> Location:
         return self._home / "targets" / plain_name(name)

@@ -104,18 +104,13 @@ class RoundFlow:
 
     def by_game(self) -> DataFrame:
         """Per published game, what the log and each sink hold of it."""
-        game = round_fields("game_code")
-        one = F.lit(1)
+        game, sinks = round_fields("game_code"), self.sinks
         figures = stacked(
             [
-                decode_declared(self.topic.read(), game).select("game_code", one.alias("message")),
-                self.sinks.ledger.read().select("game_code", round_net().alias("ledger_net")),
-                read_strings(self.sinks.risk_store.read(), game).select(
-                    "game_code", one.alias("entry")
-                ),
-                self.sinks.changelog.totals().select(
-                    game_of_key(KEY).alias("game_code"), "net_win"
-                ),
+                decode_declared(self.topic.read(), game).selectExpr("game_code", "1 AS message"),
+                sinks.ledger.read().select("game_code", round_net().alias("ledger_net")),
+                read_strings(sinks.risk_store.read(), game).selectExpr("game_code", "1 AS entry"),
+                sinks.changelog.totals().select(game_of_key(KEY).alias("game_code"), "net_win"),
             ]
         )
         return figures.groupBy("game_code").agg(

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.functions.times import cut_down, duration
 from spinledger.operators.decode import decode_declared
+from spinledger.operators.frames import stacked
 from spinledger.operators.joins import join_lookup
 from spinledger.schema import LOG_COLUMNS, LOG_ORDER, ROUND_KEY, round_fields
 from spinledger.sources.base import CATCH_UP, Batching, Source, Topic
@@ -50,24 +51,19 @@ class RetryFilter:
     def _write(self, batch: DataFrame, label: str) -> None:
         if self._recent.holds(label):
             return
-        records = pin(batch)
-        place = F.struct(*LOG_ORDER)
-        sightings = records.select(ROUND_KEY, "log_time", place.alias("place")).unionByName(
-            self._recent.read_last(), allowMissingColumns=True
-        )
-        period = cut_down(F.col("log_time"), int(self._silence.total_seconds())).alias("period")
-        periods = pin(self._find_passing(sightings.select("*", period)))
+        period = cut_down(F.col("log_time"), int(self._silence.total_seconds()))
+        records = pin(batch).withColumns({"period": period, "place": F.struct(*LOG_ORDER)})
+        remembered = self._recent.read_last().withColumn("period", period)
+        periods = pin(self._find_passing(stacked([records, remembered])))
 
-        with_retries = periods.where((F.col("copies") > 1) | F.isnull("passing"))
-        marked = join_lookup(
-            records.select("*", period), with_retries, [ROUND_KEY, "period"], "left"
-        )
-        passing = marked.where(
-            F.isnull("copies") | (place == F.col("passing"))
-        ).select(*records.columns)
-        self._topic.publish(
-            with_source_position(passing), F.col("msg_key"), F.col("msg_value"), LOG_ORDER, label
+        with_retries = periods.where("copies > 1 OR passing IS NULL")
+        passing = (
+            join_lookup(records, with_retries, [ROUND_KEY, "period"], "left")
+            .where("copies IS NULL OR place = passing")
+            .select(*LOG_COLUMNS)
+            .transform(with_source_position)
         )
+        self._topic.publish(passing, F.col("msg_key"), F.col("msg_value"), LOG_ORDER, label)
 
         horizon = periods.agg(F.max("last_time")).scalar() - duration(self._silence)
         recent = periods.where(F.col("last_time") >= horizon)

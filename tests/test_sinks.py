@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinledger.cli import main
+from spinledger.operators.steps import checked_steps, transform_messages
 from spinledger.plans.catalog import all_jobs
 from spinledger.plans.sinks.jobs import connector_spec_run, sink_status_report
 from spinledger.schema import ROUND_TOPIC
@@ -26,11 +27,11 @@ from spinledger.streaming.mirror import LogMirror
 from spinledger.streaming.netwin import Changelog
 from spinledger.workspace import unique_name
 from tests.support.awkward import spec
-from tests.support.by_hand import payload_of
+from tests.support.by_hand import fault_of, payload_of
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.crashes import crash_after_writing, run_with_crash
-from tests.support.messages import START, a_round, as_json, record, round_records
-from tests.support.tables import read_rows, write_folder
+from tests.support.messages import CASES, START, a_round, as_json, record, round_records
+from tests.support.tables import frame_of, read_rows, write_folder
 
 REPOSITORY = Path(__file__).parents[1]
 RECORDS = round_records([a_round(round_id=name, net_win=15) for name in "aab"])
@@ -147,6 +148,17 @@ def test_a_job_with_a_custom_step_is_stopped_and_restarted_by_name(spark, tmp_pa
         sinks.jobs.stop()
 
 
+def test_steps_in_front_of_a_sink_change_payloads_and_hide_no_fault(spark):
+    cases = [record(at, value) for at, (value, _) in enumerate(CASES.values())]
+    steps = checked_steps([{"kind": "mask", "field_name": "device_kind", "arg": 'a "mask"'}])
+    changed = transform_messages(frame_of(spark, "round_log", cases), steps).orderBy("log_offset")
+    for row, (value, fault) in zip(changed.collect(), CASES.values(), strict=True):
+        expected = payload_of(value)
+        if expected and "device_kind" in expected:
+            expected["device_kind"] = 'a "mask"'
+        assert (payload_of(row.msg_value), fault_of(row.msg_value)) == (expected, fault)
+
+
 def test_a_reset_stops_the_mirror_and_replays_from_a_time_or_the_start(spark, tmp_path, inbox):
     out_of_order = record(3, None, log_time=START)
     inbox.add([*RECORDS, out_of_order, record(0, None, partition_id=1)])
@@ -172,12 +184,13 @@ def test_the_commands_carry_rounds_from_a_table_to_all_three_sinks(
     data = write_folder(tmp_path / "data", settled_rounds=settled)
     table, source = f"{unique_name('cli')}.rounds", table_path(data, "settled_rounds")
     (tmp_path / "specs.json").write_bytes(as_json([spec("copy", ROUND_TOPIC, None)]))
+    all_games = '[{"kind":"mask","field_name":"game_code","arg":"ALL"}]'
     for command in (
         f"publish --source {source} --log ~/log --unsent ~/unsent",
         f"create-ledger --ledger {table} --home ~/ledger",
         f"ledger-sink --log ~/log --ledger {table} --progress ~/p1",
         "risk-sink --log ~/log --store ~/store --skipped ~/skips --progress ~/p2 --layout hash",
-        "netwin --log ~/log --changelog ~/changes --progress ~/p3",
+        f"netwin --log ~/log --changelog ~/changes --progress ~/p3 --transforms {all_games}",
         "configured-sinks --log ~/log --specs ~/specs.json --home ~/configured",
         f"flow --source {source} --home ~/flow --namespace {unique_name('cli')}",
         "expire --store ~/store --ttl-hours 0",
@@ -187,7 +200,7 @@ def test_the_commands_carry_rounds_from_a_table_to_all_three_sinks(
 
     assert "2 keys expired" in capsys.readouterr().out
     assert TableLedger(spark, table).read().count() == 2
-    assert rows_of(Changelog(spark, str(tmp_path / "changes")).totals()) == [("7_SLOT_OWL", -30, 1)]
+    assert rows_of(Changelog(spark, str(tmp_path / "changes")).totals()) == [("7_ALL", -30, 1)]
     assert KeyValueTable(spark, str(tmp_path / "flow" / "risk_store")).read().count() == 2
     for folder in ("split", "configured/targets/copy"):
         assert spark.read.parquet(str(tmp_path / folder)).count() == 3
