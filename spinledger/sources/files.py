@@ -49,6 +49,8 @@ class FileSource:
 
     def stream(self, batching: Batching = CATCH_UP) -> DataFrame:
         """Each file once, oldest first."""
+        if batching.max_rows or batching.min_rows:
+            raise ValueError("files are taken whole, so their batches are sized by max_bytes")
         cap = batching.max_bytes or BATCH_BYTES_PER_TASK * shuffle_partitions(self.spark)
         reader = self.spark.readStream.options(maxBytesPerTrigger=cap, **_READ_OPTIONS)
         return self._filtered(reader.load(self._watched(), self.file_format, self.schema))

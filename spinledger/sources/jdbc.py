@@ -26,12 +26,17 @@ class Database:
     batch_rows: int = DEFAULT_BATCH_ROWS
     connections: int = DEFAULT_CONNECTIONS
 
-    def read(self, table: str, split_by: str) -> DataFrame:
-        """A table, read over all connections in ranges of a numeric column. Filters push down."""
+    def read(self, table: str, split_by: str, above: int | None = None) -> DataFrame:
+        """A table, read over all connections in ranges of a numeric column. Filters push down.
+
+        A poll should give its cursor as `above`, or all its rows fall into the last range.
+        """
         bounds = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}) bounds"
-        low, high = self._reader().jdbc(self.url, bounds).first()
-        rows = self._reader().jdbc(self.url, table, split_by, low or 0, high or 0, self.connections)
-        return _in_lower_case(rows)
+        low, high = (bound or 0 for bound in self._reader().jdbc(self.url, bounds).first())
+        if above is not None:
+            low = min(above, high)
+        rows = self._reader().jdbc(self.url, table, split_by, low, high, self.connections)
+        return _in_lower_case(rows if above is None else rows.where(F.col(split_by) > above))
 
     def read_shards(self, query: str, conditions: Sequence[str]) -> DataFrame:
         """The result of a query, read over one connection per condition."""

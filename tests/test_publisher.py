@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spinledger.operators.constraints import valid_rounds
 from spinledger.schema import ROUND_COLUMNS
@@ -82,7 +83,8 @@ def test_a_database_table_is_read_in_parallel_above_the_cursor(spark, database,
     rows = source_of(spark, *[a_round()] * 12)
     database.insert(rows.toDF(*map(str.upper, rows.columns)), "settled")
     source = database.read("settled", split_by="row_seq")
-    assert source.rdd.getNumPartitions() == 6
+    tail = database.read("settled", split_by="row_seq", above=70)
+    assert tail.count() == tail.select(F.spark_partition_id()).distinct().count() == 4
     assert [poll_table(source, topic, max_rows=6) for _ in range(3)] == [6, 6, 0]
 
 

@@ -121,6 +121,11 @@ def test_capped_batches_follow_each_partitions_offsets(spark, tmp_path, progress
         assert offsets == sorted(offsets)
 
 
+def test_a_cap_that_files_cannot_keep_is_refused(inbox):
+    with pytest.raises(ValueError, match="max_bytes"):
+        inbox.source.stream(Batching(max_rows=2000))
+
+
 def test_a_replay_gives_bounded_batches_in_order_and_can_be_resumed(spark, tmp_path, progress):
     rows, batches = spark.range(1000).selectExpr("id * 37 % 250 AS clock"), []
 
