@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from spinledger.operators.steps import SpecError, checked_steps
 from spinledger.plans.catalog import all_jobs
 from spinledger.schema import ROUND_TOPIC
 from spinledger.session import build_session
-from spinledger.sources.base import Batching, Source
+from spinledger.sources.base import Batching, Source, Topic
 from spinledger.sources.dataset import TABLE_SCHEMAS
 from spinledger.sources.files import FileSource
 from spinledger.sources.jdbc import Database, JdbcLedger
@@ -32,12 +32,20 @@ from spinledger.streaming.fan_out import RoundFlow
 from spinledger.streaming.jobs import JobFailedError
 from spinledger.streaming.ledger_sink import start_ledger_sink
 from spinledger.streaming.netwin import Changelog, start_netwin_changelog
-from spinledger.streaming.publisher import publish_rounds, unsent_rows
+from spinledger.streaming.publisher import (
+    CURSOR,
+    poll_table,
+    publish_rounds,
+    start_folder_ingest,
+    unsent_rows,
+)
 from spinledger.streaming.risk_sink import LAYOUTS, expire_keys, start_risk_sink
 from spinledger.workspace import unique_name
 
 KAFKA_SCHEME = "kafka://"
 
+AddCommand = Callable[..., argparse.ArgumentParser]
+
 
 def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder."""
@@ -55,12 +63,24 @@ def create_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a table of settled rounds to a topic."""
-    if args.log.startswith(KAFKA_SCHEME):
-        topic = KafkaTopic(spark, args.log.removeprefix(KAFKA_SCHEME), args.topic)
-    else:
-        topic = FileTopic(spark, args.log, args.topic, args.partitions)
     unsent, label = unsent_rows(spark, args.unsent), args.label or unique_name("publish")
-    print(publish_rounds(_settled_rounds(spark, args), topic, unsent, label))
+    print(publish_rounds(_settled_rounds(spark, args), _topic(spark, args), unsent, label))
+
+
+def poll(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the rows that a source table has gained since the last poll."""
+    topic = _topic(spark, args)
+    if args.jdbc_url:
+        cursor = topic.last_note().get("cursor")
+        source = Database(spark, args.jdbc_url).read(args.source, CURSOR, above=cursor)
+    else:
+        source = _settled_rounds(spark, args)
+    print(poll_table(source, topic, args.max_rows), "rows published")
+
+
+def ingest_folder(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the rounds in a folder's new JSON-lines files."""
+    start_folder_ingest(spark, args.folder, _topic(spark, args), args.progress).awaitTermination()
 
 
 def ledger_sink(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,6 +145,12 @@ def _settled_rounds(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return FileSource(spark, args.source, TABLE_SCHEMAS["settled_rounds"]).read()
 
 
+def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
+    if args.log.startswith(KAFKA_SCHEME):
+        return KafkaTopic(spark, args.log.removeprefix(KAFKA_SCHEME), args.topic, args.journal)
+    return FileTopic(spark, args.log, args.topic, args.partitions)
+
+
 def _log(spark: SparkSession, address: str, topics: Sequence[str]) -> Source:
     if address.startswith(KAFKA_SCHEME):
         return KafkaTopic(spark, address.removeprefix(KAFKA_SCHEME), ",".join(topics))
@@ -156,41 +182,39 @@ def _add_log_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--min-rows", type=int, help="flush a broker's records early at this many")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. It leaves the one to call in `command`."""
-    parser = argparse.ArgumentParser(prog="spinledger")
-    parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(function, **options) -> argparse.ArgumentParser:
-        name, summary = function.__name__.replace("_", "-"), _summary(function)
-        command = commands.add_parser(name, help=summary, description=summary, **options)
-        command.set_defaults(command=function)
-        return command
-
-    jobs = all_jobs()
-    listing = "\n".join(f"  {name}: {_summary(job)}" for name, job in jobs.items())
-    command = add(
-        run_job, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter
-    )
-    command.add_argument("job", choices=jobs, metavar="job")
-    command.add_argument("--data", required=True, help="the folder that holds the tables")
-    command.add_argument("--out", help="a new folder for the result; else its top is shown")
+def _add_topic_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--log", required=True, help=f"a log folder or {KAFKA_SCHEME}host:port")
+    command.add_argument("--topic", default=ROUND_TOPIC)
+    command.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS)
+    command.add_argument("--journal", help="for a broker, the folder that keeps labels and cursors")
 
-    command = add(create_ledger)
-    command.add_argument("--ledger", required=True, metavar="NAMESPACE.TABLE")
-    command.add_argument("--home", required=True, help="the namespace's folder")
-    command.add_argument("--history", help="a Parquet export of earlier rounds")
 
+def _add_publishing_commands(add: AddCommand) -> None:
     command = add(publish)
+    _add_topic_options(command)
     command.add_argument("--source", required=True, help="Parquet files of settled rounds")
-    command.add_argument("--log", required=True, help=f"a log folder or {KAFKA_SCHEME}host:port")
-    command.add_argument("--topic", default=ROUND_TOPIC)
-    command.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS)
     command.add_argument("--unsent", required=True, help="the folder for rows that can't be sent")
     command.add_argument("--label", help="names the write, so that repeating it adds nothing")
 
+    command = add(poll)
+    _add_topic_options(command)
+    command.add_argument("--source", required=True, help="Parquet files, or a database table")
+    command.add_argument("--jdbc-url", help="the database, if the source is a table of one")
+    command.add_argument("--max-rows", type=int, help="publish about this many rows and stop")
+
+    command = add(ingest_folder)
+    _add_topic_options(command)
+    command.add_argument("--folder", required=True, help="where the files arrive")
+    command.add_argument("--progress", required=True, help="the job's own checkpoint folder")
+
+    command = add(flow)
+    command.add_argument("--source", required=True, help="Parquet files of settled rounds")
+    command.add_argument("--home", required=True, help="the folder for the log and the sinks")
+    command.add_argument("--namespace", default="slots", help="the ledger's catalog namespace")
+    command.add_argument("--max-rows", type=int, help="publish about this many rows and stop")
+
+
+def _add_sink_commands(add: AddCommand) -> None:
     command = add(ledger_sink)
     _add_sink_options(command)
     command.add_argument("--ledger", required=True, help="the table's name")
@@ -210,22 +234,50 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--changelog", required=True, help="the changelog's folder")
     command.add_argument("--skipped", help="the folder for records that don't count")
 
-    command = add(flow)
-    command.add_argument("--source", required=True, help="Parquet files of settled rounds")
-    command.add_argument("--home", required=True, help="the folder for the log and the sinks")
-    command.add_argument("--namespace", default="slots", help="the ledger's catalog namespace")
-    command.add_argument("--max-rows", type=int, help="publish about this many rows and stop")
-
     command = add(configured_sinks)
     _add_log_options(command)
     command.add_argument("--specs", required=True, help="a JSON array of configurations")
     command.add_argument("--home", required=True, help="the folder for targets and progress")
 
+
+def _add_other_commands(add: AddCommand) -> None:
+    command = add(create_ledger)
+    command.add_argument("--ledger", required=True, metavar="NAMESPACE.TABLE")
+    command.add_argument("--home", required=True, help="the namespace's folder")
+    command.add_argument("--history", help="a Parquet export of earlier rounds")
+
     command = add(expire)
     command.add_argument("--store", required=True, help="the store's folder")
     command.add_argument("--pattern", default=f"{RISK_KEYSPACE}:*")
     command.add_argument("--ttl-hours", type=float, default=24)
     command.add_argument("--as-of", type=datetime.fromisoformat, help="a UTC time; else now")
+
+    jobs = all_jobs()
+    listing = "\n".join(f"  {name}: {_summary(job)}" for name, job in jobs.items())
+    command = add(
+        run_job, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter
+    )
+    command.add_argument("job", choices=jobs, metavar="job")
+    command.add_argument("--data", required=True, help="the folder that holds the tables")
+    command.add_argument("--out", help="a new folder for the result; else its top is shown")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. It leaves the one to call in `command`."""
+    parser = argparse.ArgumentParser(prog="spinledger")
+    parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(function, **options) -> argparse.ArgumentParser:
+        name, summary = function.__name__.replace("_", "-"), _summary(function)
+        command = commands.add_parser(name, help=summary, description=summary, **options)
+        command.set_defaults(command=function)
+        return command
+
+    _add_publishing_commands(add)
+    _add_sink_commands(add)
+    _add_other_commands(add)
     return parser
 
 

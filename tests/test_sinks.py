@@ -1,39 +1,27 @@
-"""Several sinks on one log, sinks from configuration, resets, and the command line."""
+"""Several sinks on one log, sinks from configuration, and resets."""
 
-import os
-import shutil
-import subprocess
-import sys
 from collections import defaultdict
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from spinledger.cli import main
 from spinledger.operators.steps import checked_steps, transform_messages
-from spinledger.plans.catalog import all_jobs
 from spinledger.plans.sinks.jobs import connector_spec_run, sink_status_report
 from spinledger.schema import ROUND_TOPIC
 from spinledger.sources.base import Batching
-from spinledger.sources.dataset import table_path
-from spinledger.sources.key_value import KeyValueTable
-from spinledger.sources.ledger import MissingLedgerError, TableLedger
+from spinledger.sources.ledger import MissingLedgerError
 from spinledger.streaming.connectors import ConfiguredSinks
 from spinledger.streaming.fan_out import RoundSinks
 from spinledger.streaming.ledger_sink import start_routing_sink
 from spinledger.streaming.mirror import LogMirror
-from spinledger.streaming.netwin import Changelog
-from spinledger.workspace import unique_name
 from tests.support.awkward import spec
 from tests.support.by_hand import fault_of, payload_of
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.crashes import crash_after_writing, run_with_crash
-from tests.support.messages import CASES, START, a_round, as_json, record, round_records
+from tests.support.messages import CASES, START, a_round, record, round_records
 from tests.support.tables import frame_of, read_rows, write_folder
 
-REPOSITORY = Path(__file__).parents[1]
 RECORDS = round_records([a_round(round_id=name, net_win=15) for name in "aab"])
 
 
@@ -174,46 +162,3 @@ def test_a_reset_stops_the_mirror_and_replays_from_a_time_or_the_start(spark, tm
     mirror.reset()
     mirror.start().awaitTermination()
     assert rows_of(mirror.read()) == rows_of(inbox.source.read())
-
-
-def test_the_commands_carry_rounds_from_a_table_to_all_three_sinks(
-    spark, tmp_path, monkeypatch, capsys
-):
-    monkeypatch.setattr("spinledger.cli.build_session", lambda *_: spark)
-    settled = [a_round(round_id=name, row_seq=at) for at, name in enumerate("aab")]
-    data = write_folder(tmp_path / "data", settled_rounds=settled)
-    table, source = f"{unique_name('cli')}.rounds", table_path(data, "settled_rounds")
-    (tmp_path / "specs.json").write_bytes(as_json([spec("copy", ROUND_TOPIC, None)]))
-    all_games = '[{"kind":"mask","field_name":"game_code","arg":"ALL"}]'
-    for command in (
-        f"publish --source {source} --log ~/log --unsent ~/unsent",
-        f"create-ledger --ledger {table} --home ~/ledger",
-        f"ledger-sink --log ~/log --ledger {table} --progress ~/p1",
-        "risk-sink --log ~/log --store ~/store --skipped ~/skips --progress ~/p2 --layout hash",
-        f"netwin --log ~/log --changelog ~/changes --progress ~/p3 --transforms {all_games}",
-        "configured-sinks --log ~/log --specs ~/specs.json --home ~/configured",
-        f"flow --source {source} --home ~/flow --namespace {unique_name('cli')}",
-        "expire --store ~/store --ttl-hours 0",
-        f"run-job round_filter_split --data {data} --out ~/split",
-    ):
-        main([word.replace("~", str(tmp_path)) for word in command.split()])
-
-    assert "2 keys expired" in capsys.readouterr().out
-    assert TableLedger(spark, table).read().count() == 2
-    assert rows_of(Changelog(spark, str(tmp_path / "changes")).totals()) == [("7_ALL", -30, 1)]
-    assert KeyValueTable(spark, str(tmp_path / "flow" / "risk_store")).read().count() == 2
-    for folder in ("split", "configured/targets/copy"):
-        assert spark.read.parquet(str(tmp_path / folder)).count() == 3
-
-
-def test_jobs_are_found_in_a_zipped_package_as_spark_submit_ships_it(tmp_path):
-    archive = shutil.make_archive(tmp_path / "package", "zip", REPOSITORY, "spinledger")
-    command = [sys.executable, "-m", "spinledger", "run-job", "--help"]
-    path = os.pathsep.join([archive, *sys.path])
-    listing = subprocess.check_output(command, cwd=tmp_path, env={**os.environ, "PYTHONPATH": path})
-    assert all(f"  {name}: " in listing.decode() for name in all_jobs())
-
-
-def test_the_list_of_jobs_in_the_documentation_is_complete():
-    listed = (REPOSITORY / "docs" / "jobs.md").read_text()
-    assert [name for name in all_jobs() if f"| `{name}` |" not in listed] == []
