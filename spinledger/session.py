@@ -37,13 +37,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
-    set_if_unset(spark, FILE_SETTINGS)
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        set_if_unset(spark, {"spark.sql.shuffle.partitions": str(context.defaultParallelism)})
+    set_if_unset(spark, FILE_SETTINGS | local_settings(spark))
     return spark
 
 
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, a shuffle partition per core in place of Spark's 200."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the settings that the session has no value of its own for, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spinledger.concurrency import side_by_side
-from spinledger.session import set_if_unset
+from spinledger.session import local_settings, set_if_unset
 from spinledger.sources.base import CATCH_UP, Batching
 from spinledger.sources.tables import DeadLetters
 from spinledger.workspace import pin, short_lived_pins
@@ -61,7 +61,7 @@ def start_aggregate_sink(
             batch.write.format("noop").mode("append").save()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(_per_batch(write_or_compute))
-    with _state_on_disk(totals.sparkSession):
+    with _state_defaults(totals.sparkSession):
         return start_writer(writer, progress, batching)
 
 
@@ -98,10 +98,10 @@ def _per_batch(write: WriteBatch) -> Callable[[DataFrame, int], None]:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply `STATE_SETTINGS`, unless the session has its own, to the query that starts inside."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Choose the state stores of the query that starts inside, unless the session has done so."""
     with _SETTINGS_LOCK:
-        applied = set_if_unset(spark, STATE_SETTINGS)
+        applied = set_if_unset(spark, STATE_SETTINGS | local_settings(spark))
         try:
             yield
         finally:
