@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 
 def with_computed(
@@ -25,6 +26,15 @@ def with_computed(
     return rows.withColumn("_computed", record).selectExpr(*kept, "inline(array(_computed))")
 
 
+def plain_columns(rows: DataFrame) -> list[str]:
+    """The quoted names of the columns that hold a single value, and so can be hashed."""
+    return [
+        f"`{field.name.replace('`', '``')}`"
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
+
+
 def latest_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Read a changelog as a table: per key, the row that is last in `order`.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from spinledger.operators.frames import plain_columns
 from spinledger.session import shuffle_partitions
 from spinledger.workspace import pin
 
@@ -78,7 +79,9 @@ def join_salted(
 
     is_crowded = F.expr(f"{key_hash} IN ({', '.join(map(str, crowded))})")
     shares = F.when(is_crowded, partitions).otherwise(1)
-    # The salt depends on the row alone, so a task that is run again deals the same way.
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), shares))
+    # The salt depends on the row and its partition, so a task that is run again deals the same
+    # way, and even exact copies of one row are spread.
+    salt = F.hash(F.spark_partition_id(), *plain_columns(facts))
+    dealt = facts.withColumn("_salt", F.pmod(salt, shares))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

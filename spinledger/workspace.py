@@ -15,7 +15,10 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spinledger.session import session_settings
+
 _SETUP_LOCK = threading.Lock()
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -93,6 +96,18 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint() if owner is None else owner.checkpoint(rows)
 
 
+def pin_and_release(rows: DataFrame) -> DataFrame:
+    """`pin`, and have Spark drop the shuffle files behind `rows` as soon as the pin is written.
+
+    Otherwise they stay until the JVM happens to collect its garbage, and a job of several large
+    steps needs the disk space of all of them at once.
+    """
+    with session_settings(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+        # A DataFrame takes the setting over when it is made.
+        releasing = rows.select("*")
+    return pin(releasing)
+
+
 @contextmanager
 def short_lived_pins(spark: SparkSession) -> Iterator[None]:
     """Discard the pins made inside on leaving, so that a long-running job doesn't pile them up."""

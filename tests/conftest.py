@@ -7,13 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from spinledger.session import build_session
+from spinledger.session import build_session, session_settings
 from spinledger.sources.jdbc import Database
 from spinledger.sources.ledger import TableLedger
 from spinledger.sources.tables import DeadLetters
 from spinledger.workspace import unique_name
 from tests.support.awkward import awkward_tables
-from tests.support.session import AS_AT_SCALE, session_settings
+from tests.support.session import AS_AT_SCALE
 from tests.support.tables import Inbox, write_folder
 
 # Tests run many different plans on few rows, which the optimising compiler would only slow down.

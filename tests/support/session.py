@@ -1,9 +1,7 @@
-"""Changing the shared session for the length of a test."""
+"""Settings for the length of a test."""
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from spinledger.operators.joins import BROADCAST_LIMIT_SETTING
 from spinledger.plans.run import SEGMENT_ROWS_SETTING
 
@@ -14,19 +12,3 @@ AS_AT_SCALE = {
     BROADCAST_LIMIT_SETTING: "-1",
     SEGMENT_ROWS_SETTING: "200",
 }
-
-
-@contextmanager
-def session_settings(spark, settings):
-    """Apply settings, and put the earlier ones back afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

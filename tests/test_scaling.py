@@ -25,10 +25,10 @@ from spinledger.operators.positions import records_from
 from spinledger.operators.risk_entries import scan_keys
 from spinledger.plans.catalog import all_jobs
 from spinledger.schema import POSITION, ROUND_TOPIC
+from spinledger.session import session_settings
 from spinledger.sources.dataset import read_round_topic, read_table
 from spinledger.workspace import pin
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.session import session_settings
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
 
