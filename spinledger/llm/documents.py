@@ -38,4 +38,4 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     row = F.col("row")
     for name, column in added.items():
         row = row.withField(name, column)
-    return rows.select(F.inline(F.array(row)))
+    return rows.select(row.alias("row")).select("row.*")

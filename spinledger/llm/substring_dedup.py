@@ -15,6 +15,7 @@ from spinledger.llm.documents import KEY, unpacked, whole_row, with_findings
 from spinledger.llm.repeat_screen import candidate_windows
 from spinledger.llm.suffix_tree import STRETCHES, later_repeats
 from spinledger.llm.words import Words, text_function, text_slices
+from spinledger.operators.frames import with_computed
 from spinledger.workspace import pin_and_release
 
 
@@ -105,7 +106,6 @@ def drop_repeats(docs: DataFrame, window_words: int = 13) -> DataFrame:
     if "n_chars" in docs.columns:
         length = F.char_length(text).cast(docs.schema["n_chars"].dataType)
         changes["n_chars"] = F.when(shortened, length).otherwise(F.col("row.n_chars"))
-    # A filter straight on the cut would be pushed below it and cut each text a second time.
-    rows = _with_cuts(docs, window_words).select("row", F.explode(F.array("cut")).alias("cut"))
+    rows = with_computed(_with_cuts(docs, window_words), {"cut": F.col("cut")})
     stays = ~shortened | (F.col("cut.n_removed") < F.col("cut.n_words"))
     return unpacked(rows.where(stays), **changes)
