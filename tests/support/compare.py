@@ -8,7 +8,6 @@ from pathlib import Path
 import duckdb
 
 from spinledger.plans.catalog import open_columns
-from spinledger.sources.dataset import TABLE_SCHEMAS, table_path
 
 _SPARK_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -16,11 +15,9 @@ _SPARK_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 def open_duckdb(data_dir) -> duckdb.DuckDBPyConnection:
     """A connection with the tables of a data folder as views."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
