@@ -9,6 +9,7 @@ WITH sized AS (
 )
 SELECT topic, date_trunc('hour', log_time) AS log_hour, count(*) AS n_records,
        count(*) / 3600 AS mean_per_second, max(records) AS peak_per_second,
+       sum(size) / 3600 AS mean_bytes_per_second,
        max(bytes)::BIGINT AS peak_bytes_per_second, max(size) AS largest_record_bytes
 FROM rates
 GROUP BY ALL

@@ -14,7 +14,7 @@ CANDIDATE_KEYS = ("round_id", "player_id", KEY, "agent_id", "game_code")
 
 
 def peak_rates(records: DataFrame) -> DataFrame:
-    """Per topic and hour, the mean message rate, and the busiest second in messages and bytes."""
+    """Per topic and hour, the mean and the busiest second, in messages and in bytes."""
     size = F.zeroifnull(F.octet_length("msg_key")) + F.zeroifnull(F.octet_length("msg_value"))
     seconds = records.groupBy("topic", cut_down(F.col("log_time"), SECOND).alias("second")).agg(
         F.count("*").alias("records"), F.sum(size).alias("bytes"), F.max(size).alias("largest")
@@ -23,6 +23,7 @@ def peak_rates(records: DataFrame) -> DataFrame:
         F.sum("records").alias("n_records"),
         (F.sum("records") / HOUR).alias("mean_per_second"),
         F.max("records").alias("peak_per_second"),
+        (F.sum("bytes") / HOUR).alias("mean_bytes_per_second"),
         F.max("bytes").alias("peak_bytes_per_second"),
         F.max("largest").cast("bigint").alias("largest_record_bytes"),
     )

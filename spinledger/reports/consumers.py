@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.times import HOUR, cut_down, duration, micros_between
 from spinledger.operators.frames import stacked
-from spinledger.operators.joins import join_lookup
-from spinledger.operators.ordered import History, previous_row, running_max, running_min
+from spinledger.operators.joins import join_lookup, keep_keys
+from spinledger.operators.ordered import (
+    History,
+    previous_row,
+    running_max,
+    running_min,
+    running_sum,
+)
 from spinledger.schema import PARTITION, POSITION
 from spinledger.workspace import pin
 
 READER = ("consumer", *PARTITION)
 
-# Offsets are unique in a partition, so a stretch of 2 ** 12 offsets has at most that many records.
-_STRETCH_BITS = 12
-
 
 def last_commits(commits: DataFrame) -> DataFrame:
     """Each consumer's current `committed_offset` per partition; null if it was cleared."""
@@ -143,36 +146,53 @@ def stalls(
 def _waiting_records(records: DataFrame, runs: DataFrame) -> DataFrame:
     """Count, per run, the records from its offset on that were logged by its end.
 
-    A run is compared with summaries of stretches of offsets. Single records are looked at only
-    in the stretches that the run's two limits cut through.
+    No run is compared with a record. Records are ranked into cells between the runs' limits, and
+    the cells are summed up in a Fenwick tree over the offset ranks.
     """
-    stretch = [*PARTITION, "stretch"]
-    placed = records.select(
-        *POSITION, "log_time", F.shiftright("log_offset", _STRETCH_BITS).alias("stretch")
+    limits = runs.select(
+        *PARTITION,
+        F.col("first_commit_seq").alias("run"),
+        F.col("committed_offset").alias("log_offset"),
+        F.col("ended_at").alias("log_time"),
     )
-    stretches = placed.groupBy(*stretch).agg(
-        F.count("*").alias("n_records"),
-        F.min("log_offset").alias("low_offset"),
-        F.max("log_offset").alias("high_offset"),
-        F.min("log_time").alias("first_time"),
-        F.max("log_time").alias("last_time"),
+    watched = keep_keys(records.select(*POSITION, "log_time"), runs.select(*PARTITION).distinct())
+    points = pin(_ranked_cells(stacked([limits, watched])))
+
+    # A cell counts for a run if its rank is above that of the run. In the highest bit in which the
+    # two differ, the cell then has a 1 and the run a 0, so they meet in exactly one node.
+    (top_rank,) = points.agg(F.zeroifnull(F.max("rank"))).first()
+    nodes = (
+        points.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(top_rank.bit_length()))))
+        .where("getbit(rank, bit) = int(run IS NULL)")
+        .withColumn("node", F.expr("shiftright(rank, bit + 1)"))
     )
-    limits = runs.select("first_commit_seq", *PARTITION, "committed_offset", "ended_at")
-    touched = pin(
-        join_lookup(pin(stretches), limits, PARTITION)
-        .where("high_offset >= committed_offset AND first_time <= ended_at")
-        .withColumn("is_whole", F.expr("low_offset >= committed_offset AND last_time <= ended_at"))
+    sums = History.of(nodes, [*PARTITION, "bit", "node"], ["due", "run", "rank"]).with_running(
+        waiting=running_sum("n_records"), since=running_min("first_time")
     )
-    cut = touched.where("NOT is_whole").select(*limits.columns, "stretch")
-    singles = (
-        join_lookup(placed, cut, stretch)
-        .where("log_offset >= committed_offset AND log_time <= ended_at")
-        .select("first_commit_seq", F.lit(1), "log_time")
+    return (
+        sums.rows.where(F.isnotnull("run"))
+        .groupBy(F.col("run").alias("first_commit_seq"))
+        .agg(F.sum("waiting").alias("n_waiting"), F.min("since").alias("waiting_since"))
     )
+
+
+def _ranked_cells(points: DataFrame) -> DataFrame:
+    """Each run, and the records summed up, by `rank` and `due`.
+
+    These are the numbers of runs that come earlier by offset and by time. A run comes before the
+    record at its offset, and after the records at its time.
+    """
+    is_run = F.isnotnull("run")
+    marked = points.withColumns({"is_record": ~is_run, "n_runs": is_run.cast("int")})
+    by_offset = History.of(marked, PARTITION, ["log_offset", "is_record", "run"])
+    ranked = pin(by_offset.with_running(rank=running_sum("n_runs")).rows)
+    by_time = History.of(ranked, PARTITION, ["log_time", "run", "log_offset"])
     return (
-        touched.where("is_whole")
-        .select("first_commit_seq", "n_records", "first_time")
-        .union(singles)
-        .groupBy("first_commit_seq")
-        .agg(F.sum("n_records").alias("n_waiting"), F.min("first_time").alias("waiting_since"))
+        by_time.with_running(due=running_sum("n_runs"))
+        .rows.withColumns({name: F.col(name) - F.col("n_runs") for name in ("rank", "due")})
+        .groupBy(*PARTITION, "rank", "due", "run")
+        .agg(
+            F.count_if("is_record").alias("n_records"),
+            F.min(F.when(~is_run, F.col("log_time"))).alias("first_time"),
+        )
     )
