@@ -1,6 +1,6 @@
 """A week-ahead forecast of rounds per game and hour, for planning the sinks' capacity.
 
-The forecast is the product of three factors from the recent weeks: the mean rounds of the
+The forecast is the product of three factors from all earlier rounds: the usual rounds of the
 weekday, the hour's share of a day and the game's share of all rounds. Each is pooled over far
 more rounds than a single game and hour has, which keeps the forecast steady.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.times import HOUR, cut_down, duration, time_literal
@@ -17,7 +17,6 @@ from spinledger.operators.frames import empty_rows
 from spinledger.workspace import pin
 
 WEEK = timedelta(days=7)
-LEARNING_PERIOD = 8 * WEEK
 
 _ONE_HOUR = timedelta(hours=1)
 _FORECAST_SCHEMA = "game_code string, hour_start timestamp_ntz, forecast_rounds double"
@@ -34,22 +33,14 @@ def forecast_week(traffic: DataFrame, first_day: date) -> DataFrame:
     start = datetime.combine(first_day, time.min)
     hour = F.col("hour_start")
     day = hour.cast("date")
-    recent_rounds = F.when(hour >= time_literal(start - LEARNING_PERIOD), F.col("actual_rounds"))
-    earlier = traffic.where(hour < time_literal(start)).withColumn("n", F.zeroifnull(recent_rounds))
-
-    def sums_by(part: Column, values: int) -> Column:
-        sums = (F.sum(F.when(part == at, F.col("n")).otherwise(0)) for at in range(values))
-        return F.array(*sums)
-
-    rhythm = earlier.agg(F.min(day), sums_by(F.weekday(day), 7), sums_by(F.hour(hour), 24))
-    since, by_weekday, by_hour = rhythm.first()
-    if since is None:
+    earlier = traffic.where(hour < time_literal(start)).withColumnRenamed("actual_rounds", "n")
+    by_hour = dict(earlier.groupBy(F.hour(hour)).sum("n").collect())
+    if not by_hour:
         return empty_rows(traffic.sparkSession, _FORECAST_SCHEMA)
 
-    total = max(sum(by_hour), 1)
-    learned_since = max(since, first_day - LEARNING_PERIOD)
-    day_rounds = F.lit(_weekday_means(by_weekday, learned_since, first_day))
-    hour_shares = F.lit([count / total for count in by_hour])
+    total = sum(by_hour.values())
+    day_rounds = F.lit(_weekday_sizes(earlier.groupBy(day.alias("day")).agg(F.sum("n").alias("n"))))
+    hour_shares = F.lit([by_hour.get(at, 0) / total for at in range(24)])
     forecast = F.col("share") * day_rounds[F.weekday(day)] * hour_shares[F.hour(hour)]
     last_hour = start + WEEK - _ONE_HOUR
     week = F.sequence(time_literal(start), time_literal(last_hour), duration(_ONE_HOUR))
@@ -61,13 +52,14 @@ def forecast_week(traffic: DataFrame, first_day: date) -> DataFrame:
     )
 
 
-def _weekday_means(totals: list[int], since: date, until: date) -> list[float]:
-    """The mean rounds per weekday. One that didn't occur yet takes the mean of all days."""
-    weekdays = [(since + timedelta(days=at)).weekday() for at in range((until - since).days)]
-    return [
-        total / weekdays.count(weekday) if weekday in weekdays else sum(totals) / len(weekdays)
-        for weekday, total in enumerate(totals)
-    ]
+def _weekday_sizes(days: DataFrame) -> list[float]:
+    """The usual rounds per weekday. One that didn't occur yet takes the figure of all days.
+
+    Each day weighs as much as it has rounds, so neither an outage nor a stray date drags it down.
+    """
+    size = F.sum(F.pow("n", 2)) / F.sum("n")
+    sizes = dict(days.rollup(F.weekday("day")).agg(size).collect())
+    return [sizes.get(weekday, sizes[None]) for weekday in range(7)]
 
 
 def backtest_last_week(rounds: DataFrame) -> DataFrame:
