@@ -7,31 +7,47 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.functions.times import utc_now
 from spinledger.operators.risk_entries import RISK_KEYSPACE
 from spinledger.operators.steps import SpecError, checked_steps
 from spinledger.plans.catalog import all_jobs
-from spinledger.schema import ROUND_TOPIC
+from spinledger.schema import ROUND_COLUMNS, ROUND_TOPIC, SPARK_TYPES, Field
 from spinledger.session import build_session
 from spinledger.sources.base import Batching, Source, Topic
 from spinledger.sources.dataset import TABLE_SCHEMAS
-from spinledger.sources.files import FileSource
+from spinledger.sources.files import FileBacked, FileSource
 from spinledger.sources.jdbc import Database, JdbcLedger
 from spinledger.sources.kafka import KafkaTopic
-from spinledger.sources.key_value import KeyValueTable
+from spinledger.sources.key_value import KeyValueServer, KeyValueTable
 from spinledger.sources.ledger import MissingLedgerError, TableLedger
 from spinledger.sources.storage import Location
 from spinledger.sources.tables import DeadLetters
 from spinledger.sources.topics import DEFAULT_PARTITIONS, FileTopic, open_log
-from spinledger.streaming.connectors import ConfiguredSinks, TransformedLog, topics_of
+from spinledger.sources.transformed import TransformedLog
+from spinledger.streaming.connectors import ConfiguredSinks, parse_configs
 from spinledger.streaming.fan_out import RoundFlow
+from spinledger.streaming.flushing import FlushRule, FlushWatcher
 from spinledger.streaming.jobs import JobFailedError
+from spinledger.streaming.landing import LandedTables
 from spinledger.streaming.ledger_sink import start_ledger_sink
-from spinledger.streaming.netwin import Changelog, start_netwin_changelog
+from spinledger.streaming.netwin import (
+    TOTALS_KEYSPACE,
+    Changelog,
+    ServerTotals,
+    skipped_changes,
+    start_netwin_changelog,
+    start_netwin_topic,
+    start_store_sync,
+    totals_store,
+)
 from spinledger.streaming.publisher import (
     CURSOR,
     poll_table,
@@ -40,6 +56,7 @@ from spinledger.streaming.publisher import (
     unsent_rows,
 )
 from spinledger.streaming.risk_sink import LAYOUTS, expire_keys, start_risk_sink
+from spinledger.streaming.specs import topics_of
 from spinledger.workspace import unique_name
 
 KAFKA_SCHEME = "kafka://"
@@ -57,8 +74,21 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def create_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create a ledger table in the catalog unless it exists, and describe it."""
-    TableLedger.create(spark, args.ledger, args.home, args.history).describe().show(truncate=False)
+    """Create a ledger table in the catalog or a database unless it exists, and describe it."""
+    if args.jdbc_url:
+        ledger = JdbcLedger.create(Database(spark, args.jdbc_url), args.ledger)
+    else:
+        ledger = TableLedger.create(spark, args.ledger, args.home, args.history)
+    ledger.describe().show(truncate=False)
+
+
+def add_column(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a required column with a default to a ledger, and describe the ledger."""
+    default = args.default if args.type == "string" else json.loads(args.default)
+    column = Field(args.name, args.type, SPARK_TYPES[args.type], args.max_length, default)
+    ledger = _ledger(spark, args)
+    ledger.add_column(column, args.after)
+    ledger.describe().show(truncate=False)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,35 +115,45 @@ def ingest_folder(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ledger_sink(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a log into an existing ledger."""
-    if args.jdbc_url:
-        ledger = JdbcLedger(Database(spark, args.jdbc_url), args.ledger)
-    else:
-        ledger = TableLedger(spark, args.ledger)
-    dead_letters = DeadLetters(spark, args.dead_letters) if args.dead_letters else None
-    log, batching = _sink_input(spark, args), _batching(args)
-    start_ledger_sink(log, ledger, args.progress, dead_letters, batching).awaitTermination()
+    ledger, rejects = _ledger(spark, args), _dead_letters(spark, args.dead_letters)
+    _run_sink(spark, args, partial(start_ledger_sink, ledger=ledger, dead_letters=rejects))
 
 
 def risk_sink(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream a log into the risk store."""
-    start_risk_sink(
-        _sink_input(spark, args),
-        KeyValueTable(spark, args.store),
-        DeadLetters(spark, args.skipped),
-        args.progress,
-        args.layout,
-        args.keyspace,
-        args.fields,
-        _batching(args),
-    ).awaitTermination()
+    """Stream a log into the risk store, in files or on a key-value server."""
+    grace = timedelta(seconds=args.reader_grace_seconds)
+    store = KeyValueServer(args.client) if args.client else KeyValueTable(spark, args.store, grace)
+    entries = {"layout": args.layout, "keyspace": args.keyspace, "allow_list": args.fields}
+    skipped = _dead_letters(spark, args.skipped)
+    _run_sink(spark, args, partial(start_risk_sink, store=store, skipped=skipped, **entries))
 
 
 def netwin(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a changelog of net win per player and game."""
-    log, changelog = _sink_input(spark, args), Changelog(spark, args.changelog)
-    skipped = DeadLetters(spark, args.skipped) if args.skipped else None
-    query = start_netwin_changelog(log, changelog, args.progress, skipped, _batching(args))
-    query.awaitTermination()
+    changelog, skipped = Changelog(spark, args.changelog), _dead_letters(spark, args.skipped)
+    _run_sink(spark, args, partial(start_netwin_changelog, changelog=changelog, skipped=skipped))
+
+
+def netwin_topic(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish each changed total of net win to a topic of the log."""
+    _run_sink(spark, args, partial(start_netwin_topic, topic=_topic(spark, args)))
+
+
+def sync_totals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a changelog of totals to a store, in files or on a key-value server."""
+    if args.client:
+        store = ServerTotals(KeyValueServer(args.client), args.keyspace)
+    else:
+        store = totals_store(spark, args.store)
+    changes, skipped = Changelog(spark, args.changelog), skipped_changes(spark, args.skipped)
+    batching = Batching(_flush_interval(args))
+    start_store_sync(changes, store, skipped, args.progress, batching).awaitTermination()
+
+
+def land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land topics as typed tables whose columns come from the messages' own schemas."""
+    tables = LandedTables(spark, _log(spark, args.log, args.topics), args.home)
+    tables.start(_batching(args)).awaitTermination()
 
 
 def flow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,12 +163,17 @@ def flow(spark: SparkSession, args: argparse.Namespace) -> None:
     whole.sinks.jobs.status().show(truncate=False)
 
 
+def reset(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Begin a flow anew, with an empty topic and without progress or totals."""
+    _name_leftovers(RoundFlow(spark, args.home, args.namespace).reset(args.empty_targets))
+
+
 def configured_sinks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a sink for each configuration in a JSON file."""
-    configs = json.loads(Location(spark, args.specs).read_text())
+    configs = parse_configs(Location(spark, args.specs).read_text())
     topics = sorted({topic for config in configs for topic in topics_of(config)})
     log = _log(spark, args.log, topics)
-    sinks = ConfiguredSinks(spark, log, configs, args.home, _batching(args))
+    sinks = ConfiguredSinks(spark, log, configs, args.home, _batching(args), args.client)
     sinks.jobs.start().wait().status().show(truncate=False)
     sinks.jobs.raise_on_failure()
 
@@ -137,10 +182,24 @@ def expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove old entries from the risk store."""
     store, time_to_live = KeyValueTable(spark, args.store), timedelta(hours=args.ttl_hours)
     print(expire_keys(store, args.pattern, time_to_live, args.as_of or utc_now()), "keys expired")
-    for folder in store.superseded():
+    _name_leftovers(store.superseded())
+
+
+def _name_leftovers(folders: Sequence[str]) -> None:
+    for folder in folders:
         print("no longer needed:", folder)
 
 
+def _ledger(spark: SparkSession, args: argparse.Namespace) -> JdbcLedger | TableLedger:
+    if args.jdbc_url:
+        return JdbcLedger(Database(spark, args.jdbc_url), args.ledger)
+    return TableLedger(spark, args.ledger)
+
+
+def _dead_letters(spark: SparkSession, path: str | None) -> DeadLetters | None:
+    return DeadLetters(spark, path) if path else None
+
+
 def _settled_rounds(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return FileSource(spark, args.source, TABLE_SCHEMAS["settled_rounds"]).read()
 
@@ -157,14 +216,39 @@ def _log(spark: SparkSession, address: str, topics: Sequence[str]) -> Source:
     return open_log(spark, address, topics)
 
 
-def _sink_input(spark: SparkSession, args: argparse.Namespace) -> Source:
-    log = _log(spark, args.log, args.topics)
-    return TransformedLog(log, checked_steps(args.transforms)) if args.transforms else log
+def _run_sink(
+    spark: SparkSession, args: argparse.Namespace, start: Callable[..., StreamingQuery]
+) -> None:
+    """Run a sink to its end, given a function that lacks only its log, progress and batching."""
+    log, batching = _log(spark, args.log, args.topics), _batching(args)
+    steps = checked_steps(args.transforms)
+    start = partial(start, TransformedLog(log, steps), progress=args.progress)
+    if not (isinstance(log, FileBacked) and batching.min_rows and batching.flush_interval):
+        start(batching=batching).awaitTermination()
+        return
+    flush = partial(start, batching=replace(batching, flush_interval=None, min_rows=None))
+    with FlushWatcher(log, flush, FlushRule(batching.min_rows, batching.flush_interval)) as watcher:
+        watcher.await_end()
+
+
+def _flush_interval(args: argparse.Namespace) -> timedelta | None:
+    return None if args.flush_seconds is None else timedelta(seconds=args.flush_seconds)
 
 
 def _batching(args: argparse.Namespace) -> Batching:
-    interval = None if args.flush_seconds is None else timedelta(seconds=args.flush_seconds)
-    return Batching(interval, args.max_bytes, args.max_rows, args.min_rows)
+    return Batching(_flush_interval(args), args.max_bytes, args.max_rows, args.min_rows)
+
+
+def _add_client_option(add_argument: Callable[..., object]) -> None:
+    explanation = "a function that connects to a key-value server and returns its client"
+    add_argument("--client", type=resolve_name, metavar="MODULE:FUNCTION", help=explanation)
+
+
+def _add_store_options(command: argparse.ArgumentParser, keyspace: str) -> None:
+    target = command.add_mutually_exclusive_group(required=True)
+    target.add_argument("--store", help="the store's folder")
+    _add_client_option(target.add_argument)
+    command.add_argument("--keyspace", default=keyspace)
 
 
 def _add_sink_options(command: argparse.ArgumentParser) -> None:
@@ -178,13 +262,17 @@ def _add_log_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--log", required=True, help=f"a log folder or {KAFKA_SCHEME}host:port")
     command.add_argument("--flush-seconds", type=float, help="keep running, with this interval")
     command.add_argument("--max-bytes", type=int, help="cap on a batch from a log folder")
-    command.add_argument("--max-rows", type=int, help="cap on a batch from a broker")
-    command.add_argument("--min-rows", type=int, help="flush a broker's records early at this many")
+    command.add_argument("--max-rows", type=int, help="cap for a broker, or for the ledger")
+    command.add_argument("--min-rows", type=int, help="flush early once this many records wait")
 
 
 def _add_topic_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--log", required=True, help=f"a log folder or {KAFKA_SCHEME}host:port")
-    command.add_argument("--topic", default=ROUND_TOPIC)
+    _add_target_topic_options(command, ROUND_TOPIC)
+
+
+def _add_target_topic_options(command: argparse.ArgumentParser, topic: str) -> None:
+    command.add_argument("--topic", default=topic)
     command.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS)
     command.add_argument("--journal", help="for a broker, the folder that keeps labels and cursors")
 
@@ -213,6 +301,11 @@ def _add_publishing_commands(add: AddCommand) -> None:
     command.add_argument("--namespace", default="slots", help="the ledger's catalog namespace")
     command.add_argument("--max-rows", type=int, help="publish about this many rows and stop")
 
+    command = add(reset)
+    command.add_argument("--home", required=True, help="the folder of the log and the sinks")
+    command.add_argument("--namespace", default="slots", help="the ledger's catalog namespace")
+    command.add_argument("--empty-targets", action="store_true", help="ledger and risk store too")
+
 
 def _add_sink_commands(add: AddCommand) -> None:
     command = add(ledger_sink)
@@ -223,10 +316,12 @@ def _add_sink_commands(add: AddCommand) -> None:
 
     command = add(risk_sink)
     _add_sink_options(command)
-    command.add_argument("--store", required=True, help="the store's folder")
-    command.add_argument("--skipped", required=True, help="the folder for unusable records")
+    _add_store_options(command, RISK_KEYSPACE)
+    command.add_argument("--skipped", help="divert unusable records here instead of failing")
     command.add_argument("--layout", choices=LAYOUTS, default="string")
-    command.add_argument("--keyspace", default=RISK_KEYSPACE)
+    command.add_argument(
+        "--reader-grace-seconds", type=float, default=600, help="how long merged files stay"
+    )
     command.add_argument("--fields", nargs="+", help="the allow-list of round fields")
 
     command = add(netwin)
@@ -234,8 +329,25 @@ def _add_sink_commands(add: AddCommand) -> None:
     command.add_argument("--changelog", required=True, help="the changelog's folder")
     command.add_argument("--skipped", help="the folder for records that don't count")
 
+    command = add(netwin_topic)
+    _add_sink_options(command)
+    _add_target_topic_options(command, TOTALS_KEYSPACE)
+
+    command = add(sync_totals)
+    _add_store_options(command, TOTALS_KEYSPACE)
+    command.add_argument("--changelog", required=True, help="the changelog's folder")
+    command.add_argument("--skipped", required=True, help="the folder for unreadable changes")
+    command.add_argument("--progress", required=True, help="the job's own checkpoint folder")
+    command.add_argument("--flush-seconds", type=float, help="keep running, with this interval")
+
+    command = add(land)
+    _add_log_options(command)
+    command.add_argument("--topics", nargs="+", default=[ROUND_TOPIC])
+    command.add_argument("--home", required=True, help="the folder for tables and progress")
+
     command = add(configured_sinks)
     _add_log_options(command)
+    _add_client_option(command.add_argument)
     command.add_argument("--specs", required=True, help="a JSON array of configurations")
     command.add_argument("--home", required=True, help="the folder for targets and progress")
 
@@ -243,8 +355,19 @@ def _add_sink_commands(add: AddCommand) -> None:
 def _add_other_commands(add: AddCommand) -> None:
     command = add(create_ledger)
     command.add_argument("--ledger", required=True, metavar="NAMESPACE.TABLE")
-    command.add_argument("--home", required=True, help="the namespace's folder")
-    command.add_argument("--history", help="a Parquet export of earlier rounds")
+    place = command.add_mutually_exclusive_group(required=True)
+    place.add_argument("--home", help="the namespace's folder")
+    place.add_argument("--jdbc-url", help="the table's database")
+    command.add_argument("--history", help="in the catalog, a Parquet export of earlier rounds")
+
+    command = add(add_column)
+    command.add_argument("--ledger", required=True, help="the table's name")
+    command.add_argument("--jdbc-url", help="the table's database, if it is not in the catalog")
+    command.add_argument("--name", required=True)
+    command.add_argument("--type", choices=SPARK_TYPES, default="string")
+    command.add_argument("--max-length", type=int)
+    command.add_argument("--default", required=True, help="the value that stored rows take")
+    command.add_argument("--after", default=ROUND_COLUMNS[-1], help="the column that it follows")
 
     command = add(expire)
     command.add_argument("--store", required=True, help="the store's folder")

@@ -81,8 +81,13 @@ def json_kind(value: Column | str) -> Column:
 
 def typed(value: str, wire_type: str) -> Column:
     """The value of the named variant column or field if it has `wire_type`, else null."""
+    return F.expr(typed_sql(value, wire_type))
+
+
+def typed_sql(value: str, wire_type: str) -> str:
+    """`typed` as SQL, for use inside a lambda."""
     check = _HAS_WIRE_TYPE[wire_type].format(value=value)
-    return F.expr(f"IF({check}, try_variant_get({value}, '$', '{SPARK_TYPES[wire_type]}'), NULL)")
+    return f"IF({check}, try_variant_get({value}, '$', '{SPARK_TYPES[wire_type]}'), NULL)"
 
 
 def is_string(value: Column) -> Column:
@@ -91,9 +96,14 @@ def is_string(value: Column) -> Column:
 
 
 def json_text(value: Column | str) -> Column:
-    """A variant as JSON text. Spark would print 7.0 as 7, which makes it an integer."""
-    lost_fraction = F.schema_of_variant(value).endswith(",0)")
-    return F.concat(F.to_json(value), F.when(lost_fraction, ".0").otherwise(""))
+    """A variant as JSON text of the same kind.
+
+    Spark would print 7.0 as the integer 7, and a number too large for a double as a string.
+    """
+    kind, text = F.schema_of_variant(value), F.to_json(value)
+    overflow = F.replace(F.btrim(text, F.lit('"')), F.lit("Infinity"), F.lit("1e999"))
+    whole = F.concat(text, F.lit(".0"))
+    return F.when(kind == "DOUBLE", overflow).when(kind.endswith(",0)"), whole).otherwise(text)
 
 
 def member_texts(variants: Column | str) -> Column:

@@ -55,6 +55,11 @@ def whole_seconds(time: Column) -> Column:
     return (time - F.expr(_ORIGIN)).cast("bigint")
 
 
+def day_number(time: Column) -> Column:
+    """The number of the day that holds `time`."""
+    return F.floor(whole_seconds(time) / DAY)
+
+
 def cut_down(time: Column, period_seconds: int) -> Column:
     """The start of the period of that length which holds `time`."""
     seconds = whole_seconds(time)

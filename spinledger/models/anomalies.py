@@ -7,7 +7,7 @@ ledger than the commonest bin, and the score is the sum of the three.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions.conditions import first_that_holds
@@ -19,8 +19,8 @@ from spinledger.workspace import pin, unique_name
 
 ASPECTS = ("stake", "payout", "pace")
 
-# A game with fewer rounds than this is measured against all games together.
-MIN_GAME_ROUNDS = 500
+# Every game's histogram gets this many rounds of all games together, which steadies a small one.
+POOLED_ROUNDS = 500
 
 _BINS_PER_DOUBLING = 2
 _BURST = ["player_id", "game_code", "minute"]
@@ -48,8 +48,16 @@ def _with_bins(rounds: DataFrame) -> DataFrame:
 
 
 def _bursts(binned: DataFrame) -> DataFrame:
-    """A player's rounds in one game and minute, whose number is the pace of each of them."""
-    return binned.groupBy(*_BURST).count().withColumn("pace", _bin(F.col("count")))
+    """A player's rounds in one game and minute, whose number is the pace of each of them.
+
+    A round that was delivered again was still played only once.
+    """
+    bursts = binned.groupBy(*_BURST).agg(F.count_distinct("round_id").alias("count"))
+    return bursts.withColumn("pace", _bin(F.col("count")))
+
+
+def _as_map(key: str, value: Column | str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
 
 
 class RoundProfile:
@@ -58,7 +66,7 @@ class RoundProfile:
     def __init__(self, spark: SparkSession, path: str):
         self._versions = AppendTable(spark, path, _PROFILE_SCHEMA)
 
-    def learn(self, rounds: DataFrame, min_game_rounds: int = MIN_GAME_ROUNDS) -> RoundProfile:
+    def learn(self, rounds: DataFrame, pooled_rounds: int = POOLED_ROUNDS) -> RoundProfile:
         """Build the histograms of ledger rounds, in place of any earlier ones."""
         binned = _with_bins(rounds)
         sightings = binned.selectExpr(
@@ -67,32 +75,37 @@ class RoundProfile:
             "1L AS count",
         ).union(_bursts(binned).selectExpr("game_code", "'pace'", "pace", "count"))
         cell = ["game_code", "aspect", "bin"]
-        counts = (
+        histograms = pin(
             sightings.groupBy(*cell)
             .agg(F.sum("count").alias("count"))
             .groupingSets([cell, cell[1:]], *cell)
             .agg(F.sum("count").alias("count"))
+            .groupBy("game_code", "aspect")
+            .agg(_as_map("bin", "count").alias("counts"), F.sum("count").alias("total"))
+        )
+        shares = F.transform_values("counts", lambda _, count: count / F.col("total"))
+        pooled = histograms.where(F.isnull("game_code")).select("aspect", shares.alias("shares"))
+        blend = F.map_zip_with(
+            "counts", "shares", lambda _, count, share: F.zeroifnull(count) + pooled_rounds * share
+        )
+        commonest = F.col("commonest") + 1
+        by_bin = F.map_concat(
+            F.transform_values("blend", lambda _, count: F.log2(commonest / (count + 1))),
+            F.create_map(F.lit(_UNSEEN), F.log2(commonest)),
         )
-        histogram = Window.partitionBy("game_code", "aspect")
-        rarity = F.log2((F.col("commonest") + 1) / (F.col("count") + 1))
-        unseen = F.create_map(F.lit(_UNSEEN), F.log2(F.max("commonest") + 1))
-        by_bin = F.map_concat(F.map_from_entries(F.collect_list(F.struct("bin", rarity))), unseen)
         profiles = (
-            counts.withColumn("commonest", F.max("count").over(histogram))
-            .groupBy("game_code", "aspect")
-            .agg(by_bin.alias("by_bin"), F.sum("count").alias("n_rounds"))
-            .where(F.isnull("game_code") | (F.col("n_rounds") >= min_game_rounds))
+            histograms.join(F.broadcast(pooled), "aspect")
+            .withColumn("blend", blend)
+            .withColumn("commonest", F.array_max(F.map_values("blend")))
             .groupBy("game_code")
-            .agg(
-                F.map_from_entries(F.collect_list(F.struct("aspect", "by_bin"))).alias("surprises")
-            )
+            .agg(_as_map("aspect", by_bin).alias("surprises"))
         )
-        self._versions.append(profiles, unique_name("learn"))
+        self._versions.replace(self._versions.writes(), profiles, unique_name("learn"))
         return self
 
     def score(self, rounds: DataFrame) -> DataFrame:
         """Add the surprise of each aspect, their sum `anomaly_score`, and the `main_cause`."""
-        profiles = self._versions.read_last()
+        profiles = self._versions.read()
         pooled = profiles.where(F.isnull("game_code")).select("surprises").scalar()
         binned = pin(_with_bins(rounds))
         # Most minutes hold one round, so only the others have to be joined back.

@@ -12,6 +12,7 @@ from spinledger.functions.money import in_cents
 from spinledger.functions.times import format_round_time, parse_round_time
 from spinledger.operators.decode import decode_envelope
 from spinledger.operators.frames import with_computed
+from spinledger.operators.steps import refusal_of
 from spinledger.schema import MONEY, ROUND_COLUMNS, ROUND_FIELDS, ROUND_KEY, WALL_CLOCK, Field
 
 # Everything that can be wrong with a message, in the order in which it is looked for.
@@ -120,7 +121,8 @@ def validate_records(records: DataFrame, fields: Sequence[Field] = ROUND_FIELDS)
     breach = first_that_holds(
         {"too_long": _any_too_long(fields), "bad_cast": F.col("bad_fields") != ""}
     )
-    validated = with_computed(converted, {"fault": F.coalesce("error", breach)})
+    fault = F.coalesce(refusal_of(records), "error", breach)
+    validated = with_computed(converted, {"fault": fault})
     return validated.drop("error", "bad_fields")
 
 

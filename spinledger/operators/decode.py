@@ -1,7 +1,8 @@
-"""Three ways to read messages, all for batch and streaming DataFrames alike.
+"""Four ways to read messages, all for batch and streaming DataFrames alike.
 
 `decode_envelope` checks the embedded schema and every field, `decode_declared` takes the fields
 it is told to and ignores the rest, and `decode_schemaless` gives the payload as an untyped map.
+`decode_as_declared` knows no field, and holds each payload to its own embedded schema.
 
 Most messages are in the plain form, and `from_json` reads those. The rest are inspected value
 by value as variants, which gives the same answers at a third of the speed.
@@ -15,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.conditions import first_that_holds
-from spinledger.functions.json_values import all_members, is_object, members, typed, utf8_text
+from spinledger.functions.json_values import (
+    all_members,
+    is_object,
+    members,
+    typed,
+    typed_sql,
+    utf8_text,
+)
 from spinledger.operators.envelope import (
     declarations,
     has_standard_head,
@@ -23,7 +31,7 @@ from spinledger.operators.envelope import (
     plain_payload,
 )
 from spinledger.operators.frames import with_computed
-from spinledger.schema import ROUND_FIELDS, Field, wire_schema
+from spinledger.schema import ROUND_FIELDS, SPARK_TYPES, Field, wire_schema
 
 
 def decode_key(records: DataFrame) -> DataFrame:
@@ -76,6 +84,49 @@ def decode_envelope(records: DataFrame, added: Sequence[Field] = ()) -> DataFram
     return with_computed(checked, {"error": F.col("error"), **values}, records.columns)
 
 
+def decode_as_declared(records: DataFrame) -> DataFrame:
+    """Add each `declared` field and type, the `payload` as a map of those fields, and `error`.
+
+    A schema must declare at least one field, each under a distinct name and with a wire type. A
+    field must have that type, or be null or omitted and declared optional. The error is the first
+    of tombstone, malformed_json, missing_envelope, bad_schema and bad_value.
+    """
+    listed = (
+        "try_variant_get(document, '$.schema.fields',"
+        " 'array<struct<field variant, type variant, optional variant>>')"
+    )
+    entry = (
+        f"({typed_sql('d.field', 'string')} AS field, {typed_sql('d.type', 'string')} AS type,"
+        f" {typed_sql('d.optional', 'boolean')} AS optional)"
+    )
+    standard = F.transform(declarations(), lambda field: field.withField("optional", F.lit(False)))
+    fields = F.when(has_standard_head(), standard).otherwise(
+        F.expr(f"transform({listed}, d -> {entry})")
+    )
+    opened = with_computed(
+        records.withColumn("document", message_document()),
+        {"plain": F.lit(None), "payload": all_members("document", "$.payload"), "fields": fields},
+    )
+
+    value = "try_element_at(payload, f.field)"
+    cases = (f"WHEN '{kind}' THEN {typed_sql(value, kind)} IS NOT NULL" for kind in SPARK_TYPES)
+    may_lack = f"f.optional AND ({value} IS NULL OR is_variant_null({value}))"
+    values_fit = F.expr(f"forall(fields, f -> CASE f.type {' '.join(cases)} END OR ({may_lack}))")
+    names = F.array_distinct(F.array_compact("fields.field"))
+    is_schema = (F.array_size(names) == F.greatest(F.array_size("fields"), F.lit(1))) & F.forall(
+        "fields.type", lambda kind: kind.isin(*SPARK_TYPES)
+    )
+    defect = first_that_holds(
+        {"bad_schema": ~is_schema.eqNullSafe(True), "bad_value": ~values_fit.eqNullSafe(True)}
+    )
+    decoded = {
+        "payload": F.map_filter("payload", lambda name, _: F.array_contains("fields.field", name)),
+        "declared": F.transform("fields", lambda field: field.dropFields("optional")),
+        "error": F.coalesce(missing_payload_reason(), defect),
+    }
+    return with_computed(opened, decoded, records.columns)
+
+
 def open_messages(records: DataFrame, plain: Column, names: Sequence[str]) -> DataFrame:
     """Add `plain`, a reading of the plain messages, and for all others `document` and `payload`.
 

@@ -16,6 +16,7 @@ from spinledger.operators.decode import decode_declared
 from spinledger.operators.envelope import is_plain
 from spinledger.operators.frames import latest_by_key, with_computed
 from spinledger.operators.ordered import History, running_sum
+from spinledger.operators.steps import refusal_of
 from spinledger.schema import LOG_COLUMNS, LOG_ORDER, round_fields
 from spinledger.workspace import pin
 
@@ -30,7 +31,8 @@ def key_records(records: DataFrame, *more_fields: str) -> DataFrame:
         {KEY: player_game_key(), "round_net": round_net()}
     )
     lacks_field = F.when(F.isnull(KEY) | F.isnull("round_net"), "untyped_field")
-    return keyed.withColumn("reason", F.coalesce("error", lacks_field)).drop("error")
+    reason = F.coalesce(refusal_of(records), "error", lacks_field)
+    return keyed.withColumn("reason", reason).drop("error")
 
 
 def keyed_rounds(records: DataFrame, *more_fields: str) -> DataFrame:
@@ -46,7 +48,12 @@ def uncounted_records(records: DataFrame) -> DataFrame:
 
 def netwin_totals(records: DataFrame) -> DataFrame:
     """The unrounded `net_win` per key, of a batch or kept current on a stream."""
-    return keyed_rounds(records).groupBy(KEY).agg(F.sum("round_net").alias("net_win"))
+    return sum_by_key(key_records(records))
+
+
+def sum_by_key(keyed: DataFrame) -> DataFrame:
+    """`netwin_totals` of records that have been through `key_records`."""
+    return keyed.where(F.isnull("reason")).groupBy(KEY).agg(F.sum("round_net").alias("net_win"))
 
 
 def totals_and_skipped(records: DataFrame) -> tuple[DataFrame, int]:

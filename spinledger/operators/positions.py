@@ -25,16 +25,25 @@ def records_from(records: DataFrame, positions: DataFrame) -> DataFrame:
     A partition without a position is read from its start. A usual number of positions becomes a
     filter, which lets the scan skip the files of older records.
     """
+    return _on_one_side(records, positions, before=False)
+
+
+def records_before(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records that `records_from` leaves out."""
+    return _on_one_side(records, positions, before=True)
+
+
+def _on_one_side(records: DataFrame, positions: DataFrame, before: bool) -> DataFrame:
     starts = positions.select(*PARTITION, "next_offset").dropna()
     few = starts.take(_MAX_FILTER_TERMS + 1)
+    topic, partition, offset = map(F.col, POSITION)
     if len(few) <= _MAX_FILTER_TERMS:
-        topic, partition, offset = map(F.col, POSITION)
-        already_read = ((topic == t) & (partition == p) & (offset < start) for t, p, start in few)
-        return records.where(~any_of(already_read))
-    if fits_broadcast(starts):
-        starts = F.broadcast(starts)
-    placed = records.join(starts, list(PARTITION), "left")
-    return placed.where("next_offset IS NULL OR log_offset >= next_offset").drop("next_offset")
+        is_before = any_of((topic == t) & (partition == p) & (offset < at) for t, p, at in few)
+    else:
+        starts = F.broadcast(starts) if fits_broadcast(starts) else starts
+        records = records.join(starts, list(PARTITION), "left")
+        is_before = (offset < F.col("next_offset")).eqNullSafe(True)
+    return records.where(is_before if before else ~is_before).drop("next_offset")
 
 
 def positions_at(records: DataFrame, time: datetime) -> DataFrame:

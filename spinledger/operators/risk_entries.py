@@ -27,6 +27,7 @@ from spinledger.operators.decode import (
 )
 from spinledger.operators.envelope import plain_members, plain_round
 from spinledger.operators.frames import with_computed
+from spinledger.operators.steps import refusal_of
 from spinledger.operators.transforms import allowed_fields
 from spinledger.schema import (
     HASH_TYPE,
@@ -105,7 +106,7 @@ def hash_entries(
 def _as_entries(decoded: DataFrame, keyspace: str) -> DataFrame:
     return decode_key(decoded).select(
         *LOG_COLUMNS,
-        F.coalesce(key_defect(), "error").alias("reason"),
+        F.coalesce(key_defect(), refusal_of(decoded), "error").alias("reason"),
         prefixed_key(keyspace, "key_text").alias("store_key"),
         "string_value",
         "hash_value",

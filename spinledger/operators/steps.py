@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.json_values import member_texts, object_text, typed
+from spinledger.functions.json_values import json_kind, member_texts, object_text, typed
 from spinledger.operators.decode import decode_schemaless
 from spinledger.operators.envelope import (
     STANDARD_HEAD,
@@ -17,10 +17,21 @@ from spinledger.operators.envelope import (
     wrap_payload,
 )
 from spinledger.operators.frames import with_computed
+from spinledger.schema import SPARK_TYPES
 
 Step = Callable[[DataFrame], DataFrame]
 StepConfig = Mapping[str, str | None] | Step | None
 
+REFUSAL = "refusal"
+
+# How a value must be spelled to be cast to each wire type.
+_CASTABLE = {
+    "string": ".*",
+    "int64": "-?[0-9]+",
+    "double": "-?[0-9]+([.][0-9]+)?",
+    "boolean": "true|false",
+}
+
 
 class SpecError(ValueError):
     """A configuration can't be run."""
@@ -53,7 +64,35 @@ def _mask(records: DataFrame, field_name: str, arg: str) -> DataFrame:
 
 def _filter(records: DataFrame, field_name: str, arg: str) -> DataFrame:
     tested = with_computed(records, {"tested": F.try_element_at("payload", F.lit(field_name))})
-    return tested.where(typed("tested", "string") == arg).drop("tested")
+    passes = typed("tested", "string") == arg
+    return tested.where(passes | refusal_of(records).isNotNull()).drop("tested")
+
+
+def _cast(records: DataFrame, field_name: str, arg: str) -> DataFrame:
+    """Nulls, omissions and values of the type stay. One that doesn't convert refuses its record."""
+    given = with_computed(records, {"given": F.try_element_at("payload", F.lit(field_name))})
+    kind = json_kind("given")
+    has_type = kind == "number" if arg == "double" else typed("given", arg).isNotNull()
+    stays = F.isnull("given") | (kind == "null") | has_type
+    text = F.when(~kind.isin("object", "array"), F.try_variant_get("given", "$", "string"))
+    is_castable = text.rlike(rf"(?s)\A(?:{_CASTABLE[arg]})\z")
+    converted = F.when(is_castable, text.try_cast(SPARK_TYPES[arg]))
+    judged = with_computed(given, {"stays": stays, "cast": converted.cast("variant")})
+
+    def value_of(name: Column, value: Column) -> Column:
+        return F.coalesce(F.when((name == field_name) & ~F.col("stays"), F.col("cast")), value)
+
+    refusal = F.when(~F.col("stays") & F.isnull("cast"), "bad_cast")
+    changes = {
+        "payload": F.transform_values("payload", value_of),
+        REFUSAL: F.coalesce(refusal_of(records), refusal),
+    }
+    return judged.withColumns(changes).drop("given", "stays", "cast")
+
+
+def refusal_of(records: DataFrame) -> Column:
+    """Why a step has refused each of these records; null if none has. Sinks reject such records."""
+    return F.col(REFUSAL) if REFUSAL in records.columns else F.lit(None).cast("string")
 
 
 def _route(records: DataFrame, arg: str) -> DataFrame:
@@ -67,6 +106,7 @@ STEP_KINDS = {
     "rename": (_rename, ("field_name", "arg")),
     "mask": (_mask, ("field_name", "arg")),
     "filter": (_filter, ("field_name", "arg")),
+    "cast": (_cast, ("field_name", "arg")),
     "route": (_route, ("arg",)),
 }
 
@@ -76,16 +116,22 @@ def checked_steps(configs: Iterable[StepConfig] | None) -> list[Step]:
 
     In place of an entry, code can give any function from DataFrame to DataFrame.
     """
+    if not isinstance(configs, Iterable | None):
+        raise SpecError("transforms must be a list of steps")
     return [config if callable(config) else _step(config or {}) for config in configs or ()]
 
 
 def _step(config: Mapping[str, str | None]) -> Step:
-    kind = config.get("kind")
-    if kind not in STEP_KINDS:
+    kind = config.get("kind") if isinstance(config, Mapping) else None
+    if not isinstance(kind, str) or kind not in STEP_KINDS:
         raise SpecError(f"unknown kind of step: {kind!r}")
     apply, needed = STEP_KINDS[kind]
     if missing := [name for name in needed if config.get(name) is None]:
         raise SpecError(f"a {kind} step needs {' and '.join(missing)}")
+    if not all(isinstance(config[name], str) for name in needed):
+        raise SpecError(f"a {kind} step takes text for {' and '.join(needed)}")
+    if kind == "cast" and config["arg"] not in SPARK_TYPES:
+        raise SpecError(f"a cast step needs one of {', '.join(SPARK_TYPES)} as arg")
     return partial(apply, **{name: config[name] for name in needed})
 
 
@@ -97,7 +143,8 @@ def apply_steps(records: DataFrame, steps: Sequence[Step]) -> DataFrame:
 def transform_messages(records: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """The records with the steps applied inside their messages, ready for any sink.
 
-    A message keeps its schema. One without a payload is left as it is, for the sink to reject.
+    A message keeps its schema. One without a payload, or that a step refuses, is left as it is for
+    the sink to reject.
     """
     schema = F.to_json(F.try_variant_get(message_document(), "$.schema", "variant"))
     own_head = F.concat(
@@ -105,5 +152,7 @@ def transform_messages(records: DataFrame, steps: Sequence[Step]) -> DataFrame:
     )
     head = F.when(has_standard_head(), STANDARD_HEAD).otherwise(own_head)
     rewritten = wrap_payload(object_text(member_texts("payload")), head)
-    value = F.when(F.isnotnull("payload"), rewritten).otherwise(F.col("msg_value"))
-    return apply_steps(records, steps).withColumn("msg_value", value).drop("payload")
+    stepped = apply_steps(records, steps)
+    is_changed = F.isnotnull("payload") & refusal_of(stepped).isNull()
+    value = F.when(is_changed, rewritten).otherwise(F.col("msg_value"))
+    return stepped.withColumn("msg_value", value).drop("payload")

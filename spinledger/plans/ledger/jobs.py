@@ -23,12 +23,8 @@ from spinledger.sources.dataset import read_ledger, read_round_topic, read_table
 from spinledger.sources.key_screen import KeyScreen
 from spinledger.sources.ledger import Ledger
 from spinledger.streaming import ledger_offsets
-from spinledger.streaming.ledger_sink import (
-    BadRecordError,
-    LedgerWriter,
-    insert_rounds,
-    start_ledger_sink,
-)
+from spinledger.streaming.ledger_sink import LedgerWriter, insert_rounds, start_ledger_sink
+from spinledger.streaming.rejects import BadRecordError
 from spinledger.workspace import pin
 
 logger = logging.getLogger(__name__)
@@ -181,8 +177,9 @@ def ledger_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Each valid round counts once, in the hour of its first record, as stored unchanged, stored with
     other values, or missing.
     """
-    logged = valid_rounds(read_round_topic(spark, data_dir))
-    return coverage_by_hour(find_holders(logged, read_ledger(spark, data_dir)))
+    logged = pin(valid_rounds(read_round_topic(spark, data_dir)).drop("msg_key", "msg_value"))
+    stored = rounds_among(read_ledger(spark, data_dir), logged.select(ROUND_KEY))
+    return coverage_by_hour(find_holders(logged, stored))
 
 
 def approx_replay_screen(spark: SparkSession, data_dir: str) -> DataFrame:

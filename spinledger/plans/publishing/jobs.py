@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.functions.times import time_literal, utc_now
 from spinledger.operators.decode import decode_declared, decode_key, decode_schemaless
 from spinledger.operators.positions import compacted
 from spinledger.operators.transforms import route_records
 from spinledger.plans.run import Run
+from spinledger.reports.consumers import last_commits
 from spinledger.reports.messages import with_embedded_schema
-from spinledger.schema import ROUND_COLUMNS, ROUND_KEY, round_fields
+from spinledger.schema import PARTITION, ROUND_COLUMNS, ROUND_KEY, round_fields
 from spinledger.sources.dataset import read_table
+from spinledger.sources.retention import RetainedLog
 from spinledger.sources.topics import SOURCE_POSITION_COLUMNS
 from spinledger.streaming import publisher
 from spinledger.streaming.retry_filter import RetryFilter
 
 SIDE_TOPIC_PATTERN = "(?:partner|trial)_(.+)"
 SIDE_TOPIC_NAME = "side_$1"
+RETENTION = timedelta(hours=24)
 
 
 def round_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +121,22 @@ def stream_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         ROUND_KEY,
         F.col("source_time").alias("log_time"),
     )
+
+
+def log_retention_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trim a stored copy of the log to what is young or unread; return what each partition keeps.
+
+    Space comes back without any consumer losing a record: a partition is cut only below the
+    position of its slowest reader, and not at all if one of them has none.
+    """
+    run = Run(spark, data_dir, "log_retention")
+    records, copy = run.table("round_log"), RetainedLog(spark, run.path("log"))
+    as_of = records.agg(F.max("log_time")).first()[0] or utc_now()
+    is_recent = F.col("log_time") > time_literal(as_of - RETENTION)
+    copy.append(records.where(~is_recent), "earlier_days")
+    copy.append(records.where(is_recent), "last_day")
+    removed = copy.trim(last_commits(run.table("offset_commits")), RETENTION, as_of)
+    kept = copy.partitions()
+    return kept.join(removed, list(PARTITION), "left").select(
+        *PARTITION, F.zeroifnull("n_removed").alias("n_removed"), *kept.drop(*PARTITION).columns
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spinledger.functions.times import whole_seconds
 from spinledger.schema import ROUND_TOPIC
 from spinledger.session import shuffle_partitions
+from spinledger.sources.base import CATCH_UP, Batching
 from spinledger.sources.dataset import open_table, read_table, table_path
 from spinledger.sources.files import FileSource, parquet_writer
 from spinledger.sources.ledger import TableLedger
@@ -62,16 +64,19 @@ class Run:
     ) -> Feed:
         """A table, or the columns in `schema`, as a source of bounded batches.
 
-        A folder of files is streamed where it lies. The rows are replayed in segments only if
-        the job needs them `in_order`, or if they are all in one file, which no batch can split.
+        However the table is laid out, there are at least two batches. It is read where it lies,
+        by ranges if the job works `in_order` and else by files. Only a lone file, which Spark's
+        file source can't split, is first copied into segments.
         """
         whole = open_table(self.spark, self.data_dir, table)
-        files = replace(whole, schema=schema or whole.schema, condition=condition)
-        if not (in_order or Location(self.spark, files.path).is_file()):
-            return files
-        clock = whole_seconds(F.col(_ARRIVAL_TIMES[table]))
         usual_rows = SEGMENT_ROWS_PER_TASK * shuffle_partitions(self.spark)
         segment_rows = int(self.spark.conf.get(SEGMENT_ROWS_SETTING, str(usual_rows)))
+        half = math.ceil(Location(self.spark, whole.path).size() / 2)
+        usual = Batching(max_bytes=min(half, whole.caps(CATCH_UP).max_bytes), max_rows=segment_rows)
+        files = replace(whole, schema=schema or whole.schema, condition=condition, usual=usual)
+        if in_order or len(whole.read().inputFiles()) > 1:
+            return files
+        clock = whole_seconds(F.col(_ARRIVAL_TIMES[table]))
         return Replay(files.read(), clock, self._replays.folder(f"{table}_replay"), segment_rows)
 
     def log(self, topics: Sequence[str] | None = (ROUND_TOPIC,), in_order: bool = False) -> Feed:

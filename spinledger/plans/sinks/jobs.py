@@ -5,29 +5,36 @@ from __future__ import annotations
 import logging
 import math
 from datetime import timedelta
+from importlib.resources import files
+from string import Template
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions.times import round_day
 from spinledger.operators import transforms
+from spinledger.operators.constraints import to_wire_types
 from spinledger.operators.frames import collect_bounded, empty_rows, stacked
+from spinledger.operators.risk_entries import read_strings
 from spinledger.plans.run import Run
 from spinledger.reports.audits import is_big_win
 from spinledger.reports.payouts import turnover
-from spinledger.schema import PARTITION, ROUND_TOPIC, ledger_schema
-from spinledger.sources.dataset import open_table
+from spinledger.schema import PARTITION, ROUND_KEY, ROUND_TOPIC, ledger_schema, round_fields
+from spinledger.sources.base import Batching
+from spinledger.sources.dataset import open_table, read_round_topic
 from spinledger.sources.ledger import TableLedger
 from spinledger.streaming.connectors import ConfiguredSinks, read_configs
 from spinledger.streaming.fan_out import RoundFlow, RoundSinks
+from spinledger.streaming.landing import LandedTables
 from spinledger.streaming.ledger_sink import start_routing_sink
 from spinledger.streaming.mirror import LogMirror
-from spinledger.workspace import plain_name
+from spinledger.workspace import pin, plain_name
 
 logger = logging.getLogger(__name__)
 
 MAX_ROUTED_TOPICS = 1000
 REPLAY_SPAN = timedelta(hours=24)
+LIVE = Batching(flush_interval=timedelta(milliseconds=200))
 
 # What an outside reader must not see of a round, and what it calls the amounts.
 EXPORT_NAMES = {"bet_amount": "stake", "net_win": "payout"}
@@ -56,7 +63,7 @@ def three_sink_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     only after the other two sinks have finished, and its sink is then restarted alone.
     """
     run = Run(spark, data_dir, "fan_out")
-    log = run.log(in_order=True)
+    log = run.log()
     sinks = RoundSinks(spark, log, TableLedger(spark, f"{run.namespace}.{ROUND_TOPIC}"), run.home)
     for _ in log.deliveries():
         sinks.jobs.start().wait()
@@ -68,33 +75,100 @@ def three_sink_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.by_player()
 
 
-def _run_configured_sinks(run: Run) -> ConfiguredSinks:
-    log = run.log(topics=None)
-    sinks = ConfiguredSinks(run.spark, log, read_configs(run.table("connector_specs")), run.home)
-    for _ in log.deliveries():
-        sinks.jobs.start().wait()
-    run.discard_replays()
-    return sinks
-
-
 def connector_spec_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a sink job per stored configuration; return figures on each field that they wrote.
 
     A new feed so takes a row of settings and no code. A configuration with an unknown or incomplete
     step is refused and writes nothing.
     """
-    sinks = _run_configured_sinks(Run(spark, data_dir, "configured_sinks"))
-    sinks.jobs.raise_on_failure(ignoring=sinks.refused)
+    run = Run(spark, data_dir, "configured_sinks")
+    log = run.log(topics=None)
+    sinks = ConfiguredSinks(spark, log, read_configs(run.table("connector_specs")), run.home)
+    for _ in log.deliveries():
+        sinks.jobs.start().wait().raise_on_failure(ignoring=sinks.refused)
+    run.discard_replays()
     return sinks.field_figures()
 
 
 def sink_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the configured sinks; return each one's state, rate, batch times and last error.
+    """Run the configured sinks; return each one's state, rate and batch times while they run.
+
+    A sink's rate is that of its own topics' records over the time spent in batches, and is set
+    against the target of 20,000 messages a second. A refused configuration shows as failed.
+    """
+    run = Run(spark, data_dir, "sink_status")
+    log, configs = run.log(topics=None), read_configs(run.table("connector_specs"))
+    jobs = ConfiguredSinks(spark, log, configs, run.home, LIVE).jobs
+    try:
+        for _ in log.deliveries():
+            jobs.start().catch_up()
+        return jobs.status()
+    finally:
+        jobs.stop()
+        run.discard_replays()
+
+
+def spec_driven_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a ledger and two risk stores from JSON configuration alone; return their entries.
+
+    The configurations in `sink_specs.json` are the pattern for a deployment. The third shows a
+    step that mends quoted stakes, and diverts the records whose stake is no number at all.
+    """
+    run = Run(spark, data_dir, "spec_sinks")
+    template = Template((files(__package__) / "sink_specs.json").read_text(encoding="utf-8"))
+    log, text = run.log(in_order=True), template.substitute(ledger_table=run.ledger().name)
+    sinks = ConfiguredSinks.from_json(spark, log, text, run.home)
+    sinks.jobs.start().wait().raise_on_failure()
+
+    shown = round_fields("player_id", "game_code", "bet_amount", "net_win")
+    rounds = to_wire_types(sinks.target("ledger").read())
+    n_members = F.array_size(F.json_object_keys("string_value"))
+    entries = {"ledger": (rounds, ROUND_KEY, F.lit(len(rounds.columns)))} | {
+        name: (read_strings(sinks.target(name).read(), shown), "store_key", n_members)
+        for name in ("risk", "cast")
+    }
+    return stacked(
+        rows.select(
+            F.lit(name).alias("spec_name"),
+            F.col(key).alias("entry_key"),
+            n_fields.alias("n_fields"),
+            *(field.name for field in shown),
+        )
+        for name, (rows, key, n_fields) in entries.items()
+    )
+
+
+def schema_built_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every topic as a typed table built from its messages' schemas; profile the columns.
+
+    A new topic or field then needs no set-up. A record that breaks its own schema, or retypes a
+    column, becomes a dead letter.
+    """
+    run = Run(spark, data_dir, "landed_tables")
+    tables = LandedTables(spark, run.log(topics=None, in_order=True), run.home)
+    tables.start().awaitTermination()
+    return tables.profile()
+
+
+def topic_recreate_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three sinks, reset the system, and run the log's last day; sum up after each run.
 
-    The rate is taken over the time spent in batches and is set against the target of 20,000
-    messages a second. A refused configuration shows as failed.
+    This is the clean start between two load tests. The topic, all progress and the totals begin
+    anew, while the ledger and the risk store keep what they hold.
     """
-    return _run_configured_sinks(Run(spark, data_dir, "sink_status")).jobs.status()
+    run = Run(spark, data_dir, "topic_rerun")
+    records, day = read_round_topic(spark, data_dir), F.col("log_time").cast("date")
+    (last_day,) = records.agg(F.max(day)).first()
+    flow = RoundFlow(spark, run.home, run.namespace)
+
+    def run_once(number: int, chosen: Column) -> DataFrame:
+        flow.topic.refill(records.where(chosen), "refill")
+        flow.catch_up()
+        return pin(flow.sinks.by_player().select(F.lit(number).alias("run_no"), "*"))
+
+    first = run_once(1, day < last_day)
+    flow.reset()
+    return first.union(run_once(2, day == last_day))
 
 
 def topic_table_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ class Batching:
 
     With a `flush_interval` the job runs until it is stopped; without one it works off what is
     there and ends. The caps bound a batch, so a slow target holds back the intake. Files are
-    capped by `max_bytes` and a broker by `max_rows`; both default to a few waves of tasks. With
-    `min_rows`, a broker's records flush on size or on time, whichever comes first.
+    capped by `max_bytes` and a broker by `max_rows`; both default to a few waves of tasks. A sink
+    that works in log order keeps either cap on files. With `min_rows`, a broker's records flush on
+    size or on time, whichever comes first; a `FlushWatcher` does the same for files.
     """
 
     flush_interval: timedelta | None = None

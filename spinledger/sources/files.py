@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import re
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Protocol, runtime_checkable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
@@ -16,6 +19,9 @@ BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
 # A line that doesn't fit the declared schema stops the job instead of turning into nulls.
 _READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
 
+# By default, Spark skips for good a file stamped a week before the newest, as a backfill is.
+_ANY_AGE = "10000000d"
+
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of Parquet files that many tasks can share.
@@ -31,28 +37,60 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(**options)
 
 
+@runtime_checkable
+class FileBacked(Protocol):
+    """A source whose rows lie in files."""
+
+    def files(self) -> FileSource:
+        """The files that have arrived or will."""
+
+
 @dataclass(frozen=True)
 class FileSource:
-    """The rows of the files at `path` that meet `condition`. Files must appear complete."""
+    """The rows of the files at `path` that meet `condition`. Files must appear complete.
+
+    The caps of `usual` apply to jobs that name none of their own.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     file_format: str = "parquet"
     condition: Column | None = None
-
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return self._filtered(
-            self.spark.read.load(self.path, self.file_format, self.schema, **_READ_OPTIONS)
-        )
+    usual: Batching = CATCH_UP
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def files(self) -> FileSource:
+        """The source itself; see `FileBacked`."""
+        return self
+
+    def read(self, only: Collection[str] | None = None) -> DataFrame:
+        """All rows so far, or `only` those of the files with these URIs."""
+        paths = self.path if only is None else [_as_pattern(uri) for uri in only]
+        reader = self.spark.read.options(**_READ_OPTIONS, **self.options)
+        return self._filtered(reader.load(paths, self.file_format, self.schema))
+
+    def caps(self, batching: Batching) -> Batching:
+        """The caps on a job's batches, of which `max_bytes` is always set."""
+        if batching.min_rows:
+            raise ValueError("Spark can't hold files back; run the sink under a FlushWatcher")
+        chosen = batching if batching.max_bytes or batching.max_rows else self.usual
+        most = BATCH_BYTES_PER_TASK * shuffle_partitions(self.spark)
+        return Batching(max_bytes=chosen.max_bytes or most, max_rows=chosen.max_rows)
 
     def stream(self, batching: Batching = CATCH_UP) -> DataFrame:
         """Each file once, oldest first."""
-        if batching.max_rows or batching.min_rows:
+        if batching.max_rows:
             raise ValueError("files are taken whole, so their batches are sized by max_bytes")
-        cap = batching.max_bytes or BATCH_BYTES_PER_TASK * shuffle_partitions(self.spark)
-        reader = self.spark.readStream.options(maxBytesPerTrigger=cap, **_READ_OPTIONS)
+        return self._followed(maxBytesPerTrigger=self.caps(batching).max_bytes)
+
+    def arrivals(self, columns: Sequence[str]) -> DataFrame:
+        """A stream of a few columns, with `file_path` and `file_size`, of all waiting files."""
+        return self._followed().select(*columns, "_metadata.file_path", "_metadata.file_size")
+
+    def _followed(self, **caps: int) -> DataFrame:
+        reader = self.spark.readStream.options(**_READ_OPTIONS, **self.options, **caps)
+        reader = reader.option("maxFileAge", _ANY_AGE)
         return self._filtered(reader.load(self._watched(), self.file_format, self.schema))
 
     def deliveries(self) -> Iterator[str]:
@@ -68,3 +106,8 @@ class FileSource:
 
     def _filtered(self, rows: DataFrame) -> DataFrame:
         return rows if self.condition is None else rows.where(self.condition)
+
+
+def _as_pattern(uri: str) -> str:
+    """The path pattern that matches only the file with this URI."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))

@@ -2,19 +2,46 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.schema import ROUND_FIELDS, ROUND_KEY, Field, round_fields
-from spinledger.sources.ledger import MissingLedgerError
-from spinledger.workspace import pin, unique_name
+from spinledger.schema import ROUND_FIELDS, ROUND_KEY, WALL_CLOCK, Field, round_fields
+from spinledger.sources.ledger import (
+    MissingLedgerError,
+    checked_name,
+    describe_ledger,
+    is_column_new,
+)
+from spinledger.workspace import pin
 
 DEFAULT_BATCH_ROWS = 2000
 DEFAULT_CONNECTIONS = 6
 
+# The length of a text column that is given none.
+USUAL_TEXT_LENGTH = 255
+
+# The wire and ledger type for each code of java.sql.Types. Any other column counts as text.
+_JDBC_TYPES = {
+    -7: ("boolean", "boolean"),
+    -5: ("int64", "bigint"),
+    2: ("double", "decimal({},{})"),
+    3: ("double", "decimal({},{})"),
+    4: ("int64", "int"),
+    8: ("double", "double"),
+    16: ("boolean", "boolean"),
+    93: ("string", WALL_CLOCK),
+}
+_DEFAULT_READERS = {
+    "string": lambda text: text.removeprefix("'").removesuffix("'").replace("''", "'"),
+    "int64": int,
+    "double": json.loads,
+    "boolean": lambda text: text.lower() in ("true", "1"),
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -56,19 +83,45 @@ class Database:
         finally:
             connection.close()
 
-    def has_table(self, table: str) -> bool:
-        """Whether the table exists, in whichever case the database keeps unquoted names."""
+    def columns(self, table: str) -> list[Field]:
+        """A table's columns in order; none if it is missing in every case of its name."""
         connection = self._connect()
         try:
-            tables, catalog = connection.getMetaData(), connection.getCatalog()
-            spellings = (name.rpartition(".") for name in {table, table.upper(), table.lower()})
-            return any(
-                tables.getTables(catalog, schema or None, name, None).next()
-                for schema, _, name in spellings
-            )
+            about, catalog = connection.getMetaData(), connection.getCatalog()
+            for spelling in dict.fromkeys([table.upper(), table.lower(), table]):
+                schema, _, name = spelling.rpartition(".")
+                listed, found = about.getColumns(catalog, schema or None, name, None), []
+                while listed.next():
+                    # An underscore in the name asked for matches any character.
+                    if listed.getString("TABLE_NAME") == name:
+                        found.append(_as_field(listed))
+                if found:
+                    return found
+            return []
         finally:
             connection.close()
 
+    @property
+    def is_mysql(self) -> bool:
+        """Whether the database speaks MySQL's dialect rather than standard SQL."""
+        return self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+
+    def column_ddl(self, column: Field) -> str:
+        """The definition of a required column."""
+        types = {
+            "string": f"VARCHAR({column.max_length or USUAL_TEXT_LENGTH})",
+            WALL_CLOCK: "DATETIME" if self.is_mysql else "TIMESTAMP",
+        }
+        kind = types.get(column.ledger_type, column.ledger_type)
+        default = "" if column.default is None else f" DEFAULT {self._literal(column.default)}"
+        return f"{checked_name(column.name)} {kind}{default} NOT NULL"
+
+    def _literal(self, value: str | float | bool) -> str:
+        if not isinstance(value, str):
+            return json.dumps(value)
+        text = value.replace("\\", "\\\\") if self.is_mysql else value
+        return "'" + text.replace("'", "''") + "'"
+
     def _reader(self):
         return self.spark.read.options(preferTimestampNTZ="true", **self.properties)
 
@@ -83,19 +136,67 @@ def _in_lower_case(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
+def _as_field(listed) -> Field:
+    """The column at which a JDBC listing of columns stands."""
+    size = listed.getInt("COLUMN_SIZE")
+    wire_type, ledger_type = _JDBC_TYPES.get(listed.getInt("DATA_TYPE"), ("string", "string"))
+    ledger_type = ledger_type.format(size, listed.getInt("DECIMAL_DIGITS"))
+    default = listed.getString("COLUMN_DEF")
+    if default is not None:
+        default = _DEFAULT_READERS[wire_type](default) if default != "NULL" else None
+    name, max_length = listed.getString("COLUMN_NAME"), size if ledger_type == "string" else None
+    return Field(name.lower(), wire_type, ledger_type, max_length, default)
+
+
 @dataclass(frozen=True)
 class JdbcLedger:
-    """A ledger in a database table whose primary key is `round_id`."""
+    """A ledger in a database table whose primary key is `round_id`.
+
+    Beside it, the small table `<table>_probe` takes each batch's keys. Once both exist, a sink
+    needs no right to create or drop anything.
+    """
 
     database: Database
     table: str
-    columns: Sequence[Field] = ROUND_FIELDS
+
+    @classmethod
+    def create(cls, database: Database, table: str) -> JdbcLedger:
+        """Create the ledger's tables unless they exist."""
+        ledger = cls(database, checked_name(table))
+        if not database.columns(table):
+            columns = ", ".join(map(database.column_ddl, ROUND_FIELDS))
+            database.execute(f"CREATE TABLE {table} ({columns}, PRIMARY KEY ({ROUND_KEY}))")
+        ledger._probe_table()
+        return ledger
+
+    def _probe_table(self) -> str:
+        probe, (key,) = checked_name(f"{self.table}_probe"), round_fields(ROUND_KEY)
+        if not self.database.columns(probe):
+            columns = f"{self.database.column_ddl(key)}, shard INT"
+            self.database.execute(f"CREATE TABLE {probe} ({columns})")
+        return probe
 
     def fields(self) -> Sequence[Field]:
-        """The table's columns in order."""
-        if not self.database.has_table(self.table):
+        """The table's columns in order, as the database describes them."""
+        if not (columns := self.database.columns(self.table)):
             raise MissingLedgerError(f"the ledger table {self.table} does not exist")
-        return self.columns
+        return columns
+
+    def add_column(self, column: Field, after: str) -> None:
+        """Add a required column, whose default the stored rows take. Repeating it does nothing.
+
+        Standard SQL can only put it last.
+        """
+        if column.ledger_type == "string":
+            column = replace(column, max_length=column.max_length or USUAL_TEXT_LENGTH)
+        if is_column_new(column, self.fields()):
+            place = f" AFTER {checked_name(after)}" if self.database.is_mysql else ""
+            definition = self.database.column_ddl(column)
+            self.database.execute(f"ALTER TABLE {self.table} ADD COLUMN {definition}{place}")
+
+    def describe(self) -> DataFrame:
+        """One row per column with its type and rules, and the rows that have a value in it."""
+        return describe_ledger(self)
 
     def read(self) -> DataFrame:
         """All stored rounds."""
@@ -105,24 +206,20 @@ class JdbcLedger:
     def stored_among(self, keys: DataFrame) -> DataFrame:
         """The stored rounds whose `round_id` occurs in `keys`.
 
-        The keys go into a table made for this call, and the database joins them through its
-        primary key. The cost so follows the batch and not the ledger.
+        The keys replace those of the last batch in the probe table, and the database joins them
+        through its primary key. The cost so follows the batch and not the ledger.
         """
-        database, probe = self.database, unique_name("ledger_probe")
-        (key,) = round_fields(ROUND_KEY)
-        shard = F.pmod(F.hash(ROUND_KEY), F.lit(database.connections)).alias("shard")
         selected = ", ".join(f"kept.{column.name}" for column in self.fields())
-        database.execute(f"CREATE TABLE {probe} ({key.name} VARCHAR({key.max_length}), shard INT)")
-        try:
-            database.insert(keys.distinct().select(ROUND_KEY, shard), probe)
-            matches = database.read_shards(
-                f"SELECT {selected}, probe.shard FROM {probe} probe "
-                f"JOIN {self.table} kept ON kept.{ROUND_KEY} = probe.{ROUND_KEY}",
-                [f"shard = {number}" for number in range(database.connections)],
-            )
-            return pin(matches.drop("shard"))
-        finally:
-            database.execute(f"DROP TABLE {probe}")
+        database, probe = self.database, self._probe_table()
+        shard = F.pmod(F.hash(ROUND_KEY), F.lit(database.connections)).alias("shard")
+        database.execute(f"DELETE FROM {probe}")
+        database.insert(keys.distinct().select(ROUND_KEY, shard), probe)
+        matches = database.read_shards(
+            f"SELECT {selected}, probe.shard FROM {probe} probe "
+            f"JOIN {self.table} kept ON kept.{ROUND_KEY} = probe.{ROUND_KEY}",
+            [f"shard = {number}" for number in range(database.connections)],
+        )
+        return pin(matches.drop("shard"))
 
     def append(self, rounds: DataFrame) -> None:
         """Insert rounds whose keys are known to be new. A missing table is never created."""

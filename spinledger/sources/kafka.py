@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spinledger.operators.frames import literal_rows
 from spinledger.schema import WALL_CLOCK
 from spinledger.sources.base import CATCH_UP, Batching
-from spinledger.sources.tables import AppendTable
+from spinledger.sources.tables import MOST_WRITES, AppendTable
 
 # Publish for throughput: small lingering batches, LZ4, and the leader's acknowledgement only.
 PRODUCER_OPTIONS = {
@@ -54,7 +54,7 @@ class KafkaTopic:
     def _sends(self) -> AppendTable:
         if self.journal is None:
             raise ValueError(f"the topic {self.name} needs a journal folder to keep a note")
-        return AppendTable(self.spark, self.journal, "records bigint")
+        return AppendTable(self.spark, self.journal, "records bigint", MOST_WRITES)
 
     def last_note(self) -> dict[str, Any]:
         """The note of the last send that has one."""

@@ -40,12 +40,13 @@ class KeyScreen:
         blocks = max(1, math.ceil(rows.count() / KEYS_PER_BLOCK))
         words = [F.expr(f"bit_or({_bit(key, word)}) AS {word}") for word in _WORDS]
         summary = rows.groupBy(_block(key, blocks).alias("block")).agg(*words)
-        self._versions.append(summary, unique_name("build"), {"blocks": blocks})
+        earlier = self._versions.writes()
+        self._versions.replace(earlier, summary, unique_name("build"), {"blocks": blocks})
         return self
 
     def screen(self, rows: DataFrame, key: str) -> DataFrame:
         """Add `maybe_stored`, which is false only for a key that is certainly not in the set."""
-        summary = self._versions.read_last()
+        summary = self._versions.read()
         asked = rows.withColumn("block", _block(key, self._versions.last_note()["blocks"]))
         all_set = F.expr(" AND ".join(f"({word} & {_bit(key, word)}) != 0" for word in _WORDS))
         return join_lookup(asked, summary, ["block"], "left").select(

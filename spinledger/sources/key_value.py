@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import islice
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.operators.frames import latest_by_key
+from spinledger.operators.frames import latest_by_key, literal_rows
 from spinledger.schema import ENTRY_SCHEMA
 from spinledger.sources.tables import KeyedTable
 
 SET_BY_TYPE = "struct<log_time timestamp_ntz, topic string, partition_id bigint, log_offset bigint>"
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_KEY_ENDINGS = ("01A-D", "23E-K", "45L-Q", "67RS", "89T-Z", "^0-9A-Z")
+
 
 class EntryTarget(Protocol):
     """Where a sink puts its entries."""
@@ -32,9 +38,9 @@ class KeyValueTable(KeyedTable):
     is so the same whatever the order of the batches, and a replay changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, reader_grace: timedelta = timedelta(0)):
         schema = f"{ENTRY_SCHEMA}, set_by {SET_BY_TYPE}"
-        super().__init__(spark, path, schema, key=["store_key"], version=["set_by"])
+        super().__init__(spark, path, schema, ["store_key"], ["set_by"], reader_grace=reader_grace)
 
     def restore(self, dump: DataFrame) -> KeyValueTable:
         """Start a new store from a dump. Any record outranks the dump's entries."""
@@ -44,42 +50,86 @@ class KeyValueTable(KeyedTable):
 
 @dataclass(frozen=True)
 class KeyValueServer:
-    """A key-value server, written from the executors over a bounded number of connections.
+    """A key-value server, reached from the executors over a bounded number of connections.
+
+    `connect` returns a client with `close()`, `scan_iter(match)` and `pipeline()`. A pipeline takes
+    the commands `get`, `set`, `delete`, `hset` and `expire`, and on `execute()` sends them and
+    returns their answers.
 
-    `connect` returns a client with `close()` and `pipeline()`. A pipeline takes the commands
-    `set`, `delete`, `hset` and `expire`, and sends them on `execute()`.
+    Beside each key, also a deleted one, `<version_keyspace>:<key>` holds the `set_by` of its last
+    change. An older change that arrives later is dropped by it. A key must have one writing sink.
     """
 
     connect: Callable[[], Any]
     time_to_live: timedelta | None = None
     batch_rows: int = 2000
     connections: int = 6
-
-    def upsert(self, rows: DataFrame, label: str) -> bool:
-        """Set each key's last entry. Setting one again changes nothing, so `label` isn't kept."""
-        connect, time_to_live, batch_rows = self.connect, self.time_to_live, self.batch_rows
-
-        def queue(commands: Any, entry: Row) -> None:
-            if entry.hash_value is None:
-                commands.set(entry.store_key, entry.string_value)
-            else:
-                commands.delete(entry.store_key)
-                commands.hset(entry.store_key, mapping=dict(entry.hash_value))
-            if time_to_live is not None:
-                commands.expire(entry.store_key, int(time_to_live.total_seconds()))
-
-        def send(entries: Iterator[Row]) -> None:
-            client = connect()
-            try:
-                while batch := list(islice(entries, batch_rows)):
-                    commands = client.pipeline()
-                    for entry in batch:
-                        queue(commands, entry)
-                    commands.execute()
-            finally:
-                client.close()
-
-        latest = latest_by_key(rows, ["store_key"], ["set_by"])
-        entries = latest.select("store_key", "string_value", "hash_value")
-        entries.coalesce(self.connections).foreachPartition(send)
+    version_keyspace: str = "set_by"
+
+    def upsert(self, rows: DataFrame, label: str, delete_if: Column | None = None) -> bool:
+        """Send each key's last change. Sending one again is harmless, so `label` isn't kept."""
+        seconds = self.time_to_live and int(self.time_to_live.total_seconds())
+        versions = f"{self.version_keyspace}:"
+
+        def queue(commands: Any, change: Row) -> None:
+            key = change.store_key
+            if change.is_delete or change.hash_value is not None:
+                commands.delete(key)
+            if not change.is_delete and change.hash_value is not None:
+                commands.hset(key, mapping=dict(change.hash_value))
+            elif not change.is_delete:
+                commands.set(key, change.string_value)
+            commands.set(versions + key, change.version)
+            for expiring in (key, versions + key) if seconds else ():
+                commands.expire(expiring, seconds)
+
+        def order_of(version: str | bytes) -> list:
+            return list(json.loads(version).values())
+
+        def send(client: Any, changes: list[Row]) -> list:
+            asking, commands = client.pipeline(), client.pipeline()
+            for change in changes:
+                asking.get(versions + change.store_key)
+            for change, stored in zip(changes, asking.execute(), strict=True):
+                if stored is None or order_of(stored) <= order_of(change.version):
+                    queue(commands, change)
+            commands.execute()
+            return []
+
+        is_delete = (F.lit(False) if delete_if is None else delete_if).alias("is_delete")
+        changes = rows.select("store_key", "string_value", "hash_value", "set_by", is_delete)
+        latest = latest_by_key(changes, ["store_key"], ["set_by"])
+        versioned = latest.withColumn("version", F.to_json("set_by", _EXACT_TIMES)).drop("set_by")
+        self._in_batches(versioned, send).count()
         return True
+
+    def read_strings(self, spark: SparkSession, keyspace: str) -> DataFrame:
+        """The `store_key` and `string_value` of every key in a keyspace that holds strings."""
+        batch_rows = self.batch_rows
+
+        def fetch(client: Any, patterns: list[Row]) -> Iterator[list[str]]:
+            keys = (key for (pattern,) in patterns for key in client.scan_iter(match=pattern))
+            while batch := list(islice(keys, batch_rows)):
+                asking = client.pipeline()
+                for key in batch:
+                    asking.get(key)
+                for entry in zip(batch, asking.execute(), strict=True):
+                    yield [text.decode() if isinstance(text, bytes) else text for text in entry]
+
+        # The keyspace is split by the keys' last character, so that several tasks can scan it.
+        shards = [{"pattern": f"{keyspace}:*[{ends}]"} for ends in _KEY_ENDINGS]
+        patterns = literal_rows(spark, [*shards, {"pattern": f"{keyspace}:"}], "pattern string")
+        found = self._in_batches(patterns, fetch)
+        entries = spark.createDataFrame(found, "store_key string, string_value string")
+        return entries.dropna().dropDuplicates(["store_key"])
+
+    def _in_batches(self, rows: DataFrame, work: Callable[[Any, list[Row]], Iterable]) -> RDD:
+        """Call `work` with a client and a bounded batch of rows, in one task per connection."""
+        connect, batch_rows = self.connect, self.batch_rows
+
+        def per_connection(own: Iterator[Row]) -> Iterator:
+            with closing(connect()) as client:
+                while batch := list(islice(own, batch_rows)):
+                    yield from work(client, batch)
+
+        return rows.repartition(self.connections).rdd.mapPartitions(per_connection)

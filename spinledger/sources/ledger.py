@@ -8,17 +8,21 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.functions.times import round_day, utc_now
 from spinledger.operators.constraints import apply_defaults
+from spinledger.operators.frames import empty_rows, stacked
+from spinledger.operators.joins import keep_keys
 from spinledger.operators.primary_key import rounds_among
-from spinledger.schema import ROUND_FIELDS, ROUND_KEY, Field, ledger_schema
+from spinledger.schema import ROUND_FIELDS, ROUND_KEY, WALL_CLOCK, Field, ledger_schema
 from spinledger.sources.storage import Location
-from spinledger.sources.tables import AppendTable
+from spinledger.sources.tables import MOST_WRITES, AppendTable
 from spinledger.workspace import unique_name
 
 _DEFINITION_PROPERTY = "spinledger.definition"
+_HISTORY = "history"
 _PLAIN_NAME = re.compile(r"\w+(\.\w+)*", re.ASCII)
 
 
@@ -47,7 +51,8 @@ def _sql_text(text: str) -> str:
     return f"'{escaped}'"
 
 
-def _checked_name(name: str) -> str:
+def checked_name(name: str) -> str:
+    """The name of a table or column, if it can stand in a statement as it is."""
     if not _PLAIN_NAME.fullmatch(name):
         raise ValueError(f"{name!r} may hold only letters, digits and underscores")
     return name
@@ -60,7 +65,7 @@ def _default_text(field: Field) -> str | None:
 
 
 def _column_ddl(field: Field) -> str:
-    column = f"{_checked_name(field.name)} {field.ledger_type}"
+    column = f"{checked_name(field.name)} {field.ledger_type}"
     if field.default is None:
         return column
     return f"{column} DEFAULT CAST({_sql_text(_default_text(field))} AS {field.ledger_type})"
@@ -71,11 +76,12 @@ class TableLedger:
 
     Parquet tables enforce no key, length or NOT NULL rule, and put a new column last. So the
     rules and the column order are kept in a table property, from which the sinks enforce them.
+    Inserts are filed by the day on which they are made, and a narrow index finds their keys.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        self.name = _checked_name(name)
+        self.name = checked_name(name)
 
     @classmethod
     def create(
@@ -84,7 +90,7 @@ class TableLedger:
         """Create `<namespace>.<table>`, with the namespace at `home`, unless they exist.
 
         `history` is a Parquet export of earlier rounds. They count as part of the ledger where
-        they lie, which spares copying them.
+        they lie, which spares copying them. Only their keys are read, once, for the index.
         """
         ledger = cls(spark, name)
         namespace, table = name.rsplit(".", 1)
@@ -92,13 +98,14 @@ class TableLedger:
         home = Location(spark, home).absolute().path
         folder = Location(spark, home) / table
         definition = {
-            "key": ROUND_KEY,
             "fields": [asdict(field) for field in ROUND_FIELDS],
             "path": folder.path,
             "history": history and Location(spark, history).absolute().path,
         }
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_sql_text(home)}")
         folder.make_folder()
+        if history and not (index := _KeyIndex(spark, folder.path)).writes():
+            index.add(_read_history(spark, history), _HISTORY, round_day(), _HISTORY)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(_column_ddl, ROUND_FIELDS))}) "
             f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_sql_text(folder.path)} "
@@ -123,19 +130,37 @@ class TableLedger:
         self.spark.catalog.refreshTable(self.name)
         rounds = self.spark.table(self.name)
         if definition["history"]:
-            earlier = self.spark.read.schema(ledger_schema()).parquet(definition["history"])
+            earlier = _read_history(self.spark, definition["history"])
             rounds = rounds.unionByName(apply_defaults(earlier, fields))
         return rounds.select(*(field.name for field in fields))
 
     def stored_among(self, keys: DataFrame) -> DataFrame:
-        """The stored rounds whose `round_id` occurs in `keys`."""
-        return rounds_among(self.read(), keys)
+        """The stored rounds whose `round_id` occurs in `keys`, which must be cheap to read again.
+
+        The key index names the parts of the ledger that hold any of them, and only those are
+        opened. So new keys cost a scan of the index, and no stored round is read or shuffled.
+        """
+        definition = self._definition()
+        fields = [Field(**field) for field in definition["fields"]]
+        found = _KeyIndex(self.spark, definition["path"]).parts_with(keys)
+        if not found:
+            return empty_rows(self.spark, ledger_schema(fields))
+        parts = []
+        if days := found.pop(_HISTORY, None):
+            earlier = _read_history(self.spark, definition["history"])
+            parts.append(earlier.where(_played_between(min(days), max(days))))
+        for day, labels in found.items():
+            inserts = _Inserts(self.spark, definition["path"], day, fields)
+            parts.append(inserts.read([w for w in inserts.writes() if w.label in labels]))
+        rounds = stacked([empty_rows(self.spark, ledger_schema(fields)), *parts])
+        return rounds_among(rounds.select(*map(_stored_or_default, fields)), keys)
 
     def append(self, rounds: DataFrame) -> None:
         """Add rounds whose keys are known to be new: all of them, or after a crash none."""
         definition = self._definition()
-        schema = ledger_schema(Field(**field) for field in definition["fields"])
-        AppendTable(self.spark, definition["path"], schema).append(rounds, unique_name("insert"))
+        fields = [Field(**field) for field in definition["fields"]]
+        inserts = _Inserts(self.spark, definition["path"], utc_now().date().isoformat(), fields)
+        inserts.append(rounds, unique_name("insert"))
 
     def add_column(self, field: Field, after: str) -> None:
         """Add a required column. Stored rows take its default without being rewritten.
@@ -144,12 +169,8 @@ class TableLedger:
         """
         definition = self._definition()
         names = [known["name"] for known in definition["fields"]]
-        if asdict(field) in definition["fields"]:
+        if not is_column_new(field, self.fields()):
             return
-        if field.name in names:
-            raise ValueError(f"{self.name} already has another column {field.name}")
-        if field.default is None:
-            raise ValueError(f"{field.name} needs a default for the rows that are stored")
         definition["fields"].insert(names.index(after) + 1, asdict(field))
         if field.name not in self.spark.table(self.name).columns:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMN {_column_ddl(field)}")
@@ -160,20 +181,84 @@ class TableLedger:
 
     def describe(self) -> DataFrame:
         """One row per column with its type and rules, and the rows that have a value in it."""
-        rounds = self.read()
-        key = self._definition()["key"]
-        stored_types = dict(rounds.dtypes)
-        columns = [
-            F.struct(
-                F.lit(number).alias("column_no"),
-                F.lit(field.name).alias("column_name"),
-                F.lit(stored_types[field.name]).alias("data_type"),
-                F.lit(field.max_length).cast("int").alias("max_length"),
-                F.lit(True).alias("is_required"),
-                F.lit(field.name == key).alias("is_key"),
-                F.lit(_default_text(field)).cast("string").alias("default_text"),
-                F.count(field.name).alias("n_rows"),
-            )
-            for number, field in enumerate(self.fields(), start=1)
-        ]
-        return rounds.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        return describe_ledger(self)
+
+
+def describe_ledger(ledger: Ledger) -> DataFrame:
+    """One row per column with its type and rules, and the rows that have a value in it."""
+    rounds = ledger.read()
+    stored_types = dict(rounds.dtypes)
+    columns = [
+        F.struct(
+            F.lit(number).alias("column_no"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(stored_types[field.name]).alias("data_type"),
+            F.lit(field.max_length).cast("int").alias("max_length"),
+            F.lit(True).alias("is_required"),
+            F.lit(field.name == ROUND_KEY).alias("is_key"),
+            F.lit(_default_text(field)).cast("string").alias("default_text"),
+            F.count(field.name).alias("n_rows"),
+        )
+        for number, field in enumerate(ledger.fields(), start=1)
+    ]
+    return rounds.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def is_column_new(field: Field, fields: Sequence[Field]) -> bool:
+    """Whether a column is still to be added to these. One that can't be is an error."""
+    if field in fields:
+        return False
+    if any(known.name == field.name for known in fields):
+        raise ValueError(f"the ledger already has another column {field.name}")
+    if field.default is None:
+        raise ValueError(f"{field.name} needs a default for the rows that are stored")
+    return True
+
+
+def _read_history(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(ledger_schema()).parquet(path)
+
+
+def _played_between(first_day: str, last_day: str) -> Column:
+    first, last = (F.lit(t).cast(WALL_CLOCK) for t in (first_day, f"{last_day} 23:59:59.999999"))
+    return F.col("round_time").between(first, last)
+
+
+def _stored_or_default(field: Field) -> Column:
+    """A column as read from files, which lack it if they were written before it was added."""
+    return F.coalesce(field.name, F.lit(field.default).cast(field.ledger_type)).alias(field.name)
+
+
+class _KeyIndex(AppendTable):
+    """For every stored round, a hash of its key and where it lies: about eight bytes a round.
+
+    A `part` of an `area` is an insert of some day, or a day of the ledger's history.
+    """
+
+    def __init__(self, spark: SparkSession, ledger_path: str):
+        schema = "key_hash bigint, area string, part string"
+        super().__init__(spark, f"{ledger_path}/_keys", schema, MOST_WRITES)
+
+    def add(self, rounds: DataFrame, area: str, part: Column, label: str) -> None:
+        """Enter some rounds."""
+        entries = rounds.select(F.xxhash64(ROUND_KEY), F.lit(area), part.cast("string"))
+        self.append(entries.toDF(*self.columns), label)
+
+    def parts_with(self, keys: DataFrame) -> dict[str, list[str]]:
+        """Per area, the parts that may hold one of the keys."""
+        if not (writes := self.writes()):
+            return {}
+        hits = keep_keys(self.read(writes), keys.select(F.xxhash64(ROUND_KEY).alias("key_hash")))
+        return dict(hits.groupBy("area").agg(F.collect_set("part")).collect())
+
+
+class _Inserts(AppendTable):
+    """The inserts of one day. Each is indexed first, as an entry without a round does no harm."""
+
+    def __init__(self, spark: SparkSession, ledger_path: str, day: str, fields: Sequence[Field]):
+        super().__init__(spark, f"{ledger_path}/{day}", ledger_schema(fields))
+        self._index, self._day = _KeyIndex(spark, ledger_path), day
+
+    def _before_commit(self, draft: Location, label: str) -> None:
+        rounds = self.spark.read.schema(self.schema).parquet(draft.path)
+        self._index.add(rounds, self._day, F.lit(label), label)

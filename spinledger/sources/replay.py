@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.sources.base import CATCH_UP, Batching
-from spinledger.sources.files import parquet_writer
+from spinledger.sources.files import FileSource, parquet_writer
 from spinledger.sources.storage import Location
 from spinledger.workspace import unique_name
 
@@ -43,10 +43,16 @@ class Replay:
         """All rows, delivered or not."""
         return self._rows
 
+    def files(self) -> FileSource:
+        """The delivered rows. A job that has fallen behind takes a segment's worth at a time."""
+        spark, schema = self._rows.sparkSession, self._rows.schema.toNullable().toDDL()
+        folders = (top / name for top in (self._watched, self._waiting) for name in top.names())
+        usual = Batching(max_bytes=max(map(Location.size, folders), default=None))
+        return FileSource(spark, self._watched.path, schema, usual=usual)
+
     def stream(self, batching: Batching = CATCH_UP) -> DataFrame:
-        """The rows delivered so far. The caps of `batching` don't apply: segments stay whole."""
-        reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
-        return reader.option("recursiveFileLookup", "true").parquet(self._watched.path)
+        """The rows delivered so far."""
+        return self.files().stream(batching)
 
     def deliveries(self) -> Iterator[str]:
         """Deliver the next segment at each step. Let the jobs catch up in between."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -58,6 +60,11 @@ class Location:
         """The bytes stored at and under the path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def age(self) -> timedelta:
+        """The time since the file, or the folder's list of entries, last changed."""
+        changed = self._files.getFileStatus(self._path).getModificationTime()
+        return timedelta(seconds=time.time() - changed / 1000)
+
     def rename_to(self, target: Location) -> None:
         """Give the file or folder a name that is not yet taken."""
         if target.exists() or not self._files.rename(self._path, target._path):
@@ -75,10 +82,23 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create a small file, which must not exist."""
-        stream = self._files.create(self._path, False)
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        """Create a small file, which must not exist unless told to `overwrite` it."""
+        stream = self._files.create(self._path, overwrite)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+
+    def replace_text(self, text: str) -> None:
+        """Give a small file of bookkeeping a new content in one step."""
+        draft = Location(self.spark, f"{self.path}.next")
+        draft.write_text(text, overwrite=True)
+        java = self.spark._jvm
+        rename = getattr(java, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = getattr(java, "org.apache.hadoop.fs.FileContext").getFileContext(
+            self._files.getUri(), self._files.getConf()
+        )
+        context.rename(draft._path, self._path, options)

@@ -1,16 +1,18 @@
 """Parquet tables that a sink can write to again after a crash without doubling anything.
 
 Every write has a label, is prepared out of sight and appears by one rename, so it is stored
-wholly or not at all, and at most once. Like a streaming checkpoint, this needs a file system
-with atomic renames and a single writer per table.
+wholly or not at all, and at most once. A write can take the place of earlier ones in the same
+rename. Like a streaming checkpoint, this needs a file system with atomic renames and a single
+writer per table.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,90 +25,253 @@ from spinledger.schema import DEAD_LETTER_SCHEMA, POSITION
 from spinledger.sources.base import CATCH_UP, Batching
 from spinledger.sources.files import FileSource, parquet_writer
 from spinledger.sources.storage import Location
-from spinledger.workspace import unique_name
+from spinledger.workspace import claim, remove_if_own, unique_name
+
+MOST_WRITES = 32
+
+# Shelf numbers wrap around, which bounds a write's folders. By days, a shelf comes up once a year.
+SHELVES = 366
 
 _NOTE_FILE = "_note.json"
-_SNAPSHOT = "snapshot."
+_LABELS_FILE = "_labels.json"
+_MERGED, _SEED = "merged", "seed"
+
+# A job repeats only its last writes, so a merge needs to remember only the latest labels.
+_REMEMBERED_LABELS = 256
 
 
 @dataclass(frozen=True)
 class Write:
-    """One finished write: the folder `<sequence>-<label>` of a table."""
+    """One finished write, which holds the rows of the writes numbered `first` to `last`.
+
+    Its folder is named `<sequence>-<label>`, or `<sequence>.<first>.<last>-<label>` if it takes
+    the place of others.
+    """
 
     sequence: int
+    first: int
+    last: int
     label: str
     folder: Location
 
+    @classmethod
+    def named(cls, root: Location, name: str) -> Write:
+        """The write in a table's folder of that name."""
+        numbers, label = name.split("-", 1)
+        sequence, *replaced = map(int, numbers.split("."))
+        return cls(sequence, *(replaced or [sequence, sequence]), label, root / name)
+
+    @property
+    def run(self) -> str:
+        """The first part of a label such as `<run>.<batch>`."""
+        return self.label.split(".")[0]
+
+    def replaces(self, other: Write) -> bool:
+        """Whether this write stands for all that the other does, and is the wider or the later."""
+        is_wider = (self.first, self.last) != (other.first, other.last)
+        spans_it = self.first <= other.first and other.last <= self.last
+        return spans_it and (is_wider or self.sequence > other.sequence)
+
+
+def shelves_of(rows: DataFrame, number: Column) -> set[int]:
+    """The shelves on which a table keeps the rows with any of these rows' `number`."""
+    return {shelf for (shelf,) in rows.select(F.pmod(number, SHELVES)).distinct().collect()}
+
 
 class AppendTable:
-    """A table that only grows. Any Spark job can read it with `recursiveFileLookup`."""
+    """A table of labelled writes.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    With `most_writes`, the latest writes are merged whenever there are more than that. An older
+    write joins in only once the later ones add up to its size, so a row is rewritten a logarithmic
+    number of times. Replaced writes are removed after `reader_grace`, if this run made them.
+
+    With `shelve_by`, a whole number such as a day, rows are filed so that reads can skip shelves.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        most_writes: int | None = None,
+        shelve_by: Column | None = None,
+        reader_grace: timedelta = timedelta(0),
+    ):
         self.spark = spark
         self.root = Location(spark, path)
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
-        self._files = FileSource(spark, path, schema)
+        self._most_writes, self._reader_grace = most_writes, reader_grace
+        self._subfolders = {} if shelve_by is None else {"shelf": F.pmod(shelve_by, SHELVES)}
         self._commit_lock = threading.Lock()
 
+    def _listed(self) -> list[tuple[Write, Write | None]]:
+        """Every write on disk, with the first that has replaced it."""
+        listed = [Write.named(self.root, name) for name in self.root.names()]
+        merges = [write for write in listed if write.first != write.sequence]
+        return [(write, next((m for m in merges if m.replaces(write)), None)) for write in listed]
+
     def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        parts = (name.split("-", 1) for name in self.root.names())
-        return [Write(int(no), label, self.root / f"{no}-{label}") for no, label in parts]
+        """The writes that make up the table, oldest rows first."""
+        return sorted((write for write, by in self._listed() if not by), key=lambda w: w.last)
+
+    def superseded(self) -> list[str]:
+        """The folders that no read needs any more, for a retention policy to clear."""
+        return [write.folder.path for write, by in self._listed() if by]
 
     def holds(self, label: str) -> bool:
         """Whether the write with this label is finished."""
-        return any(write.label == label for write in self.writes())
+        return label in _labels(self.writes())
+
+    def next_sequence(self) -> int:
+        """The number that the next write gets."""
+        return max((write.sequence for write, _ in self._listed()), default=0) + 1
 
     def append(self, rows: DataFrame, label: str, note: Mapping[str, Any] | None = None) -> bool:
         """Store `rows`, together with a small `note`, unless `label` was stored before."""
-        if self.holds(label):
+        earlier = self.writes()
+        if label in _labels(earlier):
             return False
+        self._commit(rows, label, note)
+        if self._most_writes and len(earlier) >= self._most_writes:
+            self.merge(_worth_merging(self.writes()))
+        elif self._reader_grace:
+            self.tidy()
+        return True
+
+    def replace(
+        self,
+        writes: Sequence[Write],
+        rows: DataFrame,
+        label: str,
+        note: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Put `rows` in the place of consecutive writes in one step, by default with their note."""
+        self._commit(rows, label, note or _last_note(writes) or None, writes)
+        self.tidy()
+
+    def merge(self, writes: Sequence[Write], keep: Column | None = None) -> None:
+        """Make one write of consecutive ones, if asked only of the rows to `keep`."""
+        runs, rows = {write.run for write in writes}, self._merged(writes)
+        label = f"{runs.pop() if len(runs) == 1 else 'several'}.{_MERGED}"
+        self.replace(writes, rows if keep is None else rows.where(keep), label)
+
+    def tidy(self) -> None:
+        """Remove this run's writes that were replaced at least `reader_grace` ago."""
+        replaced = [(write, by) for write, by in self._listed() if by]
+        grace = self._reader_grace
+        for write in [write for write, by in replaced if not grace or by.folder.age() >= grace]:
+            remove_if_own(write.folder)
+
+    def _merged(self, writes: Sequence[Write]) -> DataFrame:
+        """What a merge keeps of the writes' rows."""
+        return self.read(writes)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        label: str,
+        note: Mapping[str, Any] | None,
+        replaced: Sequence[Write] = (),
+    ) -> None:
         draft = self.root / "_drafts" / unique_name("write")
-        parquet_writer(rows.select(*self.columns)).save(draft.path)
+        filed = rows.select(*self.columns).withColumns(self._subfolders)
+        parquet_writer(filed).partitionBy(*self._subfolders).save(draft.path)
         if note is not None:
             (draft / _NOTE_FILE).write_text(json.dumps(note))
-        self._before_commit(draft)
+        if replaced:
+            (draft / _LABELS_FILE).write_text(json.dumps(_labels(replaced)[-_REMEMBERED_LABELS:]))
+        self._before_commit(draft, label)
+        span = f".{replaced[0].first}.{replaced[-1].last}" if replaced else ""
         with self._commit_lock:
-            draft.rename_to(self.root / f"{self.next_sequence():010d}-{label}")
-        return True
+            draft.rename_to(folder := self.root / f"{self.next_sequence():010d}{span}-{label}")
+        claim(folder)
 
-    def next_sequence(self) -> int:
-        """The number that the next write gets."""
-        return max((write.sequence for write in self.writes()), default=0) + 1
-
-    def _before_commit(self, draft: Location) -> None:
+    def _before_commit(self, draft: Location, label: str) -> None:
         """A last step for subclasses, taken while the write is still out of sight."""
 
     def last_note(self) -> dict[str, Any]:
         """The most recent note; empty if no write has one."""
-        notes = (write.folder / _NOTE_FILE for write in reversed(self.writes()))
-        return next((json.loads(note.read_text()) for note in notes if note.exists()), {})
-
-    def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
-        """The rows of all writes finished by now, or of the given ones."""
-        if not (self.writes() if writes is None else writes):
+        return _last_note(self.writes())
+
+    def read(
+        self, writes: Sequence[Write] | None = None, shelves: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows of all writes finished by now or of the given ones, on all or some shelves."""
+        folders = [write.folder for write in (self.writes() if writes is None else writes)]
+        if shelves is not None:
+            wanted = {f"shelf={shelf}" for shelf in shelves}
+            folders = [top / name for top in folders for name in top.names() if name in wanted]
+        if not folders:
             return empty_rows(self.spark, self.schema)
-        if writes is None:
-            return self._files.read()
-        return self.spark.read.schema(self.schema).parquet(*(w.folder.path for w in writes))
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*(folder.path for folder in folders))
 
-    def read_last(self) -> DataFrame:
-        """The rows of the most recent write, for a table whose every write is a new version."""
-        return self.read(self.writes()[-1:])
+    def files(self) -> FileSource:
+        """The table's files, to be followed as they appear. A merge shows its rows again."""
+        self.root.make_folder()
+        return FileSource(self.spark, self.root.path, self.schema)
 
     def stream(self, batching: Batching = CATCH_UP) -> DataFrame:
         """The rows as a stream, in the order of their writes."""
-        self.root.make_folder()
-        return self._files.stream(batching)
+        return self.files().stream(batching)
+
+
+def _labels(writes: Sequence[Write]) -> list[str]:
+    labels = []
+    for write in writes:
+        if write.first != write.sequence:
+            labels += json.loads((write.folder / _LABELS_FILE).read_text())
+        labels.append(write.label)
+    return labels
+
+
+def _last_note(writes: Sequence[Write]) -> dict[str, Any]:
+    notes = (write.folder / _NOTE_FILE for write in reversed(writes))
+    return next((json.loads(note.read_text()) for note in notes if note.exists()), {})
+
+
+def _worth_merging(writes: Sequence[Write]) -> Sequence[Write]:
+    """The writes from the oldest on that the later ones outweigh, and at least the last two."""
+    sizes = [write.folder.size() for write in writes]
+    outweighed = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
+    return writes[next(outweighed, -2) :]
+
+
+class _Changes(AppendTable):
+    """Upserts and deletes, of which a merge keeps each key's last."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        version: Sequence[str],
+        **options: Any,
+    ):
+        super().__init__(spark, path, f"{schema}, _deleted boolean, _write bigint", **options)
+        self._key, self._version = key, version
+
+    def latest(self, changes: DataFrame, writes: Sequence[Write]) -> DataFrame:
+        """Each key's last change among some rows of the given writes."""
+        are_reduced = all(write.label.endswith((_MERGED, _SEED)) for write in writes)
+        if len(writes) <= 1 and (are_reduced or not self._version):
+            return changes
+        return latest_by_key(changes, self._key, [*self._version, "_write"])
+
+    def _merged(self, writes: Sequence[Write]) -> DataFrame:
+        """Deletes stay while they may have to outrank an older write or a late upsert."""
+        latest = self.latest(self.read(writes), writes)
+        return latest if self._version or writes[0].first > 1 else latest.where("NOT _deleted")
 
 
 class KeyedTable:
     """A table with one row per key, changed by upserts and deletes.
 
     A change costs as much as its own rows: it is appended, and readers take the last row of each
-    key. That is the one with the greatest `version`, or else the one written last. Every
-    `compact_after` changes are folded into a snapshot, from which later reads start.
+    key. That is the one with the greatest `version`, or else the one written last. Changes are
+    merged as in `AppendTable`, whose `options` apply too. `shelve_by` must depend on the key alone.
     """
 
     def __init__(
@@ -116,12 +281,12 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         version: Sequence[str] = (),
-        compact_after: int = 32,
+        most_writes: int = MOST_WRITES,
+        **options: Any,
     ):
-        self.key = key
-        self.version = version
-        self.compact_after = compact_after
-        self._changes = AppendTable(spark, path, f"{schema}, _deleted boolean, _write bigint")
+        self._changes = _Changes(
+            spark, path, schema, key, version, most_writes=most_writes, **options
+        )
 
     def holds(self, label: str) -> bool:
         """Whether the change with this label is finished."""
@@ -140,65 +305,46 @@ class KeyedTable:
     ) -> bool:
         """Set or delete keys, once per `label`. Without a version, a key may occur only once."""
         is_delete = F.lit(False) if delete_if is None else delete_if
-        changes = _as_changes(rows, self._changes.next_sequence(), is_delete)
-        stored = self._changes.append(changes, label, note)
-        if len(_live(self._changes.writes())) > self.compact_after:
-            self.compact()
-        return stored
+        sequence = F.lit(self._changes.next_sequence()).cast("bigint")
+        changes = rows.withColumns({"_deleted": is_delete, "_write": sequence})
+        return self._changes.append(changes, label, note)
 
     def seed(self, rows: DataFrame) -> None:
         """Give a table that was never written its first rows, one per key."""
         if not self._changes.writes():
-            self._changes.append(_as_changes(rows, 0, F.lit(False)), f"{_SNAPSHOT}0")
+            self.upsert(rows, _SEED)
 
     def compact(self, keep: Column | None = None) -> None:
-        """Fold the changes so far into a snapshot, if asked only of the rows to `keep`.
+        """Merge all changes so far, if asked only the rows to `keep`.
 
-        Changes that are stored in the meantime stay in force. So do deletes in a table with a
-        version, as they must outrank late upserts.
+        Changes that are stored in the meantime stay in force.
         """
-        if not (writes := self._changes.writes()):
-            return
-        rows = self._latest(_live(writes))
-        is_kept = F.when(F.col("_deleted"), bool(self.version)).otherwise(keep is None or keep)
-        label = f"{_SNAPSHOT}{writes[-1].sequence}.{unique_name('compaction')}"
-        self._changes.append(rows.where(is_kept), label, self.last_note() or None)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
+        if writes := self._changes.writes():
+            self._changes.merge(writes, None if keep is None else F.col("_deleted") | keep)
+
+    def clear(self) -> None:
+        """Forget every key, and every delete too."""
+        if writes := self._changes.writes():
+            self._changes.merge(writes, keep=F.lit(False))
+
+    def read(
+        self, only: DataFrame | None = None, shelves: Collection[int] | None = None
+    ) -> DataFrame:
         """The current rows; with `only`, those that match one of its rows on key columns."""
-        latest = self._latest(_live(self._changes.writes()), only)
+        writes = self._changes.writes()
+        changes = self._changes.read(writes, shelves)
+        if writes and only is not None:
+            changes = keep_keys(changes, only)
+        latest = self._changes.latest(changes, writes)
         return latest.where(~F.col("_deleted")).drop("_deleted", "_write")
 
     def superseded(self) -> list[str]:
         """The folders that no read needs any more, for a retention policy to clear."""
-        writes = self._changes.writes()
-        live = _live(writes)
-        return [write.folder.path for write in writes if write not in live]
-
-    def _latest(self, live: Sequence[Write], only: DataFrame | None = None) -> DataFrame:
-        changes = self._changes.read(live)
-        if not live:
-            return changes
-        if only is not None:
-            changes = keep_keys(changes, only)
-        if len(live) == 1 and (not self.version or _is_snapshot(live[0])):
-            return changes
-        return latest_by_key(changes, self.key, [*self.version, "_write"])
-
-
-def _as_changes(rows: DataFrame, sequence: int, is_delete: Column) -> DataFrame:
-    return rows.withColumns({"_deleted": is_delete, "_write": F.lit(sequence).cast("bigint")})
-
-
-def _is_snapshot(write: Write) -> bool:
-    return write.label.startswith(_SNAPSHOT)
-
+        return self._changes.superseded()
 
-def _live(writes: Sequence[Write]) -> list[Write]:
-    """The last snapshot, whose label names the last write that it covers, and all later changes."""
-    snapshots = list(filter(_is_snapshot, writes))[-1:]
-    covered = int(snapshots[0].label.split(".")[1]) if snapshots else 0
-    return snapshots + [w for w in writes if w.sequence > covered and not _is_snapshot(w)]
+    def tidy(self) -> None:
+        """Remove this run's writes that were replaced long enough ago."""
+        self._changes.tidy()
 
 
 class DeadLetters(AppendTable):
@@ -215,13 +361,12 @@ class DeadLetters(AppendTable):
         schema: str = DEAD_LETTER_SCHEMA,
         identity: Sequence[str] = POSITION,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, MOST_WRITES)
         self.identity = list(identity)
 
     def append(self, rows: DataFrame, label: str, note: Mapping[str, Any] | None = None) -> bool:
         """Store the rows that are new. Labels read `<run>.<batch>`; a run meets no row twice."""
-        run = label.split(".")[0]
-        other_runs = [write for write in self.writes() if write.label.split(".")[0] != run]
+        other_runs = [write for write in self.writes() if write.run != label.split(".")[0]]
         if other_runs:
             rows = rows.join(self.read(other_runs), self.identity, "left_anti")
         return super().append(rows, label, note)

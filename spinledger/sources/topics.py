@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions.times import time_literal, utc_now
-from spinledger.operators.ordered import number_rows
+from spinledger.operators.ordered import History, number_rows, running_count
 from spinledger.schema import LOG_SCHEMA
 from spinledger.sources.files import FileSource
 from spinledger.sources.storage import Location
@@ -99,7 +99,25 @@ class FileTopic(AppendTable):
         self.append(records, label, {**before, **(note or {}), **after})
         return sum(ends) - sum(starts)
 
-    def _before_commit(self, draft: Location) -> None:
+    def refill(self, records: DataFrame, label: str) -> None:
+        """Fill an empty topic with another's records, numbered from offset 0 in each partition.
+
+        They keep their partition, order, time, key and value.
+        """
+        if self.holds(label):
+            return
+        if self.writes():
+            raise ValueError(f"{self.name} is not empty")
+        history = History.of(records, ["partition_id"], ["log_offset"])
+        own = history.rows.where(F.col("partition_id").between(0, self.partitions - 1))
+        counts = dict(own.groupBy("partition_id").count().collect())
+        renumbered = history.with_running(place=running_count()).rows.withColumns(
+            {"topic": F.lit(self.name), "log_offset": F.col("place") - 1}
+        )
+        ends = [counts.get(partition, 0) for partition in range(self.partitions)]
+        self.append(renumbered, label, {"end_offsets": ends})
+
+    def _before_commit(self, draft: Location, label: str) -> None:
         """Stamp the files in name order, which is offset order, so that streams keep to it."""
         stamped = 0
         for name in draft.names():

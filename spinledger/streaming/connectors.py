@@ -1,9 +1,9 @@
-"""Sink jobs defined by configuration alone: topics, ordered steps and a target name."""
+"""Sink jobs defined by configuration alone: topics, ordered steps, a target and an error policy."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import Any
 
@@ -11,20 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spinledger.functions.json_values import all_members, typed
-from spinledger.functions.keys import TOPIC_PLACEHOLDER, target_name
+from spinledger.functions.json_values import all_members, member_texts, object_text, typed
+from spinledger.functions.keys import target_name
 from spinledger.operators.frames import collect_bounded, empty_rows, stacked
-from spinledger.operators.steps import (
-    SpecError,
-    Step,
-    apply_steps,
-    checked_steps,
-    transform_messages,
-)
+from spinledger.operators.steps import SpecError, apply_steps, refusal_of
 from spinledger.sources.base import CATCH_UP, Batching, Source
-from spinledger.sources.storage import Location
+from spinledger.sources.jdbc import Database, JdbcLedger
+from spinledger.sources.key_value import KeyValueServer, KeyValueTable
+from spinledger.sources.ledger import Ledger, TableLedger
+from spinledger.sources.tables import MOST_WRITES, AppendTable, DeadLetters
+from spinledger.sources.transformed import TransformedLog
+from spinledger.streaming.figures import metered
 from spinledger.streaming.jobs import JobGroup
-from spinledger.streaming.runner import start_writer
+from spinledger.streaming.ledger_sink import start_ledger_sink
+from spinledger.streaming.rejects import diverting
+from spinledger.streaming.risk_sink import start_risk_sink
+from spinledger.streaming.runner import start_sink
+from spinledger.streaming.specs import SinkSpec
 from spinledger.workspace import plain_name
 
 MAX_SPECS = 1000
@@ -35,74 +38,55 @@ _OUTPUT_SCHEMA = (
 )
 
 
-def topics_of(config: Mapping[str, Any]) -> list[str]:
-    """The topics that a configuration reads, each once."""
-    return sorted({topic.strip(" ") for topic in config["topics"].split(",")})
-
-
-@dataclass(frozen=True)
-class SinkSpec:
-    """A checked configuration."""
-
-    name: str
-    topics: Sequence[str]
-    target_format: str = TOPIC_PLACEHOLDER
-    steps: Sequence[Step] = ()
-
-    @classmethod
-    def from_config(cls, config: Mapping[str, Any]) -> SinkSpec:
-        """Read spec_name, comma-separated topics, target_format and transforms, or refuse them."""
-        target_format = config.get("target_format")
-        return cls(
-            config["spec_name"],
-            topics_of(config),
-            TOPIC_PLACEHOLDER if target_format is None else target_format,
-            checked_steps(config.get("transforms")),
-        )
+def read_configs(specs: DataFrame) -> list[dict[str, Any]]:
+    """The rows of a table of sink configurations."""
+    return [row.asDict(recursive=True) for row in collect_bounded(specs, MAX_SPECS, "sink specs")]
 
-    def apply(self, records: DataFrame) -> DataFrame:
-        """What the sink writes for a batch or stream. Records without a payload are skipped.
-
-        The key is left out, as it would give away a round id that a step has masked.
-        """
-        subscribed = records.where(F.col("topic").isin(*self.topics))
-        rows = apply_steps(subscribed.withColumn("source_topic", F.col("topic")), self.steps)
-        return rows.where(F.isnotnull("payload")).select(
-            F.lit(self.name).alias("spec_name"),
-            target_name(self.target_format).alias("target_name"),
-            "source_topic",
-            "partition_id",
-            "log_offset",
-            F.to_json("payload").alias("payload_json"),
-        )
 
+def parse_configs(text: str) -> list[dict[str, Any]]:
+    """The configurations in a JSON array, or `SpecError`."""
+    try:
+        configs = json.loads(text)
+    except ValueError as error:
+        raise SpecError(f"the configurations are not JSON: {error}") from error
+    if not (isinstance(configs, list) and all(isinstance(config, dict) for config in configs)):
+        raise SpecError("the configurations must be a JSON array of objects")
+    return configs
 
-@dataclass(frozen=True)
-class TransformedLog:
-    """A log seen through steps, which puts them in front of the ledger, risk or net-win sink."""
 
-    log: Source
-    steps: Sequence[Step]
+class PayloadFiles(AppendTable):
+    """Payloads as JSON text, with a subfolder per target in every write.
 
-    def read(self) -> DataFrame:
-        """All records so far."""
-        return transform_messages(self.log.read(), self.steps)
+    The key is left out, as it would give away a round id that a step has masked.
+    """
 
-    def stream(self, batching: Batching = CATCH_UP) -> DataFrame:
-        """The records as a stream."""
-        return transform_messages(self.log.stream(batching), self.steps)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, _OUTPUT_SCHEMA, MOST_WRITES)
+        self._subfolders = {"target": F.col("target_name")}
 
 
-def read_configs(specs: DataFrame) -> list[dict[str, Any]]:
-    """The rows of a table of sink configurations."""
-    return [row.asDict(recursive=True) for row in collect_bounded(specs, MAX_SPECS, "sink specs")]
+def _payload_rows(subscribed: DataFrame, spec: SinkSpec) -> DataFrame:
+    """The rows for `PayloadFiles`, and the `reason` and bytes of the records that give none."""
+    rows = apply_steps(subscribed.withColumn("source_topic", F.col("topic")), spec.steps)
+    reason = F.when(F.isnull("payload"), "no_payload").otherwise(refusal_of(rows))
+    output = {
+        "spec_name": F.lit(spec.name),
+        "target_name": target_name(spec.target_format),
+        "topic": F.col("source_topic"),
+        "payload_json": object_text(member_texts("payload")),
+        "reason": reason,
+        "msg_value": F.when(reason.isNotNull(), F.col("msg_value")),
+    }
+    usable = rows if spec.diverts else rows.where(F.isnotnull("payload"))
+    return usable.withColumns(output).drop("payload")
 
 
 class ConfiguredSinks:
-    """One of the `jobs` per configuration.
+    """One of the `jobs` per configuration, each with its own progress and dead letters.
 
     All are checked before any starts. `refused` gives the reason for each that can't run; its
-    job fails to start and writes nothing.
+    job fails to start and writes nothing. A files sink passes over records without a payload. With
+    `connect`, risk sinks write to a `KeyValueServer` instead of a table under `home`.
     """
 
     def __init__(
@@ -112,40 +96,74 @@ class ConfiguredSinks:
         configs: Iterable[Mapping[str, Any]],
         home: str,
         batching: Batching = CATCH_UP,
+        connect: Callable[[], Any] | None = None,
     ):
-        self._spark, self._log, self._batching = spark, log, batching
-        self._home = Location(spark, home)
+        self._spark, self._log, self._home = spark, log, home
+        self._batching, self._connect = batching, connect
         self._specs: dict[str, SinkSpec] = {}
         self.refused: dict[str, SpecError] = {}
         for config in configs:
+            name = config.get("spec_name") if isinstance(config, Mapping) else None
+            if not isinstance(name, str) or name in self._specs | self.refused:
+                raise SpecError("every configuration needs a spec_name of its own")
             try:
-                self._specs[config["spec_name"]] = SinkSpec.from_config(config)
+                self._specs[name] = SinkSpec.from_config(config)
             except SpecError as reason:
-                self.refused[config["spec_name"]] = reason
+                self.refused[name] = reason
         names = [*self._specs, *self.refused]
         self.jobs = JobGroup(spark, {name: partial(self._start, name) for name in names})
 
+    @classmethod
+    def from_json(
+        cls, spark: SparkSession, log: Source, text: str, home: str, **options: Any
+    ) -> ConfiguredSinks:
+        """The sinks that a JSON array of configurations describes."""
+        return cls(spark, log, parse_configs(text), home, **options)
+
+    def _path(self, kind: str, name: str) -> str:
+        return f"{self._home}/{kind}/{plain_name(name)}"
+
+    def target(self, name: str) -> PayloadFiles | Ledger | KeyValueTable | KeyValueServer:
+        """What a job writes to."""
+        spec, path = self._specs[name], self._path("targets", name)
+        bounds = {"batch_rows": spec.batch_rows, "connections": spec.tasks}
+        if spec.sink == "files":
+            return PayloadFiles(self._spark, path)
+        if spec.sink == "risk" and self._connect:
+            return KeyValueServer(self._connect, **bounds)
+        if spec.sink == "risk":
+            return KeyValueTable(self._spark, path)
+        if spec.jdbc_url:
+            return JdbcLedger(Database(self._spark, spec.jdbc_url, **bounds), spec.table)
+        return TableLedger(self._spark, spec.table)
+
+    def dead_letters(self, name: str) -> DeadLetters:
+        """The records that a job has diverted."""
+        return DeadLetters(self._spark, self._path("dead_letters", name))
+
     def _start(self, name: str) -> StreamingQuery:
         if name in self.refused:
             raise self.refused[name]
-        rows = self._specs[name].apply(self._log.stream(self._batching))
-        writer = (
-            rows.withColumn("target", F.col("target_name"))
-            .writeStream.format("parquet")
-            .partitionBy("target")
-            .option("path", self._output(name).path)
-        )
-        progress = self._home / "progress" / plain_name(name)
-        return start_writer(writer, progress.path, self._batching)
-
-    def _output(self, name: str) -> Location:
-        return self._home / "targets" / plain_name(name)
+        spec, target, progress = self._specs[name], self.target(name), self._path("progress", name)
+        batching = spec.batching_within(self._batching)
+        rejects = self.dead_letters(name) if spec.diverts else None
+        log = TransformedLog(self._log, spec.steps, spec.topics)
+        if spec.sink == "ledger":
+            return start_ledger_sink(log, target, progress, rejects, batching, spec.retry)
+        if spec.sink == "risk":
+            options = {"batching": batching, "retry": spec.retry}
+            return start_risk_sink(
+                log, target, rejects, progress, spec.layout, spec.keyspace, **options
+            )
+        subscribed = TransformedLog(self._log, (), spec.topics).stream(batching)
+        rows = _payload_rows(metered(subscribed, n_rows=F.count("*")), spec)
+        rows = metered(rows, n_written=F.count_if(F.isnull("reason")))
+        return start_sink(rows, diverting(target.append, rejects, spec.retry), progress, batching)
 
     def read(self) -> DataFrame:
-        """The records that all jobs have written."""
-        reader = self._spark.read.schema(_OUTPUT_SCHEMA)
-        outputs = filter(Location.exists, map(self._output, self._specs))
-        written = [reader.parquet(output.path).drop("target") for output in outputs]
+        """The records that all files sinks have written."""
+        names = [name for name, spec in self._specs.items() if spec.sink == "files"]
+        written = [self.target(name).read() for name in names]
         return stacked([empty_rows(self._spark, _OUTPUT_SCHEMA), *written])
 
     def field_figures(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +13,25 @@ from spinledger.functions.money import reported, round_net
 from spinledger.operators.decode import decode_declared
 from spinledger.operators.frames import stacked
 from spinledger.operators.netwin import KEY
-from spinledger.operators.risk_entries import read_strings
+from spinledger.operators.risk_entries import RISK_KEYSPACE, read_strings
 from spinledger.schema import MONEY_TOTAL, ROUND_TOPIC, round_fields
 from spinledger.sources.base import CATCH_UP, Batching, Source
-from spinledger.sources.key_value import KeyValueTable
-from spinledger.sources.ledger import Ledger, TableLedger
+from spinledger.sources.generations import Generations
+from spinledger.sources.key_value import KeyValueServer, KeyValueTable
+from spinledger.sources.ledger import Ledger, TableLedger, checked_name
+from spinledger.sources.storage import Location
 from spinledger.sources.tables import DeadLetters
 from spinledger.sources.topics import FileTopic
 from spinledger.streaming.jobs import JobGroup
 from spinledger.streaming.ledger_sink import start_ledger_sink
-from spinledger.streaming.netwin import Changelog, start_netwin_changelog
+from spinledger.streaming.netwin import (
+    TOTALS_KEYSPACE,
+    Changelog,
+    ServerTotals,
+    skipped_changes,
+    start_netwin_changelog,
+    start_store_sync,
+)
 from spinledger.streaming.publisher import PublishReport, next_rows, publish_rounds, unsent_rows
 from spinledger.streaming.risk_sink import start_risk_sink
 from spinledger.workspace import unique_name
@@ -31,7 +41,7 @@ class RoundSinks:
     """The three sinks of a log, as the `jobs` ledger, risk and netwin.
 
     Each has its own target and progress under `home`, so one can lag, fail and restart while
-    the others go on.
+    the others go on. The risk store can be given instead, to outlive that folder.
     """
 
     def __init__(
@@ -41,9 +51,10 @@ class RoundSinks:
         ledger: Ledger,
         home: str,
         batching: Batching = CATCH_UP,
+        risk_store: KeyValueTable | None = None,
     ):
         self.ledger = ledger
-        self.risk_store = KeyValueTable(spark, f"{home}/risk_store")
+        self.risk_store = risk_store or KeyValueTable(spark, f"{home}/risk_store")
         self.changelog = Changelog(spark, f"{home}/netwin_changes")
         self.dead_letters = DeadLetters(spark, f"{home}/dead_letters/ledger")
         self.risk_skips = DeadLetters(spark, f"{home}/dead_letters/risk")
@@ -52,13 +63,7 @@ class RoundSinks:
             "risk": partial(start_risk_sink, log, self.risk_store, self.risk_skips),
             "netwin": partial(start_netwin_changelog, log, self.changelog),
         }
-        self.jobs = JobGroup(
-            spark,
-            {
-                name: partial(start, progress=f"{home}/progress/{name}", batching=batching)
-                for name, start in starts.items()
-            },
-        )
+        self.jobs = _with_own_progress(spark, starts, home, batching)
 
     def by_player(self) -> DataFrame:
         """What each sink holds of each player: its entries and the net that they add up to."""
@@ -80,6 +85,40 @@ class RoundSinks:
         )
 
 
+def server_feeds(
+    spark: SparkSession,
+    log: Source,
+    changes: Source,
+    server: KeyValueServer,
+    home: str,
+    risk_keyspace: str = RISK_KEYSPACE,
+    totals_keyspace: str = TOTALS_KEYSPACE,
+    batching: Batching = CATCH_UP,
+) -> JobGroup:
+    """The jobs risk and totals, which keep a key-value server current from a log and a changelog.
+
+    Their progress, and the rows that they skip, are kept under `home`.
+    """
+    risk_skips = DeadLetters(spark, f"{home}/dead_letters/risk")
+    totals = ServerTotals(server, totals_keyspace)
+    total_skips = skipped_changes(spark, f"{home}/dead_letters/totals")
+    starts = {
+        "risk": partial(start_risk_sink, log, server, risk_skips, keyspace=risk_keyspace),
+        "totals": partial(start_store_sync, changes, totals, total_skips),
+    }
+    return _with_own_progress(spark, starts, home, batching)
+
+
+def _with_own_progress(
+    spark: SparkSession, starts: Mapping[str, partial], home: str, batching: Batching
+) -> JobGroup:
+    jobs = {
+        name: partial(start, progress=f"{home}/progress/{name}", batching=batching)
+        for name, start in starts.items()
+    }
+    return JobGroup(spark, jobs)
+
+
 class RoundFlow:
     """Source table to topic to the three sinks, all under one `home`.
 
@@ -88,10 +127,39 @@ class RoundFlow:
     """
 
     def __init__(self, spark: SparkSession, home: str, namespace: str):
+        self._spark, self._ledger_name = spark, checked_name(f"{namespace}.{ROUND_TOPIC}")
+        self._streams = Generations(Location(spark, f"{home}/stream"))
+        self._ledgers = Generations(Location(spark, f"{home}/ledger"))
+        self._risk_store = KeyValueTable(spark, f"{home}/risk_store")
+        self._register()
+
+    def _register(self) -> None:
+        spark, home = self._spark, self._streams.current().path
         self.topic = FileTopic(spark, f"{home}/log", ROUND_TOPIC)
         self.unsent = unsent_rows(spark, f"{home}/dead_letters/publisher")
-        ledger = TableLedger.create(spark, f"{namespace}.{ROUND_TOPIC}", f"{home}/ledger")
-        self.sinks = RoundSinks(spark, self.topic, ledger, home)
+        ledger = TableLedger.create(spark, self._ledger_name, self._ledgers.current().path)
+        self.sinks = RoundSinks(spark, self.topic, ledger, home, risk_store=self._risk_store)
+
+    def reset(self, empty_targets: bool = False) -> list[str]:
+        """Stop the sinks, and register them anew on an empty topic, without progress or totals.
+
+        The ledger and the risk store keep their contents unless told to `empty_targets`. Every
+        step is atomic, so an interrupted reset is simply run again. What this run wrote is
+        removed. The folders of earlier runs are no longer used, and are returned to be cleared.
+        """
+        self.sinks.jobs.stop()
+        self._streams.advance()
+        if empty_targets:
+            self._risk_store.clear()
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._ledger_name}")
+            self._ledgers.advance()
+        self._register()
+        stores = (self._streams, self._ledgers, self._risk_store)
+        return [folder for store in stores for folder in store.superseded()]
+
+    def catch_up(self) -> None:
+        """Let all three sinks work off the topic."""
+        self.sinks.jobs.start("ledger", "risk", "netwin").wait().raise_on_failure()
 
     def run(self, settled_rounds: DataFrame, max_rows: int | None = None) -> PublishReport:
         """Publish the new rows, or about `max_rows` of them, and let the sinks catch up."""
@@ -99,7 +167,7 @@ class RoundFlow:
         if found := next_rows(settled_rounds, self.topic, max_rows):
             rows, note = found
             report = publish_rounds(rows, self.topic, self.unsent, unique_name("flow"), note)
-        self.sinks.jobs.start("ledger", "risk", "netwin").wait().raise_on_failure()
+        self.catch_up()
         return report
 
     def by_game(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Container, Iterator, Mapping
 from contextlib import contextmanager, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.operators.frames import literal_rows
+from spinledger.streaming.figures import FigureKeeper
 
 logger = logging.getLogger(__name__)
 
 # The message rate that every sink is expected to sustain.
 TARGET_ROWS_PER_SECOND = 20_000
 
+_COUNTS = ("n_batches", "n_rows", "n_written", "busy_ms", "n_retries")
 _STATUS_SCHEMA = (
-    "sink string, state string, n_batches bigint, n_rows bigint, busy_ms bigint, "
-    "max_batch_ms bigint, n_retries bigint, last_error string"
+    f"sink string, state string, {', '.join(f'{name} bigint' for name in _COUNTS)}, "
+    "max_batch_ms bigint, n_restarts bigint, last_error string"
 )
 
 
@@ -33,19 +35,20 @@ class JobFailedError(RuntimeError):
 class _Job:
     name: str
     start: Callable[[], StreamingQuery]
+    figures: FigureKeeper
     query: StreamingQuery | None = None
+    progress: str | None = None
     failed: bool = False
     last_error: str | None = None
-    retries: int = 0
-    batches: dict[int, tuple[int, int]] = field(default_factory=dict)
+    restarts: int = 0
 
     def refresh(self) -> str:
-        """Take over the query's batch figures and error, and return the job's state."""
+        """Take over the query's error and any figures still on their way; return the state."""
         if self.query is not None:
             is_active = self.query.isActive
             for batch in self.query.recentProgress:
-                if "addBatch" in batch.durationMs:
-                    self.batches[batch.batchId] = (batch.numInputRows, batch.batchDuration)
+                self.figures.take(batch)
+            self.figures.take_tally(self.progress, self.query.id)
             if is_active:
                 return "RUNNING"
             if error := self.query.exception():
@@ -77,7 +80,8 @@ class JobGroup:
 
     def __init__(self, spark: SparkSession, jobs: Mapping[str, Callable[[], StreamingQuery]]):
         self._spark = spark
-        self._jobs = {name: _Job(name, start) for name, start in jobs.items()}
+        self._figures, self._is_listening = FigureKeeper(spark), False
+        self._jobs = {name: _Job(name, start, self._figures) for name, start in jobs.items()}
 
     def start(self, *names: str) -> JobGroup:
         """Start the named jobs, or else all that are stopped. A failure is recorded, not raised."""
@@ -85,20 +89,30 @@ class JobGroup:
             job = self._jobs[name]
             if job.refresh() == "RUNNING":
                 continue
-            job.retries += job.failed
+            job.restarts += job.failed
             job.failed = False
+            self._listen(True)
             try:
-                with _scheduler_pool(self._spark, name):
+                # The lock keeps the first batch's figures waiting until the job is watched.
+                with _scheduler_pool(self._spark, name), self._figures.lock:
                     job.query = job.start()
+                    job.progress = job.query.name
+                    self._figures.watch(job.progress)
             except Exception as error:
                 job.fail(error)
         return self
 
+    def _listen(self, wanted: bool) -> None:
+        if wanted != self._is_listening:
+            streams, self._is_listening = self._spark.streams, wanted
+            (streams.addListener if wanted else streams.removeListener)(self._figures)
+
     def stop(self, *names: str) -> JobGroup:
         """Stop the named jobs, or all. A batch that is cut short is written again at a restart."""
         for name in names or self._jobs:
             if query := self._jobs[name].query:
                 query.stop()
+        self.states()
         return self
 
     def restart(self, name: str) -> JobGroup:
@@ -107,16 +121,25 @@ class JobGroup:
 
     def wait(self) -> JobGroup:
         """Block until every job has ended, by catching up, being stopped or failing."""
+        return self._block(StreamingQuery.awaitTermination)
+
+    def catch_up(self) -> JobGroup:
+        """Block until every job has failed or written all that is there. They keep running."""
+        return self._block(StreamingQuery.processAllAvailable)
+
+    def _block(self, until: Callable[[StreamingQuery], object]) -> JobGroup:
         for job in self._jobs.values():
             if job.query is not None:
                 with suppress(StreamingQueryException):
-                    job.query.awaitTermination()
-                job.refresh()
+                    until(job.query)
+        self.states()
         return self
 
     def states(self) -> dict[str, str]:
         """Each job's state: RUNNING, STOPPED or FAILED."""
-        return {name: job.refresh() for name, job in self._jobs.items()}
+        states = {name: job.refresh() for name, job in self._jobs.items()}
+        self._listen("RUNNING" in states.values())
+        return states
 
     def _names_in(self, wanted: str) -> list[str]:
         return [name for name, state in self.states().items() if state == wanted]
@@ -128,31 +151,30 @@ class JobGroup:
             raise JobFailedError({name: self._jobs[name].last_error for name in failed})
 
     def status(self, target: int = TARGET_ROWS_PER_SECOND) -> DataFrame:
-        """One row per job: state, rate while busy against `target`, batch times and errors."""
-        rows = [
-            {
-                "sink": name,
-                "state": job.refresh(),
-                "n_batches": len(job.batches),
-                "n_rows": sum(count for count, _ in job.batches.values()),
-                "busy_ms": sum(millis for _, millis in job.batches.values()),
-                "max_batch_ms": max((millis for _, millis in job.batches.values()), default=None),
-                "n_retries": job.retries,
-                "last_error": job.last_error,
-            }
-            for name, job in self._jobs.items()
-        ]
+        """One row per job: state, rate while busy against `target`, batch times and errors.
+
+        `n_rows` are the records of the job's own topics, and `n_written` those that it used. These,
+        the batches and the retried writes are counted since the job's progress began.
+        """
+        rows = []
+        for name, state in self.states().items():
+            job = self._jobs[name]
+            figures = dict.fromkeys(_COUNTS, 0) | self._figures.totals(job.progress)
+            outcome = {"n_restarts": job.restarts, "last_error": job.last_error}
+            rows.append({"sink": name, "state": state, **figures, **outcome})
         rate = F.try_divide(F.col("n_rows") * 1000, "busy_ms")
         return literal_rows(self._spark, rows, _STATUS_SCHEMA).select(
             "sink",
             "state",
             "n_batches",
             "n_rows",
+            "n_written",
             rate.alias("rows_per_second"),
             (rate / target).alias("share_of_target"),
             (rate >= target).alias("meets_target"),
             F.try_divide("busy_ms", "n_batches").alias("mean_batch_ms"),
             "max_batch_ms",
             "n_retries",
+            "n_restarts",
             "last_error",
         )

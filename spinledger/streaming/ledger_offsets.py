@@ -10,14 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.operators.constraints import validate_records
+from spinledger.operators.frames import collect_bounded, literal_rows
 from spinledger.operators.joins import join_lookup
-from spinledger.operators.positions import NEXT_OFFSET_SCHEMA, records_from
+from spinledger.operators.positions import (
+    MAX_PARTITIONS,
+    NEXT_OFFSET_SCHEMA,
+    records_before,
+    records_from,
+)
 from spinledger.operators.primary_key import find_holders, find_repeats, new_rounds
 from spinledger.reports.consumers import last_commits
 from spinledger.schema import PARTITION, POSITION, ROUND_KEY
 from spinledger.sources.ledger import Ledger
 from spinledger.sources.tables import DeadLetters, KeyedTable
-from spinledger.streaming.ledger_sink import DUPLICATE_KEY, BadRecordError, faulty_records
+from spinledger.streaming.ledger_sink import DUPLICATE_KEY, faulty_records, pin_validated
+from spinledger.streaming.rejects import BadRecordError
 from spinledger.workspace import pin, unique_name
 
 
@@ -55,7 +62,7 @@ def take_over(
         .join(progress.read(), list(PARTITION), "left")
         .select(*PARTITION, start)
     )
-    validated = pin(validate_records(records_from(records, starts), fields))
+    validated = pin_validated(records_from(records, starts), fields)
     valid = validated.where(F.isnull("fault"))
     stored = ledger.stored_among(valid.select(ROUND_KEY))
     inserted = pin(new_rounds(find_holders(valid, stored, [field.name for field in fields])))
@@ -87,22 +94,32 @@ def load_strictly(records: DataFrame, ledger: Ledger, progress: KeyedTable) -> N
     """Load each partition up to its first bad record, skipping and coercing nothing.
 
     Any repeat of a round is bad too. The other partitions go on, progress never passes a bad
-    record, and a run that met one is noted as failed and ends in `BadRecordError`. As nothing is
-    skipped, a run that died before it stored its progress has to be followed by `take_over`.
+    record, and a run that met one is noted as failed and ends in `BadRecordError`.
+
+    The offsets of an insert are noted before it is made. So a run that follows a crash knows the
+    rounds that are its own, however many of them were stored, and doesn't take them for repeats.
     """
-    fields = ledger.fields()
-    unread = records_from(records, progress.read())
-    validated = pin(validate_records(unread, fields).drop("msg_key", "msg_value"))
-    halts = pin(_first_bad_records(validated, ledger))
+    spark, unread = records.sparkSession, records_from(records, progress.read())
+    validated = pin(validate_records(unread, ledger.fields()).drop("msg_key", "msg_value"))
+    stored = ledger.stored_among(validated.where(F.isnull("fault")).select(ROUND_KEY))
+    begun = literal_rows(spark, progress.last_note().get("inserting", []), NEXT_OFFSET_SCHEMA)
+    own = records_before(validated, begun).select(ROUND_KEY)
+    halts = pin(_first_bad_records(validated, stored.join(own, ROUND_KEY, "left_anti")))
     marked = join_lookup(validated, halts, PARTITION, "left")
     is_loaded = F.isnull("halt_offset") | (F.col("log_offset") < F.col("halt_offset"))
-    ledger.append(marked.where(is_loaded))
-
     outcome = marked.groupBy(*PARTITION, "halt_offset", "reason").agg(
         F.count_if(is_loaded).alias("n_loaded"),
         F.count_if(~is_loaded).alias("n_waiting"),
         F.coalesce("halt_offset", F.max("log_offset") + 1).alias("next_offset"),
     )
+    outcome = pin(outcome)
+
+    ends = collect_bounded(outcome.select(*PARTITION, "next_offset"), MAX_PARTITIONS, "partitions")
+    intent = {"state": "LOADING", "inserting": [end.asDict() for end in ends]}
+    progress.upsert(outcome.limit(0), unique_name("intent"), note=intent)
+    already_stored = stored.join(own, ROUND_KEY, "left_semi")
+    ledger.append(marked.where(is_loaded).join(already_stored, ROUND_KEY, "left_anti"))
+
     first_halt = halts.withColumnRenamed("halt_offset", "log_offset").orderBy(*PARTITION).first()
     error = first_halt and BadRecordError(first_halt)
     note = {"state": "FAILED", "error": str(error)} if error else {"state": "COMPLETE"}
@@ -111,9 +128,9 @@ def load_strictly(records: DataFrame, ledger: Ledger, progress: KeyedTable) -> N
         raise error
 
 
-def _first_bad_records(validated: DataFrame, ledger: Ledger) -> DataFrame:
+def _first_bad_records(validated: DataFrame, stored: DataFrame) -> DataFrame:
     valid = validated.where(F.isnull("fault"))
-    holders = find_holders(valid, ledger.stored_among(valid.select(ROUND_KEY)))
+    holders = find_holders(valid, stored)
     repeats = find_repeats(valid, holders).select(*POSITION, F.lit(DUPLICATE_KEY))
     bad = validated.where(F.isnotnull("fault")).select(*POSITION, "fault").union(repeats)
     return bad.groupBy(*PARTITION).agg(

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,25 +14,20 @@ from spinledger.concurrency import side_by_side
 from spinledger.functions.keys import TOPIC_PLACEHOLDER, target_name
 from spinledger.operators.constraints import apply_defaults, enforce_constraints, validate_records
 from spinledger.operators.primary_key import find_conflicts, find_holders, find_repeats, new_rounds
-from spinledger.schema import LOG_COLUMNS, LOG_ORDER, ROUND_KEY
+from spinledger.schema import LOG_COLUMNS, POSITION, ROUND_FIELDS, ROUND_KEY, Field
 from spinledger.sources.base import CATCH_UP, Batching, Source
 from spinledger.sources.ledger import Ledger, MissingLedgerError
 from spinledger.sources.tables import DeadLetters
+from spinledger.sources.transformed import TransformedLog
+from spinledger.streaming.figures import pin_metered, tallied_on_success
+from spinledger.streaming.in_order import start_ordered_sink
+from spinledger.streaming.rejects import reject_and_write, with_reasons
 from spinledger.streaming.retry import DEFAULT_RETRY, Retry
-from spinledger.streaming.runner import start_sink
-from spinledger.workspace import pin, plain_name
+from spinledger.workspace import plain_name
 
 DUPLICATE_KEY = "duplicate_key"
 
 
-class BadRecordError(ValueError):
-    """A record can't go into the ledger, and there is nowhere to divert it to."""
-
-    def __init__(self, record: Row):
-        place = f"{record.topic}/{record.partition_id} at offset {record.log_offset}"
-        super().__init__(f"{record.reason} in {place}")
-
-
 @dataclass(frozen=True)
 class LedgerWriter:
     """Writes batches of log records to an existing ledger. Stored rows never change.
@@ -51,33 +46,38 @@ class LedgerWriter:
         """Fail at once, and not at the first batch, if the table is missing."""
         self.ledger.fields()
 
+    @tallied_on_success()
     def write(self, records: DataFrame, label: str) -> None:
         """Validate the records and insert the first valid one of each new round."""
-        self.write_validated(pin(validate_records(records, self.ledger.fields())), label)
+        self.write_validated(records, pin_validated(records, self.ledger.fields()), label)
 
-    def write_validated(self, validated: DataFrame, label: str) -> None:
-        """The same for the pinned output of `validate_records`."""
-        self.retry.run(lambda: self._attempt(validated, label))
+    def write_validated(self, records: DataFrame, validated: DataFrame, label: str) -> None:
+        """The same for the rows of `pin_validated(records)`, or for some of them."""
+        self.retry.run(lambda: self._attempt(records, validated, label))
 
-    def _attempt(self, validated: DataFrame, label: str) -> None:
+    @tallied_on_success()
+    def _attempt(self, records: DataFrame, validated: DataFrame, label: str) -> None:
         """Every attempt looks up the keys anew, as the one before may have stored some rows."""
         columns = [field.name for field in self.ledger.fields()]
         valid = validated.where(F.isnull("fault"))
         stored = self.ledger.stored_among(valid.select(ROUND_KEY))
-        holders = pin(find_holders(valid, stored, columns))
+        is_new = F.col("held_by") == "log"
+        holders = pin_metered(find_holders(valid, stored, columns), n_written=F.count_if(is_new))
         find_duplicates = find_conflicts if self.skip_identical else find_repeats
 
-        def reject() -> None:
+        def find_rejected() -> DataFrame:
             duplicates = find_duplicates(valid, holders, columns)
-            as_dead = duplicates.select(*LOG_COLUMNS, F.lit(DUPLICATE_KEY).alias("reason"))
-            divert(faulty_records(validated).unionByName(as_dead), self.dead_letters, label)
+            reasons = duplicates.select(*POSITION, F.lit(DUPLICATE_KEY).alias("reason"))
+            return faulty_records(validated).unionByName(with_reasons(records, reasons))
 
         insert = partial(self.ledger.append, new_rounds(holders))
-        if self.dead_letters is None:
-            reject()
-            insert()
-        else:
-            side_by_side(validated.sparkSession, [reject, insert])
+        reject_and_write(find_rejected, self.dead_letters, label, insert)
+
+
+def pin_validated(records: DataFrame, fields: Sequence[Field] = ROUND_FIELDS) -> DataFrame:
+    """The pinned output of `validate_records`, in which only faulty records keep their bytes."""
+    raw = {name: F.when(F.isnotnull("fault"), F.col(name)) for name in ("msg_key", "msg_value")}
+    return pin_metered(validate_records(records, fields).withColumns(raw), n_rows=F.count("*"))
 
 
 def faulty_records(validated: DataFrame) -> DataFrame:
@@ -86,14 +86,6 @@ def faulty_records(validated: DataFrame) -> DataFrame:
     return faulty.select(*LOG_COLUMNS, F.col("fault").alias("reason"))
 
 
-def divert(rejected: DataFrame, dead_letters: DeadLetters | None, label: str) -> None:
-    """Keep rejected records as dead letters or, without a table for them, fail on the first."""
-    if dead_letters is not None:
-        dead_letters.append(rejected, label)
-    elif first := rejected.select(*LOG_ORDER, "reason").orderBy(*LOG_ORDER).first():
-        raise BadRecordError(first)
-
-
 def start_ledger_sink(
     log: Source,
     ledger: Ledger,
@@ -102,9 +94,12 @@ def start_ledger_sink(
     batching: Batching = CATCH_UP,
     retry: Retry = DEFAULT_RETRY,
 ) -> StreamingQuery:
-    """Stream a log into a ledger, which must exist. See `LedgerWriter` for the rules."""
+    """Stream a log into a ledger, which must exist. See `LedgerWriter` for the rules.
+
+    A backlog of files is worked off in log order, so the caps of `batching` change no row.
+    """
     writer = LedgerWriter(ledger, dead_letters, retry=retry)
-    return start_sink(log.stream(batching), writer.write, progress, batching)
+    return start_ordered_sink(log, writer.write, progress, batching)
 
 
 def start_routing_sink(
@@ -125,17 +120,17 @@ def start_routing_sink(
         raise MissingLedgerError(f"no ledger is given for {', '.join(sorted(missing))}")
     writers = {name: LedgerWriter(ledgers[name], dead_letters) for name in names}
 
+    @tallied_on_success()
     def write(records: DataFrame, label: str) -> None:
-        validated = pin(validate_records(records))
+        validated = pin_validated(records)
 
         def load(name: str) -> None:
             routed = validated.where(target_name(name_format) == name)
-            writers[name].write_validated(routed, f"{label}.{plain_name(name)}")
+            writers[name].write_validated(records, routed, f"{label}.{plain_name(name)}")
 
         side_by_side(records.sparkSession, (partial(load, name) for name in names))
 
-    subscribed = log.stream(batching).where(F.col("topic").isin(*topics))
-    return start_sink(subscribed, write, progress, batching)
+    return start_ordered_sink(TransformedLog(log, (), topics), write, progress, batching)
 
 
 def insert_rounds(rounds: DataFrame, ledger: Ledger, retry: Retry = DEFAULT_RETRY) -> None:

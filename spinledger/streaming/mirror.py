@@ -11,8 +11,9 @@ from spinledger.operators.frames import empty_rows
 from spinledger.operators.positions import NEXT_OFFSET_SCHEMA, positions_at, records_from
 from spinledger.schema import LOG_SCHEMA
 from spinledger.sources.base import CATCH_UP, Batching, Source
+from spinledger.sources.files import FileSource
+from spinledger.sources.generations import Generations
 from spinledger.sources.storage import Location
-from spinledger.sources.tables import AppendTable
 from spinledger.streaming.runner import start_writer
 from spinledger.workspace import unique_name
 
@@ -20,25 +21,22 @@ from spinledger.workspace import unique_name
 class LogMirror:
     """A copy of a log under `home`.
 
-    A reset opens a new generation, with its own output and progress, in one step. It removes
-    nothing: earlier generations are no longer read, and are left to a retention policy.
+    A reset opens a new generation, with its own starting point, output and progress, in one step.
+    It then removes the earlier one if this run made it; see `generations.superseded` for others.
     """
 
     def __init__(self, spark: SparkSession, log: Source, home: str):
         self._spark, self._log = spark, log
         self._home = Location(spark, home)
-        self._resets = AppendTable(spark, f"{home}/resets", NEXT_OFFSET_SCHEMA)
+        self.generations = Generations(self._home)
         self._query: StreamingQuery | None = None
 
-    def _generation(self) -> Location:
-        return self._home / f"generation_{len(self._resets.writes())}"
-
     def start(self, batching: Batching = CATCH_UP) -> StreamingQuery:
         """Copy the records from the last reset's starting point on, each once."""
-        records = self._log.stream(batching)
-        if self._resets.writes():
-            records = records_from(records, self._resets.read_last())
-        generation = self._generation()
+        records, generation = self._log.stream(batching), self.generations.current()
+        if (starts := generation / "starts").exists():
+            positions = FileSource(self._spark, starts.path, NEXT_OFFSET_SCHEMA).read()
+            records = records_from(records, positions)
         writer = records.writeStream.format("parquet").option("path", (generation / "records").path)
         self._query = start_writer(writer, (generation / "progress").path, batching)
         return self._query
@@ -47,15 +45,15 @@ class LogMirror:
         """Stop, and begin anew at the next `start`: from a time, or else from the earliest."""
         if self._query is not None:
             self._query.stop()
-        if start_at is None:
-            positions = empty_rows(self._spark, NEXT_OFFSET_SCHEMA)
-        else:
-            positions = positions_at(self._log.read(), start_at)
-        self._resets.append(positions, unique_name("reset"))
+        prepared = self._home / unique_name("_draft")
+        prepared.make_folder()
+        if start_at is not None:
+            positions_at(self._log.read(), start_at).write.parquet((prepared / "starts").path)
+        self.generations.advance(prepared)
 
     def read(self) -> DataFrame:
         """The records copied since the last reset."""
-        output = self._generation() / "records"
+        output = self.generations.current() / "records"
         if not output.exists():
             return empty_rows(self._spark, LOG_SCHEMA)
         return self._spark.read.schema(LOG_SCHEMA).parquet(output.path)

@@ -2,36 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.functions.json_values import json_number
+from spinledger.functions.keys import prefixed_key
 from spinledger.functions.times import time_literal, utc_now
 from spinledger.operators.frames import collect_bounded, literal_rows, stacked
 from spinledger.operators.netwin import (
     KEY,
     WRAPPED_MEMBER,
     bare_total,
+    key_records,
     keyed_rounds,
     netwin_totals,
     read_changes,
+    sum_by_key,
     uncounted_records,
 )
-from spinledger.operators.positions import MAX_PARTITIONS, NEXT_OFFSET_SCHEMA, records_from
-from spinledger.schema import CHANGE_SCHEMA, LOG_ORDER, PARTITION
+from spinledger.operators.positions import (
+    MAX_PARTITIONS,
+    NEXT_OFFSET_SCHEMA,
+    records_before,
+    records_from,
+)
+from spinledger.schema import CHANGE_SCHEMA, HASH_TYPE, LOG_ORDER, PARTITION
 from spinledger.sources.base import CATCH_UP, Batching, Source, Topic
-from spinledger.sources.tables import AppendTable, DeadLetters, KeyedTable
+from spinledger.sources.files import FileSource
+from spinledger.sources.key_value import KeyValueServer
+from spinledger.sources.tables import MOST_WRITES, AppendTable, DeadLetters, KeyedTable, Write
 from spinledger.sources.topics import with_source_position
-from spinledger.streaming.runner import diverting, start_aggregate_sink, start_sink
+from spinledger.streaming.figures import metered_usable
+from spinledger.streaming.rejects import diverting
+from spinledger.streaming.runner import start_aggregate_sink, start_sink
 from spinledger.workspace import pin, unique_name
 
+TOTALS_KEYSPACE = "player_game_netwin"
+
 
 class Changelog(AppendTable):
-    """Changed totals as key and bare JSON number. A key's highest `change_seq` is its total."""
+    """Changed totals as key and bare JSON number. A key's highest `change_seq` is its total.
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, CHANGE_SCHEMA)
+    Like a compacted topic, it keeps only the last of a key's older changes, with their number. A
+    reader may so see a change again, or only the last of several.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, most_writes: int = MOST_WRITES):
+        super().__init__(spark, path, f"{CHANGE_SCHEMA}, n_changes bigint", most_writes)
+
+    def _merged(self, writes: Sequence[Write]) -> DataFrame:
+        last = F.max(F.struct("change_seq", "total_json", "changed_at")).alias("last")
+        keys = self.read(writes).groupBy(KEY).agg(last, F.sum("n_changes").alias("n_changes"))
+        return keys.select(KEY, "last.*", "n_changes")
+
+    def files(self) -> FileSource:
+        """A file that is gone can be passed over, as the write that replaced it follows."""
+        return replace(super().files(), options={"ignoreMissingFiles": "true"})
 
     def record(self, totals: DataFrame, label: str) -> bool:
         """Append the new `net_win` of some keys, once per `label`. They share a `change_seq`."""
@@ -40,13 +70,14 @@ class Changelog(AppendTable):
             KEY,
             json_number(F.col("net_win")).alias("total_json"),
             time_literal(utc_now()).alias("changed_at"),
+            F.lit(1).cast("bigint").alias("n_changes"),
         )
         return self.append(changes, label)
 
     def totals(self) -> DataFrame:
         """Each key's latest `net_win` and its number of changes."""
         latest = F.max_by(bare_total("total_json"), "change_seq").alias("net_win")
-        return self.read().groupBy(KEY).agg(latest, F.count("*").alias("n_changes"))
+        return self.read().groupBy(KEY).agg(latest, F.sum("n_changes").alias("n_changes"))
 
 
 def start_netwin_changelog(
@@ -62,7 +93,8 @@ def start_netwin_changelog(
     don't count are kept in `skipped`, if given.
     """
     records = log.stream(batching)
-    totals = netwin_totals(records)
+    keyed = key_records(records).select(KEY, "round_net", "reason")
+    totals = sum_by_key(metered_usable(keyed))
     if skipped is None:
         return start_aggregate_sink(totals, changelog.record, progress, batching)
     rows = totals.unionByName(uncounted_records(records), allowMissingColumns=True)
@@ -100,6 +132,24 @@ def totals_store(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, [KEY], version=["change_seq"])
 
 
+@dataclass(frozen=True)
+class ServerTotals:
+    """The same on a key-value server, with each total under `<keyspace>:<key>`."""
+
+    server: KeyValueServer
+    keyspace: str = TOTALS_KEYSPACE
+
+    def upsert(self, changes: DataFrame, label: str, delete_if: Column | None = None) -> bool:
+        """Set or delete totals, unless the server has a later change of them."""
+        entries = {
+            "store_key": prefixed_key(self.keyspace, KEY),
+            "string_value": F.col("total_json"),
+            "hash_value": F.lit(None).cast(HASH_TYPE),
+            "set_by": F.struct("change_seq"),
+        }
+        return self.server.upsert(changes.withColumns(entries), label, delete_if)
+
+
 def skipped_changes(spark: SparkSession, path: str) -> DeadLetters:
     """A table for the changes that a store can't apply."""
     return DeadLetters(spark, path, f"{CHANGE_SCHEMA}, reason string", ["change_seq"])
@@ -107,18 +157,18 @@ def skipped_changes(spark: SparkSession, path: str) -> DeadLetters:
 
 def start_store_sync(
     changes: Source,
-    store: KeyedTable,
+    store: KeyedTable | ServerTotals,
     skipped: DeadLetters,
     progress: str,
     batching: Batching = CATCH_UP,
 ) -> StreamingQuery:
-    """Apply a changelog of totals to a `totals_store`, in whatever order the changes arrive."""
+    """Apply a changelog of totals to a store or server, in whatever order the changes arrive."""
 
     def apply(usable: DataFrame, label: str) -> None:
         bare = usable.withColumn("total_json", json_number(F.col("net_win")))
         store.upsert(bare, label, delete_if=F.isnull("net_win"))
 
-    read = read_changes(changes.stream(batching))
+    read = metered_usable(read_changes(changes.stream(batching)))
     return start_sink(read, diverting(apply, skipped), progress, batching)
 
 
@@ -147,7 +197,10 @@ class CarriedTotals(KeyedTable):
         if reached:
             latest = {(at["topic"], at["partition_id"]): at for at in included + reached}
             note = {"offsets": list(latest.values())}
-            self.upsert(self._totals_with(fresh), unique_name("merge"), note=note)
+            # A live log may have grown since its ends were read. The rest is for the next merge.
+            limits = literal_rows(records.sparkSession, reached, NEXT_OFFSET_SCHEMA)
+            totals = self._totals_with(records_before(fresh, limits))
+            self.upsert(totals, unique_name("merge"), note=note)
 
     def _totals_with(self, records: DataFrame) -> DataFrame:
         added = pin(

@@ -2,7 +2,7 @@
 
 A streaming aggregate shows a total only once per batch, and a stateful function would get all of
 a key's records in one task. So each key's standing is kept in a table, and every batch is summed
-in blocks from there. Batches must come in log order.
+in blocks from there. A record that comes after later ones were written fails the job.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from spinledger.operators.ordered import History, running_sum
 from spinledger.schema import LOG_ORDER, MONEY_TOTAL
 from spinledger.sources.base import CATCH_UP, Batching, Source
 from spinledger.sources.tables import AppendTable, KeyedTable
-from spinledger.streaming.runner import start_sink
+from spinledger.streaming.in_order import checked_order, start_ordered_sink
 from spinledger.workspace import pin
 
 RISK_LIMIT = Decimal(500)
@@ -46,8 +46,7 @@ class _PerRecordJob(ABC):
 
     def start(self, batching: Batching = CATCH_UP) -> StreamingQuery:
         """Start, or go on from the recorded progress."""
-        rounds = self._rounds(self._log.stream(batching))
-        return start_sink(rounds, self._write, self._progress, batching)
+        return start_ordered_sink(self._log, self._write, self._progress, batching)
 
     def read(self) -> DataFrame:
         """All output so far."""
@@ -57,12 +56,13 @@ class _PerRecordJob(ABC):
         """The standings are written last: until then, a replay starts from the same ones."""
         if self._standings.holds(label):
             return
-        rounds = pin(batch)
+        rounds = pin(self._rounds(batch))
+        note = checked_order(rounds, self._standings.last_note())
         standings = pin(self._standings.read(only=rounds.select(KEY)))
         # A standing has no place in the log, so it sorts before its key's rounds.
         output, moved = self._advance(History.of(stacked([rounds, standings]), [KEY], LOG_ORDER))
         self._output.append(output, label)
-        self._standings.upsert(moved, label)
+        self._standings.upsert(moved, label, note=note)
 
     @abstractmethod
     def _rounds(self, records: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from spinledger.functions.money import finite_or_null, is_finite
 from spinledger.operators.constraints import to_wire_types
 from spinledger.operators.envelope import encode_envelope
 from spinledger.operators.frames import check_same_count
+from spinledger.operators.transforms import cast_fields, filter_records, include_fields
 from spinledger.schema import ROUND_COLUMNS, ROUND_FIELDS, ROUND_KEY, Field, wire_schema
 from spinledger.sources.base import CATCH_UP, Batching, Topic
 from spinledger.sources.files import FileSource
@@ -68,8 +69,8 @@ def publish_rounds(
     )
     checked = rounds.select(CURSOR, *ROUND_COLUMNS, reason.alias("reason"))
     sent, failed = checked.agg(F.count("*"), F.count("reason")).first()
-    unsent.append(checked.where(F.isnotnull("reason")), label)
-    sendable = checked.where(F.isnull("reason")).drop("reason")
+    unsent.append(filter_records(checked, F.isnull("reason"), exclude=True), label)
+    sendable = filter_records(checked, F.isnull("reason")).drop("reason")
     acked = topic.publish(sendable, F.col(ROUND_KEY), encode_envelope(), [CURSOR], label, note)
     report = PublishReport(sent, acked, failed)
     logger.info("published to %s: %s", topic.name, report)
@@ -115,7 +116,10 @@ def poll_table(source: DataFrame, topic: Topic, max_rows: int | None = None) ->
     if found is None:
         return 0
     rows, note = found
-    polled = json_safe(rows).withColumn("poll_no", F.lit(note["polls"]))
+    # A database may have more columns, and narrower or decimal types.
+    wire_types = {field.name: field.spark_type for field in NUMBERED_FIELDS}
+    rounds = cast_fields(include_fields(rows, list(wire_types)), wire_types)
+    polled = json_safe(rounds).withColumn("poll_no", F.lit(note["polls"]))
     key, value = F.col(CURSOR).cast("string"), encode_envelope(optional=True)
     return topic.publish(polled, key, value, [CURSOR], f"poll.{note['polls']}", note)
 

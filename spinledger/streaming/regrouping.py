@@ -9,17 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spinledger.functions.times import parse_round_time
+from spinledger.functions.times import day_number, parse_round_time
 from spinledger.operators.decode import decode_declared
 from spinledger.operators.joins import keep_keys
 from spinledger.reports.delivery import match_answers, timed_events
 from spinledger.schema import round_fields
 from spinledger.sources.base import CATCH_UP, Batching
-from spinledger.sources.tables import AppendTable, KeyedTable
+from spinledger.sources.tables import MOST_WRITES, AppendTable, KeyedTable, shelves_of
 from spinledger.streaming.runner import start_sink
 from spinledger.workspace import pin
 
@@ -28,26 +28,30 @@ FAST_PLAY_ROUNDS = 15
 
 SEND_EVENT_SCHEMA = "send_id bigint, status string, event_time timestamp_ntz"
 
+_SHELF_ID_BITS = 26
+
 
 class RegroupedTable:
     """Keeps `summarise(all distinct facts)`, which has one row per `key`, as a stored table.
 
-    Once a group has a row, further facts must not take it away. The key's last column should
-    rise with time: a batch then skips the files of facts that are older than any of its own.
+    Once a group has a row, further facts must not take it away. Facts are filed by `shelve_by`, a
+    number that follows from the key, such as its day. A batch reads only the shelves of its own.
     """
 
     def __init__(
         self,
         facts: DataFrame,
         key: Sequence[str],
+        shelve_by: Column,
         summarise: Callable[[DataFrame], DataFrame],
         schema: str,
         home: str,
     ):
         spark = facts.sparkSession
         self._stream, self._key, self._summarise = facts, key, summarise
-        self._progress = f"{home}/progress"
-        self._facts = AppendTable(spark, f"{home}/facts", facts.schema.toNullable().toDDL())
+        self._progress, self._shelve_by = f"{home}/progress", shelve_by
+        fact_schema = facts.schema.toNullable().toDDL()
+        self._facts = AppendTable(spark, f"{home}/facts", fact_schema, MOST_WRITES, shelve_by)
         self._table = KeyedTable(spark, f"{home}/table", schema, key)
 
     def start(self, batching: Batching = CATCH_UP) -> StreamingQuery:
@@ -59,14 +63,14 @@ class RegroupedTable:
         return self._table.read()
 
     def _write(self, batch: DataFrame, label: str) -> None:
-        self._facts.append(batch.distinct(), label)
-        *earlier, newest = self._facts.writes()
-        facts = self._facts.read([newest])
-        if earlier:
-            rising = F.col(self._key[-1])
-            in_reach = self._facts.read(earlier).where(rising >= facts.agg(F.min(rising)).scalar())
-            facts = facts.unionByName(pin(keep_keys(in_reach, facts.select(*self._key))))
-        self._table.upsert(self._summarise(facts), label)
+        """The facts are stored last, so a batch that is repeated never finds its own."""
+        if self._facts.holds(label):
+            return
+        facts = pin(batch.distinct())
+        in_reach = self._facts.read(shelves=shelves_of(facts, self._shelve_by))
+        earlier = pin(keep_keys(in_reach, facts.select(*self._key)))
+        self._table.upsert(self._summarise(facts.unionByName(earlier)), label)
+        self._facts.append(facts, label)
 
 
 def fast_play_table(
@@ -96,11 +100,13 @@ def fast_play_table(
         "player_id bigint, window_start timestamp_ntz, n_rounds bigint, "
         "first_time timestamp_ntz, last_time timestamp_ntz"
     )
-    return RegroupedTable(plays, key, summarise, schema, home)
+    return RegroupedTable(plays, key, day_number(F.col("window_start")), summarise, schema, home)
 
 
 def send_outcome_table(deliveries: DataFrame, home: str) -> RegroupedTable:
     """Each send with its acknowledgement or failure, or as unanswered until one arrives."""
     events = timed_events(deliveries).select("send_id", "status", "event_time")
     schema = "send_id bigint, sent_at timestamp_ntz, outcome string, latency_us bigint"
-    return RegroupedTable(events, ["send_id"], match_answers, schema, home)
+    # Sends are numbered as they are made, so a range of ids is a stretch of time.
+    id_range = F.shiftright("send_id", _SHELF_ID_BITS)
+    return RegroupedTable(events, ["send_id"], id_range, match_answers, schema, home)

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 
+from spinledger.streaming.figures import tally
+
 logger = logging.getLogger(__name__)
 
 # JDBC errors that the same statement would only meet again, and the signs of a job being stopped.
@@ -42,7 +44,9 @@ class Retry:
                 if used == self.retries or not is_transient(error):
                     raise
                 logger.warning("write failed, retry %d of %d: %s", used + 1, self.retries, error)
+                tally(n_retries=1)
                 time.sleep(self.backoff_seconds)
 
 
 DEFAULT_RETRY = Retry()
+NO_RETRY = Retry(retries=0)

@@ -16,7 +16,7 @@ from spinledger.schema import LOG_COLUMNS, LOG_ORDER, ROUND_KEY, round_fields
 from spinledger.sources.base import CATCH_UP, Batching, Source, Topic
 from spinledger.sources.tables import AppendTable
 from spinledger.sources.topics import with_source_position
-from spinledger.streaming.runner import start_sink
+from spinledger.streaming.in_order import checked_order, start_ordered_sink
 from spinledger.workspace import pin
 
 
@@ -24,8 +24,9 @@ class RetryFilter:
     """Passes a round's record on unless the one before it is at most `silence` older.
 
     A retry renews the silence, and the first record in log order is the one that passes.
-    `dropDuplicatesWithinWatermark` promises neither. Batches must come in log order; from one
-    to the next, only the rounds seen during the last `silence` are remembered.
+    `dropDuplicatesWithinWatermark` promises neither. From one batch to the next, only the rounds
+    seen during the last `silence` are remembered, so a record from before that batch's end fails
+    the job.
     """
 
     def __init__(
@@ -44,16 +45,17 @@ class RetryFilter:
 
     def start(self, batching: Batching = CATCH_UP) -> StreamingQuery:
         """Start, or go on from the recorded progress."""
-        decoded = decode_declared(self._log.stream(batching), round_fields(ROUND_KEY))
-        rounds = decoded.where(F.isnotnull(ROUND_KEY)).select(*LOG_COLUMNS, ROUND_KEY)
-        return start_sink(rounds, self._write, self._progress, batching)
+        return start_ordered_sink(self._log, self._write, self._progress, batching)
 
     def _write(self, batch: DataFrame, label: str) -> None:
         if self._recent.holds(label):
             return
+        decoded = decode_declared(batch, round_fields(ROUND_KEY))
+        rounds = pin(decoded.where(F.isnotnull(ROUND_KEY)).select(*LOG_COLUMNS, ROUND_KEY))
+        note = checked_order(rounds, self._recent.last_note())
         period = cut_down(F.col("log_time"), int(self._silence.total_seconds()))
-        records = pin(batch).withColumns({"period": period, "place": F.struct(*LOG_ORDER)})
-        remembered = self._recent.read_last().withColumn("period", period)
+        records = rounds.withColumns({"period": period, "place": F.struct(*LOG_ORDER)})
+        remembered = self._recent.read().withColumn("period", period)
         periods = pin(self._find_passing(stacked([records, remembered])))
 
         with_retries = periods.where("copies > 1 OR passing IS NULL")
@@ -67,7 +69,8 @@ class RetryFilter:
 
         horizon = periods.agg(F.max("last_time")).scalar() - duration(self._silence)
         recent = periods.where(F.col("last_time") >= horizon)
-        self._recent.append(recent.withColumnRenamed("last_time", "log_time"), label)
+        recent = recent.withColumnRenamed("last_time", "log_time")
+        self._recent.replace(self._recent.writes(), recent, label, note)
 
     def _find_passing(self, sightings: DataFrame) -> DataFrame:
         """Per round and period as long as the silence, the place of the record that passes.

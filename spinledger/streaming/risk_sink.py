@@ -20,7 +20,10 @@ from spinledger.operators.risk_entries import (
 from spinledger.sources.base import CATCH_UP, Batching, Source
 from spinledger.sources.key_value import EntryTarget, KeyValueTable
 from spinledger.sources.tables import DeadLetters
-from spinledger.streaming.runner import diverting, start_sink
+from spinledger.streaming.figures import metered_usable
+from spinledger.streaming.rejects import diverting
+from spinledger.streaming.retry import DEFAULT_RETRY, Retry
+from spinledger.streaming.runner import start_sink
 
 logger = logging.getLogger(__name__)
 
@@ -31,23 +34,26 @@ LAYOUTS = {"string": (string_entries, RISK_FIELDS), "hash": (hash_entries, HASH_
 def start_risk_sink(
     log: Source,
     store: EntryTarget,
-    skipped: DeadLetters,
+    skipped: DeadLetters | None,
     progress: str,
     layout: str = "string",
     keyspace: str = RISK_KEYSPACE,
     allow_list: Sequence[str] | None = None,
     batching: Batching = CATCH_UP,
+    retry: Retry = DEFAULT_RETRY,
 ) -> StreamingQuery:
     """Set `<keyspace>:<message key>` to the allowed fields of each round. The last record wins.
 
-    An allow-list that matches no round field is refused, since it would store empty entries.
+    A record that sets no entry is kept in `skipped`, or without that table fails the job. An
+    allow-list that matches no round field is refused, since it would store empty entries.
     """
     build, usual_fields = LAYOUTS[layout]
     entries = build(
         log.stream(batching), keyspace, usual_fields if allow_list is None else allow_list
     )
     lean = entries.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value")))
-    return start_sink(lean, diverting(store.upsert, skipped), progress, batching)
+    write = diverting(store.upsert, skipped, retry)
+    return start_sink(metered_usable(lean), write, progress, batching)
 
 
 def expire_keys(
@@ -56,11 +62,13 @@ def expire_keys(
     """Remove the entries that match a wildcard pattern and are too old; return their number.
 
     The survivors take the store's place in one step, so an interrupted run changes nothing. The
-    sink can go on writing meanwhile.
+    sink can go on writing meanwhile. The files that they replace are then removed if this run wrote
+    them, and are otherwise named by `store.superseded`.
     """
     expired = is_expired(pattern, time_to_live, as_of)
     count = store.read().where(expired).count()
     if count:
         store.compact(keep=~expired)
+    store.tidy()
     logger.info("%d keys matching %s expired as of %s", count, pattern, as_of)
     return count

@@ -5,17 +5,14 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spinledger.concurrency import side_by_side
 from spinledger.session import local_settings, set_if_unset
 from spinledger.sources.base import CATCH_UP, Batching
-from spinledger.sources.tables import DeadLetters
-from spinledger.workspace import pin, short_lived_pins
+from spinledger.streaming.figures import tallying
+from spinledger.workspace import short_lived_pins
 
 # Totals never expire, so their state belongs on disk, and a commit uploads only what changed.
 STATE_SETTINGS = {
@@ -65,18 +62,6 @@ def start_aggregate_sink(
         return start_writer(writer, progress, batching)
 
 
-def diverting(write: WriteBatch, skipped: DeadLetters) -> Callable[[DataFrame, str], bool]:
-    """A write that keeps the rows with a `reason` in `skipped` and passes on the others."""
-
-    def write_both(batch: DataFrame, label: str) -> bool:
-        rows, is_skipped = pin(batch), F.isnotnull("reason")
-        keep = partial(skipped.append, rows.where(is_skipped), label)
-        side_by_side(batch.sparkSession, [keep, partial(write, rows.where(~is_skipped), label)])
-        return True
-
-    return write_both
-
-
 def start_writer(
     writer: DataStreamWriter, progress: str, batching: Batching = CATCH_UP
 ) -> StreamingQuery:
@@ -91,7 +76,7 @@ def start_writer(
 def _per_batch(write: WriteBatch) -> Callable[[DataFrame, int], None]:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with short_lived_pins(batch.sparkSession):
+        with short_lived_pins(batch.sparkSession), tallying(run):
             write(batch, f"{run}.{batch_id}")
 
     return write_batch

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.functions.money import exact_total, round_net
-from spinledger.functions.times import cut_down, duration
+from spinledger.functions.times import cut_down, day_number, duration
 from spinledger.operators.frames import stacked
 from spinledger.operators.ordered import before_here, up_to_here
 from spinledger.schema import MONEY_TOTAL
 from spinledger.sources.base import CATCH_UP, Batching
-from spinledger.sources.tables import KeyedTable
+from spinledger.sources.tables import SHELVES, KeyedTable, shelves_of
 from spinledger.streaming.runner import start_sink
 from spinledger.workspace import pin
 
@@ -22,8 +22,15 @@ SESSION_INPUTS = ("player_id", "round_time", "game_code", "bet_amount", "net_win
 
 _SESSION_SCHEMA = (
     "player_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_rounds bigint, "
-    f"games array<string>, bet_total {MONEY_TOTAL}, net_total {MONEY_TOTAL}"
+    f"games array<string>, bet_total {MONEY_TOTAL}, net_total {MONEY_TOTAL}, filed_under bigint"
 )
+_LONG_SESSIONS = SHELVES - 1
+
+
+def _shelf() -> Column:
+    """A session is filed under its first day, unless it outlasts the next day too."""
+    first, last = day_number(F.col("session_start")), day_number(F.col("session_end"))
+    return F.when(last > first + 1, _LONG_SESSIONS).otherwise(F.pmod(first, _LONG_SESSIONS))
 
 
 class PlaySessions:
@@ -31,13 +38,18 @@ class PlaySessions:
 
     A streaming `session_window` gives a session only once a watermark has closed it, and drops
     later rounds. Here open sessions are visible, and a late round can extend one or join two.
+    A batch reads only the sessions filed under its own days and their neighbours.
     """
 
     def __init__(self, rounds: DataFrame, home: str, pause: timedelta = timedelta(minutes=30)):
         self._rounds, self._pause = rounds.select(*SESSION_INPUTS), pause
         self._progress = f"{home}/progress"
         self._table = KeyedTable(
-            rounds.sparkSession, f"{home}/table", _SESSION_SCHEMA, ["player_id", "session_start"]
+            rounds.sparkSession,
+            f"{home}/table",
+            _SESSION_SCHEMA,
+            key=["player_id", "session_start", "filed_under"],
+            shelve_by=F.col("filed_under"),
         )
 
     def start(self, batching: Batching = CATCH_UP) -> StreamingQuery:
@@ -47,22 +59,29 @@ class PlaySessions:
     def read(self) -> DataFrame:
         """All sessions, also those that may still go on."""
         sessions = self._table.read().withColumn("games", F.size("games").cast("bigint"))
-        return sessions.withColumnRenamed("games", "n_games")
+        return sessions.withColumnRenamed("games", "n_games").drop("filed_under")
 
     def _write(self, batch: DataFrame, label: str) -> None:
         pieces = pin(self._pieces(batch))
-        stored = self._table.read(only=pieces.select("player_id"))
-        merged = self._merge(
-            stacked([pieces, stored.withColumn("stored_as", F.col("session_start"))])
-        )
-        start = F.col("session_start")
+        stored = self._table.read(pieces.select("player_id"), self._shelves_near(pieces))
+        own = F.struct("session_start", "filed_under")
+        merged = self._merge(stacked([pieces, stored.withColumn("stored_as", own)]))
         changes = (
-            merged.withColumn("stored_as", F.explode(F.array_union(F.array(start), "replaces")))
-            .withColumn("is_absorbed", F.col("stored_as") != start)
-            .withColumn("session_start", F.col("stored_as"))
+            merged.withColumn("filed_under", _shelf())
+            .withColumn("stored_as", F.explode(F.array_union(F.array(own), "replaces")))
+            .withColumn("is_absorbed", F.col("stored_as") != own)
+            .drop("session_start", "filed_under")
+            .select("*", "stored_as.*")
         )
         self._table.upsert(changes, label, delete_if=F.col("is_absorbed"))
 
+    def _shelves_near(self, pieces: DataFrame) -> set[int]:
+        """The shelves of all sessions that one of the pieces could join."""
+        first = day_number(F.col("session_start") - duration(self._pause)) - 1
+        last = day_number(F.col("session_end") + duration(self._pause))
+        days = pieces.select(F.explode(F.sequence(first, last)).alias("day"))
+        return shelves_of(days, F.pmod("day", _LONG_SESSIONS)) | {_LONG_SESSIONS}
+
     def _pieces(self, rounds: DataFrame) -> DataFrame:
         """Sum up the rounds of each period as long as the pause, which can't span two sessions.
 

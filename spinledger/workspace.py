@@ -16,8 +16,10 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.session import session_settings
+from spinledger.sources.storage import Location
 
 _SETUP_LOCK = threading.Lock()
+_OWN_FOLDERS: set[str] = set()
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -57,12 +59,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{unique_name(purpose)}"
 
 
-class Scratch:
-    """Folders and checkpoints that are needed only for a while.
+def claim(folder: Location) -> None:
+    """Note that this run has just made a folder under a name of its own choosing."""
+    _OWN_FOLDERS.add(folder.absolute().path)
 
-    This is the one place that removes anything from shared storage, and it removes only what it
-    has made itself.
-    """
+
+def remove_if_own(folder: Location) -> None:
+    """Remove a folder that this run has claimed. Any other is left as it is."""
+    path = folder.absolute().path
+    if path in _OWN_FOLDERS:
+        _remove(folder.spark, path)
+        _OWN_FOLDERS.discard(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """The one place that removes anything from shared storage: only what this run has made."""
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+class Scratch:
+    """Folders and checkpoints that are needed only for a while."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -82,8 +99,7 @@ class Scratch:
     def discard(self) -> None:
         """Remove all that was made so far."""
         while self._made:
-            path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._made.pop())
-            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            _remove(self._spark, self._made.pop())
 
 
 _PIN_OWNER: ContextVar[Scratch | None] = ContextVar("pin_owner", default=None)

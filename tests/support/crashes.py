@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -14,15 +15,15 @@ from spinledger.sources.tables import AppendTable
 @contextmanager
 def crash_after_writing(folder_name: str):
     """Let the write to the table in a folder of that name succeed, and then fail the job."""
-    append = AppendTable.append
+    commit = AppendTable._commit
 
-    def append_and_crash(table, *args, **options):
-        stored = append(table, *args, **options)
-        if table.root.path.endswith(f"/{folder_name}"):
+    def commit_and_crash(table, *args):
+        commit(table, *args)
+        # A ledger files its inserts by day.
+        if re.search(rf"/{folder_name}(/[0-9-]+)?\Z", table.root.path):
             raise RuntimeError("staged crash")
-        return stored
 
-    with patch.object(AppendTable, "append", append_and_crash):
+    with patch.object(AppendTable, "_commit", commit_and_crash):
         with pytest.raises((StreamingQueryException, RuntimeError), match="staged crash"):
             yield
 

@@ -4,12 +4,16 @@ import os
 import shutil
 import subprocess
 import sys
+from functools import partial
 from pathlib import Path
 
+import pytest
+
 from spinledger.cli import main
 from spinledger.plans.catalog import all_jobs
 from spinledger.schema import ROUND_TOPIC
 from spinledger.sources.dataset import table_path
+from spinledger.sources.folder_client import FolderClient
 from spinledger.sources.key_value import KeyValueTable
 from spinledger.sources.ledger import TableLedger
 from spinledger.sources.topics import open_log
@@ -17,7 +21,7 @@ from spinledger.streaming.netwin import Changelog
 from spinledger.workspace import unique_name
 from tests.support.awkward import spec
 from tests.support.compare import rows_of
-from tests.support.messages import a_round, as_json
+from tests.support.messages import a_round, as_json, round_records
 from tests.support.tables import frame_of, write_folder
 
 REPOSITORY = Path(__file__).parents[1]
@@ -27,6 +31,8 @@ def test_the_commands_carry_rounds_from_a_table_to_all_three_sinks(
     spark, tmp_path, monkeypatch, capsys
 ):
     monkeypatch.setattr("spinledger.cli.build_session", lambda *_: spark)
+    connect = partial(FolderClient, (tmp_path / "server").as_uri())
+    monkeypatch.setitem(globals(), "connect", connect)
     settled = [a_round(round_id=name, row_seq=at) for at, name in enumerate("aab")]
     data = write_folder(tmp_path / "data", settled_rounds=settled)
     table, source = f"{unique_name('cli')}.rounds", table_path(data, "settled_rounds")
@@ -38,6 +44,11 @@ def test_the_commands_carry_rounds_from_a_table_to_all_three_sinks(
         f"ledger-sink --log ~/log --ledger {table} --progress ~/p1",
         "risk-sink --log ~/log --store ~/store --skipped ~/skips --progress ~/p2 --layout hash",
         f"netwin --log ~/log --changelog ~/changes --progress ~/p3 --transforms {all_games}",
+        "sync-totals --changelog ~/changes --client tests.test_cli:connect --skipped ~/s"
+        " --progress ~/p4",
+        "netwin-topic --log ~/log --progress ~/p5",
+        "land --log ~/log --home ~/landed",
+        f"add-column --ledger {table} --name level --type int64 --default 3",
         "configured-sinks --log ~/log --specs ~/specs.json --home ~/configured",
         f"flow --source {source} --home ~/flow --namespace {unique_name('cli')}",
         "expire --store ~/store --ttl-hours 0",
@@ -46,11 +57,23 @@ def test_the_commands_carry_rounds_from_a_table_to_all_three_sinks(
         main([word.replace("~", str(tmp_path)) for word in command.split()])
 
     assert "2 keys expired" in capsys.readouterr().out
-    assert TableLedger(spark, table).read().count() == 2
+    assert rows_of(TableLedger(spark, table).read(), "level") == [(3,), (3,)]
+    assert connect().scan_iter("player_game_netwin:*") == ["player_game_netwin:7_ALL"]
+    assert open_log(spark, str(tmp_path / "log"), ["player_game_netwin"]).read().count() == 1
     assert rows_of(Changelog(spark, str(tmp_path / "changes")).totals()) == [("7_ALL", -30, 1)]
     assert KeyValueTable(spark, str(tmp_path / "flow" / "risk_store")).read().count() == 2
-    for folder in ("split", "configured/targets/copy"):
-        assert spark.read.parquet(str(tmp_path / folder)).count() == 3
+    for folder in ("split", "configured/targets/copy", "landed/tables"):
+        assert spark.read.parquet(str(tmp_path / folder), recursiveFileLookup=True).count() == 3
+
+
+@pytest.mark.parametrize("cap", ["", "--max-bytes 1"])
+def test_the_ledger_is_the_same_for_any_cap(spark, ledger, inbox, progress, monkeypatch, cap):
+    monkeypatch.setattr("spinledger.cli.build_session", lambda *_: spark)
+    for late_file in reversed(round_records([a_round(bet_amount=10), a_round(bet_amount=99)])):
+        inbox.add([late_file])
+    command = f"ledger-sink --log {inbox.source.path} --ledger {ledger.name} --progress {progress}"
+    main(f"{command} --dead-letters {progress}_dead {cap}".split())
+    assert rows_of(ledger.read(), "bet_amount") == [(10,)]
 
 
 def test_the_source_commands_take_each_row_once(spark, database, tmp_path, monkeypatch):

@@ -1,46 +1,40 @@
 """The ledger and the jobs that fill it."""
 
 import os
+from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from spinledger.schema import LOG_COLUMNS, ROUND_FIELDS, ROUND_TOPIC, WALL_CLOCK, Field
+from spinledger.schema import LOG_COLUMNS, ROUND_FIELDS, ROUND_TOPIC, Field
+from spinledger.session import session_settings
 from spinledger.sources.base import Batching
 from spinledger.sources.jdbc import JdbcLedger
 from spinledger.sources.ledger import MissingLedgerError, TableLedger
 from spinledger.streaming import ledger_offsets
-from spinledger.streaming.ledger_sink import (
-    BadRecordError,
-    LedgerWriter,
-    insert_rounds,
-    start_ledger_sink,
-)
+from spinledger.streaming.jobs import JobGroup
+from spinledger.streaming.ledger_sink import LedgerWriter, insert_rounds, start_ledger_sink
+from spinledger.streaming.rejects import BadRecordError
 from spinledger.streaming.retry import Retry, is_transient
 from spinledger.workspace import pin, unique_name
 from tests.support.by_hand import real_time
 from tests.support.compare import rows_of
 from tests.support.crashes import crash_after_writing, run_with_crash
-from tests.support.messages import a_round, record, round_records
+from tests.support.messages import START, a_round, record, round_records
+from tests.support.session import AS_AT_SCALE
 from tests.support.tables import frame_of, ledger_row
 
 NO_WAIT = Retry(retries=2, backoff_seconds=0)
 
 
-def create_in(database) -> JdbcLedger:
-    types = {"string": "VARCHAR(64)", WALL_CLOCK: "TIMESTAMP"}
-    columns = (f"{f.name} {types.get(f.ledger_type, f.ledger_type)}" for f in ROUND_FIELDS)
-    database.execute(f"CREATE TABLE rounds ({', '.join(columns)}, PRIMARY KEY (round_id))")
-    return JdbcLedger(database, "rounds")
-
-
 @pytest.fixture(params=["catalog", "database"])
 def any_ledger(request):
     if request.param == "catalog":
         return request.getfixturevalue("ledger")
-    return create_in(request.getfixturevalue("database"))
+    return JdbcLedger.create(request.getfixturevalue("database"), "rounds")
 
 
 class Unreliable:
@@ -69,17 +63,19 @@ def stored_bets(ledger):
     return rows_of(ledger.read(), "round_id", "bet_amount")
 
 
-def test_the_first_valid_record_of_a_round_is_stored(any_ledger, inbox, progress, dead_letters):
+def test_the_first_valid_record_of_a_round_is_stored(
+    spark, any_ledger, inbox, progress, dead_letters
+):
     inbox.add(bets(("a", None), ("a", 1.005), ("a", 1.01), ("a", 2)))
     inbox.add(
         [*bets(("a", 1.005), ("a", 3), ("b", 4), first_offset=4), record(7, None, msg_key=b"a")]
     )
-    query = start_ledger_sink(
-        inbox.source, any_ledger, progress, dead_letters, Batching(max_bytes=1)
+    start = partial(
+        start_ledger_sink, inbox.source, any_ledger, progress, dead_letters, Batching(max_rows=4)
     )
-    query.awaitTermination()
+    status = JobGroup(spark, {"ledger": start}).start().wait().status()
 
-    assert query.lastProgress.batchId == 1
+    assert rows_of(status, "last_error", "n_batches", "n_rows", "n_written") == [(None, 2, 8, 2)]
     expected = [ledger_row(round_id="a", bet_amount=1.01), ledger_row(round_id="b", bet_amount=4)]
     played = {"round_time": real_time(a_round()["round_time"])}
     assert rows_of(any_ledger.read()) == [tuple((row | played).values()) for row in expected]
@@ -161,7 +157,7 @@ def test_a_bulk_load_is_held_to_the_ledgers_rules(spark, ledger, column, value,
 
 
 def test_a_key_violation_in_the_database_is_not_transient(spark, database):
-    ledger = create_in(database)
+    ledger = JdbcLedger.create(database, "rounds")
     ledger.append(three_rounds(spark))
     with pytest.raises(Exception, match="duplicate key") as failure:
         ledger.append(three_rounds(spark))
@@ -221,3 +217,57 @@ def test_a_takeover_skips_what_was_written_and_survives_its_own_crash(
     assert take_over() == [(4, 0, 4)]
     assert stored_bets(ledger) == [("b", Decimal(10)), ("c", Decimal(1))]
     assert dead_letters.read().count() == 1
+
+
+@pytest.mark.parametrize("stored_before_the_crash", ["one round", "all rounds"])
+def test_a_strict_load_knows_its_own_write_after_a_crash(
+    spark, ledger, progress, stored_before_the_crash
+):
+    records = frame_of(spark, "round_log", bets(("a", 1), ("b", 1), ("c", 1)))
+    positions = ledger_offsets.strict_progress(spark, progress)
+    if stored_before_the_crash == "all rounds":
+        with crash_after_writing("rounds"):
+            ledger_offsets.load_strictly(records, ledger, positions)
+    else:
+        with pytest.raises(ConnectionError):
+            ledger_offsets.load_strictly(records, Unreliable(ledger, failures=1), positions)
+    ledger_offsets.load_strictly(records, ledger, positions)
+    assert rows_of(positions.read(), "halt_offset", "n_loaded", "next_offset") == [(None, 3, 3)]
+    assert rows_of(ledger.read(), "round_id") == [("a",), ("b",), ("c",)]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_AT_SCALE], ids=["few keys", "many keys"])
+def test_a_key_check_opens_only_the_inserts_that_hold_its_keys(spark, tmp_path, settings):
+    old = [ledger_row(round_id=f"old {n}", round_time=START + timedelta(days=n)) for n in range(3)]
+    frame_of(spark, "ledger_rounds", old).write.parquet(history := str(tmp_path / "history"))
+    ledger = TableLedger.create(spark, f"{unique_name('test')}.rounds", str(tmp_path), history)
+    for name in "ab":
+        ledger.append(frame_of(spark, "ledger_rounds", [ledger_row(round_id=name)]))
+
+    def stored(*names):
+        keys = frame_of(spark, "ledger_rounds", [{"round_id": name} for name in names])
+        with session_settings(spark, settings):
+            return rows_of(ledger.stored_among(keys.select("round_id")), "round_id")
+
+    assert stored("old 0", "old 2", "a", "new") == [("a",), ("old 0",), ("old 2",)]
+    # Made-up damage: a check that opened one of these files would fail.
+    for file in [*tmp_path.glob("history/*.parquet"), *tmp_path.glob("rounds/2*/*1-*/*.parquet")]:
+        file.write_bytes(b"damaged")
+    assert stored("b", "new") == [("b",)]
+    assert stored("new", "newer") == []
+
+
+def test_a_database_ledger_is_created_described_and_given_a_column(spark, database):
+    ledger = JdbcLedger.create(database, "rounds")
+    insert_rounds(three_rounds(spark), ledger)
+    assert tuple(ledger.fields()) == ROUND_FIELDS
+    device = Field("device_kind", "string", "string", max_length=9, default="it's new")
+    for _ in range(2):
+        JdbcLedger.create(database, "rounds").add_column(device, after="game_code")
+
+    messages = round_records([a_round(round_id="d", device_kind="phone"), a_round(round_id="e")])
+    LedgerWriter(JdbcLedger(database, "rounds")).write(frame_of(spark, "round_log", messages), "1")
+    assert rows_of(ledger.read(), "device_kind") == [("it's new",)] * 4 + [("phone",)]
+    first, *_, last = sorted(ledger.describe().collect())
+    assert first == (1, "round_id", "string", 64, True, True, None, 5)
+    assert last == (13, "device_kind", "string", 9, True, False, "it's new", 5)

@@ -3,8 +3,10 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+
 from spinledger.plans.catalog import result_sql
-from spinledger.plans.netwin.jobs import stream_sql_views
+from spinledger.plans.netwin.jobs import netwin_changelog_stream, stream_sql_views
 from spinledger.plans.run import Run
 from spinledger.sources.dataset import read_table, table_path
 from spinledger.sources.files import FileSource
@@ -97,3 +99,48 @@ def test_a_table_that_is_a_folder_is_streamed_where_it_lies(spark, tmp_path, sam
     assert_matches_sql(
         stream_sql_views(spark, str(tmp_path)), result_sql(stream_sql_views), tmp_path
     )
+    assert not netwin_changelog_stream(spark, str(tmp_path)).where("n_changes > 1").isEmpty()
+
+
+def damage_files(folder, is_needed):
+    """Made-up damage, so that a batch fails if it opens a file that it has no use for."""
+    unneeded = [f for f in folder.rglob("*.parquet") if not is_needed(pq.ParquetFile(f).read())]
+    for file in unneeded:
+        file.write_bytes(b"damaged")
+    return len(unneeded)
+
+
+def test_a_late_round_reads_only_the_facts_of_its_own_day(tmp_path, inbox):
+    def plays(name, *days):
+        times = (f"2025-03-{day:02d} 12:00:00" for day in days)
+        return round_records(a_round(round_id=name, round_time=time) for time in times)
+
+    windows = fast_play_table(inbox.source.stream(), str(tmp_path), min_rounds=2)
+    inbox.add(plays("a", *range(1, 10)))
+    windows.start().awaitTermination()
+    assert damage_files(tmp_path / "facts", lambda f: f["round_time"][0].as_py().day in (2, 9)) == 7
+    inbox.add(plays("b", 2, 9))
+    windows.start().awaitTermination()
+    assert sorted(row.first_time.day for row in windows.read().collect()) == [2, 2, 9, 9]
+
+
+def test_a_late_round_reads_only_the_sessions_around_its_day(spark, tmp_path):
+    rounds = Inbox(spark, tmp_path / "rounds", "ledger_rounds")
+    sessions = PlaySessions(rounds.source.stream(), str(tmp_path))
+    rounds.add(ledger_row(round_time=datetime(2025, 3, day, 12)) for day in range(1, 10))
+    sessions.start().awaitTermination()
+    table = tmp_path / "table"
+    assert damage_files(table, lambda f: f["session_start"][0].as_py().day in (3, 4)) == 7
+    rounds.add([ledger_row(round_time=datetime(2025, 3, 4, 12, 10))])
+    sessions.start().awaitTermination()
+    (change,) = table.glob("0000000002-*/*/*.parquet")
+    assert pq.ParquetFile(change).read()["n_rounds"].to_pylist() == [2]
+
+
+def test_a_session_of_many_days_is_found_from_its_end(spark, tmp_path):
+    rounds = Inbox(spark, tmp_path / "rounds", "ledger_rounds")
+    sessions = PlaySessions(rounds.source.stream(), str(tmp_path), pause=timedelta(hours=12))
+    for hours in (range(0, 30, 10), range(30, 130, 10), [130]):
+        rounds.add(ledger_row(round_time=START + timedelta(hours=hour)) for hour in hours)
+        sessions.start().awaitTermination()
+    assert rows_of(sessions.read(), "session_start", "n_rounds") == [(START, 14)]

@@ -144,11 +144,37 @@ def test_planted_anomalies_outscore_held_out_rounds(spark, sample_data, tmp_path
     planted = [
         ledger_row(round_id="stake", player_id=-1, game_code=game, bet_amount=90_000),
         ledger_row(round_id="payout", player_id=-2, game_code="SLOT_NEW", net_win=1e7),
-        *[ledger_row(round_id="pace", player_id=-3, game_code=game)] * 500,
+        *(ledger_row(round_id=f"pace {n}", player_id=-3, game_code=game) for n in range(500)),
     ]
     live = rounds.where(is_held_out).union(frame_of(spark, "ledger_rounds", planted))
     scored = profile.score(live).toPandas()
 
     normal, unusual = scored[scored["player_id"] >= 0], scored[scored["player_id"] < 0]
-    assert (unusual["main_cause"] == unusual["round_id"]).all()
+    assert (unusual["main_cause"] == unusual["round_id"].str.split().str[0]).all()
     assert unusual["anomaly_score"].min() > normal["anomaly_score"].quantile(0.9)
+
+
+def test_the_forecast_learns_from_before_a_long_gap(spark):
+    monday = datetime(2025, 1, 6, 2)
+    days = [*range(14), *range(14), *range(14), 14 + 9 * 7 + 6]
+    rounds = [ledger_row(round_time=monday + timedelta(days=day)) for day in days]
+    week = backtest_last_week(frame_of(spark, "ledger_rounds", rounds)).collect()
+    assert [row.forecast_rounds for row in week if row.forecast_rounds] == [3] * 7
+
+
+def test_anomaly_scores_change_little_with_one_more_round_of_a_game(spark, tmp_path):
+    games = {"small": (499, 10), "larger": (500, 10), "other": (2000, 90)}
+    rounds = [
+        ledger_row(round_id=f"{game} {n}", player_id=n, game_code=game, bet_amount=bet)
+        for game, (count, bet) in games.items()
+        for n in range(count)
+    ]
+    profile = RoundProfile(spark, str(tmp_path)).learn(frame_of(spark, "ledger_rounds", rounds))
+    live = [ledger_row(game_code=game, bet_amount=90) for game in games]
+    scores = profile.score(frame_of(spark, "ledger_rounds", live))
+    by_game = dict(rows_of(scores, "game_code", "anomaly_score"))
+    assert by_game["small"] == pytest.approx(by_game["larger"], abs=0.01)
+    assert by_game["small"] > by_game["other"] + 0.5
+
+    repeated = profile.score(frame_of(spark, "ledger_rounds", live * 33)).distinct()
+    assert rows_of(repeated) == rows_of(scores)

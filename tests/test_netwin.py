@@ -4,10 +4,12 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Row
 
 from spinledger.operators.frames import literal_rows
 from spinledger.operators.netwin import totals_and_skipped, totals_in_cents
 from spinledger.operators.positions import compacted
+from spinledger.schema import ROUND_TOPIC
 from spinledger.sources.base import Batching
 from spinledger.sources.topics import FileTopic
 from spinledger.streaming.netwin import (
@@ -38,6 +40,7 @@ ROUNDS = [
     a_round(round_id="7", player_id=0, bet_amount=1.005, net_win=0),
 ]
 RECORDS = [*round_records(ROUNDS), record(7, message(bet_amount="1")), record(8, None)]
+TOTAL_COLUMNS = "player_game_key string, net_win double"
 TOTALS = [
     ("7_SLOT_OWL", 42.5), ("7_SLOT_ELK", 10.0), ("0_SLOT_OWL", 46.495), ("9_SLOT_OWL", 4950.0)
 ]
@@ -165,7 +168,31 @@ def test_merging_again_adds_only_records_not_yet_included(spark, tmp_path):
     ]
     for records in (RECORDS[:4], RECORDS, RECORDS):
         totals = CarriedTotals(spark, str(tmp_path))
-        totals.open_with(literal_rows(spark, opening, "player_game_key string, net_win double"))
+        totals.open_with(literal_rows(spark, opening, TOTAL_COLUMNS))
         totals.merge(frame_of(spark, "round_log", records))
     expected = [("7_SLOT_OWL", 142.5), ("x", 1.0), *TOTALS[1:]]
     assert_same_rows(rows_of(totals.read(), "player_game_key", "net_win"), expected)
+
+
+def test_records_that_arrive_during_a_merge_count_once(spark, tmp_path, monkeypatch):
+    records, totals = frame_of(spark, "round_log", RECORDS), CarriedTotals(spark, str(tmp_path))
+    ends_so_far = [Row(topic=ROUND_TOPIC, partition_id=0, next_offset=4)]
+    with monkeypatch.context() as growing:
+        growing.setattr("spinledger.streaming.netwin.collect_bounded", lambda *_: ends_so_far)
+        totals.merge(records)
+    totals.merge(records)
+    assert_same_rows(rows_of(totals.read(), "player_game_key", "net_win"), TOTALS)
+
+
+def test_a_store_follows_a_changelog_through_its_compaction(spark, tmp_path, progress):
+    changelog = Changelog(spark, str(tmp_path / "changelog"), most_writes=2)
+    store = totals_store(spark, str(tmp_path / "store"))
+    skipped = skipped_changes(spark, str(tmp_path / "skipped"))
+    for batch, key in enumerate("abaca"):
+        total = [{"player_game_key": key, "net_win": batch}]
+        changelog.record(literal_rows(spark, total, TOTAL_COLUMNS), f"run.{batch}")
+        if batch in (0, 4):
+            start_store_sync(changelog, store, skipped, progress).awaitTermination()
+    assert changelog.read().count() == 3
+    assert rows_of(changelog.totals()) == [("a", 4, 3), ("b", 1, 1), ("c", 3, 1)]
+    assert rows_of(store.read(), "total_json") == [("1.0",), ("3.0",), ("4.0",)]

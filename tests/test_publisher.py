@@ -1,6 +1,8 @@
 """Publishing, polling, ingesting files and dropping retries."""
 
 import json
+import os
+import time
 import math
 from datetime import timedelta
 
@@ -129,3 +131,12 @@ def test_a_retry_renews_the_silence_also_across_batches(spark, tmp_path, inbox):
     survivors = [at(0, 0), at(5, 20, "b"), at(6, 29)]
     expected = [(row["log_offset"], row["msg_key"], row["msg_value"]) for row in survivors]
     assert rows_of(clean.read(), "source_offset", "msg_key", "msg_value") == expected
+
+
+def test_a_file_that_arrives_with_an_old_stamp_is_published(spark, tmp_path, topic, progress):
+    (folder := tmp_path / "arrivals").mkdir()
+    for row_seq, age in enumerate([timedelta(0), timedelta(days=30)]):
+        (file := folder / f"{row_seq}.jsonl").write_bytes(as_json(a_round(row_seq=row_seq)))
+        os.utime(file, (time.time() - age.total_seconds(),) * 2)
+        start_folder_ingest(spark, str(folder), topic, progress).awaitTermination()
+    assert topic.read().count() == 2

@@ -1,18 +1,33 @@
 """The risk sink in both layouts, and the expiry of its keys."""
 
 import json
+import shutil
 from datetime import timedelta
+from functools import partial
+from uuid import uuid4
 
 import pytest
 
 from spinledger.operators.risk_entries import RISK_FIELDS, hash_entries, string_entries
+from spinledger.sources.folder_client import FolderClient
 from spinledger.sources.key_value import KeyValueServer, KeyValueTable
+from spinledger.sources.storage import Location
 from spinledger.sources.tables import AppendTable
+from spinledger.streaming.fan_out import server_feeds
 from spinledger.streaming.risk_sink import expire_keys, start_risk_sink
 from tests.support.compare import rows_of
-from tests.support.crashes import run_with_crash
-from tests.support.messages import OMIT, START, a_round, as_json, message, record, round_records
-from tests.support.tables import frame_of
+from tests.support.crashes import crash_after_writing, run_with_crash
+from tests.support.messages import (
+    OMIT,
+    START,
+    a_round,
+    as_json,
+    message,
+    record,
+    round_records,
+    spelled,
+)
+from tests.support.tables import Inbox, frame_of
 
 
 @pytest.fixture
@@ -82,7 +97,7 @@ def test_expiry_removes_matching_old_keys_once(spark, store):
 def test_expiry_loses_nothing_that_the_sink_writes_meanwhile(spark, store, monkeypatch):
     store.restore(frame_of(spark, "risk_store", [{"store_key": "old", "written_at": START}]))
 
-    def write_in_between(table, draft):
+    def write_in_between(table, draft, label):
         monkeypatch.undo()
         entries = string_entries(frame_of(spark, "round_log", round_records([a_round()])))
         store.upsert(entries, "sink.0")
@@ -108,6 +123,7 @@ def test_a_server_gets_each_keys_last_entry_in_bounded_batches(spark, tmp_path):
         def execute(self):
             with (tmp_path / "commands").open("a") as file:
                 print(json.dumps(self.commands), file=file)
+            return [None] * len(self.commands)
 
     def entries(build, *rounds):
         return build(frame_of(spark, "round_log", round_records(rounds)), "k", ["net_win"])
@@ -118,7 +134,61 @@ def test_a_server_gets_each_keys_last_entry_in_bounded_batches(spark, tmp_path):
     server = KeyValueServer(RecordingClient, timedelta(minutes=1), batch_rows=1, connections=1)
     server.upsert(strings.union(entries(hash_entries, a_round(round_id="b"))), "batch")
 
-    assert sorted(map(json.loads, (tmp_path / "commands").read_text().splitlines())) == [
+    batches = map(json.loads, (tmp_path / "commands").read_text().splitlines())
+    on_entries = [[command for command in batch if command[1][0] == "k"] for batch in batches]
+    assert sorted(filter(None, on_entries)) == [
         [["delete", "k:b"], ["hset", "k:b", {"net_win": "0.0"}], ["expire", "k:b", 60]],
         [["set", "k:a", '{"net_win":2}'], ["expire", "k:a", 60]],
     ]
+
+
+def test_numbers_keep_their_kind_in_a_message_that_is_inspected(spark):
+    sent = [record(at, spelled("net_win", text)) for at, text in enumerate(["1e999", "-1e999"])]
+    entries = string_entries(frame_of(spark, "round_log", sent), allow_list=["net_win"])
+    assert rows_of(entries, "string_value") == [('{"net_win":-1e999}',), ('{"net_win":1e999}',)]
+
+
+def aged_entries(spark):
+    rows = [
+        {"store_key": f"r:{n}", "string_value": uuid4().hex, "written_at": START - timedelta(n % 2)}
+        for n in range(2000)
+    ]
+    return frame_of(spark, "risk_store", rows).coalesce(1)
+
+
+def test_expiry_gives_the_space_back_and_loses_nothing_if_interrupted(spark, store, tmp_path):
+    folder, day = Location(spark, str(tmp_path / "store")), timedelta(days=1)
+    store.restore(aged_entries(spark))
+    full_size = folder.size()
+    with crash_after_writing("store"):
+        expire_keys(store, "r:*", day, START)
+    assert store.read().count() == 1000 and folder.size() > full_size
+    assert expire_keys(store, "r:*", day, START) == 0
+    assert store.read().count() == 1000 and folder.size() < 0.6 * full_size
+
+
+def test_files_of_another_run_are_named_but_not_removed(spark, store, tmp_path):
+    store.restore(aged_entries(spark))
+    inherited = KeyValueTable(spark, str(shutil.copytree(tmp_path / "store", tmp_path / "copy")))
+    assert expire_keys(inherited, "r:*", timedelta(days=1), START) == 1000
+    (leftover,) = inherited.superseded()
+    assert Location(spark, leftover).exists() and inherited.read().count() == 1000
+
+
+def test_an_older_change_never_wins_on_a_server(spark, tmp_path, inbox):
+    server = KeyValueServer(partial(FolderClient, (tmp_path / "server").as_uri()), connections=2)
+    changes = Inbox(spark, tmp_path / "changes", "netwin_changes")
+    feeds = server_feeds(spark, inbox.source, changes.source, server, str(tmp_path), "r", "t")
+    earlier = record(10, message(net_win=1), log_time=START)
+    later = record(9, message(net_win=2), log_time=START + timedelta(microseconds=1))
+    deliveries = [
+        (later, [(10, "kept", "5"), (11, "gone", None), (12, "back", None), (13, "late", "1")]),
+        (earlier, [(9, "kept", "4"), (8, "gone", "4"), (14, "back", "6"), (15, "late", None)]),
+    ]
+    for logged, changed in deliveries:
+        inbox.add([logged])
+        changes.add(dict(zip(("change_seq", "player_game_key", "total_json"), c)) for c in changed)
+        feeds.start().wait().raise_on_failure()
+    assert rows_of(server.read_strings(spark, "t")) == [("t:back", "6.0"), ("t:kept", "5.0")]
+    ((key, text),) = server.read_strings(spark, "r").collect()
+    assert (key, json.loads(text)["net_win"]) == ("r:R-0-1", 2)

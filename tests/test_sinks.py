@@ -12,9 +12,10 @@ from spinledger.schema import ROUND_TOPIC
 from spinledger.sources.base import Batching
 from spinledger.sources.ledger import MissingLedgerError
 from spinledger.streaming.connectors import ConfiguredSinks
-from spinledger.streaming.fan_out import RoundSinks
+from spinledger.streaming.fan_out import RoundFlow, RoundSinks
 from spinledger.streaming.ledger_sink import start_routing_sink
 from spinledger.streaming.mirror import LogMirror
+from spinledger.workspace import unique_name
 from tests.support.awkward import spec
 from tests.support.by_hand import fault_of, payload_of
 from tests.support.compare import assert_same_rows, rows_of
@@ -36,7 +37,7 @@ def test_a_sink_that_fails_midway_holds_up_no_other(spark, tmp_path, inbox, ledg
     assert rows_of(sinks.by_player()) == [
         ("ledger", 7, 2, 10), ("netwin", 7, 1, 15), ("risk", 7, 2, 10)
     ]
-    status = rows_of(sinks.jobs.status(), "sink", "n_rows", "n_retries", F.isnull("last_error"))
+    status = rows_of(sinks.jobs.status(), "sink", "n_rows", "n_restarts", F.isnull("last_error"))
     assert status == [("ledger", 3, 1, False), ("netwin", 3, 0, True), ("risk", 3, 0, True)]
 
 
@@ -105,7 +106,7 @@ def test_the_status_report_has_rates_for_jobs_that_ran_and_reasons_for_others(sp
     data_dir = write_folder(tmp_path, round_log=RECORDS, connector_specs=specs)
     bad, copy = sink_status_report(spark, data_dir).orderBy("sink").collect()
     assert (bad.state, bad.rows_per_second) == ("FAILED", None) and "needs arg" in bad.last_error
-    assert (copy.state, copy.n_batches, copy.n_rows, copy.last_error) == ("STOPPED", 2, 3, None)
+    assert (copy.state, copy.n_batches, copy.n_rows, copy.last_error) == ("RUNNING", 2, 3, None)
     assert copy.rows_per_second == pytest.approx(3000 / (2 * copy.mean_batch_ms))
     assert copy.meets_target is False
 
@@ -156,9 +157,27 @@ def test_a_reset_stops_the_mirror_and_replays_from_a_time_or_the_start(spark, tm
 
     mirror.reset(start_at=RECORDS[2]["log_time"])
     assert not running.isActive and mirror.read().isEmpty()
+    assert [path.name for path in (tmp_path / "mirror").glob("*/*")] == ["starts"]
     mirror.start().awaitTermination()
     assert rows_of(mirror.read(), "partition_id", "log_offset") == [(0, 2), (0, 3)]
 
     mirror.reset()
     mirror.start().awaitTermination()
     assert rows_of(mirror.read()) == rows_of(inbox.source.read())
+
+
+def test_a_reset_erases_topic_progress_and_totals_and_if_asked_the_targets(spark, tmp_path):
+    flow = RoundFlow(spark, str(tmp_path), unique_name("flow"))
+    flow.topic.refill(frame_of(spark, "round_log", RECORDS[1:]), "first")
+    flow.catch_up()
+    assert rows_of(flow.topic.read(), "log_offset", "msg_key") == [(0, b"a"), (1, b"b")]
+
+    assert flow.reset() == flow.reset() == []
+    assert not [path for path in (tmp_path / "stream").rglob("*") if path.is_file()]
+    assert rows_of(flow.sinks.by_player(), "sink", "n_entries") == [("ledger", 2), ("risk", 2)]
+
+    assert flow.reset(empty_targets=True) == []
+    assert flow.sinks.by_player().isEmpty()
+    flow.topic.refill(frame_of(spark, "round_log", RECORDS[:1]), "second")
+    flow.catch_up()
+    assert rows_of(flow.sinks.by_player(), "n_entries", "net") == [(1, 5)] * 3

@@ -24,7 +24,7 @@ from spinledger.sources.kafka import KafkaTopic, as_log_records
 from spinledger.sources.key_screen import KeyScreen
 from spinledger.sources.replay import Replay
 from spinledger.sources.storage import Location
-from spinledger.sources.tables import AppendTable, KeyedTable
+from spinledger.sources.tables import MOST_WRITES, AppendTable, KeyedTable
 from spinledger.sources.topics import FileTopic
 from spinledger.streaming.runner import start_sink
 from spinledger.workspace import new_folder, pin, short_lived_pins
@@ -59,12 +59,12 @@ def test_a_write_that_fails_halfway_leaves_nothing_to_see(spark, tmp_path):
 
 
 def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], most_writes=2)
     table.upsert(pairs(spark, a=1, b=1, c=1), "1", note={"at": 1})
     table.upsert(pairs(spark, a=2, b=None), "2", delete_if=F.isnull("value"))
     assert rows_of(table.read()) == [("a", 2), ("c", 1)] and not table.superseded()
     table.upsert(pairs(spark, c=0), "3")
-    assert len(table.superseded()) == 3 and table.last_note() == {"at": 1}
+    assert len(list(tmp_path.glob("0*"))) == 1 and table.last_note() == {"at": 1}
     assert not table.upsert(pairs(spark, a=9), "2")
     assert rows_of(table.read()) == [("a", 2), ("c", 0)]
     assert rows_of(table.read(only=pairs(spark, c=0, d=0).select("key"))) == [("c", 0)]
@@ -220,3 +220,42 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_an_overlong_table_of_settings_is_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="more than 3 specs"):
         collect_bounded(spark.range(4), 3, "specs")
+
+
+def test_folders_stay_few_and_a_large_write_is_not_rewritten_for_small_ones(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.seed(spark.range(40_000).selectExpr("md5(string(id)) AS key", "id AS value"))
+    (large,), folders = tmp_path.glob("0*"), set()
+    for batch in range(200):
+        table.upsert(pairs(spark, **{f"k{batch % 7}": batch}), f"run.{batch}")
+        folders.add(len(list(tmp_path.glob("0*"))))
+    assert max(folders) == MOST_WRITES and large.exists() and table.holds("run.0")
+    latest = rows_of(table.read().where("key LIKE 'k%'"), "value")
+    assert latest == [(batch,) for batch in range(193, 200)]
+
+
+def test_a_delete_outlives_a_merge_that_leaves_older_writes_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], most_writes=2)
+    table.seed(spark.range(9000).selectExpr("concat('k', id) AS key", "id AS value"))
+    table.upsert(pairs(spark, k1=None), "1", delete_if=F.lit(True))
+    table.upsert(pairs(spark, k2=0), "2")
+    assert len(list(tmp_path.glob("0*"))) == 2 and table.read().count() == 8999
+
+
+def test_replaced_writes_stay_for_readers_during_the_grace_period(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], reader_grace=timedelta(hours=1))
+    table.upsert(pairs(spark, a=1), "1")
+    reader = table.read()
+    table.compact()
+    assert rows_of(reader) == [("a", 1)] and table.superseded()
+    Location(spark, str(max(tmp_path.glob("0*")))).stamp(0)
+    table.upsert(pairs(spark, b=1), "2")
+    assert not table.superseded() and rows_of(table.read()) == [("a", 1), ("b", 1)]
+
+
+def test_a_job_behind_a_replay_catches_up_in_bounded_batches(spark, tmp_path, progress):
+    rows, sizes = spark.range(1000, numPartitions=1), []
+    replay = Replay(rows, F.col("id"), str(tmp_path / "replay"), segment_rows=250)
+    list(replay.deliveries())
+    start_sink(replay.stream(), lambda b, _: sizes.append(b.count()), progress).awaitTermination()
+    assert sum(sizes) == 1000 and max(sizes) < 275
