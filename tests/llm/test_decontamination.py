@@ -60,7 +60,8 @@ def plain_report(doc):
     for item_id, item in ((item_id, tokens(text)) for item_id, text in ITEMS if tokens(text)):
         size = min(len(item), 10)
         passages = set(windows(item, size))
-        for at in (n for n, word in enumerate(own) if word in item and own[n : n + size] in passages):
+        starts = (at for at, word in enumerate(own) if word in item)
+        for at in (at for at in starts if own[at : at + size] in passages):
             hit |= set(range(at, at + size))
             items.add(item_id)
     return doc.doc_id, len(own), len(hit), tuple(sorted(map(str, items - {None})))

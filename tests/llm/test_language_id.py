@@ -48,7 +48,7 @@ def test_evidence_is_carried_through_many_lanes():
 
 
 def test_unseen_texts_get_their_language(spark, model):
-    docs = [Doc(n, prose(f"new {n}", 6, lang).upper(), lang) for n, lang in enumerate(LANGUAGES * 9)]
+    docs = [Doc(n, prose(f"new{n}", 6, lang).upper(), lang) for n, lang in enumerate(LANGUAGES * 9)]
     found = identify_languages(frame(spark, docs), model).where("score > 0.8")
     assert bag(found, "doc_id", "lang") == Counter((doc.doc_id, doc.lang) for doc in docs)
 

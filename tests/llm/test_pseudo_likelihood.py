@@ -42,7 +42,8 @@ def test_the_gradient_matches_finite_differences():
     def loss(parameters):
         return -replace(network, parameters=parameters).log_probabilities(contexts, classes).mean()
 
-    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in np.eye(len(point)) * 1e-6]
+    steps = np.eye(len(point)) * 1e-6
+    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in steps]
     gradient = replace(network, parameters=point).gradient(contexts, classes)
     assert gradient == pytest.approx(slopes, abs=1e-5)
 

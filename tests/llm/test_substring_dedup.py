@@ -8,7 +8,7 @@ import pytest
 
 from spinledger.llm.substring_dedup import cut_repeats, drop_repeats, find_repeats
 from spinledger.llm.suffix_tree import STRETCHES, TreeTop
-from tests.llm.corpora import Doc, bag, frame, odd_documents, prose, split
+from tests.llm.corpora import Doc, frame, odd_documents, prose, split
 
 PASSAGE = prose("passage", 60)
 

@@ -25,7 +25,7 @@ def greedy_count(word, vocabulary):
 
 
 @settings(deadline=None, max_examples=300)
-@given(PIECES, PIECES, st.lists(st.text("abé", min_size=1, max_size=12), max_size=10), st.booleans())
+@given(PIECES, PIECES, st.lists(st.text("abé", min_size=1, max_size=12)), st.booleans())
 def test_counts_match_greedy_matching(initial, inner, words, with_letters):
     letters = {letter.encode() for letter in "abé" if with_letters}
     vocabulary = Vocabulary(initial | letters, inner | letters)

@@ -16,7 +16,7 @@ from tests.llm.corpora import bag, prose, with_clashing_columns
 
 
 def record(number, block=None):
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:test:{number}>", "WARC-Date": "2020"}
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:test:{number}>", "WARC-Date": 2020}
     return format_record(fields, prose(number, 40).encode() if block is None else block)
 
 
@@ -30,7 +30,7 @@ def pages(spark, rows):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.booleans(), st.integers(0, 3), st.floats(0, 1), st.integers(0, 60), st.binary(max_size=20))
+@given(st.booleans(), st.integers(0, 3), st.floats(0, 1), st.integers(0, 60), st.binary())
 def test_damage_to_one_record_loses_no_other(zipped, hurt, where, removed, inserted):
     parts = [gzip.compress(record(n), mtime=0) if zipped else record(n) for n in range(4)]
     at = int(where * len(parts[hurt]))
@@ -81,7 +81,7 @@ def test_pages_come_back_with_copies_as_revisits(spark, tmp_path, as_at_scale):
     expected = Counter()
     for (page_id, _, html), original in zip(rows, ["7", "7", None, None, "3", None, None]):
         payload, kind = (html or "").encode(), "revisit" if original else "response"
-        stored = None if original else hash(payload)
+        stored = None if original else payload and hash(payload)
         fields = (page_id and str(page_id), kind, original, digest(html or ""))
         expected[*fields, len(payload), stored] += 1
     names = ("page-id", "warc-type", "refers-to-page-id", "warc-payload-digest")
@@ -89,7 +89,7 @@ def test_pages_come_back_with_copies_as_revisits(spark, tmp_path, as_at_scale):
         entries = read_archives(spark, str(folder), streamed_from_bytes=streamed_from).entries
         found = entries.collect()
         assert expected == Counter(
-            (*map(r.fields.get, names), r.payload_bytes, None if r.payload is None else hash(r.payload))
+            (*map(r.fields.get, names), r.payload_bytes, r.payload and hash(r.payload))
             for r in found
         )
     ids = {r.fields["warc-record-id"] for r in found if r.fields["warc-type"] == "response"}
