@@ -118,7 +118,7 @@ def pin_and_release(rows: DataFrame) -> DataFrame:
     Otherwise they stay until the JVM happens to collect its garbage, and a job of several large
     steps needs the disk space of all of them at once.
     """
-    with session_settings(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+    with _SETUP_LOCK, session_settings(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
         # A DataFrame takes the setting over when it is made.
         releasing = rows.select("*")
     return pin(releasing)
