@@ -132,7 +132,7 @@ def word_piece_counts(
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words that stay."""
-    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cut_repeats(read_corpus_table(spark, data_dir), REPEAT_WORDS).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )

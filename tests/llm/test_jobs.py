@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spinledger.llm import jobs
 from spinledger.plans.catalog import result_sql
-from tests.llm.corpora import bag
+from tests.llm.corpora import Doc, bag, frame, odd_documents, prose
 from tests.support.compare import assert_matches_sql
 
 
@@ -19,6 +19,17 @@ def test_jobs_match_their_sql(spark, sample_data, job):
     assert_matches_sql(job(spark, sample_data), result_sql(job), sample_data)
 
 
+@pytest.mark.parametrize("job", [jobs.benchmark_contamination, jobs.repeated_passages])
+def test_jobs_match_their_sql_on_odd_rows(spark, tmp_path, job):
+    docs = [doc for doc in odd_documents() if len(doc.text or "") < 100_000]
+    docs += [Doc(1, f" {prose('twice', 15)}\r\n\x0btail  ")]
+    frame(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    items = [(10, prose("twice", 11)), (9, "TAIL"), (None, "12"), (3, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert_matches_sql(job(spark, str(tmp_path)), result_sql(job), tmp_path)
+
+
 def test_held_out_quality_is_predicted_for_both_classes(spark, sample_data):
     labels = jobs.read_corpus_table(spark, sample_data, "labels")
     held_out = jobs.quality_scores(spark, sample_data).where("held_out").join(labels, "doc_id")
