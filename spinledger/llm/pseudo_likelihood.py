@@ -153,12 +153,15 @@ class MaskedModel:
 
 
 def _count_words(docs: DataFrame, training: Training) -> tuple[CommonWords, DataFrame]:
-    """Split the vocabulary at the lowest count that leaves at most `held_words` above it."""
+    """Split the vocabulary at the lowest count that leaves at most `held_words` above it.
+
+    Words that occur once are always rare. They teach the network how often to expect a new word.
+    """
     counts = pin_and_release(word_frequencies(docs, _split, F.lit(0)).drop("group"))
     # Distinct counts add up to the corpus at most, so there are under sqrt(2 * words) of them.
     histogram = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     count, n_words = histogram["n"].to_numpy(), histogram["count"].to_numpy()
-    is_rare = np.cumsum(n_words) > training.held_words
+    is_rare = (np.cumsum(n_words) > training.held_words) | (count == 1)
     rare = F.col("n") <= int(count[is_rare].max(initial=0))
     rare_weight = 1 + int((count + 1)[is_rare] @ n_words[is_rare])
     return CommonWords.of(counts.where(~rare).toArrow(), rare_weight, training), counts.where(rare)

@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from spinledger.llm.jobs import read_corpus_table
 from spinledger.llm.pseudo_likelihood import MaskedModel, Training
 from spinledger.llm.window_network import WindowNetwork
 from tests.llm.corpora import Doc, frame, odd_documents, split
@@ -64,6 +65,18 @@ def test_word_order_is_learnt(spark, model):
     assert -best < 1.2 * entropy and max(backwards, shuffled) < 3 * best
 
 
+def test_context_helps_on_held_out_documents_with_unseen_words(spark, sample_data):
+    docs = read_corpus_table(spark, sample_data)
+    trained = MaskedModel.fit(docs.where("doc_id % 5 != 0"))
+    symbols, priors = trained.common.symbols.max() + 1, trained.common.priors
+    counts_only = replace(trained, network=WindowNetwork.initial(symbols, 4, 1, 1, priors, seed=0))
+    with_context, without = (
+        model.score(docs.where("doc_id % 5 = 0")).groupBy().sum("log_likelihood").first()[0]
+        for model in (trained, counts_only)
+    )
+    assert with_context > without
+
+
 def test_every_word_of_a_long_text_is_scored(spark, model):
     sentence = "The cat sees one fish "
     two, three, many = scores(spark, model, [sentence * 2, sentence * 3, sentence * 100_002])
