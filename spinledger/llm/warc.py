@@ -169,10 +169,11 @@ def read_archives(
     """Salvage every plain or gzipped archive at a path. Empty files and folders give no rows.
 
     Spark fetches small files whole. From `streamed_from_bytes` on, a task streams the file through
-    Arrow's file systems instead, so that its size doesn't matter.
+    Arrow's file systems instead, so that its size doesn't matter. From a store that only Spark can
+    read, every file is fetched whole, and so must be smaller than 2 GB.
     """
     files = spark.read.format("binaryFile").load(path)
-    small = F.col("length") < streamed_from_bytes
+    small = (F.col("length") < streamed_from_bytes) | F.lit(not _can_stream(Location(spark, path)))
     large = files.where(~small).select("path", F.lit(None).cast("binary"))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -191,9 +192,21 @@ def read_archives(
     return ArchiveScan(archives.mapInArrow(scan, from_arrow_schema(_ENTRIES)))
 
 
+def _in_arrow(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's view of a path as Hadoop writes it, which is a URI without escapes."""
+    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
+
+
+def _can_stream(place: Location) -> bool:
+    try:
+        _in_arrow(place.absolute().path)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def _open(path: str) -> pa.NativeFile:
-    """Open a path as Hadoop writes it, which is a URI without escapes."""
-    files, inside = fs.FileSystem.from_uri(quote(path, safe="/:@"))
+    files, inside = _in_arrow(path)
     return files.open_input_file(inside)
 
 

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 from collections import Counter
+from uuid import uuid4
 
 import pyarrow as pa
 import pytest
@@ -114,6 +115,15 @@ def test_gaps_are_logged_while_records_go_on(spark, tmp_path):
     assert gap[1:] == (len(record(0)), len(record(1)) - 30, "bad_length")
 
 
+def test_archives_can_lie_in_a_store_that_only_spark_reads(spark, tmp_path):
+    store = f"store{uuid4().hex}"
+    mount = f"fs.viewfs.mounttable.{store}.link./data"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    write_archives(pages(spark, [(1, "u", "ab")]), folder := f"viewfs://{store}/data/out")
+    records = read_archives(spark, folder, streamed_from_bytes=0).records
+    assert bag(records, "payload") == {(b"ab",): 1}
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(pages(spark, []), str(tmp_path / "out"))
     assert read_archives(spark, str(tmp_path / "out")).entries.count() == 0
