@@ -32,7 +32,9 @@ def all_jobs() -> dict[str, Job]:
 
 def result_sql(job: Job) -> str | None:
     """One DuckDB statement for a job's result, or None if SQL can't state it."""
-    file = files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    if not (package := inspect.getmodule(job).__package__):
+        return None
+    file = files(package) / f"{job.__name__}.sql"
     return with_views(file.read_text(encoding="utf-8")) if file.is_file() else None
 
 
