@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spinledger.functions.conditions import any_of
 from spinledger.schema import LOG_ORDER, POSITION, WALL_CLOCK
 from spinledger.sources.base import CATCH_UP, Batching, Source
 from spinledger.sources.files import FileBacked, FileSource
@@ -31,7 +32,7 @@ from spinledger.workspace import short_lived_pins
 _SAMPLES_PER_BATCH = 256
 
 # A place in the log: its time as text, which sorts like the time, and its position.
-Place = Sequence[Any]
+Place = list[Any]
 
 
 class OutOfOrderError(ValueError):
@@ -66,15 +67,16 @@ class _Backlog:
 
     def work_off(self, arrivals: DataFrame, label: str) -> None:
         """Write the records of the files that have arrived, from the first unfinished range on."""
-        waiting = arrivals.groupBy("file_path", "file_size").count().collect()
+        waiting = _waiting_files(arrivals)
         cuts = self._recorded("cuts", label)
         if cuts is None:
             cuts = self._cuts(arrivals, waiting)
             self._record("cuts", label, cuts)
-        records = self.files.read(only=[file.file_path for file in waiting])
         ranges = list(pairwise([None, *cuts, None])) if waiting else []
         for number in range(self._recorded("done", label) or 0, len(ranges)):
             (start, end), began = ranges[number], time.monotonic()
+            reached = {file.file_path for file in waiting if _may_reach(file, start, end)}
+            records = self.files.read(only=sorted(reached))
             batch = records if start is None else records.where(~_is_before(start))
             batch = batch if end is None else batch.where(_is_before(end))
             with short_lived_pins(self.files.spark):
@@ -85,7 +87,8 @@ class _Backlog:
 
     def _cuts(self, arrivals: DataFrame, waiting: list[Row]) -> list[Place]:
         """Where each range but the first begins, judged from a sample of the places."""
-        size, rows = (sum(file[name] for file in waiting) for name in ("file_size", "count"))
+        size = sum({file.file_path: file.file_size for file in waiting}.values())
+        rows = sum(file.n_records for file in waiting)
         by_rows = rows / self.caps.max_rows if self.caps.max_rows else 0
         batches = min(rows, math.ceil(max(size / self.caps.max_bytes, by_rows)))
         if batches <= 1:
@@ -104,6 +107,27 @@ class _Backlog:
         (self.progress / f"{name}.json").replace_text(json.dumps({label: value}))
 
 
+def _waiting_files(arrivals: DataFrame) -> list[Row]:
+    """Per file and topic: `n_records`, and a `low` and a `high` place unless a place has nulls."""
+    is_complete = ~F.bool_or(any_of(map(F.isnull, LOG_ORDER)))
+
+    def bound(extreme: Callable[[str], Column]) -> Column:
+        logged = extreme("log_time").cast("string")
+        place = F.struct(logged, "topic", extreme("partition_id"), extreme("log_offset"))
+        return F.when(is_complete, place)
+
+    files = arrivals.groupBy("file_path", "file_size", "topic")
+    bounds = bound(F.min).alias("low"), bound(F.max).alias("high")
+    return files.agg(F.count("*").alias("n_records"), *bounds).collect()
+
+
+def _may_reach(file: Row, start: Place | None, end: Place | None) -> bool:
+    """Whether a file can hold a record of a range, so that others needn't even be opened."""
+    if file.low is None:
+        return True
+    return (start is None or list(file.high) >= start) and (end is None or list(file.low) < end)
+
+
 def _place() -> list[Column | str]:
     return [F.col("log_time").cast("string").alias("log_time"), *POSITION]
 
