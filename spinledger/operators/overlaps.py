@@ -30,15 +30,18 @@ def overlapping_pairs(items: DataFrame, min_overlap: int) -> DataFrame:
     up for those pairs alone. This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006).
     """
     commonest = F.row_number().over(Window.partitionBy("owner").orderBy(F.desc("item")))
+    bit = F.expr("shiftleft(1L, int(xxhash64(item) & 63))")
     tops = (
         items.withColumn("place", commonest)
         .where(F.col("place") <= min_overlap)
         .groupBy("owner")
-        .agg(F.min("item").alias("last_rare"), F.count("*").alias("size"))
-        .where(F.col("size") == min_overlap)
+        .agg(F.min("item").alias("last_rare"))
+        .join(items.groupBy("owner").agg(F.count("*"), F.bit_or(bit)), "owner")
+        .toDF("owner", "last_rare", "size", "bits")
+        .where(F.col("size") >= min_overlap)
     )
     marked = pin(join_lookup(items, tops, ["owner"]))
-    proposed = pin(_meetings(marked.where("item <= last_rare")))
+    proposed = pin(_meetings(marked.where("item <= last_rare"), min_overlap))
 
     # A common item that is not counted yet is among the commonest of `owner`.
     unsure = proposed.where(F.col("overlap") < min_overlap).drop("overlap")
@@ -49,22 +52,25 @@ def overlapping_pairs(items: DataFrame, min_overlap: int) -> DataFrame:
     return total.where(F.col("total") >= min_overlap).drop("total")
 
 
-def _meetings(rare: DataFrame) -> DataFrame:
+def _meetings(rare: DataFrame, min_overlap: int) -> DataFrame:
     """Count each pair's common rare items. The `owner` is the one whose rare items end first.
 
-    An item's pairs are spread over as many tasks as its number of owners calls for.
+    An item's pairs are spread over as many tasks as its number of owners calls for. Each bit in
+    which two sets' bitmaps differ stands for an item that only one of them has, so pairs that can't
+    reach `min_overlap` are dropped inside the join (Sandes et al., "Bitmap Filter", 2020).
     """
     needed = F.least(
         F.ceil(F.count("*") / _OWNERS_PER_TILE), F.lit(shuffle_partitions(rare.sparkSession))
     )
     tiled = join_lookup(rare, rare.groupBy("item").agg(needed.alias("tiles")), ["item"])
-    rank = F.struct("last_rare", "owner")
+    rank = F.struct("last_rare", "owner", "size", "bits")
     one_side = tiled.withColumn("tile", F.pmod(F.xxhash64("owner"), "tiles"))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     other_side = tiled.select("item", every_tile.alias("tile"), rank.alias("partner"))
+    twice_the_most = F.expr("size + partner.size - bit_count(bits ^ partner.bits)")
     return (
         one_side.join(other_side, ["item", "tile"])
-        .where(rank < F.col("partner"))
+        .where((rank < F.col("partner")) & (twice_the_most >= 2 * min_overlap))
         .groupBy("owner", F.col("partner.owner").alias("other"))
         .agg(F.count("*").alias("overlap"))
     )
