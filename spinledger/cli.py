@@ -122,7 +122,13 @@ def ledger_sink(spark: SparkSession, args: argparse.Namespace) -> None:
 def risk_sink(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a log into the risk store, in files or on a key-value server."""
     grace = timedelta(seconds=args.reader_grace_seconds)
-    store = KeyValueServer(args.client) if args.client else KeyValueTable(spark, args.store, grace)
+    life = None if args.ttl_hours is None else timedelta(hours=args.ttl_hours)
+    if args.client:
+        store = KeyValueServer(args.client, life)
+    elif life is None:
+        store = KeyValueTable(spark, args.store, reader_grace=grace)
+    else:
+        store = expiring_store(spark, args.store, f"{args.keyspace}:*", life, reader_grace=grace)
     entries = {"layout": args.layout, "keyspace": args.keyspace, "allow_list": args.fields}
     skipped = _dead_letters(spark, args.skipped)
     _run_sink(spark, args, partial(start_risk_sink, store=store, skipped=skipped, **entries))
@@ -319,6 +325,7 @@ def _add_sink_commands(add: AddCommand) -> None:
     _add_store_options(command, RISK_KEYSPACE)
     command.add_argument("--skipped", help="divert unusable records here instead of failing")
     command.add_argument("--layout", choices=LAYOUTS, default="string")
+    command.add_argument("--ttl-hours", type=float, help="let entries go once they are this old")
     command.add_argument(
         "--reader-grace-seconds", type=float, default=600, help="how long merged files stay"
     )

@@ -38,9 +38,9 @@ class KeyValueTable(KeyedTable):
     is so the same whatever the order of the batches, and a replay changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, reader_grace: timedelta = timedelta(0)):
+    def __init__(self, spark: SparkSession, path: str, **options: Any):
         schema = f"{ENTRY_SCHEMA}, set_by {SET_BY_TYPE}"
-        super().__init__(spark, path, schema, ["store_key"], ["set_by"], reader_grace=reader_grace)
+        super().__init__(spark, path, schema, ["store_key"], ["set_by"], **options)
 
     def restore(self, dump: DataFrame) -> KeyValueTable:
         """Start a new store from a dump. Any record outranks the dump's entries."""

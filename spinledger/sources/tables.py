@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any
@@ -248,10 +248,11 @@ class _Changes(AppendTable):
         schema: str,
         key: Sequence[str],
         version: Sequence[str],
+        is_spent: Callable[[], Column] = lambda: F.lit(False),
         **options: Any,
     ):
         super().__init__(spark, path, f"{schema}, _deleted boolean, _write bigint", **options)
-        self._key, self._version = key, version
+        self._key, self._version, self._is_spent = key, version, is_spent
 
     def latest(self, changes: DataFrame, writes: Sequence[Write]) -> DataFrame:
         """Each key's last change among some rows of the given writes."""
@@ -263,7 +264,10 @@ class _Changes(AppendTable):
     def _merged(self, writes: Sequence[Write]) -> DataFrame:
         """Deletes stay while they may have to outrank an older write or a late upsert."""
         latest = self.latest(self.read(writes), writes)
-        return latest if self._version or writes[0].first > 1 else latest.where("NOT _deleted")
+        if writes[0].first > 1:
+            return latest
+        lives = ~self._is_spent().eqNullSafe(True)
+        return latest.where(F.when(F.col("_deleted"), bool(self._version)).otherwise(lives))
 
 
 class KeyedTable:
@@ -272,6 +276,7 @@ class KeyedTable:
     A change costs as much as its own rows: it is appended, and readers take the last row of each
     key. That is the one with the greatest `version`, or else the one written last. Changes are
     merged as in `AppendTable`, whose `options` apply too. `shelve_by` must depend on the key alone.
+    The option `is_spent` gives a condition for rows that any merge of the whole table drops.
     """
 
     def __init__(

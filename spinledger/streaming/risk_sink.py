@@ -5,10 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import Any
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spinledger.functions.times import utc_now
 from spinledger.operators.risk_entries import (
     HASH_FIELDS,
     RISK_FIELDS,
@@ -56,6 +59,18 @@ def start_risk_sink(
     return start_sink(metered_usable(lean), write, progress, batching)
 
 
+def expiring_store(
+    spark: SparkSession, path: str, pattern: str, time_to_live: timedelta, **options: Any
+) -> KeyValueTable:
+    """A store from which the sink's own merges drop the old entries that match a pattern.
+
+    A sink that keeps running then holds it to about twice the size of its live entries.
+    """
+    return KeyValueTable(
+        spark, path, is_spent=lambda: is_expired(pattern, time_to_live, utc_now()), **options
+    )
+
+
 def expire_keys(
     store: KeyValueTable, pattern: str, time_to_live: timedelta, as_of: datetime
 ) -> int:

@@ -8,13 +8,14 @@ from uuid import uuid4
 
 import pytest
 
+from spinledger.functions.times import utc_now
 from spinledger.operators.risk_entries import RISK_FIELDS, hash_entries, string_entries
 from spinledger.sources.folder_client import FolderClient
 from spinledger.sources.key_value import KeyValueServer, KeyValueTable
 from spinledger.sources.storage import Location
 from spinledger.sources.tables import AppendTable
 from spinledger.streaming.fan_out import server_feeds
-from spinledger.streaming.risk_sink import expire_keys, start_risk_sink
+from spinledger.streaming.risk_sink import expire_keys, expiring_store, start_risk_sink
 from tests.support.compare import rows_of
 from tests.support.crashes import crash_after_writing, run_with_crash
 from tests.support.messages import (
@@ -167,6 +168,14 @@ def test_expiry_gives_the_space_back_and_loses_nothing_if_interrupted(spark, sto
     assert store.read().count() == 1000 and folder.size() < 0.6 * full_size
 
 
+def test_an_expiring_store_drops_old_entries_in_its_own_merges(spark, tmp_path):
+    age = utc_now() - START + timedelta(hours=12)
+    store = expiring_store(spark, str(tmp_path), "r:*", age, most_writes=1)
+    store.restore(aged_entries(spark))
+    store.upsert(string_entries(frame_of(spark, "round_log", round_records([a_round()]))), "sink.0")
+    assert store.read().count() == 1001 and len(list(tmp_path.glob("0*"))) == 1
+
+
 def test_files_of_another_run_are_named_but_not_removed(spark, store, tmp_path):
     store.restore(aged_entries(spark))
     inherited = KeyValueTable(spark, str(shutil.copytree(tmp_path / "store", tmp_path / "copy")))
