@@ -9,7 +9,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.arrays import lists, run_bounds, structs
@@ -40,8 +40,8 @@ class LanguageModel:
 
         Each language's lexicon is counted over all of these texts. It holds the words that make
         up one in `lexicon_words` of them or more. The weights are fitted on a bounded sample: an
-        excerpt of `EXCERPT_CHARS` from each of at most `sample_docs` distinct texts per language.
-        More than `MOST_LANGUAGES` languages are an error.
+        excerpt of `EXCERPT_CHARS` from each of about `sample_docs` distinct texts per language, and
+        never more than that on average. More than `MOST_LANGUAGES` languages are an error.
         """
         docs = docs.select("lang", F.make_valid_utf8("text").alias("text"))
         docs = docs.where(F.isnotnull("lang") & _has_letter("text"))
@@ -90,21 +90,14 @@ def _has_letter(text: str) -> Column:
 
 
 def _excerpts(docs: DataFrame, n_texts: list[int], sample_docs: int, seed: int) -> pa.Table:
-    """The sample in a fixed order. Texts are thinned out before any language is ranked."""
-    rates = F.lit([2 * sample_docs / count for count in n_texts]).cast("array<double>")
+    """The texts with the lowest draws, scaled so that each language gets about as many."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11)
+    rank = draw / 2**53 * F.get(F.lit(n_texts).cast("array<double>"), "label")
     room = F.greatest(F.char_length("text") - EXCERPT_CHARS + 1, F.lit(1))
     excerpt = F.substring("text", (draw % room + 1).cast("int"), F.lit(EXCERPT_CHARS))
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    return (
-        docs.where(draw / 2**53 < F.get(rates, "label"))
-        .select("label", draw.alias("draw"), excerpt.alias("excerpt"))
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= sample_docs)
-        .toArrow()
-        .sort_by([("label", "ascending"), ("place", "ascending")])
-    )
+    drawn = docs.select(rank.alias("rank"), "label", excerpt.alias("excerpt"))
+    lowest = drawn.where(F.col("rank") < sample_docs).distinct().orderBy("rank", "label")
+    return lowest.limit(sample_docs * len(n_texts)).toArrow()
 
 
 def _lexicon(docs: DataFrame, lexicon_words: int) -> Lexicon:
