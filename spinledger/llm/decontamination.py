@@ -92,7 +92,8 @@ def contamination(
     """Per row of `docs`: `doc_id`, `n_words`, `n_hit` words inside `find_leaks`, and `item_ids`.
 
     The ids are sorted as strings. Rows with null or repeated ids are each judged by their own
-    text. Other columns are ignored. No documents give no rows, and no items give no hits.
+    whole text, however long, and null has no words. Other columns are ignored. No documents give
+    no rows, and no items give no hits.
     """
     covered = F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))
     found = find_leaks(docs, benchmark, matching).groupBy(*KEY).agg(

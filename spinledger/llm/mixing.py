@@ -38,6 +38,7 @@ def plan_mix(
     one of the sources in code point order, null last. A source without a weight isn't taken. No
     row gets over `max_epochs` copies, and which rows get one more than others follows from `seed`.
 
+    Documents are never cut, so a source of a few very long ones only comes near its target.
     Null is a source like any other, and a null size counts as 0. Every row counts, also with a
     null id or as a repeat of another. Columns named like the added ones are replaced, the others
     pass. No rows give no rows. More than `MOST_SOURCES` sources are an error.

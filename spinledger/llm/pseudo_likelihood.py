@@ -134,7 +134,7 @@ class MaskedModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row of `docs`: `doc_id`, `n_tokens`, `log_likelihood` and `perplexity`.
 
-        `log_likelihood` is the sum of the natural logarithms over all words of the text. Null and
+        `log_likelihood` sums the natural logarithms of all words, however long the text. Null and
         wordless texts have 0 and a null perplexity. Rows with null or repeated ids are each scored
         on their own. Other columns are ignored, and no rows give no rows.
         """

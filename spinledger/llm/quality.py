@@ -189,7 +189,7 @@ def _centred(moments: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per row of `docs`: `doc_id` and a `score` from 0 to 1, learnt from `labels.quality`.
 
-    Only the text goes into a score, and it is read once. Null and empty texts score 0 and teach
+    Only the text goes into a score, whole at any length. Null and empty texts score 0 and teach
     nothing. Labels other than 0 and 1, or with a null id, are ignored; a repeated label counts
     once, and contradicting ones count for both classes. Without labels, other texts score 0.5.
     Repeated rows get the same score. Other columns are ignored, and no rows give no rows.

@@ -66,8 +66,8 @@ def simhash_classes(
     Fingerprints link at `max_distance` or fewer differing bits. `component_id` is the smallest
     doc_id that a row reaches, and that row is kept. Null ids come last, and equal ids are ordered
     by a hash of the text; repeated rows get the same result. Null and wordless texts link like any
-    other. Other columns are ignored, and no rows give no rows. `lot_size` bounds how many
-    fingerprints of one bucket meet in a task, and changes no result.
+    other, and long ones are hashed whole. Other columns are ignored, and no rows give no rows.
+    `lot_size` bounds how many fingerprints of one bucket meet in a task, and changes no result.
     """
     if not 0 <= max_distance < BITS or shingle_words < 1:
         raise ValueError("max_distance must be 0 to 63, and shingle_words at least 1")

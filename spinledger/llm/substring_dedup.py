@@ -90,8 +90,9 @@ def _cut(texts: pa.Array, span_starts: pa.Array, span_ends: pa.Array) -> pa.Arra
 def cut_repeats(docs: DataFrame, window_words: int = 13) -> DataFrame:
     """Per row of `docs`: `doc_id`, the `text` less its `find_repeats`, `n_words` and `n_removed`.
 
-    What stays keeps its white space, and null and empty texts stay as they are. Repeated rows get
-    the same result. Other columns are ignored, and no rows give no rows.
+    Texts of any length are searched whole. What stays keeps its white space, and null and empty
+    texts stay as they are. Repeated rows get the same result. Other columns are ignored, and no
+    rows give no rows.
     """
     return _with_cuts(docs.select("doc_id", "text"), window_words).select("row.doc_id", "cut.*")
 

@@ -145,7 +145,8 @@ def piece_counts(text: Column | str, vocabulary: Vocabulary) -> Column:
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row of `docs`: `doc_id` and the `piece_counts` of its text. Nothing is shuffled.
 
-    Null ids and repeated rows pass as they are. Other columns are ignored. No rows give no rows.
+    Texts of any length are counted whole, and null and empty ones count 0. Null ids and repeated
+    rows pass as they are. Other columns are ignored, and no rows give no rows.
     """
     counted = docs.select("doc_id", piece_counts("text", vocabulary).alias("counts"))
     return counted.select("doc_id", "counts.*")

@@ -56,7 +56,7 @@ def write_archives(
 ) -> None:
     """Write a gzipped record per row of `page_id`, `url` and `html` to a folder that is new.
 
-    The payload is the html in UTF-8, and empty for null. Among equal payloads of at least
+    The payload is the whole html in UTF-8, and empty for null. Among equal payloads of at least
     `min_revisit_bytes`, the largest page_id, and then the largest url, is the response; the others
     are revisits of it. Nulls rank lowest, and rows that tie in both are all responses with one
     record id. A null url is written as `about:blank`, and white space in a url is percent-encoded.

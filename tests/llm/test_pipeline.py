@@ -43,6 +43,29 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, data_dir):
     assert texts[4].items() <= texts[3].items()
 
 
+@pytest.mark.parametrize(
+    ("name", "lost_ids"),
+    {
+        "language_id": [900, 901, 902, None, 2**63 - 1],
+        "simhash_near_dedup": [901, 902, 905, None, None],
+        "substring_dedup": [],
+        "benchmark_decontamination": [],
+    }.items(),
+)
+def test_each_filter_takes_odd_rows_as_its_own_input(spark, data_dir, name, lost_ids):
+    docs = frame(spark, odd_documents())
+    kept = bag(dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir), *Doc._fields)
+    lost = Counter(odd_documents()) - kept
+    assert kept <= Counter(odd_documents())
+    assert Counter(doc_id for doc_id, *_ in lost.elements()) == Counter(lost_ids)
+
+
+def test_the_mix_takes_odd_rows_as_its_own_input(spark, data_dir):
+    mix = corpus_pipeline.mix_sources(spark, frame(spark, odd_documents()), data_dir)
+    taken = bag(mix, "doc_id", "source", "size")
+    assert (taken[906, None, 30], taken[None, None, 0], taken[903, "web", 330_000]) == (2, 2, 1)
+
+
 def test_the_run_gives_one_and_a_half_times_the_clean_words(spark, data_dir):
     frame(spark, CLEAN + PLANTED[:2]).write.parquet(f"{data_dir}/documents.parquet")
     mix = corpus_pipeline.run(spark, data_dir).collect()
