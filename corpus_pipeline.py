@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Every stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
-last return the columns that they were given, whatever their names. No rows give no rows.
+last return the columns that they were given, whatever their names. Texts of any length are judged
+whole, and no rows give no rows.
 """
 
 from __future__ import annotations
