@@ -33,6 +33,7 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
         "compression": "lz4_raw",
         "parquet.block.row.count.limit": 50_000 if "msg_value" in rows.columns else 250_000,
         "parquet.enable.dictionary#msg_value": "false",
+        "parquet.enable.dictionary#key_hash": "false",
     }
     return rows.write.format("parquet").options(**options)
 

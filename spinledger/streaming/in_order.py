@@ -81,7 +81,7 @@ class _Backlog:
             batch = batch if end is None else batch.where(_is_before(end))
             with short_lived_pins(self.files.spark):
                 self.write(batch, f"{label}.{number}")
-            if cuts:
+            if end is not None:
                 self._record("done", label, number + 1)
             tally(n_pieces=1, **batch_of(round(1000 * (time.monotonic() - began))))
 
@@ -95,7 +95,7 @@ class _Backlog:
             return []
         step = math.ceil(rows / (_SAMPLES_PER_BATCH * batches))
         sample = arrivals.dropna().where(F.pmod(F.xxhash64(*POSITION), step) == 0)
-        places = sorted(map(list, sample.select(_place()).distinct().collect()))
+        places = sorted(map(list, set(sample.select(_place()).collect())))
         firsts = {len(places) * number // batches for number in range(batches)}
         return [places[at] for at in sorted(firsts - {0})]
 
