@@ -23,7 +23,7 @@ from spinledger.operators.netwin import KEY, keyed_rounds
 from spinledger.operators.ordered import History, running_sum
 from spinledger.schema import LOG_ORDER, MONEY_TOTAL
 from spinledger.sources.base import CATCH_UP, Batching, Source
-from spinledger.sources.tables import AppendTable, KeyedTable
+from spinledger.sources.tables import MOST_WRITES, AppendTable, KeyedTable
 from spinledger.streaming.in_order import checked_order, start_ordered_sink
 from spinledger.workspace import pin
 
@@ -41,7 +41,7 @@ class _PerRecordJob(ABC):
     def __init__(self, spark: SparkSession, log: Source, home: str):
         self._log = log
         self._progress = f"{home}/progress"
-        self._output = AppendTable(spark, f"{home}/output", self.output_schema)
+        self._output = AppendTable(spark, f"{home}/output", self.output_schema, MOST_WRITES)
         self._standings = KeyedTable(spark, f"{home}/standings", self.standing_schema, [KEY])
 
     def start(self, batching: Batching = CATCH_UP) -> StreamingQuery:
