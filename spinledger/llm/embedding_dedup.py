@@ -42,7 +42,7 @@ class Search:
 
     min_cosine: float = 0.93
     shard_rows: int = 8192
-    first_beam: int = 16
+    first_beam: int = 48
     min_recall: float = 0.99
     audit_queries: int = 256
 
