@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from spinledger.llm.arrays import byte_strings, run_bounds, scrambled
 from spinledger.session import shuffle_partitions
 
-PARCELS = "group long, records binary"
+PARCELS = "group int, records binary"
 
 
 def group_count(spark: SparkSession, records: int, per_group: int) -> int:
-    """Enough groups to keep them at `per_group` records and every partition busy."""
-    return max(shuffle_partitions(spark), math.ceil(records / per_group))
+    """Enough groups to keep them within `per_group` records, and as many for every partition."""
+    partitions = shuffle_partitions(spark)
+    return partitions * max(math.ceil(records / (per_group * partitions)), 1)
 
 
 def pack(records: np.ndarray, keys: np.ndarray, groups: int) -> pa.RecordBatch:
@@ -31,7 +32,7 @@ def pack(records: np.ndarray, keys: np.ndarray, groups: int) -> pa.RecordBatch:
     numbers = numbers[order]
     bounds = run_bounds(numbers)
     contents = byte_strings(records.take(order), bounds)
-    return pa.record_batch({"group": numbers[bounds[:-1]].astype(np.int64), "records": contents})
+    return pa.record_batch({"group": numbers[bounds[:-1]].astype(np.int32), "records": contents})
 
 
 def for_each_group(
@@ -43,4 +44,6 @@ def for_each_group(
         records = np.frombuffer(b"".join(group["records"].to_pylist()), record)
         return pa.Table.from_batches([work(records)])
 
-    return parcels.groupBy("group").applyInArrow(unpack, schema)
+    # Hashing the groups would leave some partitions idle and give others several shares.
+    dealt = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), parcels["group"])
+    return dealt.groupBy("group").applyInArrow(unpack, schema)

@@ -4,10 +4,11 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from spinledger.llm.arrays import slices_within
 from spinledger.llm.links import least_of_class, spanning_stars
-from spinledger.llm.parcels import pack
+from spinledger.llm.parcels import for_each_group, group_count, pack
 from spinledger.llm.words import Words
 from tests.llm.corpora import bag, classes_of, split
 
@@ -42,6 +43,16 @@ def test_parcels_bring_equal_keys_together():
     assert sum(len(set(content)) for content in contents) == 37
 
 
+def test_groups_are_spread_evenly_by_one_shuffle(spark):
+    groups, records = group_count(spark, 1000, per_group=70), np.arange(1000)
+    parcels = spark.createDataFrame(pa.Table.from_batches([pack(records, records, groups)]))
+    sizes = for_each_group(
+        parcels, records.dtype, lambda own: pa.record_batch({"n": [len(own)]}), "n long"
+    )
+    assert set(bag(sizes, F.spark_partition_id()).values()) == {2}
+    assert sizes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29))))
 def test_stars_connect_what_the_links_connect(links):
