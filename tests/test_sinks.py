@@ -11,6 +11,7 @@ from spinledger.plans.sinks.jobs import connector_spec_run, sink_status_report
 from spinledger.schema import ROUND_TOPIC
 from spinledger.sources.base import Batching
 from spinledger.sources.ledger import MissingLedgerError
+from spinledger.sources.replay import Replay
 from spinledger.streaming.connectors import ConfiguredSinks
 from spinledger.streaming.fan_out import RoundFlow, RoundSinks
 from spinledger.streaming.ledger_sink import start_routing_sink
@@ -41,6 +42,14 @@ def test_a_sink_that_fails_midway_holds_up_no_other(spark, tmp_path, inbox, ledg
     assert status == [("ledger", 3, 1, False), ("netwin", 3, 0, True), ("risk", 3, 0, True)]
 
 
+def test_a_ledger_sink_that_fell_behind_catches_up_in_bounded_batches(spark, tmp_path, ledger):
+    records = frame_of(spark, "round_log", round_records(a_round(round_id=n) for n in "abcdef"))
+    log = Replay(records.coalesce(1), F.col("log_offset"), str(tmp_path / "log"), segment_rows=2)
+    assert len(list(log.deliveries())) == 3
+    status = RoundSinks(spark, log, ledger, str(tmp_path)).jobs.start("ledger").wait().status()
+    assert rows_of(status.where("sink = 'ledger'"), "n_batches", "n_written") == [(3, 6)]
+
+
 def test_routing_follows_the_topic_list_and_the_template(inbox, ledger, progress, dead_letters):
     def start(topics=(ROUND_TOPIC,)):
         ledgers = {f"copy_{ROUND_TOPIC}": ledger}
