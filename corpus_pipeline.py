@@ -7,6 +7,8 @@ whole, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.llm import jobs
@@ -16,6 +18,7 @@ from spinledger.llm.mixing import expand_mix, plan_mix
 from spinledger.llm.simhash import drop_near_duplicates
 from spinledger.llm.substring_dedup import drop_repeats
 from spinledger.llm.words import word_count
+from spinledger.session import build_session
 from spinledger.workspace import Scratch, new_folder, short_lived_pins
 
 
@@ -85,3 +88,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = spark.read.parquet(path)
     earlier.discard()
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a data folder, and write the mix to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--data", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--out", required=True, help="a new folder for the mix")
+    args = parser.parse_args()
+    run(build_session(args.master), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
