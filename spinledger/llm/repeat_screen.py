@@ -7,7 +7,7 @@ So a few records per passage show which windows are certainly unique. The rest m
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -15,14 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.llm.arrays import numbered, run_bounds
+from spinledger.llm.arrays import numbered, positions_in, run_bounds
 from spinledger.llm.documents import KEY, key_columns
 from spinledger.llm.parcels import PARCELS, for_each_group, group_count, pack
 from spinledger.llm.spans import SPAN, key_hashes, pack_spans, spans_by_document
-from spinledger.llm.words import Words, run_hashes, text_slices
+from spinledger.llm.words import SLICE_BYTES, Words, run_hashes, text_slices
 
 _ANCHOR = np.dtype([*SPAN.descr, ("anchor", "<u8"), ("common", "?")])
 _GROUP_TEXT_BYTES = 1 << 24
+_PARCEL_TEXT_BYTES = 1 << 23
+_REMEMBERED_ANCHORS = 1 << 18
 
 
 def candidate_windows(docs: DataFrame, window_words: int) -> DataFrame:
@@ -31,10 +33,11 @@ def candidate_windows(docs: DataFrame, window_words: int) -> DataFrame:
     groups = group_count(docs.sparkSession, text_bytes, _GROUP_TEXT_BYTES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            parts = [_anchors(batch[part], window_words) for part in text_slices(batch["text"])]
-            anchors = np.concatenate(parts)
-            yield pack(anchors, _mark_and_route(anchors), groups)
+        announced = np.empty(0, np.uint64)
+        for batch in _cut(batches, _PARCEL_TEXT_BYTES):
+            anchors = np.concatenate([_anchors(part, window_words) for part in _cut([batch])])
+            keys, announced = _mark_and_route(anchors, announced)
+            yield pack(anchors, keys, groups)
 
     def screen(anchors: np.ndarray) -> pa.RecordBatch:
         codes, firsts = numbered(anchors["anchor"])
@@ -48,6 +51,10 @@ def candidate_windows(docs: DataFrame, window_words: int) -> DataFrame:
     return spans_by_document(for_each_group(parcels, _ANCHOR, screen, PARCELS))
 
 
+def _cut(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], size))
+
+
 def _anchors(batch: pa.RecordBatch, window_words: int) -> np.ndarray:
     """One record for each stretch of windows that share their anchor."""
     words = Words.of(batch["text"])
@@ -69,13 +76,17 @@ def _anchors(batch: pa.RecordBatch, window_words: int) -> np.ndarray:
     return anchors
 
 
-def _mark_and_route(anchors: np.ndarray) -> np.ndarray:
-    """Mark the anchors that a batch holds often, and return the key that each record travels by.
+def _mark_and_route(anchors: np.ndarray, announced: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the anchors that a task meets often; return each record's key and all now `announced`.
 
-    A common anchor passes wherever it lands. One of its records goes to meet those of other
-    batches and the rest are spread by document, so that no passage can crowd a group.
+    A common anchor passes wherever it lands. The task announces it by one record to the group in
+    which those of other tasks meet, and spreads the rest by document, so no passage crowds a group.
     """
     codes, firsts = numbered(anchors["anchor"])
-    anchors["common"] = spread = np.bincount(codes)[codes] > 2
-    spread[firsts] = False
-    return np.where(spread, key_hashes(anchors), anchors["anchor"])
+    is_announced = positions_in(announced, anchors["anchor"]) >= 0
+    anchors["common"] = spread = is_announced | (np.bincount(codes)[codes] > 2)
+    heralds = firsts[spread[firsts] & ~is_announced[firsts]]
+    spread[heralds] = False
+    # An anchor that isn't remembered is merely announced again.
+    announced = np.append(announced, anchors["anchor"][heralds])[:_REMEMBERED_ANCHORS]
+    return np.where(spread, key_hashes(anchors), anchors["anchor"]), announced

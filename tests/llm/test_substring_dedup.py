@@ -69,6 +69,15 @@ def test_spans_are_maximal_however_the_tree_is_split(spark, width, group_suffixe
     assert found == {d.doc_id: cut for d, cut in zip(docs, removed_words(docs, width)) if cut}
 
 
+def test_a_common_passage_is_followed_across_a_tasks_slices(spark, monkeypatch):
+    monkeypatch.setattr("spinledger.llm.repeat_screen._PARCEL_TEXT_BYTES", 4 * len(PASSAGE))
+    crowd = frame(spark, [Doc(n, PASSAGE) for n in range(2, 11)]).coalesce(1)
+    repeats = find_repeats(crowd.union(frame(spark, [Doc(1, PASSAGE)]))).collect()
+    assert {(row.doc_id, *row.starts, *row.ends) for row in repeats} == {
+        (n, 0, 60) for n in range(2, 11)
+    }
+
+
 def test_only_crowded_prefixes_are_lengthened(spark):
     paths = [[1, n, n, n] for n in range(10, 20)] + [[2, 3, 4, 5]] * 10 + [[6, 7, 8, 9]]
     rows = [(n, 0, 0, 1, np.array(path, np.uint64).tobytes()) for n, path in enumerate(paths)]
