@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from spinledger.llm.arrays import numbered, structs
+from spinledger.llm.arrays import structs
 from spinledger.llm.words import Words, text_function
 
 _WORD_ROOT, _INNER_ROOT, _NOWHERE = 0, 1, -1
@@ -129,10 +129,9 @@ def piece_counts(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     def count(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        codes, firsts = numbered(words.hashes())
-        spans = zip(words.starts[firsts].tolist(), words.ends[firsts].tolist(), strict=True)
-        data, count_word = words.data, automaton.count
-        pieces = np.array([count_word(data[start:end]) for start, end in spans], np.int64)[codes]
+        coded = words.spelled().dictionary_encode()
+        per_distinct = np.fromiter(map(automaton.count, coded.dictionary.to_pylist()), np.int64)
+        pieces = per_distinct[coded.indices.to_numpy()]
         return structs(
             n_words=words.counts,
             n_tokens=words.sums(np.maximum(pieces, 1)).astype(np.int64),

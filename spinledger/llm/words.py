@@ -72,6 +72,15 @@ class Words:
         """Add up one value per word for each text."""
         return np.bincount(self.owners, values, len(self.counts)).astype(float)
 
+    def spelled(self, positions: np.ndarray | None = None) -> pa.Array:
+        """The bytes of all words, or of those at some positions, as an Arrow binary array."""
+        # The buffer is viewed in place as a gap, a word, a gap, a word and so on.
+        limits = np.append(0, np.column_stack([self.starts, self.ends]))
+        buffers = [None, pa.py_buffer(limits), pa.py_buffer(self.data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(limits) - 1, buffers)
+        positions = np.arange(len(self.starts)) if positions is None else positions
+        return pieces.take(2 * positions + 1).cast(pa.binary())
+
     def eight_bytes(self, positions: np.ndarray) -> np.ndarray:
         """The eight bytes from each position on, as a little-endian number."""
         return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))[positions]

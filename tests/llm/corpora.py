@@ -24,6 +24,9 @@ CLASHING = (
     "score statistics verdict digest payload page vector _salt _block"
 ).split()
 
+# Two different words that `Words.hashes` gives the same hash.
+HASH_TWINS = ("jntxbqdvz9999797", "fpwkikkkcob2b3l3")
+
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _DOCUMENT_TYPES = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}

@@ -21,6 +21,7 @@ def test_words_are_found_and_hashed_by_their_content(texts):
     words = Words.of(pa.array(["before", *texts], pa.string())[1:])
     expected = [word.encode() for text in texts for word in split(text)]
     assert [words.data[a:b] for a, b in zip(words.starts, words.ends)] == expected
+    assert words.spelled().to_pylist() == expected
     assert words.counts.tolist() == [len(split(text)) for text in texts]
     hashes = words.hashes().tolist()
     assert len(set(zip(expected, hashes))) == len(set(expected)) == len(set(hashes))

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spinledger.llm.token_counts import PieceAutomaton, Vocabulary, count_tokens
-from tests.llm.corpora import SYLLABLES, bag, frame, odd_documents, split
+from tests.llm.corpora import HASH_TWINS, SYLLABLES, Doc, bag, frame, odd_documents, split
 
 PIECES = st.frozensets(st.text("abé", min_size=1, max_size=4).map(str.encode), max_size=14)
 
@@ -42,6 +42,11 @@ def test_both_kinds_of_vocabulary_file(tmp_path):
     assert Vocabulary.load(tmp_path / "ranks.tiktoken") == Vocabulary({b"un", b"x"}, {b"do", b"x"})
 
 
+def test_words_with_equal_hashes_are_counted_apart(spark):
+    docs, vocabulary = [Doc(1, " ".join(HASH_TWINS))], Vocabulary.of_word_pieces(HASH_TWINS[:1])
+    assert bag(count_tokens(frame(spark, docs), vocabulary), "n_unknown") == {(1,): 1}
+
+
 def test_odd_documents_are_counted_whole(spark):
     syllables = [*SYLLABLES["aa"], "x", "xxx", "bada"]
     vocabulary = Vocabulary.of_word_pieces(syllables + [f"##{piece}" for piece in syllables[1:]])
