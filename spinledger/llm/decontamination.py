@@ -4,7 +4,8 @@ A passage is the set of its word shingles, each with its offset. A document wind
 size contains a share of that set. If the share must be `t` and the set has `n` members, the window
 holds at least one of any `n - ceil(t * n) + 1` of them (Chaudhuri et al., "A Primitive Operator
 for Similarity Joins in Data Cleaning", 2006). So only that many shingles of each passage are
-joined with the corpus: those that are rarest in it. Shingles are compared by 64-bit hashes.
+joined with the corpus: those that are rarest in it. The join is on 64-bit hashes, but containment
+is then verified on the words themselves, so equal hashes alone never make a leak.
 """
 
 from __future__ import annotations
@@ -61,25 +62,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """
     passages = pin(_passages(benchmark, matching))
     prefixes = pin(_rarest_shingles(docs, passages, matching))
-    reach = max(matching.window_words - matching.shingle_words, 0)
     hits = _ShingleScreen.of(prefixes).scan(
         docs.select(*key_columns(), "text"),
-        partial(_with_context, reach=reach),
-        f"{KEY_SCHEMA}, shingle long, position long, before long, context array<long>",
+        partial(_with_context, matching=matching),
+        f"{KEY_SCHEMA}, shingle long, position long, before long, context array<binary>",
     )
 
-    size, lead = F.size("shingles"), F.col("before") - F.col("offset")
-    long_enough = F.size("context") >= size
-    fits_in_place = (lead >= 0) & (lead + size <= F.size("context"))
+    length, lead = F.size("words"), F.col("before") - F.col("offset")
+    long_enough = F.size("context") >= length
+    fits_in_place = (lead >= 0) & (lead + length <= F.size("context"))
     candidates = join_lookup(hits, prefixes, ["shingle"]).where(long_enough & fits_in_place)
 
-    window = F.slice("context", F.greatest(lead, F.lit(0)).cast("int") + 1, size)
-    overlap = F.size(F.array_remove(F.zip_with(window, "shingles", lambda a, b: a == b), False))
+    window = F.slice("context", F.greatest(lead, F.lit(0)).cast("int") + 1, length)
+    size, overlap = F.col("n_shingles"), _shingles_in_place(window)
     start = F.col("position") - F.col("offset")
     verified = candidates.where(overlap >= _needed(size, matching)).select(
         *KEY,
         start.alias("start"),
-        (start + size + F.col("shingle_words") - 1).alias("end"),
+        (start + length).alias("end"),
         (overlap / size).alias("containment"),
         "item_ids",
     )
@@ -122,12 +122,27 @@ def _needed(size: Column, matching: Matching) -> Column:
     return F.greatest(F.ceil(size * matching.min_containment - 1e-9), F.lit(1))
 
 
+def _shingles_in_place(window: Column) -> Column:
+    """How many shingles of a passage's `words` a window has at the same offset, word for word."""
+    size, count = F.col("shingle_words").cast("int"), F.col("n_shingles")
+
+    def is_in_place(first: Column) -> Column:
+        return F.slice(window, first, size) == F.slice("words", first, size)
+
+    some = F.size(F.filter(F.sequence(F.lit(1), count), is_in_place))
+    return F.when(window == F.col("words"), count).otherwise(some)
+
+
 def _split(texts: pa.Array) -> Words:
     return Words.of(texts, ALPHANUMERIC, lower=True)
 
 
+def _word_lists(words: Words, firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return lists(words.spelled(ranges(firsts, sizes)), bounds_of(sizes))
+
+
 def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The distinct passages: their `shingles` in order, `shingle_words` and `item_ids`."""
+    """The distinct passages: their `words`, hashed `shingles`, `shingle_words` and `item_ids`."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
@@ -139,27 +154,30 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
                 own = lengths[owners] == length
                 members = firsts[own, None] + np.arange(length - size + 1)
                 shingles = run_hashes(hashes, size).view(np.int64)[members]
+                sizes = np.full(len(members), length)
                 yield pa.record_batch(
                     {
                         "item_id": batch["item_id"].take(owners[own]),
+                        "words": _word_lists(words, firsts[own], sizes),
                         "shingle_words": np.full(len(members), size),
                         "shingles": row_lists(shingles),
                     }
                 )
 
     items = benchmark.select(F.col("item_id").cast("string"), "text")
-    windows = items.mapInArrow(cut, "item_id string, shingle_words long, shingles array<long>")
+    schema = "item_id string, words array<binary>, shingle_words long, shingles array<long>"
     named = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    return windows.groupBy("shingle_words", "shingles").agg(named)
+    return items.mapInArrow(cut, schema).groupBy("words", "shingle_words", "shingles").agg(named)
 
 
 def _rarest_shingles(docs: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
     """Each passage's prefix: a row with `shingle` and `offset` for each necessary shingle."""
-    members = passages.select("*", F.posexplode("shingles").alias("offset", "shingle"))
+    each = F.posexplode("shingles").alias("offset", "shingle")
+    members = passages.select("*", F.size("shingles").alias("n_shingles"), each).drop("shingles")
     counts = _ShingleScreen.of(members).scan(docs.select("text"), _counted, "shingle long, n long")
     in_corpus = counts.groupBy("shingle").agg(F.sum("n").alias("n"))
-    by_rarity = Window.partitionBy("shingles").orderBy(F.asc_nulls_first("n"), "shingle", "offset")
-    size = F.size("shingles")
+    by_rarity = Window.partitionBy("words").orderBy(F.asc_nulls_first("n"), "shingle", "offset")
+    size = F.col("n_shingles")
     return (
         join_lookup(members, in_corpus, ["shingle"], "left")
         .withColumn("rank", F.row_number().over(by_rarity))
@@ -185,18 +203,22 @@ def _counted(hits: _Hits) -> pa.RecordBatch:
     return pa.record_batch({"shingle": shingles, "n": counts})
 
 
-def _with_context(hits: _Hits, reach: int) -> pa.RecordBatch:
-    """Each hit with the shingles around it, as far as a passage or the text reaches."""
+def _with_context(hits: _Hits, matching: Matching) -> pa.RecordBatch:
+    """Each hit with the words around it, as far as a passage or the text reaches.
+
+    A shingle below the usual size is a whole passage, and needs no words but its own.
+    """
+    reach = matching.window_words - hits.size if hits.size == matching.shingle_words else 0
     text_start, text_end = hits.words.bounds[hits.owners], hits.words.bounds[hits.owners + 1]
     start = np.maximum(hits.firsts - reach, text_start)
-    sizes = np.minimum(hits.firsts + reach, text_end - hits.size) + 1 - start
+    sizes = np.minimum(hits.firsts + hits.size + reach, text_end) - start
     return pa.record_batch(
         {name: hits.batch[name].take(hits.owners) for name in KEY}
         | {
             "shingle": hits.shingles[hits.firsts],
             "position": hits.firsts - text_start,
             "before": hits.firsts - start,
-            "context": lists(hits.shingles[ranges(start, sizes)], bounds_of(sizes)),
+            "context": _word_lists(hits.words, start, sizes),
         }
     )
 

@@ -8,6 +8,7 @@ import pytest
 
 from spinledger.llm.decontamination import Matching, contamination, drop_contaminated, find_leaks
 from tests.llm.corpora import (
+    HASH_TWINS,
     Doc,
     ascii_lower,
     bag,
@@ -92,6 +93,13 @@ def test_the_prefix_filter_loses_no_window(spark, share):
     assert found == expected and expected
 
 
+def test_equal_hashes_alone_make_no_leak(spark):
+    one, other = (f"{prose(1, 4)} {twin} {prose(2, 5)}" for twin in HASH_TWINS)
+    docs, items = [Doc(1, one), Doc(2, other)], [(1, one), (2, other), (3, HASH_TWINS[0])]
+    rows = contamination(frame(spark, docs), benchmark(spark, items)).collect()
+    assert {row.doc_id: row.item_ids for row in rows} == {1: ["1", "3"], 2: ["2"]}
+
+
 def test_only_leaking_rows_are_dropped(spark, as_at_scale):
     docs = [*odd_documents()[4:], *DOCS]
     rows = frame(spark, docs)
