@@ -5,12 +5,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 
+from spinledger.llm.archive_bytes import STEP_BYTES, Damage, Member, Window
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
@@ -25,8 +27,6 @@ _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 _MOST_HEADER_BYTES = 1 << 24
-_WINDOW_BYTES = 1 << 23
-_STEP_BYTES = 1 << 13
 
 
 def base32(digest: bytes) -> str:
@@ -58,91 +58,76 @@ class Entry:
     payload: bytes | None = None
 
 
-class _Damage(Exception):
-    """The bytes at some offset aren't a sound record. The message names the failed check."""
-
-
-class _Window:
-    """Random access to a file, of which only a few megabytes are held at a time."""
-
-    def __init__(self, file: pa.NativeFile):
-        self.size = file.size()
-        self._file, self._start, self._held = file, 0, b""
-
-    def read(self, offset: int, length: int) -> bytes:
-        """The bytes from `offset` on, fewer at the end of the file."""
-        end = min(offset + length, self.size)
-        if offset >= end:
-            return b""
-        if offset < self._start or end > self._start + len(self._held):
-            wanted = min(max(length, _WINDOW_BYTES), self.size - offset)
-            self._start, self._held = offset, self._file.read_at(wanted, offset)
-        return self._held[offset - self._start : end - self._start]
-
-    def find(self, start: re.Pattern[bytes], offset: int) -> int:
-        """The next offset at which a record may start, or the end of the file."""
-        for position in range(offset, self.size, _STEP_BYTES):
-            if match := start.search(self.read(position, _STEP_BYTES + _LONGEST_START)):
-                return position + match.start()
-        return self.size
-
-
-def salvage(file: pa.NativeFile, max_record_bytes: int, zipped: bool = True) -> Iterator[Entry]:
+def salvage(
+    file: pa.NativeFile | Member, max_record_bytes: int, zipped: bool = True
+) -> Iterator[Entry]:
     """The records of an archive and the gaps between them, in order.
 
     After a failed check, the scan looks for the next gzip member or version line, until one starts
     a sound record. All bytes passed over form one gap. Entries from inside a gzip member have the
-    range of that member. A record or member over `max_record_bytes` becomes a gap too.
+    range of that member, which can be of any size. A record over `max_record_bytes` becomes a gap.
+
+    A member with many records may break off or fail its own check. Its leading records are then
+    kept as far as their block digests prove them, and the gap begins behind them. Their header
+    fields, which no digest covers, are taken on trust.
     """
-    window, offset, gap = _Window(file), 0, None
+    window, offset, gap = Window(file), 0, None
     while offset < window.size:
         try:
             if zipped and window.read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-                content, length = _inflate(window, offset, max_record_bytes)
-                inside = salvage(pa.BufferReader(content), max_record_bytes, zipped=False)
-                entries = [replace(entry, offset=offset, length=length) for entry in inside]
+                entries, length, fault = _unzip(window, offset, max_record_bytes)
             else:
                 entries = [_parse(window, offset, max_record_bytes)]
-                length = entries[0].length
-        except _Damage as damage:
+                length, fault = entries[0].length, None
+        except Damage as damage:
             gap = gap or Entry(offset, 0, str(damage))
-            offset = window.find(_ANY_START if zipped else _VERSION_LINE, offset + 1)
+            offset = window.find(_ANY_START if zipped else _VERSION_LINE, _LONGEST_START, offset + 1)
             continue
         if gap:
             yield replace(gap, length=offset - gap.offset)
         yield from entries
-        offset, gap = offset + length, None
+        offset += length
+        gap = Entry(offset, 0, fault) if fault else None
     if gap:
         yield replace(gap, length=window.size - gap.offset)
 
 
-def _inflate(window: _Window, offset: int, limit: int) -> tuple[bytes, int]:
-    """A gzip member's content and its length in the file. zlib checks its CRC and size."""
-    stream, parts, position, room = zlib.decompressobj(wbits=31), [], offset, limit
-    while not stream.eof:
-        if not (data := window.read(position, _STEP_BYTES)):
-            raise _Damage("truncated")
-        try:
-            parts.append(stream.decompress(data))
-        except zlib.error as error:
-            raise _Damage("bad_gzip") from error
-        position, room = position + len(data), room - len(parts[-1])
-        if room < 0:
-            raise _Damage("oversized")
-    return b"".join(parts), position - len(stream.unused_data) - offset
-
-
-def _parse(window: _Window, offset: int, limit: int) -> Entry:
+def _unzip(window: Window, offset: int, limit: int) -> tuple[Iterator[Entry], int, str | None]:
+    """The entries of a gzip member, the length of the bytes that they take, and its fault."""
+    member = Member(window, offset)
+    if member.fault:
+        if not (size := _proven_bytes(Window(member), limit)):
+            raise Damage(member.fault)
+        member.cut_to(size)
+    length, inside = member.end - offset, salvage(member, limit, zipped=False)
+    return (replace(entry, offset=offset, length=length) for entry in inside), length, member.fault
+
+
+def _proven_bytes(content: Window, limit: int) -> int:
+    """The size of the leading records that have a sound block digest and a version line after."""
+    size = 0
+    with suppress(Damage):
+        while True:
+            record = _parse(content, size, limit)
+            algorithm = record.fields.get("warc-block-digest", "").lower().partition(":")[0]
+            goes_on = _VERSION_LINE.match(content.read(size + record.length, _LONGEST_START))
+            if algorithm not in _DIGESTS or not goes_on:
+                break
+            size += record.length
+    return size
+
+
+def _parse(window: Window, offset: int, limit: int) -> Entry:
     fields, block_start = _header(window, offset)
     size = int(fields["content-length"])
     end = block_start + size + len(_BLANK_LINE)
     if end > window.size:
-        raise _Damage("truncated")
+        raise Damage("truncated")
     if size > limit:
-        raise _Damage("oversized")
+        raise Damage("oversized")
     block = window.read(block_start, size)
     if window.read(block_start + size, len(_BLANK_LINE)) != _BLANK_LINE:
-        raise _Damage("bad_length")
+        raise Damage("bad_length")
     _check_digest(fields.get("warc-block-digest"), block)
 
     if fields["warc-type"] == "revisit":
@@ -156,27 +141,27 @@ def _parse(window: _Window, offset: int, limit: int) -> Entry:
     return Entry(offset, end - offset, None, fields, len(payload), payload)
 
 
-def _header(window: _Window, offset: int) -> tuple[dict[str, str], int]:
+def _header(window: Window, offset: int) -> tuple[dict[str, str], int]:
     """A record's fields, and the offset of its block."""
-    head = window.read(offset, _STEP_BYTES)
+    head = window.read(offset, STEP_BYTES)
     if not _VERSION_LINE.match(head):
-        raise _Damage("no_record_start")
+        raise Damage("no_record_start")
     while _BLANK_LINE not in head:
         if offset + len(head) == window.size:
-            raise _Damage("truncated")
+            raise Damage("truncated")
         if len(head) >= _MOST_HEADER_BYTES:
-            raise _Damage("bad_header")
+            raise Damage("bad_header")
         head = window.read(offset, 4 * len(head))
     head = head[: head.index(_BLANK_LINE)]
     lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")[1:]
     matches = [_FIELD.fullmatch(line) for line in lines]
     if not all(matches):
-        raise _Damage("bad_header")
+        raise Damage("bad_header")
     names = [match[1].lower() for match in matches]
     fields = dict(zip(names, (match[2].rstrip(" \t") for match in matches), strict=True))
     complete = all(names.count(name) == 1 for name in _MANDATORY)
     if not (complete and re.fullmatch("[0-9]{1,18}", fields["content-length"])):
-        raise _Damage("bad_header")
+        raise Damage("bad_header")
     return fields, offset + len(head) + len(_BLANK_LINE)
 
 
@@ -185,4 +170,4 @@ def _check_digest(declared: str | None, content: bytes) -> None:
     if algorithm in _DIGESTS:
         digest = hashlib.new(algorithm, content).digest()
         if value.rstrip("=") not in (base32(digest).lower(), digest.hex()):
-            raise _Damage("bad_digest")
+            raise Damage("bad_digest")

@@ -68,6 +68,30 @@ def test_a_member_may_hold_many_records_and_a_payload_may_hold_one():
     assert [(entry.fault, entry.payload) for entry in entries] == expected
 
 
+def test_an_archive_that_is_zipped_whole_may_exceed_the_limit_on_a_record():
+    blocks = [b"%d " % number * 300_000 for number in range(30)]
+    entries = scan(gzip.compress(b"".join(map(record, range(30), blocks)), 1))
+    assert [hash(entry.payload) for entry in entries] == list(map(hash, blocks))
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("then", [b"", gzip.compress(record(-1))], ids=["end", "another member"])
+def test_a_member_that_breaks_off_gives_its_earlier_records_once(level, then):
+    zipped = gzip.compress(b"".join(map(record, range(2000))), level)
+    torn = zipped[: len(zipped) // 2]
+    entries = scan(torn + then)
+    payloads = [entry.payload for entry in entries if not entry.fault]
+    numbers = [*range(len(payloads) - 1), -1] if then else range(len(payloads))
+    assert payloads == [prose(number, 40).encode() for number in numbers] and len(payloads) > 900
+    gaps = [entry for entry in entries if entry.fault]
+    assert (gaps[0].offset, gaps[-1].offset + gaps[-1].length) == (entries[0].length, len(torn))
+
+
+def test_a_broken_member_gives_no_record_that_lacks_a_digest():
+    unproven = b"".join(map(record, range(500))).replace(b"WARC-Block-Digest", b"Remark")
+    assert [entry.fault for entry in scan(gzip.compress(unproven)[:-100])] == ["truncated"]
+
+
 def test_pages_come_back_with_copies_as_revisits(spark, tmp_path, as_at_scale):
     same, huge = "<p>é\0\r\n\r\nWARC/1.1\r\n</p>", "long " * 3_500_000
     rows = [(1, "http://a.example/", same), (None, "http://b.example/", same)]
