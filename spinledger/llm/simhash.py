@@ -10,14 +10,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinledger.llm.arrays import positions_in, ranges, run_bounds, scrambled, slices_within
+from spinledger.llm.arrays import (
+    numbered,
+    positions_in,
+    ranges,
+    run_bounds,
+    scrambled,
+    slices_within,
+)
 from spinledger.llm.documents import KEY, key_columns, unpacked, whole_row, with_findings
 from spinledger.llm.links import LINKS, least_of_class, spanning_stars
 from spinledger.llm.parcels import PARCELS, for_each_group, group_count, pack
@@ -33,6 +40,9 @@ _GROUP_SIGNATURES = 1 << 19
 _MOST_CROWDED_VALUES = 1 << 20
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
+# Sorting a signature once more takes as long as comparing it within a tile of about this size.
+_SORT_COST = 128
+
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     """The SimHash of a text's word shingles, with A to Z lower-cased, as a signed 64-bit number.
@@ -114,7 +124,8 @@ def near_links(nodes: DataFrame, max_distance: int, lot_size: int) -> DataFrame:
                 yield pack(signatures, signatures["tile"], groups)
 
     def join(signatures: np.ndarray) -> pa.RecordBatch:
-        return spanning_stars(_verified_pairs(signatures, max_distance))
+        found = (_verified_pairs(part, max_distance) for part in _combed(signatures, max_distance))
+        return spanning_stars(chain.from_iterable(found))
 
     return for_each_group(nodes.mapInArrow(deal, PARCELS), _SIGNATURE, join, LINKS)
 
@@ -181,6 +192,36 @@ class _VariantIndex:
             yield records
 
 
+def _combed(signatures: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Sets of signatures with smaller tiles, in one of which every near pair of a tile still meets.
+
+    Buckets grow with the corpus, and their pairs with its square. But of `d + 1` combs that share
+    out the bits, one holds none in which a near pair differs. So a large tile is joined once per
+    comb, on that comb's bits too, unless its members are so alike that this would spare nothing.
+    """
+    step = max_distance + 1
+    combs = [np.uint64(sum(1 << bit for bit in range(first, BITS, step))) for first in range(step)]
+    is_combed = _tile_sizes(signatures) > step * _SORT_COST
+    large = signatures.compress(is_combed)
+    costs = sum(_tile_sizes(_split_by(large, comb)) + _SORT_COST for comb in combs)
+    tiles, _ = numbered(large["tile"])
+    pays = np.bincount(tiles, costs) < np.bincount(tiles) ** 2
+    is_combed[np.flatnonzero(is_combed)] = pays[tiles]
+    yield signatures.compress(~is_combed)
+    yield from map(partial(_split_by, signatures.compress(is_combed)), combs)
+
+
+def _tile_sizes(signatures: np.ndarray) -> np.ndarray:
+    tiles, _ = numbered(signatures["tile"])
+    return np.bincount(tiles)[tiles]
+
+
+def _split_by(signatures: np.ndarray, comb: np.uint64) -> np.ndarray:
+    split = signatures.copy()
+    split["tile"] += scrambled(split["fingerprint"] & comb)
+    return split
+
+
 def _verified_pairs(signatures: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Sort-merge join of signatures with themselves, one distance in the sorted order at a time.
 

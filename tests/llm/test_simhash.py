@@ -77,6 +77,19 @@ def test_the_variant_join_loses_no_link_even_in_crowded_buckets(spark, distance,
     assert classes_of(len(prints), links) == classes_of(len(prints), near_pairs(prints, distance))
 
 
+def test_no_link_is_lost_in_a_large_bucket_of_unrelated_fingerprints(spark):
+    draw, prints = random.Random(0), set()
+    for start in (draw.getrandbits(43) << 21 for _ in range(700)):
+        # Two flips in each of the other segments leave the large bucket as the only place to meet.
+        flips = draw.sample(range(21, 42), 2) + draw.sample(range(42, 64), draw.choice([2, 3]))
+        prints |= {signed(start), signed(start ^ sum(1 << bit for bit in flips))}
+    prints = sorted(prints)
+    nodes = spark.createDataFrame([(bits,) for bits in prints], "node long").coalesce(2)
+    links = [map(prints.index, link) for link in near_links(nodes, 4, 2048).distinct().collect()]
+    assert classes_of(len(prints), links) == classes_of(len(prints), near_pairs(prints, 4))
+    assert len(links) > 300
+
+
 def test_exactly_one_row_of_each_class_stays(spark, as_at_scale):
     crowd = [Doc(number, prose("crowd", 50)) for number in range(5, 300)]
     docs = frame(spark, [*odd_documents(), *crowd])
