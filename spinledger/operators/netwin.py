@@ -71,7 +71,7 @@ def totals_and_skipped(records: DataFrame) -> tuple[DataFrame, int]:
 def running_totals(records: DataFrame) -> DataFrame:
     """Each counted record's place in the log, its key and net, and the total after it."""
     rounds = pin(keyed_rounds(records).select(*LOG_ORDER, KEY, "round_net"))
-    history = History.of(rounds, [KEY], LOG_ORDER)
+    history = History.of(rounds, [KEY], LOG_ORDER, many_groups=True)
     return history.with_running(running_net=running_sum("round_net")).rows
 
 

@@ -105,13 +105,20 @@ class History:
     blocks: DataFrame
     group: Sequence[str]
     order: Sequence[str]
+    many_groups: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> History:
-        """Cut `rows`, which are read twice, into blocks. `order` must be unique in a group."""
+    def of(
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], many_groups: bool = False
+    ) -> History:
+        """Cut `rows`, which are read twice, into blocks. `order` must be unique in a group.
+
+        `many_groups` changes no result. It spends a scan of the group columns so that only two
+        summaries per block are shuffled, which pays if the groups grow in number with the rows.
+        """
         if not group:
             rows, group = rows.withColumn("_everything", F.lit(0)), ["_everything"]
-        return cls(pin(in_blocks(rows, group, order)), group, order)
+        return cls(pin(in_blocks(rows, group, order)), group, order, many_groups)
 
     @property
     def rows(self) -> DataFrame:
@@ -122,11 +129,19 @@ class History:
         """Pin the rows that meet a condition; later running values see only those."""
         return replace(self, blocks=pin(self.blocks.where(condition)))
 
+    def _at_block_edges(self) -> DataFrame:
+        """The rows of each block's first and last group. No other group is in a second block."""
+        piece = F.struct(*self.group, BLOCK)
+        ends = self.blocks.groupBy(BLOCK).agg(F.array(F.min(piece), F.max(piece)).alias("_ends"))
+        edges = ends.select(F.explode("_ends").alias("_edge"))
+        return self.blocks.join(F.broadcast(edges), piece == F.col("_edge"), "left_semi")
+
     def with_running(self, **values: Running) -> History:
         """Add one column per running value."""
         rows_in_order = Window.partitionBy(*self.group, BLOCK).orderBy(*self.order)
         blocks_in_order = Window.partitionBy(*self.group).orderBy(BLOCK)
-        summaries = self.blocks.groupBy(*self.group, BLOCK).agg(
+        carrying = self._at_block_edges() if self.many_groups else self.blocks
+        summaries = carrying.groupBy(*self.group, BLOCK).agg(
             *(value.summary.alias(name) for name, value in values.items())
         )
         carried = F.struct(

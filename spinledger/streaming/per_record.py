@@ -60,7 +60,8 @@ class _PerRecordJob(ABC):
         note = checked_order(rounds, self._standings.last_note())
         standings = pin(self._standings.read(only=rounds.select(KEY)))
         # A standing has no place in the log, so it sorts before its key's rounds.
-        output, moved = self._advance(History.of(stacked([rounds, standings]), [KEY], LOG_ORDER))
+        history = History.of(stacked([rounds, standings]), [KEY], LOG_ORDER, many_groups=True)
+        output, moved = self._advance(history)
         self._output.append(output, label)
         self._standings.upsert(moved, label, note=note)
 

@@ -51,8 +51,9 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_running_values_equal_those_of_a_plain_loop(crowded):
-    history = History.of(crowded, ["key"], ["at"]).with_running(
+@pytest.mark.parametrize("many_groups", [False, True])
+def test_running_values_equal_those_of_a_plain_loop(crowded, many_groups):
+    history = History.of(crowded, ["key"], ["at"], many_groups).with_running(
         place=running_count(),
         total=running_sum("value"),
         high=running_max("value"),
