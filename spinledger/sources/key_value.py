@@ -7,14 +7,14 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import islice
+from itertools import chain, islice
 from typing import Any, Protocol
 
-from pyspark import RDD
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.operators.frames import latest_by_key, literal_rows
+from spinledger.operators.frames import latest_by_key
 from spinledger.schema import ENTRY_SCHEMA
 from spinledger.sources.tables import KeyedTable
 
@@ -54,7 +54,8 @@ class KeyValueServer:
 
     `connect` returns a client with `close()`, `scan_iter(match)` and `pipeline()`. A pipeline takes
     the commands `get`, `set`, `delete`, `hset` and `expire`, and on `execute()` sends them and
-    returns their answers.
+    returns their answers. Each connection sends its changes in the order of their keys, so that a
+    target that keeps them on disk finds those of a batch close together.
 
     Beside each key, also a deleted one, `<version_keyspace>:<key>` holds the `set_by` of its last
     change. An older change that arrives later is dropped by it. A key must have one writing sink.
@@ -71,65 +72,81 @@ class KeyValueServer:
         seconds = self.time_to_live and int(self.time_to_live.total_seconds())
         versions = f"{self.version_keyspace}:"
 
-        def queue(commands: Any, change: Row) -> None:
-            key = change.store_key
-            if change.is_delete or change.hash_value is not None:
+        def queue(commands: Any, change: tuple) -> None:
+            key, version, text, fields, is_delete = change
+            if is_delete or fields is not None:
                 commands.delete(key)
-            if not change.is_delete and change.hash_value is not None:
-                commands.hset(key, mapping=dict(change.hash_value))
-            elif not change.is_delete:
-                commands.set(key, change.string_value)
-            commands.set(versions + key, change.version)
+            if not is_delete and fields is not None:
+                commands.hset(key, mapping=dict(field.values() for field in fields))
+            elif not is_delete:
+                commands.set(key, text)
+            commands.set(versions + key, version)
             for expiring in (key, versions + key) if seconds else ():
                 commands.expire(expiring, seconds)
 
         def order_of(version: str | bytes) -> list:
             return list(json.loads(version).values())
 
-        def send(client: Any, changes: list[Row]) -> list:
+        def send(client: Any, changes: list[tuple]) -> list:
             asking, commands = client.pipeline(), client.pipeline()
             for change in changes:
-                asking.get(versions + change.store_key)
+                asking.get(versions + change[0])
             for change, stored in zip(changes, asking.execute(), strict=True):
-                if stored is None or order_of(stored) <= order_of(change.version):
+                version = change[1]
+                if stored in (None, version) or order_of(stored) <= order_of(version):
                     queue(commands, change)
             commands.execute()
             return []
 
         is_delete = (F.lit(False) if delete_if is None else delete_if).alias("is_delete")
         changes = rows.select("store_key", "string_value", "hash_value", "set_by", is_delete)
-        latest = latest_by_key(changes, ["store_key"], ["set_by"])
-        versioned = latest.withColumn("version", F.to_json("set_by", _EXACT_TIMES)).drop("set_by")
-        self._in_batches(versioned, send).count()
+        versioned = latest_by_key(changes, ["store_key"], ["set_by"]).select(
+            F.make_valid_utf8("store_key").alias("store_key"),
+            F.to_json("set_by", _EXACT_TIMES).alias("version"),
+            F.make_valid_utf8("string_value").alias("string_value"),
+            "hash_value",
+            "is_delete",
+        )
+        in_order = versioned.coalesce(self.connections).sortWithinPartitions("store_key")
+        self._in_batches(in_order, send).count()
         return True
 
     def read_strings(self, spark: SparkSession, keyspace: str) -> DataFrame:
         """The `store_key` and `string_value` of every key in a keyspace that holds strings."""
         batch_rows = self.batch_rows
 
-        def fetch(client: Any, patterns: list[Row]) -> Iterator[list[str]]:
+        def fetch(client: Any, patterns: list[tuple]) -> Iterator[pa.RecordBatch]:
             keys = (key for (pattern,) in patterns for key in client.scan_iter(match=pattern))
             while batch := list(islice(keys, batch_rows)):
                 asking = client.pipeline()
                 for key in batch:
                     asking.get(key)
-                for entry in zip(batch, asking.execute(), strict=True):
-                    yield [text.decode() if isinstance(text, bytes) else text for text in entry]
+                found = [pa.array(texts, pa.string()) for texts in (batch, asking.execute())]
+                yield pa.record_batch(found, names=["store_key", "string_value"])
 
         # The keyspace is split by the keys' last character, so that several tasks can scan it.
-        shards = [{"pattern": f"{keyspace}:*[{ends}]"} for ends in _KEY_ENDINGS]
-        patterns = literal_rows(spark, [*shards, {"pattern": f"{keyspace}:"}], "pattern string")
-        found = self._in_batches(patterns, fetch)
-        entries = spark.createDataFrame(found, "store_key string, string_value string")
-        return entries.dropna().dropDuplicates(["store_key"])
-
-    def _in_batches(self, rows: DataFrame, work: Callable[[Any, list[Row]], Iterable]) -> RDD:
-        """Call `work` with a client and a bounded batch of rows, in one task per connection."""
+        shards = [*(f"{keyspace}:*[{ends}]" for ends in _KEY_ENDINGS), f"{keyspace}:"]
+        numbers = spark.range(len(shards), numPartitions=self.connections)
+        patterns = numbers.select(F.get(F.lit(shards), F.col("id").cast("int")).alias("pattern"))
+        return self._in_batches(patterns, fetch).dropna().dropDuplicates(["store_key"])
+
+    def _in_batches(
+        self, rows: DataFrame, work: Callable[[Any, list[tuple]], Iterable[pa.RecordBatch]]
+    ) -> DataFrame:
+        """Call `work` with a client and a bounded batch of rows, over a connection per partition.
+
+        The result holds the string entries that `work` returns.
+        """
         connect, batch_rows = self.connect, self.batch_rows
 
-        def per_connection(own: Iterator[Row]) -> Iterator:
+        def as_tuples(chunk: pa.RecordBatch) -> Iterator[tuple]:
+            columns = (column.to_numpy(zero_copy_only=False).tolist() for column in chunk.columns)
+            return zip(*columns, strict=True)
+
+        def per_connection(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = chain.from_iterable(map(as_tuples, chunks))
             with closing(connect()) as client:
                 while batch := list(islice(own, batch_rows)):
                     yield from work(client, batch)
 
-        return rows.repartition(self.connections).rdd.mapPartitions(per_connection)
+        return rows.mapInArrow(per_connection, "store_key string, string_value string")
